@@ -1,10 +1,28 @@
-"""Putting frames with different columns under one another."""
+"""Combining frames: stacking unlike ones, and joining on keys that many rows share."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from chartloom.functions.numeric import hash_bucket
+
+SALTS = 256
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def salted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS
+) -> DataFrame:
+    """An inner join whose output for one key comes from up to ``salts`` tasks.
+
+    Adaptive execution splits a join by the size of its input, so it misses a key whose rows are
+    small but multiply. Rows of ``few`` are copied only to the salts that their key does use.
+    """
+    salted = many.withColumn("_salt", hash_bucket(salts, spread_by))
+    copies = few.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

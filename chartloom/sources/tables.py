@@ -151,3 +151,10 @@ TRACK_CATALOG = TableSpec(
     partition_by="bucket",
     sort_by=("track_id",),
 )
+
+MODEL_QUALITY = TableSpec(
+    ANALYTICS,
+    "model_quality",
+    {"day": "date", "model": "string", "measure": "string", "value": "double"},
+    partition_by="day",
+)
