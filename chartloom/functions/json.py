@@ -4,14 +4,13 @@ Leaves are parsed as variants. That keeps an absent key (SQL null) apart from a
 number apart from a quoted number, which parsing straight into typed columns does not.
 """
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.schemas import MAX_LENGTH, Schema
+from chartloom.schemas import Schema
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -70,20 +69,16 @@ def _mistyped(value: Column, kind: str) -> Column:
     return ~F.is_variant_null(value) & mismatch
 
 
-def field_error(values: Mapping[str, Column], schema: Schema) -> Column:
-    """Why variants do not fit the string and integer columns of ``schema``; null if they do.
+def shape_error(variants: Column, schema: Schema) -> Column:
+    """Why a struct of variants lacks the string and integer fields of ``schema``; else null.
 
-    The reason is the first that applies of ``missing_key``, ``wrong_type`` and ``too_long``.
+    The reason is ``missing_key`` if that applies, and otherwise ``wrong_type``.
     """
-    missing = (values[name].isNull() for name in schema)
-    mistyped = (_mistyped(values[name], kind) for name, kind in schema.items())
-    too_long = (
-        F.length(typed(values[name], "string")) > MAX_LENGTH[name]
-        for name in schema
-        if name in MAX_LENGTH
-    )
-    return (
-        F.when(reduce(or_, missing), "missing_key")
-        .when(reduce(or_, mistyped), "wrong_type")
-        .when(reduce(or_, too_long), "too_long")
-    )
+    missing = (variants[name].isNull() for name in schema)
+    mistyped = (_mistyped(variants[name], kind) for name, kind in schema.items())
+    return F.when(reduce(or_, missing), "missing_key").when(reduce(or_, mistyped), "wrong_type")
+
+
+def typed_struct(variants: Column, schema: Schema) -> Column:
+    """A struct of variants with the types of ``schema``."""
+    return F.struct(*(typed(variants[name], kind).alias(name) for name, kind in schema.items()))

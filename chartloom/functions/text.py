@@ -1,6 +1,6 @@
 """Checks and display forms of names."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,14 +17,17 @@ def is_named(name: Column) -> Column:
     return name.isNotNull() & ~name.isin("", UNKNOWN)
 
 
-def first_too_long(columns: Iterable[str]) -> Column:
-    """The name of the first of ``columns`` that exceeds its length limit, or null if none does."""
-    checked = set(columns)
+def first_too_long(columns: Container[str], record: Column | None = None) -> Column:
+    """The name of the first of ``columns`` that exceeds its length limit, or null if none does.
+
+    They are fields of the struct ``record`` if it is given.
+    """
+    value = F.col if record is None else record.getField
     return F.coalesce(
         *(
-            F.when(F.length(name) > limit, name)
+            F.when(F.length(value(name)) > limit, name)
             for name, limit in MAX_LENGTH.items()
-            if name in checked
+            if name in columns
         )
     )
 

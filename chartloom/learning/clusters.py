@@ -19,7 +19,8 @@ from chartloom.runtime import materialize, materialize_as_table
 
 CLUSTERS = 5
 HASHED_LENGTH = 512
-MARKETS_PER_TASK = 20_000
+MARKETS_PER_TASK = 500
+MAX_TASKS = 20_000
 # Iterating stops once at most this share of the markets is nearer to another cluster's mean.
 SETTLED_SHARE = 0.02
 MAX_ITERATIONS = 100
@@ -47,8 +48,9 @@ def _starting_split(profiles: DataFrame, n_markets: int, k: int, seed: int) -> D
         lambda slot: F.coalesce(F.try_element_at("slots", slot), F.lit(0.0)),
     )
     # The starting centres are sampled per partition, so the layout must depend on the data alone.
+    n_tasks = min(math.ceil(n_markets / MARKETS_PER_TASK), MAX_TASKS)
     vectors = materialize(
-        slots.repartition(math.ceil(n_markets / MARKETS_PER_TASK), "country")
+        slots.repartition(n_tasks, "country")
         .groupBy("country")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("slots"))
         .sortWithinPartitions("country")
@@ -76,8 +78,7 @@ def _distances(profiles: DataFrame, split: DataFrame, k: int) -> tuple[DataFrame
         .agg(
             F.count("*").alias("n_artists"),
             F.array(*(F.sum(weight * F.get("sums", c)) for c in range(k))).alias("products"),
-        ),
-        "products",
+        )
     )
     clusters = products.groupBy(cluster).agg(F.count("*"), F.sum(F.get("products", cluster))).collect()
     squared = {
@@ -96,7 +97,7 @@ def cluster_markets(stg: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFra
 
     There are ``k`` non-empty clusters unless there are fewer distinct profiles.
     """
-    profiles = materialize(market_profiles(stg))
+    profiles = materialize_as_table(market_profiles(stg))
     n_markets = profiles.select("country").distinct().count()
     split = _starting_split(profiles, n_markets, k, seed)
     cluster, misplaced = F.col("cluster_id"), F.col("nearest") < F.col("own")

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import clamp
-from chartloom.operators.trends import MARKET_TRACK, WEEK_DAYS
+from chartloom.operators.trends import WEEK_DAYS
+from chartloom.runtime import materialize_as_table
 from chartloom.schemas import CHART_ENTRY, MAX_SCORE, MIN_SCORE
 
 # Scores this close to either end of the range are pressed against it and behave differently.
 EDGE = 10
 
+TRACK_IN_MARKET = ("track_id", "country")
+
 FEATURES = (
     "score",
     "near_floor",
@@ -29,11 +32,6 @@ FEATURES = (
 )
 
 
-def daily_entries(stg: DataFrame) -> DataFrame:
-    """One row per market, day and track, with its ``popularity``."""
-    return stg.groupBy(*CHART_ENTRY).agg(F.max("popularity").alias("popularity"))
-
-
 def _days(keys: tuple[str, ...], first: int, last: int) -> WindowSpec:
     """The calendar days from ``first`` to ``last``, counted from each row's own."""
     return Window.partitionBy(*keys).orderBy("day_number").rangeBetween(first, last)
@@ -55,8 +53,8 @@ def _across_markets(entries: DataFrame) -> DataFrame:
 def _in_market() -> dict[str, Column]:
     score = F.col("score")
     above_elsewhere = score - F.col("mean_elsewhere")
-    recent, week = _days(MARKET_TRACK, -2, 0), _days(MARKET_TRACK, 1 - WEEK_DAYS, 0)
-    day_before, day_after = _days(MARKET_TRACK, -1, -1), _days(MARKET_TRACK, 1, 1)
+    recent, week = _days(TRACK_IN_MARKET, -2, 0), _days(TRACK_IN_MARKET, 1 - WEEK_DAYS, 0)
+    day_before, day_after = _days(TRACK_IN_MARKET, -1, -1), _days(TRACK_IN_MARKET, 1, 1)
     level = F.coalesce(score, F.avg(score).over(week), "mean_elsewhere", F.lit(MIN_SCORE))
     return {
         "score": level,
@@ -81,14 +79,14 @@ def entry_features(stg: DataFrame, today: date) -> DataFrame:
     today's rows are dropped first, so they cannot leak into a model.
     """
     popularity = F.col("popularity")
-    entries = daily_entries(stg.where(F.col("fetch_date") < today)).withColumns(
+    entries = stg.where(F.col("fetch_date") < today).withColumns(
         {
             "day_number": F.unix_date("fetch_date"),
             "score": F.when(popularity.isNotNull(), clamp(popularity, MIN_SCORE, MAX_SCORE)),
         }
     )
     return (
-        entries.join(_across_markets(entries), ["track_id", "day_number"])
+        entries.join(materialize_as_table(_across_markets(entries)), ["track_id", "day_number"])
         .withColumns(_in_market())
         .fillna(0, list(FEATURES))
         .select(*CHART_ENTRY, "popularity", *FEATURES, "next_change", "stays")

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import clamp
-from chartloom.learning.features import FEATURES, daily_entries, entry_features
+from chartloom.learning.features import FEATURES, entry_features
 from chartloom.operators.marts import stg_tracks
+from chartloom.operators.ranking import first_per
 from chartloom.operators.selection import snapshot_slice
 from chartloom.operators.trends import MARKET_TRACK
-from chartloom.runtime import materialize
+from chartloom.runtime import materialize_as_table
 from chartloom.schemas import MAX_SCORE, MIN_SCORE, SLICE
 
 # A little ridge regularisation keeps the fit stable, as several features nearly repeat each other.
@@ -40,9 +41,19 @@ def _linear(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     return sum(terms, F.lit(intercept))
 
 
-def _todays_entries(raw: DataFrame, today: date) -> DataFrame:
-    entries = daily_entries(stg_tracks(snapshot_slice(raw, today)))
-    return entries.select(*MARKET_TRACK, F.col("popularity").alias("actual"), F.lit(True).alias("charts"))
+def _with_outcomes(entries: DataFrame, raw: DataFrame, today: date) -> DataFrame:
+    """Yesterday's entries, each once, with today's ``actual`` score and whether they ``exited``."""
+    yesterdays = snapshot_slice(entries, today - timedelta(days=1))
+    todays = (
+        snapshot_slice(raw, today)
+        .groupBy(*MARKET_TRACK)
+        .agg(F.max("popularity").alias("actual"), F.lit(False).alias("exited"))
+    )
+    return (
+        first_per(yesterdays, MARKET_TRACK, [F.desc("popularity")])
+        .join(todays, list(MARKET_TRACK), "left")
+        .fillna(True, ["exited"])
+    )
 
 
 def forecast_scores(raw: DataFrame, today: date) -> DataFrame:
@@ -50,21 +61,18 @@ def forecast_scores(raw: DataFrame, today: date) -> DataFrame:
 
     The model learns the change of score, so with nothing to learn from it forecasts no change.
     """
-    entries = materialize(entry_features(stg_tracks(raw), today).where(F.isnotnull("popularity")))
+    features = entry_features(stg_tracks(raw), today)
+    entries = materialize_as_table(features.where(F.isnotnull("popularity")))
     examples = entries.where(F.isnotnull("next_change"))
     change = F.lit(0.0)
     if not examples.isEmpty():
         learner = LinearRegression(solver="normal", regParam=RIDGE)
         change = _linear(learner.fit(_training_set(examples, F.col("next_change"))))
-    return (
-        snapshot_slice(entries, today - timedelta(days=1))
-        .join(_todays_entries(raw, today), list(MARKET_TRACK), "left")
-        .select(
-            *MARKET_TRACK,
-            F.col("popularity").alias("last_popularity"),
-            clamp(F.col("score") + change, MIN_SCORE, MAX_SCORE).alias("predicted"),
-            "actual",
-        )
+    return _with_outcomes(entries, raw, today).select(
+        *MARKET_TRACK,
+        F.col("popularity").alias("last_popularity"),
+        clamp(F.col("score") + change, MIN_SCORE, MAX_SCORE).alias("predicted"),
+        "actual",
     )
 
 
@@ -92,13 +100,12 @@ def predict_exits(raw: DataFrame, today: date) -> DataFrame:
     such a day are neither learned from nor returned.
     """
     followed = raw.select("country", F.date_sub("fetch_date", 1).alias("fetch_date")).distinct()
-    entries = materialize(entry_features(stg_tracks(raw), today).join(followed, list(SLICE)))
-    yesterday = today - timedelta(days=1)
-    probability = _exit_probability(entries.where(F.col("fetch_date") < yesterday))
-    return (
-        snapshot_slice(entries, yesterday)
-        .join(_todays_entries(raw, today), list(MARKET_TRACK), "left")
-        .select(*MARKET_TRACK, probability.alias("exit_probability"), F.isnull("charts").alias("exited"))
+    entries = materialize_as_table(
+        entry_features(stg_tracks(raw), today).join(materialize_as_table(followed), list(SLICE))
+    )
+    probability = _exit_probability(entries.where(F.col("fetch_date") < today - timedelta(days=1)))
+    return _with_outcomes(entries, raw, today).select(
+        *MARKET_TRACK, probability.alias("exit_probability"), "exited"
     )
 
 

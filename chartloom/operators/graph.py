@@ -95,12 +95,12 @@ def connected_components(
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     levels = []
-    edges = materialize_as_table(_simple(edges), "edges")
+    edges = materialize_as_table(_simple(edges))
     for seed in count():
         if edges.isEmpty():
             break
-        levels.append(materialize_as_table(_elect_leaders(edges, seed, chunk_edges), "leaders"))
-        edges = materialize_as_table(_contract(edges, levels[-1]), "edges")
+        levels.append(materialize_as_table(_elect_leaders(edges, seed, chunk_edges)))
+        edges = materialize_as_table(_contract(edges, levels[-1]))
 
     # Resolving from the smallest level down keeps each join as small as its level.
     resolved = None

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import json
+from chartloom.functions.text import first_too_long
 from chartloom.schemas import MESSAGE, ddl
 
+_AS_VARIANTS = ddl(dict.fromkeys(MESSAGE, "variant"))
+
 
 def encode_feed(rows: DataFrame) -> DataFrame:
     """One ``payload`` per row. All five keys are written, also when their value is null."""
@@ -20,17 +23,17 @@ def decode_feed(messages: DataFrame) -> DataFrame:
     ``missing_key``, ``wrong_type`` or ``too_long``. Extra keys are ignored.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    message = F.col("message")
-    values = {name: message[name] for name in MESSAGE}
-    error = F.when(message.isNull(), "malformed").otherwise(json.field_error(values, MESSAGE))
-    valid = F.isnull("error")
-    decoded = (
-        F.when(valid, json.typed(values[name], kind)).alias(name) for name, kind in MESSAGE.items()
+    variants, values = F.col("variants"), F.col("values")
+    error = F.coalesce(
+        F.when(variants.isNull(), "malformed"),
+        json.shape_error(variants, MESSAGE),
+        F.when(first_too_long(MESSAGE, values).isNotNull(), "too_long"),
     )
-    as_variants = ddl(dict.fromkeys(MESSAGE, "variant"))
+    decoded = (F.when(F.isnull("error"), values[name]).alias(name) for name in MESSAGE)
     return (
-        messages.withColumn("parsed", json.parse_document(text, as_variants))
-        .withColumn("message", json.document(F.col("parsed")))
+        messages.withColumn("parsed", json.parse_document(text, _AS_VARIANTS))
+        .withColumn("variants", json.document(F.col("parsed")))
+        .withColumn("values", json.typed_struct(variants, MESSAGE))
         .withColumn("error", json.evaluated_once(error))
         .select(*messages.columns, *decoded, "error")
     )

@@ -1,6 +1,6 @@
 """Ranking and numbering that stay parallel when one group holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from chartloom.functions.numeric import int_divide
 from chartloom.runtime import materialize
 
-BLOCK_ROWS = 100_000
+Transform = Callable[[DataFrame], DataFrame]
+
+# The most rows of one group that a window may put through a single task.
+TASK_ROWS = 50_000
 
 
 def best_first(score: Column | str, *tie_breakers: str) -> list[Column]:
@@ -56,25 +59,66 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     return tagged.withColumn(name, F.col(name) + shift).drop("_piece")
 
 
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[str], task_rows: int, ordinary: Transform, oversized: Transform
+) -> DataFrame:
+    """Transform groups of more than ``task_rows`` rows one way and all others the cheaper way."""
+    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > task_rows))
+    if hot_keys.isEmpty():
+        return ordinary(rows)
+    small, large = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
+    return ordinary(small).unionByName(oversized(large))
+
+
+def rank_all(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Give every row its ``rank`` from 1 in ``order`` among rows of equal, non-null ``keys``.
+
+    Groups too large for one task are numbered in a parallel sort, and a row's rank is then its
+    distance from the start of its group.
+    """
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return groups.withColumn("rank", rank.cast("bigint"))
+
+    def in_parallel(groups: DataFrame) -> DataFrame:
+        numbered = number_rows(groups.orderBy(*keys, *order), "_row")
+        starts = numbered.groupBy(*keys).agg(F.min("_row").alias("_start"))
+        rank = F.col("_row") - F.col("_start") + 1
+        return numbered.join(starts, list(keys)).withColumn("rank", rank).drop("_row", "_start")
+
+    return _by_group_size(rows, keys, task_rows, in_one_task, in_parallel)
+
+
 def with_previous(
     rows: DataFrame,
     name: str,
     value: Column | str,
     keys: Sequence[str],
     order: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Add as ``name`` the ``value`` of the row before, in ``order``, among rows of equal ``keys``.
+    """Add as ``name`` the ``value`` of the row before, among rows of equal, non-null ``keys``.
 
-    This is ``lag`` for groups of any size. The sorted rows are cut into blocks, and each block
-    borrows the last row of the one before it.
+    Groups too large for one task are sorted in parallel and cut into blocks, each of which borrows
+    the last row of the one before it.
     """
-    numbered = number_rows(rows.orderBy(*keys, *order), "_row")
-    own_block = int_divide(F.col("_row"), block_rows)
-    next_rows_block = int_divide(F.col("_row") + 1, block_rows)
-    return (
-        numbered.withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
-        .withColumn(name, F.lag(value).over(Window.partitionBy("_block", *keys).orderBy("_row")))
-        .where(F.col("_block") == own_block)
-        .drop("_row", "_block")
-    )
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+
+    def in_blocks(groups: DataFrame) -> DataFrame:
+        own_block = int_divide(F.col("_row"), task_rows)
+        next_rows_block = int_divide(F.col("_row") + 1, task_rows)
+        block = Window.partitionBy("_block", *keys).orderBy("_row")
+        return (
+            number_rows(groups.orderBy(*keys, *order), "_row")
+            .withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
+            .withColumn(name, F.lag(value).over(block))
+            .where(F.col("_block") == own_block)
+            .drop("_row", "_block")
+        )
+
+    return _by_group_size(rows, keys, task_rows, in_one_task, in_blocks)

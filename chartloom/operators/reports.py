@@ -1,6 +1,6 @@
 """The dashboard's other panels: counts, map, heat map, box plots, timelines and the feed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def artist_presence(raw: DataFrame, n: int = PRESENCE_ARTISTS) -> DataFrame:
 
 
 def presence_matrix(
-    raw: DataFrame, countries: Sequence[str] = NATIONAL_MARKETS, n: int = PRESENCE_ARTISTS
+    raw: DataFrame, countries: Collection[str] = NATIONAL_MARKETS, n: int = PRESENCE_ARTISTS
 ) -> DataFrame:
     """The heat map of the best artists in ``countries``: a mean and a cell text per market."""
     presence = artist_presence(raw.where(F.col("country").isin(list(countries))), n)

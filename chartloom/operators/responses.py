@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import json
+from chartloom.functions.text import first_too_long
 from chartloom.schemas import RESPONSE, SEARCH_HIT, UNKNOWN
 
 _BODY = """
@@ -29,14 +30,13 @@ def _with_defaults(item: Column) -> Column:
     return F.when(item.isNotNull(), fields)
 
 
-def _item_error(fields: Column) -> Column:
-    error = json.field_error({name: fields[name] for name in SEARCH_HIT}, SEARCH_HIT)
-    return F.when(fields.isNotNull(), error)
+def _typed_hit(fields: Column) -> Column:
+    return F.when(fields.isNotNull(), json.typed_struct(fields, SEARCH_HIT))
 
 
-def _typed_hit(fields: Column) -> Column:
-    values = (json.typed(fields[name], kind).alias(name) for name, kind in SEARCH_HIT.items())
-    return F.when(fields.isNotNull(), F.struct(*values))
+def _item_error(fields: Column, hit: Column) -> Column:
+    too_long = F.when(first_too_long(SEARCH_HIT, hit).isNotNull(), "too_long")
+    return F.when(fields.isNotNull(), F.coalesce(json.shape_error(fields, SEARCH_HIT), too_long))
 
 
 def _credit(item: Column) -> Column:
@@ -56,7 +56,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     """
     document = json.document(F.col("parsed"))
     items = document["tracks"]["items"]
-    item_errors = F.filter(F.transform("fields", _item_error), lambda error: error.isNotNull())
+    item_errors = F.filter(F.zip_with("fields", "hits", _item_error), F.isnotnull)
     error = (
         F.when(F.isnull("body"), "no_body")
         .when(document.isNull(), "malformed")
@@ -68,12 +68,13 @@ def parse_pages(responses: DataFrame) -> DataFrame:
         .dropDuplicates(list(RESPONSE))
         .withColumn("parsed", json.parse_document(F.col("body"), _BODY))
         .withColumn("fields", F.transform(items, _with_defaults))
+        .withColumn("hits", F.transform("fields", _typed_hit))
         .withColumn("error", json.evaluated_once(error))
         .select(
             *RESPONSE,
             "error",
             F.when(F.isnotnull("error"), F.col("body")).alias("body"),
-            F.transform("fields", _typed_hit).alias("hits"),
+            "hits",
             F.transform(items, _credit).alias("credits"),
         )
     )

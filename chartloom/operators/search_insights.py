@@ -59,7 +59,7 @@ def _id_lists(good: DataFrame) -> DataFrame:
 
 def intraday_churn(pages: DataFrame, terms: runs.Terms) -> DataFrame:
     """How each good run's list differs from that of the one before it in its market and day."""
-    lists = _id_lists(_good_id_pages(pages, terms))
+    lists = materialize(_id_lists(_good_id_pages(pages, terms)))
     paired = with_previous(lists, "previous", F.struct("run_at", "ids"), SLICE, ["run_at"])
     now, before = F.col("ids"), F.col("previous.ids")
     stayed = F.array_compact(F.array_intersect(now, before))

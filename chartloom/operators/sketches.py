@@ -8,11 +8,12 @@ from chartloom.schemas import SLICE
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB.
 HLL_PRECISION = 14
-# A quantile's rank is off by at most one row in this many.
-QUANTILE_ACCURACY = 1_000
+# At this size a quantile's rank is off by about 0.2% of the rows at most.
+QUANTILE_SKETCH_SIZE = 1_600
 # With this many counters a frequency is off by at most 0.04% of all rows.
 FREQUENCY_COUNTERS = 10_000
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 KPI_COLUMNS = {"tracks": "track_name", "artists": "artist_name", "countries": "country"}
 REACH_COLUMNS = {"tracks": "track_id", "artists": "artist_name"}
 
@@ -68,19 +69,36 @@ def trailing_reach(summaries: DataFrame, span_days: int = WEEK_DAYS) -> DataFram
 
 
 def quartiles(raw: DataFrame) -> DataFrame:
-    """Estimated quartiles of score and duration per market and, under a null one, overall."""
-    values = raw.unpivot("country", ["popularity", "duration_ms"], "measure", "value")
-    estimates = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    """Estimated quartiles of score and duration per market and, under a null one, overall.
+
+    Each row enters only its market's sketches; the overall ones are merged from those.
+    """
+    summaries = (
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n"),
+            F.min(measure).alias("min_value"),
+            F.max(measure).alias("max_value"),
+            F.kll_sketch_agg_bigint(measure, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        for measure in ("popularity", "duration_ms")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = (
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(share)).cast("int").alias(name)
+        for name, share in QUARTILES.items()
+    )
     return (
-        values.where(F.isnotnull("value"))
+        raw.groupBy("country")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("country", F.inline("summaries"))
+        .where(F.col("n") > 0)
         .groupingSets([["measure", "country"], ["measure"]], "measure", "country")
         .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            estimates[0].alias("q1"),
-            estimates[1].alias("median"),
-            estimates[2].alias("q3"),
-            F.max("value").alias("max_value"),
+            F.sum("n").alias("n"),
+            F.min("min_value").alias("min_value"),
+            *estimates,
+            F.max("max_value").alias("max_value"),
         )
     )
 

@@ -1,6 +1,6 @@
 """How tracks and artists move over days and weeks. All operators take the cleaned history.
 
-Rows are reduced to one per key and day before any window, so the calendar bounds every window.
+A window here holds one row per day of a track or artist in a market, so the calendar bounds it.
 """
 
 from datetime import date
@@ -26,61 +26,48 @@ def _earliest_day_of_peak(value: str) -> Column:
 def chart_movement(stg: DataFrame, n: int = TOP_TRACKS) -> DataFrame:
     """The first ``n`` tracks of every slice, with their rank the day before and how they moved.
 
-    Yesterday's rank may lie anywhere in a slice of any depth. So all rows are numbered in one
-    parallel sort, and a rank is a row's distance from the start of its slice.
+    That rank may lie anywhere in a slice of any depth, so every row has to be ranked.
     """
-    ordered = stg.orderBy(*SLICE, *chart_order(), "track_id").select(*CHART_ENTRY)
-    places = number_rows(ordered, "place")
-    track_days = Window.partitionBy(*MARKET_TRACK).orderBy("fetch_date")
-    last_visits = (
-        places.groupBy(*CHART_ENTRY)
-        .agg(F.min("place").alias("place"))
-        .select(
-            *CHART_ENTRY,
-            F.lag("fetch_date").over(track_days).alias("last_day"),
-            F.lag("place").over(track_days).alias("last_place"),
-        )
-    )
-    starts = places.groupBy("country", F.date_add("fetch_date", 1).alias("fetch_date")).agg(
-        F.min("place").alias("yesterdays_start")
-    )
-    rank, last_day = F.col("rank"), F.col("last_day")
-    prev_rank = F.when(
-        last_day == F.date_sub("fetch_date", 1), F.col("last_place") - F.col("yesterdays_start") + 1
-    )
+    entries = stg.select(*CHART_ENTRY, "popularity", "track_name", "artist_name")
+    days = Window.partitionBy("track_id", "country").orderBy("day_number")
+    rank, prev_rank = F.col("rank"), F.col("prev_rank")
     movement = (
         F.when(rank < prev_rank, "up")
         .when(rank > prev_rank, "down")
         .when(rank == prev_rank, "same")
-        .when(last_day.isNotNull(), "back")
+        .when(F.col("debut") < F.col("fetch_date"), "back")
         .otherwise("new")
     )
     return (
-        top_n(places, n, ["place"], per=SLICE)
-        .join(starts, list(SLICE), "left")
-        .join(last_visits, list(CHART_ENTRY))
-        .withColumns({"prev_rank": prev_rank, "movement": movement})
-        .select("fetch_date", "country", "rank", "track_id", "prev_rank", "movement")
+        rank_all(entries, SLICE, (*chart_order(), "track_id"))
+        .withColumn("day_number", F.unix_date("fetch_date"))
+        .withColumns(
+            {
+                "prev_rank": F.min(rank).over(days.rangeBetween(-1, -1)),
+                "debut": F.min("fetch_date").over(days),
+            }
+        )
+        .where(rank <= n)
+        .select("fetch_date", "country", rank, "track_id", prev_rank, movement.alias("movement"))
     )
 
 
 def chart_streaks(stg: DataFrame, today: date) -> DataFrame:
-    """Every unbroken stay of a track in a market, with its length and peak."""
-    days = Window.partitionBy(*MARKET_TRACK).orderBy("fetch_date")
-    # Along consecutive days the date and the row number rise together.
-    streak = F.unix_date("fetch_date") - F.row_number().over(days)
+    """Every unbroken stay of a track in a market, with its length and peak, in one shuffle."""
+    days = Window.partitionBy("track_id", "country").orderBy("fetch_date")
+    # Along consecutive days the date and its rank rise together.
+    streak = F.unix_date("fetch_date") - F.dense_rank().over(days)
+    start, end = F.min("fetch_date"), F.max("fetch_date")
     return (
-        stg.groupBy(*CHART_ENTRY)
-        .agg(F.max("popularity").alias("popularity"))
-        .withColumn("streak", streak)
+        stg.withColumn("streak", streak)
         .groupBy(*MARKET_TRACK, "streak")
         .agg(
-            F.min("fetch_date").alias("start_date"),
-            F.max("fetch_date").alias("end_date"),
-            F.count("*").cast("int").alias("n_days"),
+            start.alias("start_date"),
+            end.alias("end_date"),
+            (F.datediff(end, start) + 1).alias("n_days"),
             F.max("popularity").alias("peak_popularity"),
             _earliest_day_of_peak("popularity").alias("peak_date"),
-            (F.max("fetch_date") == today).alias("ongoing"),
+            (end == today).alias("ongoing"),
         )
         .drop("streak")
     )
@@ -132,7 +119,7 @@ def weekly_top_tracks(stg: DataFrame, n: int = TOP_TRACKS) -> DataFrame:
 
 def artist_rolling_popularity(stg: DataFrame) -> DataFrame:
     """Each artist's mean score over the trailing week in a market, against the week before."""
-    days = Window.partitionBy(*MARKET_ARTIST).orderBy(F.unix_date("fetch_date"))
+    days = Window.partitionBy(*MARKET_ARTIST).orderBy("day_number")
     week = days.rangeBetween(1 - WEEK_DAYS, 0)
     week_before = days.rangeBetween(1 - 2 * WEEK_DAYS, -WEEK_DAYS)
     total, count = F.sum("total"), F.sum("count")
@@ -140,6 +127,7 @@ def artist_rolling_popularity(stg: DataFrame) -> DataFrame:
         stg.where(F.isnotnull("artist_name"))
         .groupBy(*MARKET_ARTIST, "fetch_date")
         .agg(F.sum("popularity").alias("total"), F.count("popularity").alias("count"))
+        .withColumn("day_number", F.unix_date("fetch_date"))
         .select(
             *MARKET_ARTIST,
             "fetch_date",

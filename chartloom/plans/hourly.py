@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.runs import DEFAULT_NOISE, Noise, Terms
+from chartloom.operators.selection import distinct_days
 from chartloom.plans.feed import publish_day
 from chartloom.plans.history import init_tables
 from chartloom.plans.ingest import ingest_responses
-from chartloom.plans.marts import rebuild_marts
+from chartloom.plans.marts import rebuild_marts, refresh_marts
 from chartloom.sources import tables
 from chartloom.sources.topic import Topic
 from chartloom.sources.warehouse import Warehouse
@@ -26,7 +27,8 @@ class HourlyRun:
     """One scheduled run, known to the run log by ``today`` and ``run_id``.
 
     A failed task gets ``retries`` more tries. If they fail too, or the process dies, starting the
-    same run again resumes at that task.
+    same run again resumes at that task. Once the marts are built, an ``incremental`` run saves
+    their full rebuild by refreshing only the days that it has responses for.
     """
 
     warehouse: Warehouse
@@ -36,6 +38,7 @@ class HourlyRun:
     today: date
     run_id: str
     score_noise: Noise = DEFAULT_NOISE
+    incremental: bool = False
     retries: int = 2
     retry_seconds: float = 300.0
 
@@ -52,8 +55,11 @@ class HourlyRun:
         ingest_responses(self.warehouse, self.responses, self.terms, self.score_noise)
 
     def build_marts(self) -> None:
-        """Rebuild the cleaned view and the marts, with momentum for today."""
-        rebuild_marts(self.warehouse, self.today)
+        """Bring the cleaned view and the marts up to date, with momentum for today."""
+        if self.incremental:
+            refresh_marts(self.warehouse, distinct_days(self.responses, "run_at"), self.today)
+        else:
+            rebuild_marts(self.warehouse, self.today)
 
     def publish(self) -> None:
         """Send today's stored rows to the topic."""
@@ -68,7 +74,6 @@ class HourlyRun:
                 self._record(task.__name__, attempt, f"{type(error).__name__}: {error}")
                 if attempt == last_attempt:
                     raise
-                log.warning("Run %s: %s failed and is retried: %s", self.run_id, task.__name__, error)
                 time.sleep(self.retry_seconds)
             else:
                 self._record(task.__name__, attempt, None)
@@ -86,6 +91,7 @@ class HourlyRun:
         return {row.task: row.attempts for row in tasks}, {row.task for row in tasks if row.done}
 
     def _record(self, task: str, attempt: int, error: str | None) -> None:
+        log.info("Run %s, %s, attempt %d: %s", self.run_id, task, attempt, error or "succeeded")
         entry = self.warehouse.spark.range(1, numPartitions=1).select(
             F.lit(self.run_id).alias("run_id"),
             F.lit(task).alias("task"),

@@ -60,7 +60,7 @@ def stream_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare artists' scores in the feed with the day before, without waiting for the marts."""
-    job = partial(monitors.track_live_momentum, read_history=partial(inputs.history, spark, data_dir))
+    job = partial(monitors.track_live_momentum, history=inputs.history(spark, data_dir))
     return _drain(job, stream_table(spark, data_dir, "live_feed"), monitors.LIVE_MOMENTUM)
 
 

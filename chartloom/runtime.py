@@ -40,14 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame, label: str) -> DataFrame:
+def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet.
 
     Readers can then skip columns, and the planner sees the true size rather than an estimate
     that compounds with every pass of an iterative job.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -27,8 +27,17 @@ MAX_LENGTH = {
 MIN_SCORE = 50
 MAX_SCORE = 99
 
-# The national markets, in display order.
-NATIONAL_MARKETS = ("FR", "US", "JP", "BR", "GB")
+# The national markets with their display names, in display order.
+NATIONAL_MARKETS = {
+    "FR": "France",
+    "US": "United States",
+    "JP": "Japan",
+    "BR": "Brazil",
+    "GB": "United Kingdom",
+}
+
+# What a run searches for, in this order, unless it is given other terms.
+DEFAULT_TERMS = ("pop hits", "top charts", "hits 2025", "popular music", "trending songs")
 
 MARKETS = {"country": "string", "country_name": "string"}
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.runs import Terms, term_lookup
 from chartloom.runtime import ship_with_tasks
-from chartloom.schemas import ddl
+from chartloom.schemas import RESPONSE, ddl
 from chartloom.sources.files import read_parquet
 
 ship_with_tasks(__name__)
@@ -106,9 +106,13 @@ def land_responses(
     """Answer every request and add the raw answers to the folder ``path``.
 
     Each task makes one client with ``client_factory``. The files appear only when all requests
-    are answered, and later steps read the files, so none of them can call the service again.
+    are answered. Later steps read the files, and a repeated call skips what they hold, so neither
+    asks the service again.
     """
-    connections = policy.connections or requests.sparkSession.sparkContext.defaultParallelism
+    spark = requests.sparkSession
+    landed = read_responses(spark, path, missing_ok=True)
+    requests = requests.join(landed, list(RESPONSE), "left_anti")
+    connections = policy.connections or spark.sparkContext.defaultParallelism
     interval = 0.0
     if policy.max_requests:
         connections = min(connections, policy.max_requests)

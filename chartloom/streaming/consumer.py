@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.functions.clock import day_of
-from chartloom.operators.messages import decode_feed
+from chartloom.operators.messages import decode_feed, valid_messages
 from chartloom.runtime import run_together
-from chartloom.schemas import LOG_POSITION
+from chartloom.schemas import LOG_POSITION, MESSAGE
 from chartloom.sources import tables
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.runner import Appender, start_stream
@@ -27,6 +27,16 @@ def _message_id() -> Column:
     return F.shiftleft(offset + 2**OFFSET_BITS, PARTITION_BITS) + partition
 
 
+def feed_rows(messages: DataFrame) -> DataFrame:
+    """Valid messages shaped like the live feed, timed by their arrival at the topic.
+
+    This lets a job that watches the feed subscribe to the topic beside the consumer.
+    """
+    return valid_messages(messages).select(
+        _message_id().alias("id"), *MESSAGE, F.col("sent_at").alias("received_at")
+    )
+
+
 def consume_feed(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

@@ -8,7 +8,6 @@ By default no row is too late. A ``lateness`` such as ``"3 days"`` lets Spark fo
 older periods and ignore rows that still arrive for them.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -23,7 +22,7 @@ from chartloom.operators.ranking import top_n
 from chartloom.operators.selection import distinct_days
 from chartloom.operators.trends import MARKET_TRACK
 from chartloom.schemas import MESSAGE, Schema
-from chartloom.sources.tables import ANALYTICS, STAGING
+from chartloom.sources.tables import ANALYTICS, RAW_TRACKS, STAGING
 from chartloom.sources.warehouse import TableSpec, Warehouse
 from chartloom.streaming.runner import Appender, start_stream
 
@@ -213,14 +212,14 @@ def track_top_artists(
 def track_live_momentum(
     warehouse: Warehouse,
     feed: DataFrame,
-    read_history: Callable[[], DataFrame],
     interval: str | None = None,
     lateness: str | None = None,
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep each artist's mean in the day's feed beside their mean in the previous day's snapshot.
 
-    ``read_history`` is called for every micro-batch, so a long-running stream sees new snapshots.
-    Only the days before those of the micro-batch are scanned.
+    Snapshots come from ``history``, or else from the warehouse as it is at each micro-batch. Only
+    the days before those of the micro-batch are scanned.
     """
     table = warehouse.table(LIVE_MOMENTUM)
     key = ["day", *MARKET_ARTIST]
@@ -233,8 +232,9 @@ def track_live_momentum(
 
     def write(changed: DataFrame) -> None:
         days_before = [day - ONE_DAY for day in distinct_days(changed, "day")]
+        raw = warehouse.table(RAW_TRACKS).read() if history is None else history
         yesterday = (
-            stg_tracks(read_history().where(F.col("fetch_date").isin(days_before)))
+            stg_tracks(raw.where(F.col("fetch_date").isin(days_before)))
             .groupBy(F.date_add("fetch_date", 1).alias("day"), *MARKET_ARTIST)
             .agg(rounded_mean("popularity").alias("pop_yesterday"))
         )

@@ -4,12 +4,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from chartloom.session import build_session
 from chartloom.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import write_tables
 
+# Every example is a Spark job, so there are few of them and each holds many rows.
+settings.register_profile("spark", max_examples=10, deadline=None, database=None, derandomize=True)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +25,7 @@ def spark(tmp_path_factory):
         overrides={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",

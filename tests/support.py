@@ -70,6 +70,11 @@ def page(*items):
     return json.dumps({"tracks": {"items": listed}})
 
 
+def run_responses(*bodies, country="FR", run_at=NOON):
+    """One run's responses, the bodies answering the terms numbered from 0."""
+    return [(country, run_at, query_idx, body) for query_idx, body in enumerate(bodies)]
+
+
 def message(**values):
     plain = {"track_id": "a", "track_name": "Alpha", "artist_name": "Ann", "country": "FR"}
     return json.dumps({**plain, "popularity": 90, **values}).encode()

@@ -2,17 +2,10 @@
 
 import pytest
 
-from chartloom.queries import dashboard, feed, loading, marts, quality, search, streams, trends
+from chartloom.queries.index import QUERIES
 from chartloom.queries.sql import stated_queries, statement
 from tests.support import assert_matches_sql
 
-QUERIES = {
-    name: function
-    for module in (dashboard, feed, loading, marts, quality, search, streams, trends)
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__
-}
-
 # PageRank adds floating-point numbers, whose last digits depend on the order of adding.
 INEXACT = {"artist_collab_rank"}
 
