@@ -40,7 +40,8 @@ def _starting_split(profiles: DataFrame, n_markets: int, k: int, seed: int) -> D
     if n_markets <= k:
         return profiles.select("country", F.lit(0).alias("cluster_id")).distinct()
     sign = hash_bucket(2, F.lit("sign"), "artist_name") * 2 - 1
-    slots = profiles.groupBy("country", hash_bucket(HASHED_LENGTH, "artist_name").alias("slot")).agg(
+    artist_slot = hash_bucket(HASHED_LENGTH, "artist_name").alias("slot")
+    slots = profiles.groupBy("country", artist_slot).agg(
         F.sum(F.col("weight") * sign).alias("value")
     )
     dense = F.transform(
@@ -80,7 +81,8 @@ def _distances(profiles: DataFrame, split: DataFrame, k: int) -> tuple[DataFrame
             F.array(*(F.sum(weight * F.get("sums", c)) for c in range(k))).alias("products"),
         )
     )
-    clusters = products.groupBy(cluster).agg(F.count("*"), F.sum(F.get("products", cluster))).collect()
+    own_product = F.get("products", cluster)
+    clusters = products.groupBy(cluster).agg(F.count("*"), F.sum(own_product)).collect()
     squared = {
         c: F.abs(F.round(1 - F.get("products", c) * (2 / n) + self_product / n**2, DIGITS))
         for c, n, self_product in clusters

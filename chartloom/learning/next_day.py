@@ -80,7 +80,9 @@ def forecast_quality(forecasts: DataFrame) -> dict[str, float | None]:
     """The root mean squared error of the forecast, and of assuming that no score changes."""
     actual = F.col("actual").cast("double")
     errors = {"rmse": "predicted", "no_change_rmse": "last_popularity"}
-    measures = (F.sqrt(F.avg((F.col(guess) - actual) ** 2)).alias(name) for name, guess in errors.items())
+    measures = (
+        F.sqrt(F.avg((F.col(guess) - actual) ** 2)).alias(name) for name, guess in errors.items()
+    )
     return forecasts.agg(F.count(actual).alias("n_rows"), *measures).first().asDict()
 
 

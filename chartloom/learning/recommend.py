@@ -9,7 +9,7 @@ artists are left.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import int_divide
@@ -53,10 +53,14 @@ def known_artists(stg: DataFrame, today: date) -> DataFrame:
     )
 
 
+def _min_hash(*seed: int) -> Column:
+    return F.min(F.xxhash64(F.lit(list(seed)), "artist_name"))
+
+
 def _memberships(known: DataFrame, n_circles: int) -> DataFrame:
     """A row per market and ``circle``, with the market's number of artists."""
     signatures = (
-        F.xxhash64(*(F.min(F.xxhash64(F.lit([circle, n]), "artist_name")) for n in range(HASHES_PER_CIRCLE)))
+        F.xxhash64(*(_min_hash(circle, n) for n in range(HASHES_PER_CIRCLE)))
         for circle in range(n_circles)
     )
     markets = known.groupBy("country").agg(
@@ -71,7 +75,11 @@ def _nominations(known: DataFrame, n_circles: int, n: int) -> DataFrame:
     A market with ``m`` artists is sure to find them among the circle's first ``m + n``.
     """
     members = _memberships(known, n_circles)
-    votes = known.join(members, "country").groupBy("circle", "artist_name").agg(F.sum("vote").alias("votes"))
+    votes = (
+        known.join(members, "country")
+        .groupBy("circle", "artist_name")
+        .agg(F.sum("vote").alias("votes"))
+    )
     lists = number_rows(votes.orderBy("circle", F.desc("votes"), "artist_name"), "place")
     circles = (
         lists.groupBy("circle")
@@ -115,3 +123,8 @@ def with_hits(suggestions: DataFrame, stg: DataFrame, today: date) -> DataFrame:
 def hit_share(marked: DataFrame) -> float | None:
     """The share of suggestions that are hits."""
     return marked.agg(F.avg(F.col("hit").cast("int"))).first()[0]
+
+
+def baseline_hit_share(known: DataFrame, stg: DataFrame, today: date) -> float | None:
+    """The share of hits that suggesting the most widespread artists would have had."""
+    return hit_share(with_hits(most_widespread(known), stg, today))

@@ -23,7 +23,9 @@ def publish_bursts(feed: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> Dat
     micros = epoch_micros(F.col("received_at"))
     # Wrapping the market in a struct lets the null market join like any other.
     tracks = feed.groupBy(
-        F.struct("country").alias("market"), (micros - F.pmod(micros, gap)).alias("cell"), "track_id"
+        F.struct("country").alias("market"),
+        (micros - F.pmod(micros, gap)).alias("cell"),
+        "track_id",
     ).agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),

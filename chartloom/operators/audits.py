@@ -72,7 +72,8 @@ def feed_reconciliation(live_feed: DataFrame, raw: DataFrame) -> DataFrame:
             F.bool_or(~F.col("is_message")).alias("in_snapshot"),
         )
     )
-    known, in_feed, in_snapshot = F.isnotnull("track_id"), F.col("messages") > 0, F.col("in_snapshot")
+    known = F.isnotnull("track_id")
+    in_feed, in_snapshot = F.col("messages") > 0, F.col("in_snapshot")
     return tracks.groupBy("day", "country").agg(
         F.sum("messages").alias("n_messages"),
         F.count_if(known & in_feed & in_snapshot).alias("n_matched"),

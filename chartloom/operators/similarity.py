@@ -78,7 +78,7 @@ def _candidates(entries: DataFrame, threshold: Fraction, shard_markets: int) ->
 def similar_markets(
     stg: DataFrame, threshold: Fraction = HALF, shard_markets: int = MARKETS_PER_SHARD
 ) -> DataFrame:
-    """Every pair of markets whose sets of track ids have a Jaccard similarity of ``threshold`` up."""
+    """Every pair of markets whose track ids have a Jaccard similarity of at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     entries = materialize(_order_by_rarity(stg.select("country", "track_id").distinct()))

@@ -33,7 +33,8 @@ def kpi_history(raw: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(_sketch(column).alias(name) for name, column in KPI_COLUMNS.items()),
     )
-    totals = (F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *map(_merged_estimate, KPI_COLUMNS))
+    n_rows = F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")
+    totals = (n_rows, *map(_merged_estimate, KPI_COLUMNS))
     by_day = daily.groupBy("fetch_date").agg(*totals)
     return by_day.unionByName(daily.agg(*totals), allowMissingColumns=True)
 

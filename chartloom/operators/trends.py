@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import momentum, rounded_ratio
 from chartloom.operators.marts import MARKET_ARTIST, TOP_TRACKS, chart_order
-from chartloom.operators.ranking import number_rows, top_n
+from chartloom.operators.ranking import rank_all, top_n
 from chartloom.schemas import CHART_ENTRY, SLICE
 
 MARKET_TRACK = ("country", "track_id")

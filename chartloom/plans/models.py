@@ -50,7 +50,7 @@ def recommend_artists(warehouse: Warehouse, raw: DataFrame, today: date) -> Data
     suggestions, baseline_share = run_together(
         warehouse.spark,
         lambda: materialize(recommend.with_hits(recommend.recommend(known), stg, today)),
-        lambda: recommend.hit_share(recommend.with_hits(recommend.most_widespread(known), stg, today)),
+        lambda: recommend.baseline_hit_share(known, stg, today),
     )
     shares = {"hit_share": recommend.hit_share(suggestions), "baseline_hit_share": baseline_share}
     _record_quality(warehouse, "market_artists", today, shares)

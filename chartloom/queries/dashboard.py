@@ -27,7 +27,7 @@ BAR_COLUMNS = {
 MARKET_DAYS_REPORT = """
     SELECT fetch_date,
            count(*) AS n_rows,
-           round(try_divide(CAST(sum(popularity) AS DECIMAL(20, 1)), count(popularity)), 1) AS avg_pop
+           round(try_divide(CAST(sum(popularity) AS DECIMAL(20)), count(popularity)), 1) AS avg_pop
     FROM IDENTIFIER(:history)
     WHERE country = :country
     GROUP BY fetch_date
@@ -156,7 +156,7 @@ def snapshot_slice(spark: SparkSession, data_dir: str, country: str = HOME_MARKE
 
 
 def bound_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a SQL report for a market, for a value that imitates SQL, and on a table not yet built."""
+    """Run a SQL report for a market, for a value that imitates SQL, and on a missing table."""
     view = f"history_{uuid.uuid4().hex}"
     inputs.history(spark, data_dir).createTempView(view)
     calls = (
@@ -178,9 +178,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, name, missing_ok=True)
         for name in ("raw_tracks", "markets", "live_feed")
     )
-    stored = refresh_dashboard(Warehouse.scratch(spark), raw, markets, live_feed, selection.latest_day(raw))
+    today = selection.latest_day(raw)
+    stored = refresh_dashboard(Warehouse.scratch(spark), raw, markets, live_feed, today)
     bars = []
     for panel, (label, score) in BAR_COLUMNS.items():
         shown = (F.col(label).alias("label"), F.col(score).cast("double").alias("score"))
-        bars.append(stored[panel].read().select(F.lit(panel).alias("panel"), "country", "rank", *shown))
+        rows = stored[panel].read()
+        bars.append(rows.select(F.lit(panel).alias("panel"), "country", "rank", *shown))
     return stack(*bars)

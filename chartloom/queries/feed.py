@@ -25,7 +25,7 @@ def _warehouse_with_feed(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def publish_daily_feed(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Publish today's raw rows once for each of ``runs`` hourly runs; return the topic's messages."""
+    """Publish today's raw rows once for each of ``runs`` hourly runs; return all the messages."""
     raw = inputs.history(spark, data_dir)
     today = latest_day(raw)
     topic = FolderTopic(scratch_path(spark, "topic"))

@@ -23,7 +23,7 @@ def _rows_per_day(table: Table) -> DataFrame:
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill both base tables, repeat the set-up as every run does, and list their days."""
+    """Create and fill both base tables, repeat the set-up as every run does, and count each day."""
     warehouse = Warehouse.scratch(spark)
     history.init_tables(warehouse)
     run_together(

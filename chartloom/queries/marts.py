@@ -74,7 +74,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts, load the batches and rewrite only the changed days; return the artist mart."""
+    """Build the marts, load the batches and rewrite the changed days; return the artist mart."""
     warehouse = inputs.warehouse_with_history(spark, data_dir)
     today = latest_day(inputs.history(spark, data_dir))
     rebuild_marts(warehouse, today)

@@ -42,7 +42,7 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many tracks each term adds to the earlier ones, and so whether it is worth a call."""
+    """Show how many tracks each term adds to the earlier ones, and so if it is worth a call."""
     return search_insights.search_term_yield(
         inputs.pages(spark, data_dir), inputs.terms(spark, data_dir)
     )

@@ -1,7 +1,8 @@
 -- Each artist with the first name that chains of partners reach.
 -- uses: credits, partners
 WITH RECURSIVE reached(name, origin) AS (
-    SELECT DISTINCT name, name FROM credits ANTI JOIN (FROM partners WHERE partner < name) USING (name)
+    SELECT DISTINCT name, name
+    FROM credits ANTI JOIN (FROM partners WHERE partner < name) USING (name)
     UNION
     SELECT partner, origin FROM reached JOIN partners USING (name) WHERE origin < partner
 )

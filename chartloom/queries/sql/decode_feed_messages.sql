@@ -3,7 +3,8 @@ WITH texts AS (
     SELECT partition_no, msg_offset, try(decode(payload)) AS text FROM feed_messages
 ), fields AS (
     SELECT partition_no, msg_offset, json_type(doc) AS shape,
-           json_type(doc, ['$.track_id', '$.track_name', '$.artist_name', '$.country']) AS text_types,
+           json_type(doc, ['$.track_id', '$.track_name', '$.artist_name', '$.country'])
+               AS text_types,
            json_type(doc, '$.popularity') AS score_type,
            doc ->> '$.track_id' AS track_id, doc ->> '$.track_name' AS track_name,
            doc ->> '$.artist_name' AS artist_name, doc ->> '$.country' AS country,
@@ -14,7 +15,7 @@ WITH texts AS (
            CASE WHEN shape IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                 WHEN list_count(text_types) < 4 OR score_type IS NULL THEN 'missing_key'
                 WHEN NOT list_has_all(['NULL', 'VARCHAR'], text_types)
-                  OR NOT (score_type = 'NULL' OR score_type LIKE '%BIGINT' AND popularity IS NOT NULL)
+                  OR score_type <> 'NULL' AND (score_type NOT LIKE '%BIGINT' OR popularity IS NULL)
                      THEN 'wrong_type'
                 WHEN length(track_id) > 100 OR length(country) > 10
                   OR length(track_name) > 300 OR length(artist_name) > 300 THEN 'too_long'

@@ -6,7 +6,9 @@ WITH national AS (
     WHERE country IN ('FR', 'US', 'JP', 'BR', 'GB')
 ), cells AS (
     SELECT artist_name, country, round(10 * sum(popularity) / count(popularity)) / 10 AS pop
-    FROM (FROM national QUALIFY dense_rank() OVER (ORDER BY mean DESC NULLS FIRST, artist_name) <= 10)
+    FROM (
+        FROM national QUALIFY dense_rank() OVER (ORDER BY mean DESC NULLS FIRST, artist_name) <= 10
+    )
     WHERE artist_name IS NOT NULL
     GROUP BY ALL
 )

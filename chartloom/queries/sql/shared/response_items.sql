@@ -3,7 +3,8 @@
 SELECT country, run_at, query_idx, CAST(pos AS INTEGER) AS pos, item,
        item ->> '$.id' AS track_id,
        if(json_exists(item, '$.name'), item ->> '$.name', 'Unknown') AS track_name,
-       if(json_exists(item, '$.artists[0]'), item ->> '$.artists[0].name', 'Unknown') AS artist_name,
+       if(json_exists(item, '$.artists[0]'), item ->> '$.artists[0].name', 'Unknown')
+           AS artist_name,
        if(json_exists(item, '$.album.name'), item ->> '$.album.name', 'Unknown') AS album_name,
        if(json_exists(item, '$.duration_ms'), TRY_CAST(item ->> '$.duration_ms' AS INTEGER), 0)
            AS duration_ms,
@@ -19,5 +20,7 @@ SELECT country, run_at, query_idx, CAST(pos AS INTEGER) AS pos, item,
            AND coalesce(length(track_id), 0) <= 100
            AND greatest(length(track_name), length(artist_name), length(album_name), 0) <= 300,
            false) AS sound
-FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS pos FROM response_arrays)
+FROM (
+    SELECT *, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS pos FROM response_arrays
+)
 WHERE json_type(item) <> 'NULL'

@@ -1,7 +1,8 @@
 -- Runs of expected days without rows, per listed market.
 WITH expected AS (
     SELECT country, CAST(unnest((
-               SELECT generate_series(min(fetch_date), max(fetch_date), INTERVAL 1 DAY) FROM raw_tracks
+               SELECT generate_series(min(fetch_date), max(fetch_date), INTERVAL 1 DAY)
+               FROM raw_tracks
            )) AS DATE) AS fetch_date
     FROM markets
 ), missing AS (

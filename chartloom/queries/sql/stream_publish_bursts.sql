@@ -4,7 +4,8 @@ WITH marked AS (
                             + INTERVAL 60 SECOND AS after_pause
     FROM live_feed
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY country ORDER BY received_at) AS burst
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY country ORDER BY received_at) AS burst
     FROM marked
 )
 SELECT country, min(received_at) AS burst_start, max(received_at) AS burst_end,

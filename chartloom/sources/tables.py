@@ -73,7 +73,12 @@ RUN_LOG = TableSpec(
 )
 
 # Consumed rows also record their place in the topic; rows loaded from elsewhere have none.
-_STORED_FEED = {**schemas.LIVE_FEED, "partition_no": "bigint", "msg_offset": "bigint", "day": "date"}
+_STORED_FEED = {
+    **schemas.LIVE_FEED,
+    "partition_no": "bigint",
+    "msg_offset": "bigint",
+    "day": "date",
+}
 
 LIVE_FEED = TableSpec(ANALYTICS, "live_feed", _STORED_FEED, partition_by="day")
 

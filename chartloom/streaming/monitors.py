@@ -61,7 +61,12 @@ DAILY_SIGHTINGS = _by_day(ANALYTICS, "daily_sightings", {"country": "string", "t
 ARTIST_HOURS = _by_day(
     STAGING,
     "artist_hours",
-    {"hour_start": "timestamp_ntz", "artist_name": "string", "n_messages": "bigint", "total": "bigint"},
+    {
+        "hour_start": "timestamp_ntz",
+        "artist_name": "string",
+        "n_messages": "bigint",
+        "total": "bigint",
+    },
 )
 
 LIVE_TOP_ARTISTS = _by_day(
@@ -128,10 +133,8 @@ def track_latest_scores(
 ) -> StreamingQuery:
     """Keep each track's newest message per market. An older one that comes later only counts."""
     table = warehouse.table(LATEST_SCORES)
-    lowest_partition = F.bitwise_not("partition_no").alias("lowest_partition")
-    newest = F.max(
-        F.struct("sent_at", "msg_offset", lowest_partition, "track_name", "artist_name", "popularity")
-    )
+    recency = ("sent_at", "msg_offset", F.bitwise_not("partition_no").alias("lowest_partition"))
+    newest = F.max(F.struct(*recency, "track_name", "artist_name", "popularity"))
     # A market is published as one burst, so bucketing by market keeps a micro-batch's writes few.
     bucket = hash_bucket(SCORE_BUCKETS, "country").alias("bucket")
     scores = (

@@ -77,13 +77,16 @@ def _item(pick):
     lead = {"name": pick.choice([pick.choice(NAMES), f"Lead {pick.randrange(400)}"])}
     optional = {
         "name": pick.choice([*NAMES, "é" * 300]),
-        "artists": pick.choice([None, [], [lead], [lead, guest], [lead, lead, guest, {"name": " Cy"}]]),
+        "artists": pick.choice(
+            [None, [], [lead], [lead, guest], [lead, lead, guest, {"name": " Cy"}]]
+        ),
         "album": pick.choice([None, {}, {"name": pick.choice(NAMES), "extra": [1]}]),
         "duration_ms": pick.choice(DURATIONS),
         "Name": 5,
     }
     track_id = pick.choice([None, f"t{pick.randrange(12)}", *[f"t{pick.randrange(300)}"] * 8])
-    return {"id": track_id, **{key: value for key, value in optional.items() if pick.random() < 0.8}}
+    present = {key: value for key, value in optional.items() if pick.random() < 0.8}
+    return {"id": track_id, **present}
 
 
 def _search_responses(pick):
@@ -126,12 +129,14 @@ def _message(pick):
 def _payloads(pick):
     good = json.dumps(_message(pick) | {"country": "FR"})
     changes = [{"popularity": value} for value in ("77", 77.0, 1e22, True, 2**31, [1])]
-    changes += [{"track_id": 5}, {"country": {}}, {"track_name": "é" * 301}, {"extra": {"country": 1}}]
+    changes += [{"track_id": 5}, {"country": {}}, {"track_name": "é" * 301}]
+    changes += [{"extra": {"country": 1}}]
     texts = ["", "null", "[]", "{}", f"[{good}]", good[:-1], f"{good} x", f"{good},{good}"]
     texts += [good.replace("country", "Country"), good.replace('"', "'"), f" {good}\n"]
     texts += [json.dumps(json.loads(good) | change) for change in changes]
     texts += [json.dumps(_message(pick), ensure_ascii=pick.random() < 0.5) for _ in range(500)]
-    return [None, b"\xff" + good.encode(), good.encode("utf-16"), *(text.encode() for text in texts)]
+    undecodable = [None, b"\xff" + good.encode(), good.encode("utf-16")]
+    return undecodable + [text.encode() for text in texts]
 
 
 def _moment(pick):
@@ -147,7 +152,7 @@ def tables(seed=0):
     payloads = _payloads(pick)
     offsets = pick.sample([*range(99_700, 100_300), 2**45], len(payloads))
     return {
-        "markets": [("FR", "France"), ("US", None), ("GB", "United Kingdom"), ("", ""), ("ZZ", "Z")],
+        "markets": [("FR", "France"), ("US", None), ("GB", "Britain"), ("", ""), ("ZZ", "Nowhere")],
         "search_terms": TERMS,
         "search_responses": _search_responses(pick),
         "load_batches": batches,

@@ -25,10 +25,14 @@ _ARROW_TYPES = {
 }
 
 
+def _named(columns, values):
+    return dict(zip(columns, values, strict=True))
+
+
 def arrow_table(schema, rows):
     """Tuples in the order of ``schema``, or dicts whose absent columns are null."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in schema.items()])
-    records = [row if isinstance(row, dict) else dict(zip(schema, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else _named(schema, row) for row in rows]
     return pa.Table.from_pylist(records, fields)
 
 
@@ -55,7 +59,7 @@ def chart_rows(columns, rows):
     plain = {"track_name": "Song", "artist_name": "Ann", "country": "FR", "popularity": 80}
     dated = {"fetch_date": DAY, "fetched_at": NOON}
     return [
-        {"id": n, "track_id": f"t{n}", **plain, **dated, **dict(zip(columns.split(), row, strict=True))}
+        {"id": n, "track_id": f"t{n}", **plain, **dated, **_named(columns.split(), row)}
         for n, row in enumerate(rows, start=1)
     ]
 

@@ -41,7 +41,8 @@ def test_an_hour_from_fetch_to_dashboard(spark, warehouse, tmp_path):
 
 def test_a_named_query_is_written_where_asked(spark, data_dirs, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["query", "latest_feed", "--data-dir", data_dirs["sf0.001"], "--output", output], spark)
+    folders = ["--data-dir", data_dirs["sf0.001"], "--output", output]
+    cli.main(["query", "latest_feed", *folders], spark)
     assert spark.read.parquet(output).count() == 15
 
 

@@ -19,10 +19,12 @@ FROM raw_tracks GROUP BY ROLLUP (fetch_date)
 
 EXACT_REACH = """
 WITH entries AS (
-    SELECT DISTINCT unnest([country, NULL]) AS view, fetch_date, track_id, trim(artist_name, ' ') AS artist
+    SELECT DISTINCT unnest([country, NULL]) AS view, fetch_date, track_id,
+           trim(artist_name, ' ') AS artist
     FROM raw_tracks WHERE track_id IS NOT NULL
 )
-SELECT d.view, d.fetch_date, count(DISTINCT e.fetch_date), count(DISTINCT track_id), count(DISTINCT artist)
+SELECT d.view, d.fetch_date,
+       count(DISTINCT e.fetch_date), count(DISTINCT track_id), count(DISTINCT artist)
 FROM (SELECT DISTINCT view, fetch_date FROM entries) d
 JOIN entries e ON e.view IS NOT DISTINCT FROM d.view AND d.fetch_date - e.fetch_date BETWEEN 0 AND 6
 GROUP BY ALL
@@ -66,7 +68,7 @@ def test_quartiles_are_within_one_percent_in_rank(spark, data_dirs, data):
 
 @all_inputs
 def test_heavy_artists_are_all_found_with_close_counts(spark, data_dirs, data):
-    counting = "SELECT artist_name, count(*) FROM live_feed WHERE artist_name IS NOT NULL GROUP BY 1"
+    counting = "SELECT artist_name, count(*) FROM live_feed WHERE artist_name NOT NULL GROUP BY 1"
     exact = dict(sql_rows(data_dirs[data], counting))
     total = sum(exact.values())
     result = rows_of(estimates.approx_heavy_artists(spark, data_dirs[data]))

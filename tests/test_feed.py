@@ -103,7 +103,9 @@ def test_a_running_consumer_picks_up_new_messages(spark, warehouse, topic):
 
 
 def test_kafka_records_have_the_shape_of_the_log(spark):
-    records = spark.sql("SELECT X'00' AS key, X'7B' AS value, 2 AS partition, 9L AS offset, now() AS timestamp")
+    records = spark.sql(
+        "SELECT X'00' AS key, X'7B' AS value, 2 AS partition, 9L AS offset, now() AS timestamp"
+    )
     messages = from_kafka_records(records)
     assert dict(messages.dtypes) == schemas.FEED_MESSAGES
     assert rows_of(messages.drop("sent_at")) == [(2, 9, b"{")]

@@ -68,7 +68,8 @@ def test_a_third_failure_fails_the_job_and_lands_nothing(spark, tmp_path):
 def test_all_connections_together_keep_to_the_rate(spark, tmp_path):
     landing = str(tmp_path / "landing")
     policy = FetchPolicy(max_requests=8, per_seconds=1, connections=4)
-    land_responses(requests_for(spark, "ABCDEFGH"), recording_client(tmp_path / "c"), landing, policy)
+    client_factory = recording_client(tmp_path / "calls")
+    land_responses(requests_for(spark, "ABCDEFGH"), client_factory, landing, policy)
     times = sorted(json.loads(row[-1])["at"] for row in rows_of(read_responses(spark, landing)))
     assert len(times) == 24
     assert max(bisect_left(times, at + 0.95) - n for n, at in enumerate(times)) <= 8

@@ -58,7 +58,8 @@ def test_clock_arithmetic_ignores_the_session_zone(spark, moments):
 
 
 def test_cell_texts_send_halves_to_the_even_neighbour(spark):
-    texts = evaluate(spark, "int", [725, 735, 726, None], lambda tenths: text.cell_text(tenths / 10))
+    tenths = [725, 735, 726, None]
+    texts = evaluate(spark, "int", tenths, lambda value: text.cell_text(value / 10))
     assert texts == ["72", "74", "73", ""]
 
 

@@ -99,7 +99,7 @@ def test_page_rank_is_the_same_when_a_hub_is_sharded(spark):
     assert dict(rows_of(ranks, "node", "rank")) == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (2, 5, 9, 10)], ids=str)
 def test_no_similar_pair_is_missed(spark, threshold):
     pick = random.Random(0)
     charts = {}

@@ -24,7 +24,8 @@ WITH entries AS (
 )
 SELECT y.country, y.track_id, y.popularity AS last_popularity, t.popularity AS actual,
        t.age IS NULL AS exited, y.country IN (SELECT country FROM entries WHERE age = 0) AS fetched
-FROM entries y LEFT JOIN entries t ON t.age = 0 AND t.country = y.country AND t.track_id = y.track_id
+FROM entries y
+LEFT JOIN entries t ON t.age = 0 AND t.country = y.country AND t.track_id = y.track_id
 WHERE y.age = 1 AND y.track_id IS NOT NULL
 """
 
@@ -141,7 +142,7 @@ def test_clusters_are_settled_and_their_distances_exact(spark, data_dirs, data):
 
 def test_clusters_do_not_depend_on_the_layout(spark, data_dirs):
     stg = inputs.cleaned_history(spark, data_dirs["sf0.01"])
-    first, second = (clusters.cluster_markets(rows) for rows in (stg, stg.repartition(7, "track_id")))
+    first, second = map(clusters.cluster_markets, (stg, stg.repartition(7, "track_id")))
     assert rows_of(first, "country", "cluster_id") == rows_of(second, "country", "cluster_id")
 
 
@@ -161,7 +162,7 @@ def widespread_suggestions(rows):
     return sorted(
         (country, rank, artist)
         for country, artists in known.groupby("country").artist.agg(set).items()
-        for rank, artist in enumerate([name for name in ranking if name not in artists][:5], start=1)
+        for rank, artist in enumerate([name for name in ranking if name not in artists][:5], 1)
     )
 
 
@@ -181,7 +182,8 @@ def test_suggestions_are_new_to_their_market_and_as_many_as_exist(spark, data_di
 def test_suggestions_beat_the_most_widespread_artists(spark, warehouse, data_dirs):
     rows = run_sql(data_dirs["sf0.1"], NAMED_ROWS).to_pandas()
     charted = set(rows.itertuples(index=False, name=None))
-    baseline = np.mean([(c, artist, True) in charted for c, _, artist in widespread_suggestions(rows)])
+    widespread = widespread_suggestions(rows)
+    baseline = np.mean([(country, artist, True) in charted for country, _, artist in widespread])
     raw = inputs.history(spark, data_dirs["sf0.1"])
     share = models.recommend_artists(warehouse, raw, latest_day(raw)).toPandas().hit.mean()
     assert share > 3 * baseline
@@ -194,5 +196,6 @@ def test_held_out_days_do_not_change_a_suggestion(spark, data_dirs):
     stg = inputs.cleaned_history(spark, data_dirs["sf0.001"])
     today = latest_day(stg)
     earlier = stg.where(F.col("fetch_date") <= today - timedelta(days=7)).repartition(3, "track_id")
-    full, cut = (recommend.recommend(recommend.known_artists(rows, today)) for rows in (stg, earlier))
+    full = recommend.recommend(recommend.known_artists(stg, today))
+    cut = recommend.recommend(recommend.known_artists(earlier, today))
     assert rows_of(full) == rows_of(cut)

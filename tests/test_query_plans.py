@@ -9,7 +9,12 @@ from chartloom.sources import tables
 from tests.support import DAY, history
 
 DAILY = ["daily_kpis", "top_artists_global", "top_albums_country", "country_popularity"]
-TOP_PER_GROUP = ["daily_top_tracks", "top_artists_country", "top_momentum_country", "weekly_top_tracks"]
+TOP_PER_GROUP = [
+    "daily_top_tracks",
+    "top_artists_country",
+    "top_momentum_country",
+    "weekly_top_tracks",
+]
 TOP_OVERALL = ["top_artists_global", "top_tracks_global", "top_albums_global", "latest_feed"]
 PARSING = ["search_hits", "score_search_runs", "credited_artist_stats", "decode_feed_messages"]
 

@@ -159,7 +159,8 @@ def test_tables_that_do_not_exist_yet_give_empty_panels(spark, tmp_path):
 
 def test_a_report_hides_only_a_missing_table(spark):
     schema = {"name": "string"}
-    assert rows_of(run_query(spark, "SELECT :x AS name", {"x": "it's {1}"}, schema)) == [("it's {1}",)]
+    echoed = run_query(spark, "SELECT :text AS name", {"text": "it's {1}"}, schema)
+    assert rows_of(echoed) == [("it's {1}",)]
     absent = run_query(spark, "SELECT name FROM not_built.yet", {}, schema)
     assert (absent.dtypes, absent.count()) == ([("name", "string")], 0)
     for faulty in ("SELECT name FROM range(1)", "SELEKT 1"):

@@ -49,7 +49,8 @@ def test_absent_fields_get_defaults_and_explicit_nulls_do_not(spark):
 
 def test_a_list_ends_after_fifty_tracks_and_its_scores_at_fifty(spark):
     result = listed(spark, page(*map(str, range(60))))
-    assert rows_of(result, "arrival_rank", "popularity") == [(n, max(95 - n, 50)) for n in range(50)]
+    expected = [(place, max(95 - place, 50)) for place in range(50)]
+    assert rows_of(result, "arrival_rank", "popularity") == expected
 
 
 @given(st.lists(st.lists(st.none() | st.text("abcdefgh", max_size=2), max_size=30), max_size=5))

@@ -141,7 +141,8 @@ def test_a_run_counts_only_while_it_is_complete_sound_and_the_latest(warehouse,
 
     def snapshot_after(*responses):
         deliver(job, "search_responses", [("FR", *response) for response in responses])
-        return [track for (track,) in rows_of(warehouse.table(tables.RAW_TRACKS).read(), "track_id")]
+        stored = warehouse.table(tables.RAW_TRACKS).read()
+        return [track for (track,) in rows_of(stored, "track_id")]
 
     assert snapshot_after((NOON, 1, page("b"))) == []
     assert snapshot_after((NOON, 0, page("a")), (NOON, 1, page("b"))) == ["a", "b"]
