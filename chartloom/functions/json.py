@@ -1,84 +1,89 @@
-"""Strict reading of JSON.
+"""Strict reading of JSON, as pieces of Spark SQL.
 
 Leaves are parsed as variants. That keeps an absent key (SQL null) apart from a JSON null, and a
 number apart from a quoted number, which parsing straight into typed columns does not.
-"""
-
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The pieces are text because they add up to hundreds of nodes, and building each node through the
+column API takes several calls to the JVM.
+"""
 
-from chartloom.schemas import Schema
+from chartloom.schemas import MAX_LENGTH, Schema
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt'
+)"""
 
 
-def evaluated_once(value: Column) -> Column:
+def evaluated_once(value: str) -> str:
     """Select ``value`` as a column that later filters read instead of computing it again.
 
     The optimizer copies a projection's expression into every filter that it moves below the
     projection, but it moves none below a generator.
     """
-    return F.explode(F.array(value))
+    return f"explode(array({value}))"
 
 
-def parse_document(text: Column, fields: str) -> Column:
+def parse_document(text: str, fields: str) -> str:
     """Parse ``text`` as one object with the DDL ``fields``; :func:`document` unwraps the result.
 
     Spark ignores whatever follows the first JSON value. Parsing the text inside an envelope makes
     such a tail an error.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = f"values array<struct<{fields}>>, complete boolean, corrupt string"
-    return evaluated_once(F.from_json(envelope, schema, _STRICT))
+    envelope = f"""concat('{{"documents":[', {text}, '],"complete":true}}')"""
+    schema = f"documents array<struct<{fields}>>, complete boolean, corrupt string"
+    return evaluated_once(f"from_json({envelope}, '{schema}', {_STRICT})")
 
 
-def document(parsed: Column) -> Column:
+def document(parsed: str) -> str:
     """The parsed object, or null unless the text was exactly one object of the declared shape."""
-    intact = parsed["corrupt"].isNull() & parsed["complete"] & (F.size(parsed["values"]) == 1)
-    return F.when(intact, F.get(parsed["values"], 0))
+    intact = f"{parsed}.corrupt IS NULL AND {parsed}.complete AND size({parsed}.documents) = 1"
+    return f"IF({intact}, get({parsed}.documents, 0), NULL)"
 
 
-def member(value: Column, key: str) -> Column:
-    """The variant under ``key``; null if the key is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def member(variant: str, key: str) -> str:
+    """The variant under ``key``; null if the key is absent or ``variant`` is no object."""
+    return f"try_variant_get({variant}, '$.{key}')"
 
 
-def typed(value: Column, kind: str) -> Column:
+def typed(variant: str, kind: str) -> str:
     """A variant as the SQL type ``kind``; a JSON null becomes null."""
-    return F.try_variant_get(value, "$", kind)
+    return f"try_variant_get({variant}, '$', '{kind}')"
 
 
-def text_or_null(value: Column) -> Column:
+def text_or_null(variant: str) -> str:
     """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", typed(value, "string"))
+    return f"IF(schema_of_variant({variant}) = 'STRING', {typed(variant, 'string')}, NULL)"
 
 
-def _mistyped(value: Column, kind: str) -> Column:
-    found = F.schema_of_variant(value)
+def typed_struct(variants: str, schema: Schema) -> str:
+    """A struct of variants with the types of ``schema``."""
+    fields = (f"{typed(f'{variants}.{name}', kind)} AS {name}" for name, kind in schema.items())
+    return f"struct({', '.join(fields)})"
+
+
+def _mistyped(variant: str, kind: str) -> str:
     if kind == "string":
-        mismatch = found != "STRING"
+        mismatch = f"schema_of_variant({variant}) <> 'STRING'"
     else:
-        mismatch = (found != "BIGINT") | typed(value, kind).isNull()
-    return ~F.is_variant_null(value) & mismatch
+        mismatch = f"schema_of_variant({variant}) <> 'BIGINT' OR {typed(variant, kind)} IS NULL"
+    return f"NOT is_variant_null({variant}) AND ({mismatch})"
 
 
-def shape_error(variants: Column, schema: Schema) -> Column:
-    """Why a struct of variants lacks the string and integer fields of ``schema``; else null.
+def field_error(variants: str, values: str, schema: Schema) -> str:
+    """Why a struct of ``variants`` does not fit the text and integer columns of ``schema``.
 
-    The reason is ``missing_key`` if that applies, and otherwise ``wrong_type``.
+    ``values`` is its :func:`typed_struct`. The reason is the first that applies of
+    ``missing_key``, ``wrong_type`` and ``too_long``, or null if none does.
     """
-    missing = (variants[name].isNull() for name in schema)
-    mistyped = (_mistyped(variants[name], kind) for name, kind in schema.items())
-    return F.when(reduce(or_, missing), "missing_key").when(reduce(or_, mistyped), "wrong_type")
-
-
-def typed_struct(variants: Column, schema: Schema) -> Column:
-    """A struct of variants with the types of ``schema``."""
-    return F.struct(*(typed(variants[name], kind).alias(name) for name, kind in schema.items()))
+    missing = (f"{variants}.{name} IS NULL" for name in schema)
+    mistyped = (_mistyped(f"{variants}.{name}", kind) for name, kind in schema.items())
+    too_long = (
+        f"length({values}.{name}) > {limit}" for name, limit in MAX_LENGTH.items() if name in schema
+    )
+    return f"""CASE
+        WHEN {" OR ".join(missing)} THEN 'missing_key'
+        WHEN {" OR ".join(mistyped)} THEN 'wrong_type'
+        WHEN {" OR ".join(too_long)} THEN 'too_long'
+    END"""

@@ -1,7 +1,8 @@
 """Score arithmetic.
 
 Published means have one decimal. They are worked out in whole tenths and become doubles only in
-the last step, because floating-point division misrounds values that lie exactly on a half.
+the last step, because floating-point division misrounds values that lie exactly on a half. The
+functions for means take column names or SQL expressions.
 """
 
 from pyspark.sql import Column
@@ -13,39 +14,40 @@ def int_divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _nearest_quotient(dividend: Column, count: Column) -> Column:
-    """``dividend / count`` as a whole number, halves away from zero; null when ``count`` is 0."""
-    half = F.when(dividend < 0, -count).otherwise(count)
-    return F.when(count > 0, int_divide(dividend * 2 + half, count * 2))
+def _tenths(value: str) -> str:
+    return f"CAST(rint(10 * ({value})) AS BIGINT)"
 
 
-def _tenths(value: Column) -> Column:
-    return F.rint(value * 10).cast("bigint")
+def _mean_of_tenths(total: str, count: str) -> Column:
+    """Divide to the nearest tenth, halves away from zero; null when ``count`` is 0."""
+    nudged = f"2 * {total} + IF({total} < 0, -{count}, {count})"
+    return F.expr(f"IF({count} > 0, ({nudged}) DIV (2 * {count}) / 10, NULL)")
 
 
-def rounded_ratio(total: Column, count: Column) -> Column:
+def rounded_ratio(total: str, count: str) -> Column:
     """The mean of ``count`` whole numbers that add up to ``total``, to one decimal."""
-    return _nearest_quotient(total * 10, count) / 10
+    return _mean_of_tenths(f"10 * ({total})", f"({count})")
 
 
-def rounded_mean(scores: Column | str) -> Column:
+def rounded_mean(scores: str) -> Column:
     """Aggregate: the mean of whole-number scores to one decimal, skipping nulls."""
-    return rounded_ratio(F.sum(scores), F.count(scores))
+    return rounded_ratio(f"sum({scores})", f"count({scores})")
 
 
-def mean_of_rounded(values: Column) -> Column:
+def mean_of_rounded(values: str) -> Column:
     """Aggregate: the mean of one-decimal values, again to one decimal, skipping nulls."""
-    return _nearest_quotient(F.sum(_tenths(values)), F.count(values)) / 10
+    return _mean_of_tenths(f"sum({_tenths(values)})", f"count({values})")
 
 
-def sum_of_rounded(values: Column) -> Column:
+def sum_of_rounded(values: str) -> Column:
     """Aggregate: the exact sum of one-decimal values."""
-    return F.sum(_tenths(values)) / 10
+    return F.expr(f"sum({_tenths(values)}) / 10")
 
 
-def momentum(now: Column, before: Column) -> Column:
+def momentum(now: str, before: str) -> Column:
     """The exact change between two one-decimal means; 0 for a newcomer, who has no ``before``."""
-    return _tenths(now - F.coalesce(before, now)) / 10
+    change = f"({now}) - coalesce({before}, {now})"
+    return F.expr(f"{_tenths(change)} / 10")
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

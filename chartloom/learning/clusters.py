@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import hash_bucket
 from chartloom.functions.text import is_named
+from chartloom.operators.combine import with_group_totals
 from chartloom.runtime import materialize, materialize_as_table
 
 CLUSTERS = 5
@@ -31,9 +32,10 @@ DIGITS = 12
 def market_profiles(stg: DataFrame) -> DataFrame:
     """Each market's row count per named artist as a ``weight``, scaled to Euclidean length 1."""
     counts = stg.where(is_named(F.col("artist_name"))).groupBy("country", "artist_name").count()
-    lengths = counts.groupBy("country").agg(F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
-    weight = (F.col("count") / F.col("length")).alias("weight")
-    return counts.join(lengths, "country").select("country", "artist_name", weight)
+    length = F.sqrt(F.sum(F.pow("count", 2))).alias("length")
+    return with_group_totals(materialize_as_table(counts), ["country"], length).select(
+        "country", "artist_name", (F.col("count") / F.col("length")).alias("weight")
+    )
 
 
 def _starting_split(profiles: DataFrame, n_markets: int, k: int, seed: int) -> DataFrame:

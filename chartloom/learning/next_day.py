@@ -24,6 +24,8 @@ from chartloom.schemas import MAX_SCORE, MIN_SCORE, SLICE
 
 # A little ridge regularisation keeps the fit stable, as several features nearly repeat each other.
 RIDGE = 1e-3
+# Every iteration is a pass over the history, and converging further no longer improves the ranking.
+TOLERANCE = 1e-3
 # Sums over tasks differ in their last digits between runs; coefficients are cut off above those.
 COEFFICIENT_DIGITS = 6
 
@@ -91,7 +93,7 @@ def _exit_probability(examples: DataFrame) -> Column:
     if n_exits in (0, n_examples):
         # Only one outcome was ever seen, so there is just a smoothed rate to go by.
         return F.lit((n_exits + 1) / (n_examples + 2))
-    learner = LogisticRegression(regParam=RIDGE, tol=1e-4)
+    learner = LogisticRegression(regParam=RIDGE, tol=TOLERANCE)
     return 1 / (1 + F.exp(-_linear(learner.fit(_training_set(examples, ~F.col("stays"))))))
 
 

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.functions.literals import literal_map
 from chartloom.functions.numeric import hash_bucket
 from chartloom.functions.text import first_too_long
+from chartloom.operators.combine import stack
 from chartloom.operators.ranking import first_per
+from chartloom.operators.selection import distinct_days
+from chartloom.runtime import materialize
 from chartloom.schemas import BATCH_TRACKS, CHART_ENTRY, RAW_TRACKS, SLICE
 
 # A new id holds its day in the high bits and a number within that day in the low ones.
-DAY_SHIFT = 40
+DAY_SHIFT = 44
 ID_LANES = 16_384
 
 
@@ -37,15 +41,16 @@ def with_ids(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = Non
     hold the days being written. Rows are numbered in many interleaved lanes at once. Unlike a
     hash, the result cannot collide, and it is the same on every rerun.
     """
-    day = F.unix_date("fetch_date").cast("bigint")
-    day_start = F.shiftleft(day, DAY_SHIFT)
-    taken = 0
+    first_id = F.shiftleft(F.unix_date("fetch_date").cast("bigint"), DAY_SHIFT)
+    last_taken = first_id
     if stored is not None:
-        in_range = stored.where(F.shiftright("id", DAY_SHIFT) == day)
-        taken = in_range.agg(F.max(F.col("id") - day_start)).first()[0] or 0
+        in_range = stored.where(F.col("id").between(first_id, first_id + (2**DAY_SHIFT - 1)))
+        highest = dict(in_range.groupBy("fetch_date").agg(F.max("id")).collect())
+        by_day = literal_map(highest, "date", "bigint")
+        last_taken = F.coalesce(F.try_element_at(by_day, "fetch_date"), first_id)
     lane = hash_bucket(ID_LANES, *key)
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint")
-    return rows.withColumn("id", day_start + taken + place * ID_LANES + lane)
+    return rows.withColumn("id", last_taken + place * ID_LANES + lane)
 
 
 def drop_conflicts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -83,3 +88,30 @@ def ingest_summary(batches: DataFrame, rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_tracks"), F.max("popularity").alias("max_popularity")
     )
     return batches.select("batch_id", *SLICE).join(offered, "batch_id", "left").fillna(0)
+
+
+def load_impact(raw: DataFrame, batches: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each slice that the batches would replace, how many of its track ids would change.
+
+    Only the days of the batches are read from ``raw``, and nothing is written to it.
+    """
+    winners = materialize(winning_batches(check_batches(batches, rows)))
+    offered = drop_conflicts(date_rows(winners, rows), ["row_id"])
+    stored = raw.where(F.col("fetch_date").isin(distinct_days(winners))).join(winners, list(SLICE))
+    # A null score is a value like any other here, so it becomes one that no score can be.
+    score = F.coalesce(F.col("popularity").cast("bigint"), F.lit(2**32))
+    before, after = F.col("before"), F.col("after")
+    changes = (
+        stack(stored.withColumn("before", score), offered.withColumn("after", score))
+        .where(F.isnotnull("track_id"))
+        .groupBy("batch_id", "track_id")
+        .agg(F.max(before).alias("before"), F.max(after).alias("after"))
+        .groupBy("batch_id")
+        .agg(
+            F.count_if(before.isNull()).alias("n_added"),
+            F.count_if(after.isNull()).alias("n_removed"),
+            F.count_if(before != after).alias("n_rescored"),
+            F.count_if(before == after).alias("n_unchanged"),
+        )
+    )
+    return winners.select("batch_id", *SLICE).join(changes, "batch_id", "left").fillna(0)

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from chartloom.functions.numeric import hash_bucket
+from chartloom.runtime import materialize_as_table
 
 SALTS = 256
 
@@ -15,6 +16,16 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add to each row the aggregates ``totals`` over all rows with the same, non-null ``keys``.
+
+    A window would put each group through one task, and so would a join straight onto the
+    aggregation, whose partitioning it would inherit. Once the totals are stored, Spark broadcasts
+    them if they are small, and otherwise splits the join's skewed partitions.
+    """
+    return rows.join(materialize_as_table(rows.groupBy(*keys).agg(*totals)), list(keys))
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, salts: int = SALTS
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import hash_bucket
+from chartloom.operators.combine import with_group_totals
 from chartloom.runtime import materialize, materialize_as_table, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -106,11 +107,8 @@ def connected_components(
     resolved = None
     for level in reversed([nodes.select("node", F.col("node").alias("leader")), *levels]):
         resolved = level if resolved is None else _follow(level, resolved)
-    members = materialize(resolved)
-    components = members.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return members.join(components, "leader").drop("leader")
+    totals = (F.min("node").alias("component"), F.count("*").alias("size"))
+    return with_group_totals(materialize(resolved), ["leader"], *totals).drop("leader")
 
 
 def page_rank(

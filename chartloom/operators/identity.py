@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.spelling import folded
 from chartloom.functions.text import is_named
+from chartloom.operators.combine import with_group_totals
 from chartloom.operators.graph import connected_components
-from chartloom.operators.ranking import first_per
-from chartloom.runtime import materialize
+from chartloom.operators.marts import TOP_TRACKS
+from chartloom.operators.ranking import first_per, top_n
+from chartloom.runtime import materialize, materialize_as_table
+from chartloom.schemas import UNKNOWN
 
 NAMING = ("track_name", "artist_name")
 
@@ -28,14 +31,11 @@ def artist_name_variants(raw: DataFrame) -> DataFrame:
         .withColumn("folded", folded("artist_name"))
     )
     most_used = F.min(F.struct(-F.col("n_rows"), "artist_name"))["artist_name"]
-    split_artists = (
-        spellings.where(F.col("folded") != "")
-        .groupBy("folded")
-        .agg(most_used.alias("usual_name"), F.count("*").alias("n_spellings"))
+    totals = (most_used.alias("usual_name"), F.count("*").alias("n_spellings"))
+    return (
+        with_group_totals(spellings.where(F.col("folded") != ""), ["folded"], *totals)
         .where(F.col("n_spellings") > 1)
-    )
-    return spellings.join(split_artists, "folded").select(
-        "artist_name", "usual_name", "n_rows", "n_spellings"
+        .select("artist_name", "usual_name", "n_rows", "n_spellings")
     )
 
 
@@ -66,9 +66,33 @@ def song_identity_groups(stg: DataFrame) -> DataFrame:
 
     Ids that share a naming are linked to the first of them rather than to each other.
     """
-    namings = materialize(stg.select("track_id", *NAMING).distinct())
-    named = _fully_named(namings)
-    firsts = named.groupBy(*NAMING).agg(F.min("track_id").alias("dst"))
-    links = named.join(firsts, list(NAMING)).select(F.col("track_id").alias("src"), "dst")
+    namings = materialize_as_table(stg.select("track_id", *NAMING).distinct())
+    linked = with_group_totals(_fully_named(namings), NAMING, F.min("track_id").alias("dst"))
+    links = linked.select(F.col("track_id").alias("src"), "dst")
     ids = namings.select(F.col("track_id").alias("node")).distinct()
     return connected_components(ids, links).toDF("track_id", "song_id", "n_ids")
+
+
+def top_songs(stg: DataFrame, songs: DataFrame, n: int = TOP_TRACKS) -> DataFrame:
+    """The ``songs`` with the most points in one day's rows, each named by its best-scored row.
+
+    A song gets the score of its best edition in each market, so editions neither split its points
+    nor add to them.
+    """
+    best_row = F.min(F.struct(F.bitwise_not("popularity"), *NAMING))
+    totals = (
+        stg.where(F.isnotnull("popularity"))
+        .fillna(UNKNOWN, list(NAMING))
+        .join(songs, "track_id")
+        .groupBy("song_id", "n_ids", "country")
+        .agg(F.max("popularity").alias("score"), best_row.alias("best"))
+        .groupBy("song_id", "n_ids")
+        .agg(
+            F.min("best").alias("best"),
+            F.count("*").alias("n_markets"),
+            F.sum("score").alias("points"),
+        )
+    )
+    return top_n(totals, n, (F.desc("points"), "song_id")).select(
+        "rank", "song_id", "best.track_name", "best.artist_name", "n_ids", "n_markets", "points"
+    )

@@ -60,7 +60,7 @@ def top_momentum(momentum: DataFrame, view: View = GLOBAL, n: int = 8) -> DataFr
     """
     score = F.col("momentum_score")
     if not view:
-        overall = mean_of_rounded(score).alias("momentum_score")
+        overall = mean_of_rounded("momentum_score").alias("momentum_score")
         momentum = momentum.groupBy("artist_name").agg(overall)
     return top_n(momentum, n, best_first(score, "artist_name"), view).select(
         *view, "rank", "artist_name", score, direction(score).alias("direction")

@@ -54,9 +54,9 @@ def artist_daily_stats(stg: DataFrame) -> DataFrame:
 
 def _with_momentum(means: DataFrame) -> DataFrame:
     """Add the score. Rows without an artist may be anyone's, so they have no yesterday."""
-    before = F.when(F.isnotnull("artist_name"), F.col("pop_yesterday"))
+    before = "IF(artist_name IS NULL, NULL, pop_yesterday)"
     return means.withColumns(
-        {"pop_yesterday": before, "momentum_score": momentum(F.col("pop_today"), before)}
+        {"pop_yesterday": F.expr(before), "momentum_score": momentum("pop_today", before)}
     )
 
 
@@ -65,15 +65,15 @@ def artist_momentum(stg: DataFrame, today: date) -> DataFrame:
 
     Both days are averaged in one aggregation, so there is no join.
     """
-    is_today = F.col("fetch_date") == today
-    score = F.col("popularity")
+    day = F.col("fetch_date")
     means = (
-        stg.where(F.col("fetch_date").between(today - timedelta(days=1), today))
+        stg.where(day.between(today - timedelta(days=1), today))
+        .withColumn("is_today", day == today)
         .groupBy(*MARKET_ARTIST)
         .agg(
-            F.bool_or(is_today).alias("charts_today"),
-            rounded_mean(F.when(is_today, score)).alias("pop_today"),
-            rounded_mean(F.when(~is_today, score)).alias("pop_yesterday"),
+            F.bool_or("is_today").alias("charts_today"),
+            rounded_mean("IF(is_today, popularity, NULL)").alias("pop_today"),
+            rounded_mean("IF(is_today, NULL, popularity)").alias("pop_yesterday"),
         )
     )
     return _with_momentum(means.where("charts_today").drop("charts_today"))

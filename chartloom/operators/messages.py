@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import json
-from chartloom.functions.text import first_too_long
 from chartloom.schemas import MESSAGE, ddl
 
 _AS_VARIANTS = ddl(dict.fromkeys(MESSAGE, "variant"))
@@ -22,20 +21,15 @@ def decode_feed(messages: DataFrame) -> DataFrame:
     A message that cannot be stored gets null values and an ``error``: ``malformed``,
     ``missing_key``, ``wrong_type`` or ``too_long``. Extra keys are ignored.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    variants, values = F.col("variants"), F.col("values")
-    error = F.coalesce(
-        F.when(variants.isNull(), "malformed"),
-        json.shape_error(variants, MESSAGE),
-        F.when(first_too_long(MESSAGE, values).isNotNull(), "too_long"),
-    )
-    decoded = (F.when(F.isnull("error"), values[name]).alias(name) for name in MESSAGE)
+    text = "try_validate_utf8(CAST(payload AS STRING))"
+    error = f"IF(variants IS NULL, 'malformed', {json.field_error('variants', 'typed', MESSAGE)})"
+    values = (f"IF(error IS NULL, typed.{name}, NULL) AS {name}" for name in MESSAGE)
     return (
-        messages.withColumn("parsed", json.parse_document(text, _AS_VARIANTS))
-        .withColumn("variants", json.document(F.col("parsed")))
-        .withColumn("values", json.typed_struct(variants, MESSAGE))
-        .withColumn("error", json.evaluated_once(error))
-        .select(*messages.columns, *decoded, "error")
+        messages.selectExpr("*", f"{json.parse_document(text, _AS_VARIANTS)} AS parsed")
+        .selectExpr("*", f"{json.document('parsed')} AS variants")
+        .selectExpr("*", f"{json.typed_struct('variants', MESSAGE)} AS typed")
+        .selectExpr("*", f"{json.evaluated_once(error)} AS error")
+        .selectExpr(*(f"`{name}`" for name in messages.columns), *values, "error")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import int_divide
+from chartloom.operators.combine import with_group_totals
 from chartloom.runtime import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -85,9 +86,8 @@ def rank_all(
 
     def in_parallel(groups: DataFrame) -> DataFrame:
         numbered = number_rows(groups.orderBy(*keys, *order), "_row")
-        starts = numbered.groupBy(*keys).agg(F.min("_row").alias("_start"))
-        rank = F.col("_row") - F.col("_start") + 1
-        return numbered.join(starts, list(keys)).withColumn("rank", rank).drop("_row", "_start")
+        placed = with_group_totals(numbered, keys, F.min("_row").alias("_start"))
+        return placed.withColumn("rank", F.col("_row") - F.col("_start") + 1).drop("_row", "_start")
 
     return _by_group_size(rows, keys, task_rows, in_one_task, in_parallel)
 

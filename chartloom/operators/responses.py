@@ -1,10 +1,9 @@
 """Reading search responses: bodies become pages, and pages become hits and credits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import json
-from chartloom.functions.text import first_too_long
 from chartloom.schemas import RESPONSE, SEARCH_HIT, UNKNOWN
 
 _BODY = """
@@ -13,37 +12,46 @@ _BODY = """
     >>>
 """
 
+_UNKNOWN = f"CAST('{UNKNOWN}' AS VARIANT)"
+
+# Each item's five fields as variants. A field stays null only if a required key is absent.
+_FIELDS = f"""
+    transform(items, item -> IF(item IS NULL, NULL, struct(
+        item.id AS track_id,
+        coalesce(item.name, {_UNKNOWN}) AS track_name,
+        IF(size(item.artists) > 0, {json.member("item.artists[0]", "name")}, {_UNKNOWN})
+            AS artist_name,
+        coalesce(
+            {json.member("item.album", "name")},
+            IF(schema_of_variant(item.album) NOT IN ('VOID', 'OBJECT<>'), NULL, {_UNKNOWN})
+        ) AS album_name,
+        coalesce(item.duration_ms, CAST(0 AS VARIANT)) AS duration_ms
+    )))
+"""
 
-def _with_defaults(item: Column) -> Column:
-    """An item's five fields as variants; a field stays null only if a required key is absent."""
-    unknown = F.lit(UNKNOWN).cast("variant")
-    artists, album = item["artists"], item["album"]
-    no_album = album.isNull() | F.schema_of_variant(album).isin("VOID", "OBJECT<>")
-    first_artist = json.member(F.get(artists, 0), "name")
-    fields = F.struct(
-        item["id"].alias("track_id"),
-        F.coalesce(item["name"], unknown).alias("track_name"),
-        F.when(F.size(artists) > 0, first_artist).otherwise(unknown).alias("artist_name"),
-        F.coalesce(json.member(album, "name"), F.when(no_album, unknown)).alias("album_name"),
-        F.coalesce(item["duration_ms"], F.lit(0).cast("variant")).alias("duration_ms"),
-    )
-    return F.when(item.isNotNull(), fields)
-
-
-def _typed_hit(fields: Column) -> Column:
-    return F.when(fields.isNotNull(), json.typed_struct(fields, SEARCH_HIT))
-
+_HITS = f"""
+    transform(fields, item -> IF(item IS NULL, NULL, {json.typed_struct("item", SEARCH_HIT)}))
+"""
 
-def _item_error(fields: Column, hit: Column) -> Column:
-    too_long = F.when(first_too_long(SEARCH_HIT, hit).isNotNull(), "too_long")
-    return F.when(fields.isNotNull(), F.coalesce(json.shape_error(fields, SEARCH_HIT), too_long))
+_ITEM_ERRORS = f"""
+    zip_with(fields, hits, (item, hit) ->
+        IF(item IS NULL, NULL, {json.field_error("item", "hit", SEARCH_HIT)}))
+"""
 
+_ERROR = f"""
+    CASE WHEN body IS NULL THEN 'no_body'
+         WHEN document IS NULL THEN 'malformed'
+         WHEN items IS NULL THEN 'no_items'
+         ELSE get(array_compact({_ITEM_ERRORS}), 0) END
+"""
 
-def _credit(item: Column) -> Column:
-    names = F.transform(
-        item["artists"], lambda artist: F.trim(json.text_or_null(json.member(artist, "name")))
-    )
-    return F.struct(json.typed(item["id"], "string").alias("track_id"), names.alias("artists"))
+_CREDITS = f"""
+    transform(items, item -> struct(
+        {json.typed("item.id", "string")} AS track_id,
+        transform(item.artists, artist -> trim({json.text_or_null(json.member("artist", "name"))}))
+            AS artists
+    ))
+"""
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:
@@ -54,28 +62,21 @@ def parse_pages(responses: DataFrame) -> DataFrame:
 
     Copies of a response are merged on the map side, so each body is parsed once.
     """
-    document = json.document(F.col("parsed"))
-    items = document["tracks"]["items"]
-    item_errors = F.filter(F.zip_with("fields", "hits", _item_error), F.isnotnull)
-    error = (
-        F.when(F.isnull("body"), "no_body")
-        .when(document.isNull(), "malformed")
-        .when(items.isNull(), "no_items")
-        .otherwise(F.get(item_errors, 0))
-    )
     return (
         responses.select(*RESPONSE, "body")
         .dropDuplicates(list(RESPONSE))
-        .withColumn("parsed", json.parse_document(F.col("body"), _BODY))
-        .withColumn("fields", F.transform(items, _with_defaults))
-        .withColumn("hits", F.transform("fields", _typed_hit))
-        .withColumn("error", json.evaluated_once(error))
-        .select(
+        .selectExpr("*", f"{json.parse_document('body', _BODY)} AS parsed")
+        .selectExpr("*", f"{json.document('parsed')} AS document")
+        .selectExpr("*", "document.tracks.items")
+        .selectExpr("*", f"{_FIELDS} AS fields")
+        .selectExpr("*", f"{_HITS} AS hits")
+        .selectExpr("*", f"{json.evaluated_once(_ERROR)} AS error")
+        .selectExpr(
             *RESPONSE,
             "error",
-            F.when(F.isnotnull("error"), F.col("body")).alias("body"),
+            "IF(error IS NULL, NULL, body) AS body",
             "hits",
-            F.transform(items, _credit).alias("credits"),
+            f"{_CREDITS} AS credits",
         )
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.clock import day_of
+from chartloom.functions.literals import literal_map
 from chartloom.functions.numeric import clamp, noise
 from chartloom.operators.ranking import first_per
 from chartloom.operators.responses import explode_hits
@@ -46,9 +47,7 @@ def collect_terms(search_terms: DataFrame) -> dict[int, str]:
 
 def term_lookup(terms: Terms) -> Column:
     """The terms as a literal map from ``query_idx`` to search text."""
-    return F.map_from_arrays(
-        F.lit(list(terms)).cast("array<bigint>"), F.lit(list(terms.values())).cast("array<string>")
-    )
+    return literal_map(terms, "bigint", "string")
 
 
 def _n_answered(terms: Terms) -> Column:
@@ -84,6 +83,23 @@ def with_status(runs: DataFrame) -> DataFrame:
     return runs.join(current, list(RUN), "left").withColumn("status", status).drop("is_current")
 
 
+def refetch_requests(pages: DataFrame, terms: Terms) -> DataFrame:
+    """The searches that lack a sound answer in the last run of their market and day.
+
+    These keep a snapshot stale. ``reason`` is ``missing`` or ``broken``.
+    """
+    outcome = F.struct("query_idx", F.when(F.isnull("error"), "sound").otherwise("broken"))
+    listed = F.when(F.col("query_idx").isin(list(terms)), outcome)
+    runs = pages.groupBy(*RUN).agg(F.map_from_entries(F.collect_list(listed)).alias("outcomes"))
+    reason = F.coalesce(F.try_element_at("outcomes", "query_idx"), F.lit("missing"))
+    return (
+        first_per(runs, ("country", day_of("run_at")), [F.desc("run_at")])
+        .select("*", F.explode(term_lookup(terms)).alias("query_idx", "term"))
+        .select(*RUN, "query_idx", "term", reason.alias("reason"))
+        .where(F.col("reason") != "sound")
+    )
+
+
 def good_pages(pages: DataFrame, terms: Terms) -> DataFrame:
     """The pages of runs that answer every term and have nothing broken, in a single pass."""
     run = Window.partitionBy(*RUN)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import hash_bucket, int_divide
-from chartloom.runtime import materialize
+from chartloom.operators.combine import with_group_totals
+from chartloom.runtime import materialize_as_table
 
 HALF = Fraction(1, 2)
 # Matching on a few more tracks than necessary lets a pair be asked for this many matches.
@@ -34,8 +35,8 @@ def _order_by_rarity(charts: DataFrame) -> DataFrame:
     Positions come from a histogram of tiers, so a deep chart is never sorted in one task.
     """
     tier = F.col("n_markets") * TIERS_PER_COUNT + hash_bucket(TIERS_PER_COUNT, "track_id")
-    tracks = charts.groupBy("track_id").agg(F.count("*").alias("n_markets"))
-    tiered = charts.join(tracks.withColumn("tier", tier), "track_id")
+    counted = with_group_totals(charts, ["track_id"], F.count("*").alias("n_markets"))
+    tiered = counted.withColumn("tier", tier)
     chart = Window.partitionBy("country")
     positions = tiered.groupBy("country", "tier").agg(
         F.sum(F.count("*")).over(chart).alias("size"),
@@ -81,9 +82,10 @@ def similar_markets(
     """Every pair of markets whose track ids have a Jaccard similarity of at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    entries = materialize(_order_by_rarity(stg.select("country", "track_id").distinct()))
+    charts = materialize_as_table(stg.select("country", "track_id").distinct())
+    entries = materialize_as_table(_order_by_rarity(charts))
     small_tracks, large_tracks = (
-        entries.select(F.col("country").alias(role), "track_id") for role in ("small", "large")
+        charts.select(F.col("country").alias(role), "track_id") for role in ("small", "large")
     )
     shared, either = F.col("count"), F.col("sizes") - F.col("count")
     return (

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import momentum, rounded_ratio
+from chartloom.functions.text import is_named
 from chartloom.operators.marts import MARKET_ARTIST, TOP_TRACKS, chart_order
 from chartloom.operators.ranking import rank_all, top_n
+from chartloom.runtime import materialize_as_table
 from chartloom.schemas import CHART_ENTRY, SLICE
 
 MARKET_TRACK = ("country", "track_id")
@@ -73,6 +75,53 @@ def chart_streaks(stg: DataFrame, today: date) -> DataFrame:
     )
 
 
+def chart_survival(stg: DataFrame, today: date) -> DataFrame:
+    """Per market and length of stay, the chance that a new entry stays for longer.
+
+    This is the Kaplan-Meier estimate. A stay counts only if its start was seen, and as an exit
+    only if the market has a chart on the day after it; otherwise it may have gone on.
+    """
+    charts = materialize_as_table(stg.select(*SLICE).distinct())
+    seen_starts = charts.select("country", F.date_add("fetch_date", 1).alias("start_date"))
+    seen_ends = charts.select(
+        "country", F.date_sub("fetch_date", 1).alias("end_date"), F.lit(True).alias("exited")
+    )
+    market = Window.partitionBy("country")
+    surviving_share = 1 - F.col("n_exited") / F.col("n_at_risk")
+    return (
+        chart_streaks(stg, today)
+        .join(seen_starts, ["country", "start_date"], "left_semi")
+        .join(seen_ends, ["country", "end_date"], "left")
+        .groupBy("country", "n_days")
+        .agg(
+            F.sum(F.count("*")).over(market.orderBy(F.desc("n_days"))).alias("n_at_risk"),
+            F.count("exited").alias("n_exited"),
+        )
+        .withColumn("survival", F.product(surviving_share).over(market.orderBy("n_days")))
+    )
+
+
+def chart_concentration(stg: DataFrame) -> DataFrame:
+    """How far a few named artists fill each slice.
+
+    ``concentration`` is the Herfindahl index of the artists' shares of the rows: 1 when one artist
+    has them all, and one over their number when all have equally many.
+    """
+    rows, total = F.col("count"), F.sum("count")
+    return (
+        stg.where(is_named(F.col("artist_name")))
+        .groupBy(*SLICE, "artist_name")
+        .count()
+        .groupBy(*SLICE)
+        .agg(
+            F.count("*").alias("n_artists"),
+            F.min(F.struct(-rows, "artist_name"))["artist_name"].alias("top_artist"),
+            (F.max(rows) / total).alias("top_share"),
+            (F.sum(F.pow(rows, 2)) / F.pow(total, 2)).alias("concentration"),
+        )
+    )
+
+
 def chart_turnover(stg: DataFrame) -> DataFrame:
     """How many tracks entered, left and stayed in each slice that directly follows another."""
     today, yesterday, age = F.col("today"), F.col("yesterday"), F.col("age")
@@ -140,10 +189,10 @@ def artist_rolling_popularity(stg: DataFrame) -> DataFrame:
             *MARKET_ARTIST,
             "fetch_date",
             "n_scores",
-            rounded_ratio(F.col("total"), F.col("n_scores")).alias("pop_week"),
-            rounded_ratio(F.col("total_before"), F.col("n_before")).alias("pop_prev_week"),
+            rounded_ratio("total", "n_scores").alias("pop_week"),
+            rounded_ratio("total_before", "n_before").alias("pop_prev_week"),
         )
-        .withColumn("weekly_momentum", momentum(F.col("pop_week"), F.col("pop_prev_week")))
+        .withColumn("weekly_momentum", momentum("pop_week", "pop_prev_week"))
     )
 
 

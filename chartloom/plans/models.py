@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.literals import literal_map
 from chartloom.learning import next_day, recommend
 from chartloom.operators.marts import stg_tracks
 from chartloom.runtime import materialize, run_together
@@ -20,11 +21,10 @@ def _record_quality(
     warehouse: Warehouse, model: str, today: date, measures: Mapping[str, float | None]
 ) -> None:
     log.info("%s on %s: %s", model, today, measures)
-    values = F.lit(list(measures.values())).cast("array<double>")
     rows = warehouse.spark.range(1, numPartitions=1).select(
         F.lit(today).alias("day"),
         F.lit(model).alias("model"),
-        F.explode(F.map_from_arrays(F.lit(list(measures)), values)).alias("measure", "value"),
+        F.explode(literal_map(measures, "string", "double")).alias("measure", "value"),
     )
     warehouse.table(tables.MODEL_QUALITY).upsert(rows, ("day", "model", "measure"))
 

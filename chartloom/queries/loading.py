@@ -47,6 +47,11 @@ def conform_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select("row_id", "id", *SLICE, "fetched_at", "error")
 
 
+def load_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the batches would do to their slices, so that a bad load is caught beforehand."""
+    return batches.load_impact(inputs.history(spark, data_dir), *inputs.batches(spark, data_dir))
+
+
 def replace_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each acceptable batch replace its market and day; return the history."""
     warehouse = inputs.warehouse_with_history(spark, data_dir)

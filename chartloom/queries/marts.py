@@ -104,7 +104,7 @@ def _control_totals(run: HourlyRun) -> DataFrame:
             F.sum("popularity").alias("score_sum"),
             F.sum("top_score").alias("top_score_sum"),
             F.count("artist").alias("n_artists"),
-            sum_of_rounded(F.col("momentum_score")).alias("momentum_sum"),
+            sum_of_rounded("momentum_score").alias("momentum_sum"),
             F.count("message").alias("n_published"),
         )
         .where(F.col("n_rows") > 0)

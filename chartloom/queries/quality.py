@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.operators import audits, identity
+from chartloom.operators import audits, identity, marts
 from chartloom.queries import inputs
 from chartloom.sources.files import read_table
 
@@ -43,3 +43,9 @@ def track_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the track ids that are one song, so that its editions can be counted once."""
     return identity.song_identity_groups(inputs.cleaned_history(spark, data_dir))
+
+
+def top_songs_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank today's ten biggest songs over all markets, counting all editions of a song as one."""
+    today = marts.stg_tracks(inputs.todays_rows(spark, data_dir))
+    return identity.top_songs(today, song_identity_groups(spark, data_dir))

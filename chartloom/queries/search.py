@@ -19,6 +19,11 @@ def validate_search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(*RUN, "n_responses", "n_missing", "n_broken", "status")
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the searches whose failure keeps a day's last run from becoming its snapshot."""
+    return runs.refetch_requests(inputs.pages(spark, data_dir), inputs.terms(spark, data_dir))
+
+
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every sound response into typed hits, with defaults for absent fields."""
     return explode_hits(inputs.pages(spark, data_dir))

@@ -1,18 +1,10 @@
 -- The history after each slice's last acceptable batch has replaced it.
--- uses: checked_batch_rows
-WITH winners AS (
-    SELECT *
-    FROM load_batches
-    WHERE length(country) <= 10
-      AND batch_id NOT IN (SELECT batch_id FROM checked_batch_rows WHERE NOT fits)
-    QUALIFY row_number() OVER (PARTITION BY country, fetch_date
-                               ORDER BY loaded_at DESC, batch_id DESC) = 1
-)
+-- uses: winning_batches
 SELECT country, fetch_date, track_id, track_name, artist_name, album_name, popularity, duration_ms,
        fetched_at
-FROM raw_tracks ANTI JOIN winners USING (country, fetch_date)
+FROM raw_tracks ANTI JOIN winning_batches USING (country, fetch_date)
 UNION ALL
 SELECT country, fetch_date, track_id, track_name, artist_name, album_name, popularity, duration_ms,
        loaded_at
-FROM winners JOIN batch_tracks USING (batch_id)
+FROM winning_batches JOIN batch_tracks USING (batch_id)
 QUALIFY track_id IS NULL OR row_id = min(row_id) OVER (PARTITION BY batch_id, track_id)

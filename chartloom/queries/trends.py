@@ -18,6 +18,17 @@ def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.chart_streaks(marts.stg_tracks(raw), latest_day(raw))
 
 
+def chart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long a new entry lasts in each market, allowing for stays not yet over."""
+    raw = inputs.history(spark, data_dir)
+    return trends.chart_survival(marts.stg_tracks(raw), latest_day(raw))
+
+
+def chart_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far a few artists fill each list, which several search terms are to prevent."""
+    return trends.chart_concentration(inputs.cleaned_history(spark, data_dir))
+
+
 def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each market's chart changes from one day to the next."""
     return trends.chart_turnover(inputs.cleaned_history(spark, data_dir))

@@ -15,6 +15,8 @@ from chartloom.operators.ranking import number_rows
 from chartloom.schemas import FEED_MESSAGES
 from chartloom.sources.files import read_parquet, stream_parquet
 
+_CLAIMS = {"partition_no": "bigint", "n_messages": "bigint"}
+
 
 class Topic(Protocol):
     """An append-only log of unkeyed messages."""
@@ -41,13 +43,12 @@ class FolderTopic:
 
         A topic partition is only a column, so any number of tasks write to it at once.
         """
-        log = self.read(messages.sparkSession).where(F.col("partition_no") < self.partitions)
-        ends = dict(log.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect())
-        starts = F.lit([ends.get(partition, 0) for partition in range(self.partitions)])
+        numbered = number_rows(messages.select("payload"), "turn", start=0)
+        starts = F.lit(self._claim_offsets(messages.sparkSession, numbered.count()))
         turn = F.col("turn")
         partition = turn % self.partitions
         offset = F.get(starts, partition.cast("int")) + int_divide(turn, self.partitions)
-        number_rows(messages.select("payload"), "turn", start=0).select(
+        numbered.select(
             partition.alias("partition_no"),
             offset.alias("msg_offset"),
             F.localtimestamp().alias("sent_at"),
@@ -62,6 +63,21 @@ class FolderTopic:
         """The log as a stream, from its earliest file."""
         return stream_parquet(spark, self.path, FEED_MESSAGES)
 
+    def _claim_offsets(self, spark: SparkSession, n_messages: int) -> list[int]:
+        """Reserve offsets for ``n_messages`` and return each partition's first.
+
+        Claims are kept beside the log, hidden from its readers, so that a publish need not scan
+        it. A publish that fails after its claim leaves a gap, never a reused offset.
+        """
+        path = f"{self.path}/_state/claims"
+        claims = read_parquet(spark, path, _CLAIMS, missing_ok=True)
+        taken = dict(claims.groupBy("partition_no").sum("n_messages").collect())
+        partition = F.col("id")
+        share = int_divide(n_messages + self.partitions - 1 - partition, self.partitions)
+        claim = spark.range(self.partitions, numPartitions=1).select(partition, share)
+        claim.toDF(*_CLAIMS).write.mode("append").parquet(path)
+        return [taken.get(number, 0) for number in range(self.partitions)]
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -155,6 +155,7 @@ class Warehouse:
             location.rstrip("/") if urlparse(location).scheme else posixpath.abspath(location)
         )
         self.prefix = prefix
+        self._opened: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -173,7 +174,14 @@ class Warehouse:
         return qualified
 
     def table(self, spec: TableSpec) -> Table:
-        """The table of ``spec``, after creating it if it is absent. Stored rows are kept."""
+        """The table of ``spec``; it is created on first use."""
+        key = (spec.namespace, spec.name)
+        if key not in self._opened:
+            self._opened[key] = self.create_table(spec)
+        return self._opened[key]
+
+    def create_table(self, spec: TableSpec) -> Table:
+        """Create the table and its namespace if they are absent. Stored rows are kept."""
         name = f"{self.namespace(spec.namespace)}.{spec.name}"
         create = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(spec.schema)}) USING parquet"
         if spec.partition_by:

@@ -58,17 +58,20 @@ def ingest_stream(
     store = warehouse.table(SEARCH_PAGES)
     history = warehouse.table(tables.RAW_TRACKS)
 
-    def write(arrived: DataFrame) -> None:
-        new = parse_pages(arrived).drop("credits").withColumn("fetch_date", day_of("run_at"))
-        new = materialize(new)
-        days, _, _ = run_together(
+    def parse(arrived: DataFrame) -> DataFrame:
+        return parse_pages(arrived).drop("credits").withColumn("fetch_date", day_of("run_at"))
+
+    def write(new: DataFrame) -> None:
+        touched, _, _ = run_together(
             warehouse.spark,
-            lambda: distinct_days(new),
+            lambda: materialize(new.select(*SLICE).distinct()),
             lambda: store.append_missing(new, RESPONSE),
             lambda: quarantine_broken(warehouse, new),
         )
-        pages = store.read(days).join(new.select(*SLICE).distinct(), list(SLICE), "left_semi")
+        days = distinct_days(touched)
+        pages = store.read(days).join(touched, list(SLICE), "left_semi")
         current = materialize(_slices_to_replace(check_runs(pages, terms), history.read(days)))
         store_lists(warehouse, pages, current, score_noise)
 
-    return start_stream(warehouse, history.spec.name, responses, write, interval=interval)
+    job = history.spec.name
+    return start_stream(warehouse, job, responses, write, interval=interval, prepare=parse)

@@ -170,8 +170,8 @@ def track_daily_sightings(
 
 def _window_starts() -> Column:
     """Generator: the start of every sliding window that holds ``hour_start``."""
-    hour, one_hour = F.col("hour_start"), F.expr("INTERVAL 1 HOUR")
-    return F.explode(F.array(*(hour - one_hour * back for back in range(WINDOW_HOURS))))
+    starts = (F.expr(f"hour_start - INTERVAL {back} HOURS") for back in range(WINDOW_HOURS))
+    return F.explode(F.array(*starts))
 
 
 def _window_leaders(artist_hours: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def _window_leaders(artist_hours: DataFrame) -> DataFrame:
         .agg(
             count.alias("n_messages"),
             (total / count).alias("mean"),
-            rounded_ratio(total, count).alias("avg_pop"),
+            rounded_ratio("sum(total)", "sum(n_messages)").alias("avg_pop"),
         )
     )
     return top_n(means, WINDOW_ARTISTS, (F.desc("mean"), "artist_name"), ("day", "window_start"))
@@ -241,7 +241,7 @@ def track_live_momentum(
             .groupBy(F.date_add("fetch_date", 1).alias("day"), *MARKET_ARTIST)
             .agg(rounded_mean("popularity").alias("pop_yesterday"))
         )
-        score = momentum(F.col("pop_live"), F.col("pop_yesterday"))
+        score = momentum("pop_live", "pop_yesterday")
         table.upsert(changed.join(yesterday, key, "left").withColumn("momentum_score", score), key)
 
     return start_stream(warehouse, table.spec.name, _with_period(live), write, "update", interval)

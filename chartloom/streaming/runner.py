@@ -21,18 +21,20 @@ def start_stream(
     write: Callable[[DataFrame], None],
     output_mode: str = "append",
     interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Pass each micro-batch of ``stream`` to ``write``, from where ``job`` last stopped.
 
+    A micro-batch goes through ``prepare`` and is computed once, however often ``write`` reads it.
     With an ``interval`` such as ``"10 seconds"`` the stream runs until it is stopped. Without one
     it works off what has arrived and ends.
     """
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        rows = materialize(prepare(batch))
         # A stateful stream's session has adaptive execution off. The union hands the rows to the
         # warehouse's session, so that merges into its tables still have their skew split.
-        rows = empty_frame(warehouse.spark, dict(batch.dtypes)).union(materialize(batch))
-        write(rows)
+        write(empty_frame(warehouse.spark, dict(rows.dtypes)).union(rows))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -119,11 +119,12 @@ def track_score_jumps(
         if not days:
             return
         day, since = F.col("day"), F.col("since")
-        horizons = new.groupBy(*MARKET_TRACK).agg(F.min(day).alias("since"))
+        horizons = materialize(new.groupBy(*MARKET_TRACK).agg(F.min(day).alias("since")))
         recent = readings.read().where(day >= days[0]).join(horizons, list(MARKET_TRACK))
         recent = materialize(recent.where(day >= since))
         earlier = closings.read().join(horizons, list(MARKET_TRACK)).where(day < since)
-        flagged = score_jumps(recent.unionByName(_last_reading(earlier, MARKET_TRACK)))
+        opening = materialize(_last_reading(earlier, MARKET_TRACK))
+        flagged = score_jumps(recent.unionByName(opening))
         closed = materialize(_last_reading(recent, track_day))
         run_together(
             warehouse.spark,

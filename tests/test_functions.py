@@ -28,7 +28,7 @@ def evaluate(spark, kind, values, expression):
 @example([(1401, 20), (-1401, 20), (7_004_996, 100_000), (-1, 30)])
 def test_means_are_rounded_once_with_halves_away_from_zero(spark, ratios):
     rows = frame(spark, {"total": "bigint", "count": "bigint"}, ratios)
-    mean = numeric.rounded_ratio(F.col("total"), F.col("count"))
+    mean = numeric.rounded_ratio("total", "count")
     for total, count, found in rows_of(rows, "total", "count", mean):
         assert found == exactly(total, count, "0.1")
 
@@ -36,7 +36,7 @@ def test_means_are_rounded_once_with_halves_away_from_zero(spark, ratios):
 def test_the_mean_of_two_rounded_values_is_exact(spark):
     pairs = spark.range(201 * 201).selectExpr("id DIV 201 - 100 AS a", "id % 201 - 100 AS b")
     values = pairs.withColumn("value", F.explode(F.array(F.col("a") / 10, F.col("b") / 10)))
-    means = values.groupBy("a", "b").agg(numeric.mean_of_rounded(F.col("value")))
+    means = values.groupBy("a", "b").agg(numeric.mean_of_rounded("value"))
     assert all(found == exactly(a + b, 20, "0.1") for a, b, found in rows_of(means))
 
 

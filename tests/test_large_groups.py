@@ -6,9 +6,10 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom.operators import audits, graph, ranking
-from chartloom.operators.combine import salted_join
+from chartloom.operators.combine import salted_join, with_group_totals
 from chartloom.operators.similarity import similar_markets
 from chartloom.queries.sql import statement
 from chartloom.sources.files import read_table
@@ -16,14 +17,22 @@ from tests.support import assert_matches_sql, frame, in_order, rows_of
 
 EDGES = {"src": "string", "dst": "string"}
 
+# Under these settings Spark treats small inputs as it would large ones.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
+
 
 @pytest.fixture(autouse=True)
-def many_partitions(spark):
-    """Keep small shuffles spread over all partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
+def as_if_large(spark):
+    for name, value in AS_IF_LARGE.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(setting)
+    for name in AS_IF_LARGE:
+        spark.conf.unset(name)
 
 
 @pytest.fixture
@@ -60,6 +69,16 @@ def test_the_previous_row_is_found_across_blocks(spark, groups):
     ]
 
 
+def test_group_totals_reach_a_hot_group_in_several_tasks(spark):
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "IF(id < 50, id, -1) AS key")
+    hot = with_group_totals(rows, ["key"], F.count("*").alias("size")).withColumn(
+        "task", F.spark_partition_id()
+    )
+    seen = {(size, task) for key, _, size, task in rows_of(hot) if key == -1}
+    assert {size for size, _ in seen} == {199_950}
+    assert len(seen) >= 4
+
+
 def test_a_salted_join_equals_the_plain_one(spark, groups):
     many = grouped_rows(spark, groups)
     few = frame(spark, {"key": "string", "tag": "int"}, [("hot", 1), ("hot", 2), ("other", 3)])

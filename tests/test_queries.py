@@ -6,8 +6,8 @@ from chartloom.queries.index import QUERIES
 from chartloom.queries.sql import stated_queries, statement
 from tests.support import assert_matches_sql
 
-# PageRank adds floating-point numbers, whose last digits depend on the order of adding.
-INEXACT = {"artist_collab_rank"}
+# These add or multiply floating-point numbers, so their last digits depend on the order.
+INEXACT = {"artist_collab_rank", "chart_survival"}
 
 
 @pytest.mark.parametrize("name", stated_queries())
