@@ -3,7 +3,7 @@
 import json
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -44,10 +44,26 @@ FEED_MONITORS = {
 
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://servers/name``, or in the folder ``address``."""
-    if address.startswith(KAFKA_SCHEME):
-        servers, name = address.removeprefix(KAFKA_SCHEME).split("/")
-        return KafkaTopic(servers, name)
-    return FolderTopic(address)
+    if not address.startswith(KAFKA_SCHEME):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    if not (servers and name):
+        raise ArgumentTypeError(f"expected {KAFKA_SCHEME}servers/name")
+    return KafkaTopic(servers, name)
+
+
+def _importable(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -92,10 +108,14 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 def hourly(spark: SparkSession, args: Namespace) -> None:
     """Ingest landed answers, update the marts and publish; resumes a run that failed."""
+    responses = search.read_responses(spark, args.responses, missing_ok=True)
+    if responses.isEmpty():
+        # Otherwise the run would be logged as done, and be skipped once the fetch has worked.
+        raise SystemExit(f"No answers have landed in {args.responses}; fetch them first.")
     HourlyRun(
         warehouse=_warehouse(spark, args),
         topic=args.topic,
-        responses=search.read_responses(spark, args.responses),
+        responses=responses,
         terms=_terms(spark, args),
         today=args.run_at.date(),
         run_id=args.run_at.isoformat(),
@@ -171,7 +191,7 @@ def _options() -> dict[str, dict]:
         "--terms": {"help": "Parquet table of search terms (default: the built-in five)"},
         "--client": {
             "required": True,
-            "type": pkgutil.resolve_name,
+            "type": _importable,
             "help": "module:function that makes a search client",
         },
         "--max-requests": {
@@ -211,6 +231,14 @@ COMMANDS = {
 def build_parser() -> ArgumentParser:
     """A parser with a subcommand for each entry of ``COMMANDS``."""
     parser = ArgumentParser(prog="chartloom", description="Music chart analytics on Spark.")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which overrides the built-in ones",
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     options = _options()
     for command, names in COMMANDS.items():
@@ -227,4 +255,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartloom").setLevel(logging.INFO)
-    args.command(spark or build_session(f"chartloom-{args.command.__name__}"), args)
+    app_name = f"chartloom-{args.command.__name__}"
+    args.command(spark or build_session(app_name, overrides=dict(args.conf)), args)

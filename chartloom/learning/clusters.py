@@ -61,7 +61,7 @@ def _starting_split(profiles: DataFrame, n_markets: int, k: int, seed: int) -> D
     )
     # The default solver fails when there are fewer distinct vectors than clusters.
     model = KMeans(k=k, seed=seed, solver="row", predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).drop("features")
+    return materialize(model.transform(vectors).drop("features"))
 
 
 def _distances(profiles: DataFrame, split: DataFrame, k: int) -> tuple[DataFrame, set[int]]:
@@ -71,12 +71,9 @@ def _distances(profiles: DataFrame, split: DataFrame, k: int) -> tuple[DataFrame
     distance to the mean is ``1 - 2 x.s / n + s.s / n^2``, and ``s.s`` adds the members' ``x.s``.
     """
     cluster, weight = F.col("cluster_id"), F.col("weight")
-    members = profiles.join(split, "country")
-    sums = members.groupBy("artist_name").agg(
-        F.array(*(F.sum(F.when(cluster == c, weight).otherwise(0)) for c in range(k))).alias("sums")
-    )
+    sums = F.array(*(F.sum(F.when(cluster == c, weight).otherwise(0)) for c in range(k)))
     products = materialize_as_table(
-        members.join(sums, "artist_name")
+        with_group_totals(profiles.join(split, "country"), ["artist_name"], sums.alias("sums"))
         .groupBy("country", cluster)
         .agg(
             F.count("*").alias("n_artists"),

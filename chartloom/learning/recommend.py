@@ -81,7 +81,7 @@ def _nominations(known: DataFrame, n_circles: int, n: int) -> DataFrame:
         .agg(F.sum("vote").alias("votes"))
     )
     lists = number_rows(votes.orderBy("circle", F.desc("votes"), "artist_name"), "place")
-    circles = (
+    circles = materialize(
         lists.groupBy("circle")
         .agg(F.min("place").alias("first"))
         .join(members.groupBy("circle").agg(F.count("*").alias("n_markets")), "circle")

@@ -11,7 +11,7 @@ from chartloom.functions.text import is_named
 from chartloom.operators.selection import distinct_days
 from chartloom.schemas import MAX_SCORE, MIN_SCORE, SLICE
 
-OFFSETS_PER_BLOCK = 100_000
+OFFSETS_PER_BLOCK = 20_000
 
 
 def snapshot_quality_audit(raw: DataFrame, markets: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Checking incoming rows against the history table's limits, unique key and ids."""
+"""Checking incoming rows against the history table's limits and unique key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.literals import literal_map
-from chartloom.functions.numeric import hash_bucket
 from chartloom.functions.text import first_too_long
 from chartloom.operators.combine import stack
 from chartloom.operators.ranking import first_per
@@ -14,10 +12,6 @@ from chartloom.operators.selection import distinct_days
 from chartloom.runtime import materialize
 from chartloom.schemas import BATCH_TRACKS, CHART_ENTRY, RAW_TRACKS, SLICE
 
-# A new id holds its day in the high bits and a number within that day in the low ones.
-DAY_SHIFT = 44
-ID_LANES = 16_384
-
 
 def date_rows(batches: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of listed batches, with their batch's slice and load time (``fetched_at``)."""
@@ -34,25 +28,6 @@ def conform_rows(batches: DataFrame, rows: DataFrame) -> DataFrame:
     return dated.withColumn("error", error)
 
 
-def with_ids(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
-    """Give each row, identified by ``key``, an ``id`` that neither another nor ``stored`` has.
-
-    Each day owns a range of ids, far above those of a database sequence, so ``stored`` need only
-    hold the days being written. Rows are numbered in many interleaved lanes at once. Unlike a
-    hash, the result cannot collide, and it is the same on every rerun.
-    """
-    first_id = F.shiftleft(F.unix_date("fetch_date").cast("bigint"), DAY_SHIFT)
-    last_taken = first_id
-    if stored is not None:
-        in_range = stored.where(F.col("id").between(first_id, first_id + (2**DAY_SHIFT - 1)))
-        highest = dict(in_range.groupBy("fetch_date").agg(F.max("id")).collect())
-        by_day = literal_map(highest, "date", "bigint")
-        last_taken = F.coalesce(F.try_element_at(by_day, "fetch_date"), first_id)
-    lane = hash_bucket(ID_LANES, *key)
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint")
-    return rows.withColumn("id", last_taken + place * ID_LANES + lane)
-
-
 def drop_conflicts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first row in ``order`` of each track and slice. Null track ids never conflict."""
     alone_if_null = F.when(F.isnull("track_id"), F.col("row_id"))

@@ -13,6 +13,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # The most rows of one group that a window may put through a single task.
 TASK_ROWS = 50_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 def best_first(score: Column | str, *tie_breakers: str) -> list[Column]:
@@ -65,8 +66,11 @@ def _by_group_size(
 ) -> DataFrame:
     """Transform groups of more than ``task_rows`` rows one way and all others the cheaper way."""
     hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > task_rows))
-    if hot_keys.isEmpty():
+    n_hot_keys = hot_keys.count()
+    if n_hot_keys == 0:
         return ordinary(rows)
+    if n_hot_keys <= MAX_BROADCAST_KEYS:
+        hot_keys = F.broadcast(hot_keys)
     small, large = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
     return ordinary(small).unionByName(oversized(large))
 

@@ -90,12 +90,14 @@ def chart_survival(stg: DataFrame, today: date) -> DataFrame:
     surviving_share = 1 - F.col("n_exited") / F.col("n_at_risk")
     return (
         chart_streaks(stg, today)
+        .groupBy("country", "start_date", "end_date", "n_days")
+        .count()
         .join(seen_starts, ["country", "start_date"], "left_semi")
         .join(seen_ends, ["country", "end_date"], "left")
         .groupBy("country", "n_days")
         .agg(
-            F.sum(F.count("*")).over(market.orderBy(F.desc("n_days"))).alias("n_at_risk"),
-            F.count("exited").alias("n_exited"),
+            F.sum(F.sum("count")).over(market.orderBy(F.desc("n_days"))).alias("n_at_risk"),
+            F.sum(F.when(F.col("exited"), F.col("count")).otherwise(0)).alias("n_exited"),
         )
         .withColumn("survival", F.product(surviving_share).over(market.orderBy("n_days")))
     )

@@ -47,7 +47,9 @@ class HourlyRun:
         init_tables(self.warehouse)
         attempts, done = self._progress()
         for task in (self.ingest, self.build_marts, self.publish):
-            if task.__name__ not in done:
+            if task.__name__ in done:
+                log.info("Run %s, %s: already done", self.run_id, task.__name__)
+            else:
                 self._run_task(task, first_attempt=attempts.get(task.__name__, 0) + 1)
 
     def ingest(self) -> None:

@@ -13,8 +13,8 @@ from chartloom.operators.batches import (
     drop_conflicts,
     insert_ignore,
     winning_batches,
-    with_ids,
 )
+from chartloom.operators.ids import last_ids, with_ids
 from chartloom.operators.selection import distinct_days
 from chartloom.plans.history import replace_slices
 from chartloom.runtime import materialize, run_together
@@ -71,7 +71,7 @@ def merge_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) ->
     stored = history.read(distinct_days(batches))
     conformed = materialize(conform_rows(batches, rows))
     accepted = insert_ignore(stored, conformed.where(F.isnull("error")), OFFER_ORDER)
-    inserted = materialize(with_ids(accepted, ROW_KEY, stored))
+    inserted = materialize(with_ids(accepted, ROW_KEY, taken=last_ids(stored)))
     run_together(
         warehouse.spark,
         lambda: history.append(inserted),

@@ -90,7 +90,7 @@ class Table:
         emptied = self.partitions() & set(map(str, partitions))
         if emptied:
             emptied -= set(map(str, self._partitions_of(rows)))
-        self._swap_in(rows)
+        self.swap_in(rows)
         self.clear_partitions(emptied)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -111,7 +111,11 @@ class Table:
         if self.partitions():
             stored = self.read(self._partitions_of(rows))
             rows = _without(stored, rows.select(*keys)).unionByName(rows)
-        self._swap_in(rows)
+        self.swap_in(rows)
+
+    def swap_in(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, and no others."""
+        self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')", rows)
 
     def clear_partitions(self, partitions: Iterable) -> None:
         """Delete all rows of ``partitions``."""
@@ -124,9 +128,6 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> list:
         return [value for (value,) in rows.select(self.spec.partition_by).distinct().collect()]
 
-    def _swap_in(self, rows: DataFrame) -> None:
-        self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')", rows)
-
     def _insert(self, target: str, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         spec = self.spec

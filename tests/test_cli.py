@@ -39,6 +39,13 @@ def test_an_hour_from_fetch_to_dashboard(spark, warehouse, tmp_path):
     assert table("panel_latest_feed").count() == 15
 
 
+def test_a_run_does_not_start_on_the_empty_folder_of_a_failed_fetch(spark, tmp_path):
+    command = f"hourly --warehouse {tmp_path}/w --topic {tmp_path}/t --responses {tmp_path}"
+    with pytest.raises(SystemExit, match="fetch them first"):
+        cli.main([*command.split(), "--run-at", "2024-01-30T12:00"], spark)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_named_query_is_written_where_asked(spark, data_dirs, tmp_path):
     output = str(tmp_path / "result")
     folders = ["--data-dir", data_dirs["sf0.001"], "--output", output]
@@ -51,7 +58,17 @@ def test_a_topic_address_chooses_the_transport():
     assert cli.open_topic("hdfs:///charts/topic") == FolderTopic("hdfs:///charts/topic")
 
 
-@pytest.mark.parametrize("argv", [[], ["query", "no_such_query", "--data-dir", "x"], ["archive"]])
-def test_bad_arguments_end_before_spark_starts(argv):
-    with pytest.raises(SystemExit):
-        cli.main(argv)
+@pytest.mark.parametrize(
+    "command",
+    [
+        "",
+        "archive",
+        "query no_such_query --data-dir x",
+        "consume --warehouse x --topic kafka://broker",
+        "fetch --responses x --run-at 2024-01-30 --client no_such:client",
+        "--conf no_value archive --warehouse x",
+    ],
+)
+def test_bad_arguments_end_before_spark_starts(command):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(command.split())
