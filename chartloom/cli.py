@@ -1,17 +1,20 @@
 """The command line: one subcommand for each job that a scheduler or an operator starts."""
 
+import inspect
 import json
 import logging
 import pkgutil
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom import schemas
 from chartloom.operators.runs import DEFAULT_NOISE, Noise, Terms, collect_terms
+from chartloom.operators.selection import distinct_days
 from chartloom.plans import history, loads, marts
 from chartloom.plans.dashboard import refresh_dashboard
 from chartloom.plans.feed import archive_feed
@@ -29,6 +32,11 @@ from chartloom.streaming.ingest import ingest_stream
 
 KAFKA_SCHEME = "kafka://"
 
+DERIVED_TABLES = {
+    "momentum-history": marts.backfill_momentum,
+    "reach-summaries": marts.summarize_reach,
+    "track-catalog": loads.build_catalog,
+}
 TOPIC_MONITORS = {
     "hourly-market-stats": monitors.track_hourly_market_stats,
     "latest-scores": monitors.track_latest_scores,
@@ -125,11 +133,24 @@ def hourly(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Let scored batches replace their slices, and refresh the marts for those days."""
+    """Load scored batches into the history, and refresh the marts for their days."""
     warehouse = _warehouse(spark, args)
     batches = read_parquet(spark, args.batches, schemas.LOAD_BATCHES)
     rows = read_parquet(spark, args.rows, schemas.BATCH_TRACKS)
-    marts.refresh_marts(warehouse, loads.apply_batches(warehouse, batches, rows), args.today)
+    if args.merge:
+        days = distinct_days(loads.merge_batches(warehouse, batches, rows))
+    else:
+        days = loads.apply_batches(warehouse, batches, rows)
+    marts.refresh_marts(warehouse, days, args.today)
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild derived tables from the whole stored history."""
+    warehouse = _warehouse(spark, args)
+    if args.target == "marts":
+        marts.rebuild_marts(warehouse, args.today)
+    else:
+        DERIVED_TABLES[args.target](warehouse, warehouse.table(tables.RAW_TRACKS).read())
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +185,10 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         job, stream = TOPIC_MONITORS[args.job], messages
     else:
         job, stream = FEED_MONITORS[args.job], feed_rows(messages)
+    if args.lateness:
+        if "lateness" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} keeps no state by period, so --lateness does not apply.")
+        job = partial(job, lateness=args.lateness)
     job(_warehouse(spark, args), stream, interval=args.interval).awaitTermination()
 
 
@@ -180,6 +205,7 @@ def _options() -> dict[str, dict]:
     return {
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
         "job": {"choices": [*TOPIC_MONITORS, *FEED_MONITORS]},
+        "target": {"choices": ["marts", *DERIVED_TABLES]},
         "--warehouse": {"required": True, "help": "folder that holds the tables"},
         "--prefix": {"default": "", "help": "put before the namespace names"},
         "--history": {"help": "Parquet rows that replace the history"},
@@ -205,10 +231,12 @@ def _options() -> dict[str, dict]:
         "--incremental": {"action": "store_true", "help": "refresh only the days with answers"},
         "--batches": {"required": True, "help": "Parquet table of load requests"},
         "--rows": {"required": True, "help": "Parquet table of their rows"},
+        "--merge": {"action": "store_true", "help": "add new tracks instead of replacing slices"},
         "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
         "--topic": {"required": True, "type": open_topic, "help": "folder or kafka://servers/name"},
         "--interval": {"help": "keep running, such as '10 seconds' (default: catch up and end)"},
-        "--data-dir": {"required": True, "help": "folder with one NAME.parquet per input table"},
+        "--lateness": {"help": "forget periods older than this, such as '3 days' (default: never)"},
+        "--data-dir": {"required": True, "help": "folder of NAME.parquet tables, or a warehouse"},
         "--output": {"help": "new folder for the result (default: print its first rows)"},
     }
 
@@ -218,12 +246,13 @@ COMMANDS = {
     import_history: "--warehouse --prefix --url --table --properties",
     fetch: "--responses --run-at --client --markets --terms --max-requests",
     hourly: "--warehouse --prefix --responses --run-at --topic --terms --noise --incremental",
-    load: "--warehouse --prefix --batches --rows --today",
+    load: "--warehouse --prefix --batches --rows --merge --today",
+    rebuild: "target --warehouse --prefix --today",
     dashboard: "--warehouse --prefix --markets --today",
     archive: "--warehouse --prefix",
     consume: "--warehouse --prefix --topic --interval",
     stream_ingest: "--warehouse --prefix --responses --terms --noise --interval",
-    monitor: "job --warehouse --prefix --topic --interval",
+    monitor: "job --warehouse --prefix --topic --interval --lateness",
     query: "name --data-dir --output",
 }
 

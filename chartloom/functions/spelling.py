@@ -12,7 +12,7 @@ from chartloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BLANKS = re.compile("[ \t\n\r ]+")
+_BLANKS = re.compile("[ \t\n\r\u00a0]+")
 
 
 def _fold(name: str) -> str:

@@ -17,15 +17,11 @@ def is_named(name: Column) -> Column:
     return name.isNotNull() & ~name.isin("", UNKNOWN)
 
 
-def first_too_long(columns: Container[str], record: Column | None = None) -> Column:
-    """The name of the first of ``columns`` that exceeds its length limit, or null if none does.
-
-    They are fields of the struct ``record`` if it is given.
-    """
-    value = F.col if record is None else record.getField
+def first_too_long(columns: Container[str]) -> Column:
+    """The name of the first of ``columns`` that exceeds its length limit, or null if none does."""
     return F.coalesce(
         *(
-            F.when(F.length(value(name)) > limit, name)
+            F.when(F.length(name) > limit, name)
             for name, limit in MAX_LENGTH.items()
             if name in columns
         )

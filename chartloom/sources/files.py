@@ -6,10 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.schemas import INPUT_TABLES, Schema, ddl
+from chartloom.sources.tables import LIVE_FEED, RAW_TRACKS
 
 # A backlog is worked off in micro-batches of at most this size, each saved as it completes.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+_BASE_TABLES = {spec.name: spec for spec in (RAW_TRACKS, LIVE_FEED)}
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A typed frame that the optimizer knows to be empty."""
@@ -40,8 +43,16 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
-    """The input table ``name``, kept in ``data_dir`` as ``name.parquet``."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name], missing_ok)
+    """The input table ``name``: ``name.parquet`` in ``data_dir``, or a base table stored there."""
+    path = f"{data_dir}/{name}.parquet"
+    if name in _BASE_TABLES:
+        try:
+            return read_parquet(spark, path, INPUT_TABLES[name])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            path = f"{data_dir}/{_BASE_TABLES[name].namespace}/{name}"
+    return read_parquet(spark, path, INPUT_TABLES[name], missing_ok)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

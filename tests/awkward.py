@@ -13,7 +13,8 @@ DAYS = [date(2024, 3, 16) + timedelta(days=n) for n in (0, 1, 2, 4, 5, 8, 9, 10,
 GAP_HOUR = datetime(2024, 3, 31, 2)
 COUNTRIES = ["FR", "FR", "FR", "US", "JP", "fr", "FR-002K", "", "a/b=c", "FR' OR '1'='1"]
 NAMES = [
-    *("Ann", "Ann", "Ann", " Ann", "ann ", "Ann\t", "An n", "an  n", "Zoé", "Zoé"),
+    *("Ann", "Ann", "Ann", " Ann", "ann ", "Ann\t", "An\N{NO-BREAK SPACE}n", "an  n"),
+    *("Zoé", "Zoe\N{COMBINING ACUTE ACCENT}"),
     *("Bo", "Cy", "Di", "Ed", 'Say "hi"\\', "two\nlines", "ルツヒト", "～", "🎵" * 25),
     *("", "  ", "Unknown", None),
 ]

@@ -1,10 +1,12 @@
 """The command line, from the first fetch to the dashboard. The search client is made up."""
 
+import shlex
+
 import pytest
 
 from chartloom import cli
 from chartloom.sources.topic import FolderTopic, KafkaTopic
-from tests.support import rows_of
+from tests.support import DAY, NOON, history, page, rows_of, run_responses, write_tables
 
 
 def make_client():
@@ -24,11 +26,11 @@ def test_an_hour_from_fetch_to_dashboard(spark, warehouse, tmp_path):
         f"fetch {run} --client {__name__}:make_client --max-requests 0",
         f"hourly {place} {run} {topic} --noise 0",
         f"consume {place} {topic}",
-        f"monitor daily-sightings {place} {topic}",
+        f"monitor daily-sightings {place} {topic} --lateness '3 days'",
         f"archive {place}",
         f"dashboard {place} --today 2024-01-30",
     ):
-        cli.main(command.split(), spark)
+        cli.main(shlex.split(command), spark)
 
     def table(name):
         return spark.table(f"{warehouse.prefix}analytics.{name}")
@@ -39,6 +41,37 @@ def test_an_hour_from_fetch_to_dashboard(spark, warehouse, tmp_path):
     assert table("panel_latest_feed").count() == 15
 
 
+def test_an_import_a_stream_and_a_batch_fill_one_history(spark, warehouse, tmp_path):
+    url = "jdbc:derby:memory:legacy;create=true"
+    legacy = history(spark, "country", [("US",)])
+    legacy.toDF(*map(str.upper, legacy.columns)).write.jdbc(url, "charts")
+    write_tables(
+        tmp_path,
+        search_terms=[(0, "only")],
+        search_responses=run_responses(page("a"), country="JP"),
+        load_batches=[(1, "FR", DAY, NOON)],
+        batch_tracks=[{"row_id": 1, "batch_id": 1, "track_id": "b", "popularity": 60}],
+    )
+    batches = f"--batches {tmp_path}/load_batches.parquet --rows {tmp_path}/batch_tracks.parquet"
+    for command in (
+        f"import-history --url {url} --table charts",
+        f"stream-ingest --noise 0 --responses {tmp_path}/search_responses.parquet"
+        f" --terms {tmp_path}/search_terms.parquet",
+        f"load {batches}",
+        f"load {batches} --merge",
+        "rebuild track-catalog",
+    ):
+        place = ["--warehouse", warehouse.location, "--prefix", warehouse.prefix]
+        cli.main([*command.split(), *place], spark)
+    mart = spark.table(f"{warehouse.prefix}analytics.mart_top_tracks")
+    assert rows_of(mart, "country", "popularity") == [("FR", 60), ("JP", 95), ("US", 80)]
+    assert spark.table(f"{warehouse.prefix}analytics.track_catalog").count() == 3
+
+    output = str(tmp_path / "kpis")
+    cli.main(["query", "daily_kpis", "--data-dir", warehouse.location, "--output", output], spark)
+    assert rows_of(spark.read.parquet(output)) == [(2, 2, 3)]
+
+
 def test_a_run_does_not_start_on_the_empty_folder_of_a_failed_fetch(spark, tmp_path):
     command = f"hourly --warehouse {tmp_path}/w --topic {tmp_path}/t --responses {tmp_path}"
     with pytest.raises(SystemExit, match="fetch them first"):

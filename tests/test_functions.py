@@ -74,5 +74,6 @@ def test_labels_cut_names_by_code_points_and_keep_null(spark):
 
 
 def test_folding_keeps_accents_but_not_case_blanks_or_unicode_form(spark):
-    names = ["\tZOÉ  Ray\r\n", "Zoe Ray", "ΟΔΟΣ", " ", None]
+    untidy = "\tZOE\N{COMBINING ACUTE ACCENT} \N{NO-BREAK SPACE}Ray\r\n"
+    names = [untidy, "Zoe Ray", "ΟΔΟΣ", "\N{NO-BREAK SPACE}", None]
     assert evaluate(spark, "string", names, folded) == ["zoé ray", "zoe ray", "οδος", "", None]
