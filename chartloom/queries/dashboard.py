@@ -147,11 +147,13 @@ def latest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_slice(spark: SparkSession, data_dir: str, country: str = HOME_MARKET) -> DataFrame:
     """Select the rows of today, of today in one market, and of the most charted artist there."""
     raw = inputs.history(spark, data_dir)
-    today = selection.latest_day(raw)
+    today, artist = selection.latest_day(raw), selection.most_charted_artist(raw)
+    # Without any named artist the third filter would be unset and let every row pass.
+    named = raw.where(F.isnotnull("artist_name"))
     return _numbered_calls(
         selection.snapshot_slice(raw, today),
         selection.snapshot_slice(raw, today, country),
-        selection.snapshot_slice(raw, country=country, artist=selection.most_charted_artist(raw)),
+        selection.snapshot_slice(named, country=country, artist=artist),
     )
 
 

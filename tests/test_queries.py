@@ -4,7 +4,7 @@ import pytest
 
 from chartloom.queries.index import QUERIES
 from chartloom.queries.sql import stated_queries, statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, chart_rows, write_tables
 
 # These add or multiply floating-point numbers, so their last digits depend on the order.
 INEXACT = {"artist_collab_rank", "chart_survival"}
@@ -15,3 +15,9 @@ INEXACT = {"artist_collab_rank", "chart_survival"}
 def test_query_returns_what_its_sql_states(spark, data_dirs, data, name):
     result = QUERIES[name](spark, data_dirs[data])
     assert_matches_sql(result, data_dirs[data], statement(name), exact=name not in INEXACT)
+
+
+@pytest.mark.parametrize("name", ["snapshot_slice", "artist_timeline_country", "report_readiness"])
+def test_no_artist_is_chosen_when_none_has_a_name(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, raw_tracks=chart_rows("artist_name", [(None,), (None,)]))
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
