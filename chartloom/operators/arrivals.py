@@ -22,17 +22,11 @@ def publish_bursts(feed: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> Dat
     gap = gap_seconds * 1_000_000
     micros = epoch_micros(F.col("received_at"))
     # Wrapping the market in a struct lets the null market join like any other.
-    tracks = feed.groupBy(
-        F.struct("country").alias("market"),
-        (micros - F.pmod(micros, gap)).alias("cell"),
-        "track_id",
-    ).agg(
-        F.min("received_at").alias("first_at"),
-        F.max("received_at").alias("last_at"),
-        F.count("*").alias("n_messages"),
-    )
-    cells = tracks.groupBy("market", "cell").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    placed = feed.withColumns({"market": F.struct("country"), "cell": micros - F.pmod(micros, gap)})
+    last_at = F.max("received_at").alias("last_at")
+    cells = placed.groupBy("market", "cell").agg(F.min("received_at").alias("first_at"), last_at)
+    tracks = placed.groupBy("market", "cell", "track_id").agg(
+        F.count("*").alias("n_messages"), last_at
     )
     in_order = Window.partitionBy("market").orderBy("cell")
     pause = micros_between(F.lag("last_at").over(in_order), F.col("first_at"))

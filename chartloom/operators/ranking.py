@@ -11,9 +11,8 @@ from chartloom.runtime import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The most rows of one group that a window may put through a single task.
+# A group of up to this many rows is never worth splitting.
 TASK_ROWS = 50_000
-MAX_BROADCAST_KEYS = 100_000
 
 
 def best_first(score: Column | str, *tie_breakers: str) -> list[Column]:
@@ -61,18 +60,29 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     return tagged.withColumn(name, F.col(name) + shift).drop("_piece")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame | None:
+    """The keys with more than ``task_rows`` rows and more than one shuffle partition's share.
+
+    There are thus fewer of them than partitions. ``None`` means that there is none.
+    """
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > task_rows))
+    if large.isEmpty():
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = large.where(F.col("count") > rows.count() / partitions)
+    return None if hot.isEmpty() else hot
+
+
 def _by_group_size(
-    rows: DataFrame, keys: Sequence[str], task_rows: int, ordinary: Transform, oversized: Transform
+    rows: DataFrame, keys: Sequence[str], task_rows: int, ordinary: Transform, hot: Transform
 ) -> DataFrame:
-    """Transform groups of more than ``task_rows`` rows one way and all others the cheaper way."""
-    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > task_rows))
-    n_hot_keys = hot_keys.count()
-    if n_hot_keys == 0:
+    """Transform the groups that would hold up a stage one way, and all others the cheaper way."""
+    hot_keys = _hot_keys(rows, keys, task_rows)
+    if hot_keys is None:
         return ordinary(rows)
-    if n_hot_keys <= MAX_BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
-    small, large = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
-    return ordinary(small).unionByName(oversized(large))
+    small = rows.join(F.broadcast(hot_keys), list(keys), "left_anti")
+    large = rows.join(F.broadcast(hot_keys), list(keys), "left_semi")
+    return ordinary(small).unionByName(hot(large))
 
 
 def rank_all(

@@ -59,6 +59,11 @@ def test_ranks_are_the_same_for_split_groups(spark, groups):
     ]
 
 
+def test_only_a_hot_group_is_split(spark, groups):
+    hot_keys = ranking._hot_keys(grouped_rows(spark, groups), ["key"], task_rows=10)
+    assert rows_of(hot_keys, "key") == [("hot",)]
+
+
 def test_the_previous_row_is_found_across_blocks(spark, groups):
     rows = grouped_rows(spark, groups)
     paired = ranking.with_previous(rows, "before", "value", ["key"], ["value"], task_rows=10)
