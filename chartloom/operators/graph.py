@@ -1,4 +1,4 @@
-"""Connected components and PageRank over edge lists with string columns ``src`` and ``dst``."""
+"""Connected components and PageRank over edge lists with the columns ``src`` and ``dst``."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -20,7 +20,7 @@ EDGES_PER_SHARD = 100_000
 ITERATIONS_PER_CHECKPOINT = 5
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each node numbered from 0, the lowest node that the edges connect it to."""
     root = np.arange(n_nodes)
     while (apart := root[left] != root[right]).any():
@@ -37,7 +37,7 @@ def _chunk_leaders(edges: pd.DataFrame) -> pd.DataFrame:
     nodes = pd.DataFrame({"priority": priorities, "node": ends}).drop_duplicates("node")
     nodes = nodes.sort_values(["priority", "node"])
     left, right = np.split(pd.Index(nodes["node"]).get_indexer(ends), 2)
-    leaders = nodes.iloc[_lowest_connected(left, right, len(nodes))]
+    leaders = nodes.iloc[lowest_connected(left, right, len(nodes))]
     return leaders.rename(columns={"node": "leader"}).assign(node=nodes["node"].to_numpy())
 
 
@@ -57,8 +57,9 @@ def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     prioritised = edges.withColumns(
         {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
     )
+    kind = edges.schema["src"].dataType.simpleString()
     proposals = prioritised.mapInPandas(
-        partial(_propose_leaders, chunk_edges), "node string, leader string, priority bigint"
+        partial(_propose_leaders, chunk_edges), f"node {kind}, leader {kind}, priority bigint"
     )
     best = F.min(F.struct("priority", "leader"))["leader"]
     return proposals.groupBy("node").agg(best.alias("leader"))
