@@ -54,16 +54,19 @@ _RESULT += "removed array<struct<start: bigint, end: bigint>>"
 def _elect_anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each window starts, its anchor's hash, and whether it begins a stretch.
 
-    A stretch is a run of consecutive windows with one anchor, and is known by its first window.
+    A stretch is a run of windows that elect the same occurrence of a phrase, the last of equal
+    ones, and is known by its first window. Equal windows are thus never in one stretch.
     """
     phrase_words = min(_ANCHOR_WORDS, width)
-    least, covered, n_phrases = window_hashes(words.values, phrase_words), 1, width - phrase_words + 1
+    phrases, n_phrases = window_hashes(words.values, phrase_words), width - phrase_words + 1
+    least, covered = phrases, 1
     while covered < n_phrases:
         step = min(covered, n_phrases - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
     anchors = least[starts]
-    return starts, anchors, run_heads(anchors, starts - np.arange(len(starts)))
+    just_entered = anchors == phrases[starts + (n_phrases - 1)]
+    return starts, anchors, just_entered | run_heads(anchors, starts - np.arange(len(starts)))
 
 
 def _sites(chunk: pa.RecordBatch, words: Words, places: np.ndarray, keys: np.ndarray) -> Records:
