@@ -32,6 +32,15 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 
+def hash_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
+    """The ``max_rows`` rows of a stored table whose ``keys``, which identify them, hash lowest.
+
+    Rows that have no chance are dropped first, so what meets in one task is about the sample.
+    """
+    reach = (1.1 * max_rows + 1_000) / max(rows.count(), 1)
+    return rows.where(uniform(*keys) < reach).orderBy(uniform(*keys), *keys).limit(max_rows)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files that led to them.
 

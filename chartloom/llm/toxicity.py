@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm import adam
-from chartloom.llm.corpus import identified_texts, store
+from chartloom.llm.corpus import hash_sample, identified_texts, store
 from chartloom.llm.deobfuscation import CHUNK_BYTES, Deobfuscator, learn_spelling
 from chartloom.llm.tasks import Batches, describe_texts, map_batches, share, text_chunks
 from chartloom.llm.words import Words, run_heads
@@ -89,7 +89,7 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     texts = identified_texts(docs)
     toxic = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("toxic")
     known = labels.groupBy("doc_id").agg(toxic).dropna().join(texts, "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = hash_sample(store(known), max_examples, "doc_id")
     examples = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
     return examples.select(F.xxhash64("toxic", "text").alias("example"), "toxic", "text")
 

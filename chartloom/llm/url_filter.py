@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.corpus import store
+from chartloom.llm.corpus import hash_sample, store
 from chartloom.runtime import scratch_path
 
 ALLOW, BLOCK = "allow", "block"
@@ -85,7 +85,7 @@ def _with_features(parts: DataFrame, suffixes: DataFrame, block_rate: float) ->
     )
 
 
-def _compile_trees(spark: SparkSession, fitted: GBTClassificationModel) -> str:
+def compile_trees(spark: SparkSession, fitted: GBTClassificationModel) -> str:
     """The ensemble's probability of the positive class, as SQL over the feature columns."""
     path = scratch_path(spark, "trees")
     fitted.save(path)
@@ -152,13 +152,13 @@ def train_url_model(
     if block_rate in (0.0, 1.0):
         return UrlModel(f"{block_rate}D", suffixes, block_rate)
 
-    sample = store(examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_rows))
+    sample = store(hash_sample(examples, max_rows, "url", "label"))
     n_tasks = -(-min(n_examples, max_rows) // _ROWS_PER_FITTING_TASK)
     described = _with_features(sample.repartition(n_tasks), suffixes, block_rate)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
     learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
     fitted = learner.fit(store(vectors.select("features", "label")).coalesce(n_tasks))
-    return UrlModel(_compile_trees(labelled.sparkSession, fitted), suffixes, block_rate)
+    return UrlModel(compile_trees(labelled.sparkSession, fitted), suffixes, block_rate)
 
 
 def _longest_fitting_rule(rules: Mapping[str, str]) -> Column:
