@@ -47,7 +47,7 @@ class Similarity:
     shingle_words: int = 5
     n_bands: int = 32
     band_values: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
 
     def __post_init__(self):
         if not 0 < self.threshold < 1:
