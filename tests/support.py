@@ -4,11 +4,13 @@ import json
 import uuid
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom import schemas
 
@@ -68,6 +70,23 @@ def history(spark, columns, rows):
     return frame(spark, schemas.RAW_TRACKS, chart_rows(columns, rows))
 
 
+def terms(spark, *texts):
+    """Search terms numbered from 0."""
+    return frame(spark, schemas.SEARCH_TERMS, enumerate(texts))
+
+
+def files_of(table, *partitions):
+    """The files that hold a table's rows, or those of some of its partitions."""
+    return {name for (name,) in rows_of(table.read(partitions or None), F.input_file_name())}
+
+
+def spoil(files):
+    """Make files unreadable, so that a job which opens one fails."""
+    for name in files:
+        path = Path(unquote(urlparse(name).path))
+        path.write_bytes(bytes(path.stat().st_size))
+
+
 def page(*items):
     """A response body; a plain string stands for an item with that id."""
     listed = [{"id": item} if isinstance(item, str) else item for item in items]
