@@ -6,7 +6,6 @@ profiles and means as tables with a row per artist.
 """
 
 import math
-from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -24,7 +23,6 @@ MARKETS_PER_TASK = 500
 MAX_TASKS = 20_000
 # Iterating stops once at most this share of the markets is nearer to another cluster's mean.
 SETTLED_SHARE = 0.02
-MAX_ITERATIONS = 100
 # Squared distances are cut off above the digits that depend on the order of adding.
 DIGITS = 12
 
@@ -96,13 +94,14 @@ def _distances(profiles: DataFrame, split: DataFrame, k: int) -> tuple[DataFrame
 def cluster_markets(stg: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Each market's ``cluster_id``, number of artists and ``distance`` to its cluster's mean.
 
-    There are ``k`` non-empty clusters unless there are fewer distinct profiles.
+    There are ``k`` non-empty clusters unless there are fewer distinct profiles. Every pass lowers
+    the sum of squared distances, so the split settles without a limit on their number.
     """
     profiles = materialize_as_table(market_profiles(stg))
     n_markets = profiles.select("country").distinct().count()
     split = _starting_split(profiles, n_markets, k, seed)
     cluster, misplaced = F.col("cluster_id"), F.col("nearest") < F.col("own")
-    for iteration in count(1):
+    while True:
         measured, used = _distances(profiles, split, k)
         n_misplaced, outlier = measured.agg(
             F.count_if(misplaced), F.max(F.when(F.col("own") > 0, F.struct("own", "country")))
@@ -110,7 +109,7 @@ def cluster_markets(stg: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFra
         if len(used) < k and outlier:
             vacant = min(set(range(k)) - used)
             move = F.when(F.col("country") == outlier["country"], vacant)
-        elif n_misplaced > SETTLED_SHARE * n_markets and iteration < MAX_ITERATIONS:
+        elif n_misplaced > SETTLED_SHARE * n_markets:
             move = F.when(misplaced, F.array_position("to_means", F.col("nearest")).cast("int") - 1)
         else:
             break
