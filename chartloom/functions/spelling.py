@@ -1,4 +1,4 @@
-"""Unicode folding of names. Spark has no built-in normalisation, so this step runs in Python."""
+"""Unicode folding of names. Spark cannot normalise, so names beyond ASCII need Python."""
 
 import re
 import unicodedata
@@ -23,6 +23,8 @@ def _fold_batch(names: pd.Series) -> pd.Series:
     return names.map(_fold, na_action="ignore")
 
 
-def folded(name: Column | str) -> Column:
+def folded(name: str) -> Column:
     """A name composed (NFC), in lower case, with single inner spaces and no outer ones."""
-    return F.pandas_udf(_fold_batch, StringType())(name)
+    is_ascii = F.length(name) == F.octet_length(name)
+    in_python = F.pandas_udf(_fold_batch, StringType())(F.when(~is_ascii, F.col(name)))
+    return F.coalesce(in_python, F.trim(F.regexp_replace(F.lower(name), _BLANKS.pattern, " ")))
