@@ -7,6 +7,8 @@ The pieces are text because they add up to hundreds of nodes, and building each
 column API takes several calls to the JVM.
 """
 
+from pyspark.sql import SparkSession
+
 from chartloom.schemas import MAX_LENGTH, Schema
 
 _STRICT = """map(
@@ -25,21 +27,37 @@ def evaluated_once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count in the session's variants, as it does in structs.
+
+    By default one repeated key, however irrelevant, fails its whole document. Spark has no option
+    for this on the expression, only the session's setting.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _seal(text: str) -> str:
+    return f"CAST(xxhash64({text}) AS STRING)"
+
+
 def parse_document(text: str, fields: str) -> str:
     """Parse ``text`` as one object with the DDL ``fields``; :func:`document` unwraps the result.
 
-    Spark ignores whatever follows the first JSON value. Parsing the text inside an envelope makes
-    such a tail an error.
+    Spark ignores whatever follows the first JSON value, so the text is parsed as the middle one of
+    three array elements. The outer two hold its hash. A text can close the array, but it cannot
+    contain its own hash and so stand in for them.
     """
-    envelope = f"""concat('{{"documents":[', {text}, '],"complete":true}}')"""
-    schema = f"documents array<struct<{fields}>>, complete boolean, corrupt string"
+    guard = f"""'{{"_seal":"', {_seal(text)}, '"}}'"""
+    envelope = f"""concat('{{"documents":[', {guard}, ',', {text}, ',', {guard}, ']}}')"""
+    schema = f"documents array<struct<{fields}, _seal string>>, corrupt string"
     return evaluated_once(f"from_json({envelope}, '{schema}', {_STRICT})")
 
 
-def document(parsed: str) -> str:
-    """The parsed object, or null unless the text was exactly one object of the declared shape."""
-    intact = f"{parsed}.corrupt IS NULL AND {parsed}.complete AND size({parsed}.documents) = 1"
-    return f"IF({intact}, get({parsed}.documents, 0), NULL)"
+def document(parsed: str, text: str) -> str:
+    """The parsed object, or null unless ``text`` was exactly one object of the declared shape."""
+    sealed = (f"get({parsed}.documents, {place})._seal = {_seal(text)}" for place in (0, 2))
+    intact = [f"{parsed}.corrupt IS NULL", f"size({parsed}.documents) = 3", *sealed]
+    return f"IF({' AND '.join(intact)}, get({parsed}.documents, 1), NULL)"
 
 
 def member(variant: str, key: str) -> str:

@@ -21,12 +21,13 @@ def decode_feed(messages: DataFrame) -> DataFrame:
     A message that cannot be stored gets null values and an ``error``: ``malformed``,
     ``missing_key``, ``wrong_type`` or ``too_long``. Extra keys are ignored.
     """
+    json.accept_repeated_keys(messages.sparkSession)
     text = "try_validate_utf8(CAST(payload AS STRING))"
     error = f"IF(variants IS NULL, 'malformed', {json.field_error('variants', 'typed', MESSAGE)})"
     values = (f"IF(error IS NULL, typed.{name}, NULL) AS {name}" for name in MESSAGE)
     return (
         messages.selectExpr("*", f"{json.parse_document(text, _AS_VARIANTS)} AS parsed")
-        .selectExpr("*", f"{json.document('parsed')} AS variants")
+        .selectExpr("*", f"{json.document('parsed', text)} AS variants")
         .selectExpr("*", f"{json.typed_struct('variants', MESSAGE)} AS typed")
         .selectExpr("*", f"{json.evaluated_once(error)} AS error")
         .selectExpr(*(f"`{name}`" for name in messages.columns), *values, "error")

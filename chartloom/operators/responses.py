@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions import json
+from chartloom.operators.ranking import first_per
 from chartloom.schemas import RESPONSE, SEARCH_HIT, UNKNOWN
 
 _BODY = """
@@ -54,31 +55,40 @@ _CREDITS = f"""
 """
 
 
+def best_pages(pages: DataFrame, *tie_breakers: str) -> DataFrame:
+    """One page per search: where it was repeated, a sound answer beats a broken one."""
+    return first_per(pages, RESPONSE, [F.asc_nulls_first("error"), *tie_breakers])
+
+
 def parse_pages(responses: DataFrame) -> DataFrame:
-    """One row per distinct response, parsed and checked.
+    """One row per answered search, with its best response parsed and checked.
 
     ``hits`` and ``credits`` have one element per item of the page. ``error`` is null for a sound
     page; otherwise it gives the reason, and ``body`` keeps the text for the quarantine.
 
     Copies of a response are merged on the map side, so each body is parsed once.
     """
-    return (
-        responses.select(*RESPONSE, "body")
-        .dropDuplicates(list(RESPONSE))
+    json.accept_repeated_keys(responses.sparkSession)
+    pages = (
+        responses.groupBy(*RESPONSE)
+        .agg(F.sort_array(F.collect_set("body")).alias("bodies"))
+        .select(*RESPONSE, F.posexplode_outer("bodies").alias("answer", "body"))
         .selectExpr("*", f"{json.parse_document('body', _BODY)} AS parsed")
-        .selectExpr("*", f"{json.document('parsed')} AS document")
+        .selectExpr("*", f"{json.document('parsed', 'body')} AS document")
         .selectExpr("*", "document.tracks.items")
         .selectExpr("*", f"{_FIELDS} AS fields")
         .selectExpr("*", f"{_HITS} AS hits")
         .selectExpr("*", f"{json.evaluated_once(_ERROR)} AS error")
         .selectExpr(
             *RESPONSE,
+            "answer",
             "error",
             "IF(error IS NULL, NULL, body) AS body",
             "hits",
             f"{_CREDITS} AS credits",
         )
     )
+    return best_pages(pages, "answer").drop("answer")
 
 
 def explode_hits(pages: DataFrame) -> DataFrame:

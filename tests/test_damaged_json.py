@@ -109,3 +109,21 @@ def test_no_document_can_stop_a_job(spark):
     bodies = [page({"id": "a", "album": 90}).replace("90", value) for value in values]
     pages = parse_pages(frame(spark, schemas.SEARCH_RESPONSES, run_responses(*bodies)))
     assert all(error for (error,) in rows_of(pages, "error"))
+
+
+def test_a_text_cannot_close_the_array_that_it_is_parsed_in(spark):
+    forgeries = ['@],"x":[1', '],"documents":[@', '1],"documents":[{},@', "@,{}]}", "@]}", "@,@"]
+    forgeries += ['@,{"_seal":"0"}],"x":[1', '{}],"documents":[{"_seal":null},@']
+    payloads = [(form.encode().replace(b"@", message()),) for form in forgeries]
+    decoded = decode_feed(frame(spark, {"payload": "binary"}, payloads))
+    bodies = [form.replace("@", page("a")) for form in forgeries]
+    pages = parse_pages(frame(spark, schemas.SEARCH_RESPONSES, run_responses(*bodies)))
+    assert rows_of(decoded, "error") == rows_of(pages, "error") == [("malformed",)] * len(forgeries)
+
+
+def test_repeated_and_unknown_keys_do_no_harm_in_a_fresh_session(spark):
+    twice = {"name": "Ann", "x": 1, "y": {"x": 1, "y": 2}, "_seal": [1]}
+    body = json.dumps({"_seal": {}, "tracks": {"items": [{"id": "a", "album": twice, "artists": [twice] * 2}]}})
+    responses = run_responses(body.replace('"y"', '"x"'))
+    pages = parse_pages(frame(spark.newSession(), schemas.SEARCH_RESPONSES, responses))
+    assert rows_of(pages, "error", "hits.album_name") == [(None, ["Ann"])]
