@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.runtime import scratch_path
+from chartloom.runtime import materialize_as_table, scratch_path
 from chartloom.schemas import Schema, ddl
 
 
@@ -22,7 +22,7 @@ from chartloom.schemas import Schema, ddl
 class TableSpec:
     """Where a table belongs, its columns, and how its files are laid out.
 
-    ``partition_by`` is a day or a bucket number, so that a table has few partitions. ``sort_by``
+    ``partition_by`` is a day or a small number, so that a table has few partitions. ``sort_by``
     orders the rows in each file, which lets filters on those columns skip most of it.
     """
 
@@ -72,11 +72,15 @@ class Table:
         """Add ``rows``."""
         self._insert(f"INTO {self.name}", rows)
 
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose keys their partition lacks, nulls being equal."""
+        if not self.partitions():
+            return rows
+        return _without(rows, self.read(self._partitions_of(rows)).select(*keys))
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the ``rows`` whose keys their partition lacks, so that a repeat adds nothing."""
-        if self.partitions():
-            rows = _without(rows, self.read(self._partitions_of(rows)).select(*keys))
-        self.append(rows)
+        """Add the :meth:`missing` ones of ``rows``, so that a repeat adds nothing."""
+        self.append(self.missing(rows, keys))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -86,24 +90,29 @@ class Table:
             self._insert(f"OVERWRITE {self.name}", rows)
 
     def replace_partitions(self, partitions: Iterable, rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``partitions``, emptying those that get none."""
-        emptied = self.partitions() & set(map(str, partitions))
-        if emptied:
-            emptied -= set(map(str, self._partitions_of(rows)))
-        self.swap_in(rows)
-        self.clear_partitions(emptied)
+        """Make ``rows`` the content of ``partitions``, emptying those that get none.
+
+        The rows are computed once, also where they must be looked through for such partitions.
+        """
+        filled = self.partitions() & set(map(str, partitions))
+        self._replace(filled, materialize_as_table(rows) if filled else rows)
+
+    def overwrite_in_order(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
+        """Make ``rows`` the whole of an unpartitioned table, whose files by name are in order."""
+        self._write(f"OVERWRITE {self.name}", rows.select(*self.spec.schema).orderBy(*order))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match a row of ``groups`` in its columns, then add ``rows``.
 
         The columns of ``groups`` include the partition column, and every new row is in a group.
         """
-        if not self.partitions():
+        filled = self.partitions()
+        if not filled:
             self.append(rows)
             return
         touched = self._partitions_of(groups)
-        kept = _without(self.read(touched), groups)
-        self.replace_partitions(touched, kept.unionByName(rows.select(*self.spec.schema)))
+        rows = _without(self.read(touched), groups).unionByName(rows.select(*self.spec.schema))
+        self._replace(filled & set(map(str, touched)), rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of stored rows with the same keys. A key keeps to one partition."""
@@ -125,6 +134,11 @@ class Table:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {nothing}", {"value": value})
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})
 
+    def _replace(self, filled: set[str], rows: DataFrame) -> None:
+        emptied = filled and filled - set(map(str, self._partitions_of(rows)))
+        self.swap_in(rows)
+        self.clear_partitions(emptied)
+
     def _partitions_of(self, rows: DataFrame) -> list:
         return [value for (value,) in rows.select(self.spec.partition_by).distinct().collect()]
 
@@ -135,6 +149,9 @@ class Table:
         rows = rows.select(*spec.schema).hint("rebalance", *partition)
         if spec.sort_by:
             rows = rows.sortWithinPartitions(*partition, *spec.sort_by)
+        self._write(target, rows)
+
+    def _write(self, target: str, rows: DataFrame) -> None:
         rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 

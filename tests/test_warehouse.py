@@ -75,3 +75,16 @@ def test_a_location_may_hold_quotes_and_spaces_but_a_prefix_may_not(spark, tmp_p
     assert rows_of(table.read()) == STORED
     with pytest.raises(ValueError, match="identifier"):
         Warehouse(spark, str(tmp_path), "it's")
+
+
+def test_an_overwrite_computes_its_rows_once(spark, table):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluations.add(batch.num_rows)
+            yield batch
+
+    rows = scores(table, (2, "z", 1))
+    table.overwrite(rows.mapInArrow(counted, rows.schema))
+    assert evaluations.value == 1
