@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from chartloom.operators.messages import encode_feed
 from chartloom.operators.selection import snapshot_slice
 from chartloom.plans.history import RowCountError
+from chartloom.schemas import LOG_POSITION
 from chartloom.sources import tables
 from chartloom.sources.topic import Topic
 from chartloom.sources.warehouse import Warehouse
@@ -17,6 +18,16 @@ def publish_day(raw: DataFrame, day: date, topic: Topic) -> None:
     topic.publish(encode_feed(snapshot_slice(raw, day)))
 
 
+def newest_feed_days(warehouse: Warehouse, n_rows: int) -> DataFrame:
+    """The stored feed's last days, as few as hold ``n_rows`` rows. Older days are not read."""
+    feed, days = warehouse.table(tables.LIVE_FEED), []
+    for day in sorted(map(date.fromisoformat, feed.partitions()), reverse=True):
+        days.append(day)
+        if feed.read(days).limit(n_rows).count() == n_rows:
+            break
+    return feed.read(days)
+
+
 def archive_feed(warehouse: Warehouse, before: date | None = None) -> list[date]:
     """Move the feed's days before ``before``, by default its latest, and return them.
 
@@ -29,10 +40,10 @@ def archive_feed(warehouse: Warehouse, before: date | None = None) -> list[date]
     finished = [day for day in days if day < (before or days[-1])]
     if not finished:
         return []
-    rows = feed.read(finished)
-    archive.append_missing(rows, ["day", "id"])
+    rows, identity = feed.read(finished), ["day", "id", *LOG_POSITION]
+    archive.append_missing(rows, identity)
     expected = rows.count()
-    archived = rows.join(archive.read(finished), ["day", "id"], "left_semi").count()
+    archived = expected - archive.missing(rows, identity).count()
     if archived != expected:
         raise RowCountError(f"The archive holds {archived} of {expected} rows; none was removed.")
     feed.clear_partitions(finished)

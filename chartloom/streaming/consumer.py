@@ -19,22 +19,23 @@ OFFSET_BITS = 48
 def _message_id() -> Column:
     """A message's position as one number, which rises with the offset.
 
-    It is unique within 16,384 partitions of 2**48 messages each, and lies above the ids of rows
-    loaded from a database.
+    It lies above the ids of rows loaded from a database. There is room for 16,384 partitions of
+    2**48 messages each; any other position gets no id, rather than that of another message.
     """
-    offset = F.pmod("msg_offset", F.lit(2**OFFSET_BITS))
-    partition = F.pmod("partition_no", F.lit(2**PARTITION_BITS))
-    return F.shiftleft(offset + 2**OFFSET_BITS, PARTITION_BITS) + partition
+    offset, partition = F.col("msg_offset"), F.col("partition_no")
+    fits = offset.between(0, 2**OFFSET_BITS - 1) & partition.between(0, 2**PARTITION_BITS - 1)
+    return F.when(fits, F.shiftleft(offset + 2**OFFSET_BITS, PARTITION_BITS) + partition)
 
 
 def feed_rows(messages: DataFrame) -> DataFrame:
     """Valid messages shaped like the live feed, timed by their arrival at the topic.
 
-    This lets a job that watches the feed subscribe to the topic beside the consumer.
+    This lets a job that watches the feed subscribe to the topic beside the consumer. Such jobs tell
+    rows apart by id, so a position that has none stops them.
     """
-    return valid_messages(messages).select(
-        _message_id().alias("id"), *MESSAGE, F.col("sent_at").alias("received_at")
-    )
+    no_id = F.raise_error(F.format_string("Partition %d, offset %d has no feed id.", *LOG_POSITION))
+    row_id = F.coalesce(_message_id(), no_id).alias("id")
+    return valid_messages(messages).select(row_id, *MESSAGE, F.col("sent_at").alias("received_at"))
 
 
 def consume_feed(

@@ -1,20 +1,21 @@
 """The topic, its consumer and the archive. The corrupt payloads are made up for these tests."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from chartloom import schemas
 from chartloom.operators.messages import decode_feed, encode_feed
 from chartloom.operators.reports import latest_feed
-from chartloom.plans.feed import archive_feed, publish_day
+from chartloom.plans.feed import archive_feed, newest_feed_days, publish_day
 from chartloom.plans.history import RowCountError, load_live_feed
 from chartloom.sources import tables
 from chartloom.sources.topic import FolderTopic, from_kafka_records
 from chartloom.sources.warehouse import Table
-from chartloom.streaming.consumer import consume_feed
+from chartloom.streaming.consumer import consume_feed, feed_rows
 from tests.support import DAY, NOON, arrow_table, frame, history, land, message, rows_of
 
 short_text = st.none() | st.text(max_size=10)
@@ -145,3 +146,18 @@ def test_the_feed_keeps_its_rows_if_the_archive_lacks_one(warehouse, feed_and_ar
     with pytest.raises(RowCountError, match="3 of 4"):
         archive_feed(warehouse)
     assert ids_in(feed_and_archive[0]) == list(range(6))
+
+
+def test_only_as_many_days_are_read_as_the_newest_rows_need(warehouse, feed_and_archive):
+    assert [newest_feed_days(warehouse, n).count() for n in (2, 3, 15)] == [2, 4, 6]
+
+
+def test_a_position_beyond_the_ids_is_kept_without_taking_anothers(spark, warehouse, topic):
+    log = [(0, 5, NOON, message()), (2**14, 5, NOON, message()), (0, 2**48 + 5, NOON, message())]
+    for entry in log:
+        land(topic.path, arrow_table(schemas.FEED_MESSAGES, [entry]))
+        consume(warehouse, topic)
+        archive_feed(warehouse, before=date.max)
+    assert ids_in(warehouse.table(tables.FEED_ARCHIVE))[1:] == [None, None]
+    with pytest.raises(PySparkException, match="has no feed id"):
+        feed_rows(topic.read(spark)).collect()
