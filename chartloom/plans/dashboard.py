@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators import leaderboards, marts, reports
+from chartloom.operators.combine import stack
 from chartloom.operators.selection import first_artist, snapshot_slice
 from chartloom.runtime import materialize, run_together
 from chartloom.sources.tables import ANALYTICS
@@ -20,19 +21,35 @@ def _every_view(leaderboard: leaderboards.Leaderboard, rows: DataFrame) -> DataF
     )
 
 
+def _extracts(raw: DataFrame, today: date) -> tuple[DataFrame, DataFrame, DataFrame, str | None]:
+    """Copies of the last two days, of who has charted where, and of the first artist's rows.
+
+    That is all that the panels need. If a load changes the history's files meanwhile, the copies
+    are taken again, so they always stem from one state of it.
+    """
+    while True:
+        files = set(raw.inputFiles())
+        last_days = raw.where(F.col("fetch_date").between(today - timedelta(days=1), today))
+        recent, charted = run_together(
+            raw.sparkSession,
+            partial(materialize, last_days),
+            partial(materialize, raw.select(*marts.MARKET_ARTIST).distinct()),
+        )
+        artist = first_artist(charted)
+        artist_rows = materialize(raw.where(F.col("artist_name") == artist))
+        if set(raw.inputFiles()) == files:
+            return recent, charted, artist_rows, artist
+
+
 def dashboard_panels(
     raw: DataFrame, markets: DataFrame, live_feed: DataFrame, today: date
 ) -> dict[str, DataFrame]:
-    """The rows of every panel, by name.
-
-    The two days that the daily panels show are copied once, and the mart rows are derived from
-    that copy. The panels thus agree with each other even if a load lands during the refresh.
-    """
-    recent = materialize(raw.where(F.col("fetch_date").between(today - timedelta(days=1), today)))
+    """The rows of every panel, by name, from two scans of the history and one of its last days."""
+    recent, charted, artist_rows, artist = _extracts(raw, today)
     day = snapshot_slice(recent, today)
     daily_top = marts.daily_top_tracks(marts.stg_tracks(day))
     momentum = materialize(marts.artist_momentum(marts.stg_tracks(recent), today))
-    artist = first_artist(raw)
+    every_market = stack(artist_rows, charted.select("country"))
     return {
         "artists": _every_view(leaderboards.top_artists, day),
         "tracks": _every_view(leaderboards.top_tracks, daily_top),
@@ -42,9 +59,9 @@ def dashboard_panels(
         "market_means": reports.country_popularity(day, markets),
         "presence": reports.presence_matrix(day),
         "distribution": reports.popularity_distribution(day, markets),
-        "artist_list": reports.artist_list(raw),
-        "timeline": reports.artist_timelines(raw.where(F.col("artist_name") == artist)),
-        "readiness": reports.report_readiness(raw, momentum, artist),
+        "artist_list": reports.artist_list(charted),
+        "timeline": reports.artist_timelines(artist_rows),
+        "readiness": reports.report_readiness(every_market, momentum, artist),
         "latest_feed": reports.latest_feed(live_feed),
     }
 

@@ -8,11 +8,13 @@ from pyspark.errors import AnalysisException
 from chartloom import schemas
 from chartloom.operators import leaderboards, marts, reports
 from chartloom.operators.selection import snapshot_slice
+from chartloom.plans import dashboard
 from chartloom.plans.dashboard import refresh_dashboard
+from chartloom.plans.history import load_history
 from chartloom.queries.dashboard import dashboard_refresh
 from chartloom.sources import tables
 from chartloom.sources.sql import run_query
-from tests.support import DAY, frame, history, rows_of
+from tests.support import DAY, files_of, frame, history, rows_of, spoil
 
 YESTERDAY = DAY - timedelta(days=1)
 
@@ -153,6 +155,25 @@ def test_a_refresh_replaces_every_panel(warehouse, raw, markets):
     assert [len(panels[name]) for name in ("artists", "presence", "distribution")] == [11, 5, 2]
 
 
+def test_panels_show_one_state_although_a_load_lands_meanwhile(spark, warehouse, monkeypatch):
+    load_history(warehouse, history(spark, "artist_name", [("Bo",)]))
+    stored, choose = warehouse.table(tables.RAW_TRACKS), dashboard.first_artist
+    pending = [history(spark, "artist_name", [("Ann",), ("Bo",)])]
+
+    def load_then_choose(charted):
+        if pending:
+            stored.append(pending.pop())
+        return choose(charted)
+
+    monkeypatch.setattr(dashboard, "first_artist", load_then_choose)
+    others = (frame(spark, schema, []) for schema in (schemas.MARKETS, schemas.LIVE_FEED))
+    panels = dashboard.dashboard_panels(stored.read(), *others, DAY)
+    spoil(files_of(stored))
+    shown = {name: rows_of(rows) for name, rows in panels.items()}
+    assert shown["artist_list"] == [(1, "Ann"), (2, "Bo")]
+    assert (shown["kpis"], shown["timeline"]) == ([(1, 2, 1)], [("Ann", DAY, "FR", 80.0)])
+
+
 def test_tables_that_do_not_exist_yet_give_empty_panels(spark, tmp_path):
     assert rows_of(dashboard_refresh(spark, str(tmp_path))) == []
 
