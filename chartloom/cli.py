@@ -13,12 +13,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom import schemas
-from chartloom.operators.runs import DEFAULT_NOISE, Noise, Terms, collect_terms
-from chartloom.operators.selection import distinct_days
+from chartloom.operators.marts import display_order
+from chartloom.operators.reports import FEED_ROWS
+from chartloom.operators.runs import DEFAULT_NOISE, Noise
+from chartloom.operators.selection import distinct_days, snapshot_slice
 from chartloom.plans import history, loads, marts
 from chartloom.plans.dashboard import refresh_dashboard
-from chartloom.plans.feed import archive_feed
+from chartloom.plans.export import export_marts
+from chartloom.plans.feed import archive_feed, newest_feed_days
 from chartloom.plans.hourly import HourlyRun
+from chartloom.plans.repair import repair_runs
 from chartloom.queries.index import QUERIES
 from chartloom.session import build_session
 from chartloom.sources import search, tables
@@ -48,6 +52,18 @@ FEED_MONITORS = {
     "publish-bursts": sequences.track_publish_bursts,
     "score-jumps": sequences.track_score_jumps,
 }
+MERGED_VIEWS = {
+    "track-catalog": loads.TRACK_CATALOG,
+    "latest-scores": monitors.LATEST_SCORES,
+    "last-readings": sequences.LAST_READINGS,
+}
+# The mart that each of these queries returns.
+MART_QUERIES = {
+    "daily_top_tracks": "top_tracks",
+    "artist_daily_stats": "top_artists",
+    "incremental_mart_refresh": "top_artists",
+    "artist_momentum": "artist_momentum",
+}
 
 
 def open_topic(address: str) -> Topic:
@@ -78,10 +94,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix)
 
 
-def _terms(spark: SparkSession, args: Namespace) -> Terms:
+def _terms(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.terms is None:
-        return dict(enumerate(schemas.DEFAULT_TERMS))
-    return collect_terms(read_parquet(spark, args.terms, schemas.SEARCH_TERMS))
+        listed = {"terms": list(schemas.DEFAULT_TERMS)}
+        return spark.sql("SELECT bigint(pos) query_idx, col term FROM posexplode(:terms)", listed)
+    return read_parquet(spark, args.terms, schemas.SEARCH_TERMS)
 
 
 def _markets(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,6 +108,23 @@ def _markets(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.markets, schemas.MARKETS)
 
 
+def _policy(args: Namespace) -> search.FetchPolicy:
+    return search.FetchPolicy(max_requests=args.max_requests or None)
+
+
+def _fetch(spark: SparkSession, args: Namespace) -> search.Fetch:
+    requests = search.request_grid(_markets(spark, args), _terms(spark, args), args.run_at)
+    return search.Fetch(requests, args.client, args.responses, _policy(args))
+
+
+def _fetched(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The answers of a finished fetch. A run on fewer would be logged as done and then skipped."""
+    responses = search.read_responses(spark, args.responses, missing_ok=True)
+    if responses.isEmpty() or not search.unanswered_requests(spark, args.responses).isEmpty():
+        raise SystemExit(f"Answers are missing in {args.responses}; fetch them first.")
+    return responses
+
+
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create the namespaces and base tables, and fill them from Parquet if asked to."""
     warehouse = _warehouse(spark, args)
@@ -109,21 +143,22 @@ def import_history(spark: SparkSession, args: Namespace) -> None:
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Search every term in every market and land the answers."""
-    requests = search.request_grid(_markets(spark, args), _terms(spark, args), args.run_at)
-    policy = search.FetchPolicy(max_requests=args.max_requests or None)
-    search.land_responses(requests, args.client, args.responses, policy)
+    _fetch(spark, args).land()
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Repeat the failed searches of each day's last runs, and store the runs that this mends."""
+    warehouse, terms, noise = _warehouse(spark, args), _terms(spark, args), Noise(args.noise)
+    mended = repair_runs(warehouse, args.responses, terms, args.client, _policy(args), noise)
+    marts.refresh_marts(warehouse, distinct_days(mended), args.today)
 
 
 def hourly(spark: SparkSession, args: Namespace) -> None:
-    """Ingest landed answers, update the marts and publish; resumes a run that failed."""
-    responses = search.read_responses(spark, args.responses, missing_ok=True)
-    if responses.isEmpty():
-        # Otherwise the run would be logged as done, and be skipped once the fetch has worked.
-        raise SystemExit(f"No answers have landed in {args.responses}; fetch them first.")
+    """Fetch if given a client, ingest, update the marts and publish; resumes a run that failed."""
     HourlyRun(
         warehouse=_warehouse(spark, args),
         topic=args.topic,
-        responses=responses,
+        responses=_fetch(spark, args) if args.client else _fetched(spark, args),
         terms=_terms(spark, args),
         today=args.run_at.date(),
         run_id=args.run_at.isoformat(),
@@ -156,8 +191,18 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store every dashboard panel."""
     warehouse = _warehouse(spark, args)
-    raw, feed = warehouse.table(tables.RAW_TRACKS), warehouse.table(tables.LIVE_FEED)
-    refresh_dashboard(warehouse, raw.read(), _markets(spark, args), feed.read(), args.today)
+    raw, feed = warehouse.table(tables.RAW_TRACKS).read(), newest_feed_days(warehouse, FEED_ROWS)
+    refresh_dashboard(warehouse, raw, _markets(spark, args), feed, args.today)
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the marts, in display order, to the warehouse's folder exports."""
+    export_marts(_warehouse(spark, args))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the appended versions of a keyed table's rows, so that it reads faster."""
+    MERGED_VIEWS[args.view].compact(_warehouse(spark, args))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -194,7 +239,17 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    function, chosen = QUERIES[args.name], {"country": args.market, "artist": args.artist}
+    chosen = {name: value for name, value in chosen.items() if value is not None}
+    parameters = inspect.signature(function).parameters.keys() & chosen.keys()
+    result = function(spark, args.data_dir, **{name: chosen.pop(name) for name in parameters})
+    # A query that answers for every market or artist at once is narrowed down afterwards.
+    for name, column in (("country", "country"), ("artist", "artist_name")):
+        if name in chosen and column not in result.columns:
+            raise SystemExit(f"{args.name} cannot be narrowed down to one {name}.")
+    result = snapshot_slice(result, **chosen)
+    if args.name in MART_QUERIES:
+        result = result.orderBy(*display_order(MART_QUERIES[args.name]))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -206,6 +261,7 @@ def _options() -> dict[str, dict]:
         "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
         "job": {"choices": [*TOPIC_MONITORS, *FEED_MONITORS]},
         "target": {"choices": ["marts", *DERIVED_TABLES]},
+        "view": {"choices": list(MERGED_VIEWS)},
         "--warehouse": {"required": True, "help": "folder that holds the tables"},
         "--prefix": {"default": "", "help": "put before the namespace names"},
         "--history": {"help": "Parquet rows that replace the history"},
@@ -237,23 +293,32 @@ def _options() -> dict[str, dict]:
         "--interval": {"help": "keep running, such as '10 seconds' (default: catch up and end)"},
         "--lateness": {"help": "forget periods older than this, such as '3 days' (default: never)"},
         "--data-dir": {"required": True, "help": "folder of NAME.parquet tables, or a warehouse"},
+        "--market": {"help": "code of the one market to report on"},
+        "--artist": {"help": "name of the one artist to report on"},
         "--output": {"help": "new folder for the result (default: print its first rows)"},
     }
 
 
+# The options of each command. One in brackets may be left out although others require it.
 COMMANDS = {
     init: "--warehouse --prefix --history --live-feed",
     import_history: "--warehouse --prefix --url --table --properties",
     fetch: "--responses --run-at --client --markets --terms --max-requests",
-    hourly: "--warehouse --prefix --responses --run-at --topic --terms --noise --incremental",
+    hourly: (
+        "--warehouse --prefix --responses --run-at --topic --terms --noise --incremental"
+        " [--client] --markets --max-requests"
+    ),
+    repair: "--warehouse --prefix --responses --client --terms --max-requests --noise --today",
     load: "--warehouse --prefix --batches --rows --merge --today",
     rebuild: "target --warehouse --prefix --today",
     dashboard: "--warehouse --prefix --markets --today",
+    export: "--warehouse --prefix",
+    compact: "view --warehouse --prefix",
     archive: "--warehouse --prefix",
     consume: "--warehouse --prefix --topic --interval",
     stream_ingest: "--warehouse --prefix --responses --terms --noise --interval",
     monitor: "job --warehouse --prefix --topic --interval --lateness",
-    query: "name --data-dir --output",
+    query: "name --data-dir --market --artist --output",
 }
 
 
@@ -274,8 +339,10 @@ def build_parser() -> ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = subcommands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for option in names.split():
-            subparser.add_argument(option, **options[option])
+        for listed in names.split():
+            option = listed.strip("[]")
+            relaxed = {} if option == listed else {"required": False}
+            subparser.add_argument(option, **options[option] | relaxed)
     return parser
 
 

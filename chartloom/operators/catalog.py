@@ -7,13 +7,38 @@ number of times. New loads are therefore folded in without going back to the his
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.numeric import hash_bucket
 from chartloom.functions.text import first_too_long
 from chartloom.operators.batches import date_rows
 from chartloom.schemas import BATCH_TRACKS
 
-BUCKETS = 16
 NAMES = ("track_name", "artist_name", "album_name")
+ENTRY = {
+    "track_id": "string",
+    **dict.fromkeys(NAMES, "string"),
+    "first_seen": "date",
+    "last_seen": "date",
+    "peak_popularity": "int",
+    "named_by_batch": "boolean",
+    "named_by_row": "bigint",
+    "in_history": "boolean",
+    "in_batches": "boolean",
+}
+
+# Written as SQL because the same merge is published as a catalog view.
+MERGE_ENTRIES = """
+    SELECT track_id, latest.*, first_seen, peak_popularity, in_history, in_batches
+    FROM (
+        SELECT track_id,
+               max(struct(last_seen, named_by_batch, named_by_row,
+                          track_name, artist_name, album_name)) AS latest,
+               min(first_seen) AS first_seen,
+               max(peak_popularity) AS peak_popularity,
+               bool_or(in_history) AS in_history,
+               bool_or(in_batches) AS in_batches
+        FROM {versions}
+        GROUP BY track_id
+    )
+"""
 
 
 def _entries(rows: DataFrame, row_number: str, from_batch: bool) -> DataFrame:
@@ -32,19 +57,7 @@ def _entries(rows: DataFrame, row_number: str, from_batch: bool) -> DataFrame:
 
 def merge_entries(entries: DataFrame) -> DataFrame:
     """One entry per track, named by its latest row; on one day a batch outranks the history."""
-    latest = F.max(F.struct("last_seen", "named_by_batch", "named_by_row", *NAMES))
-    return (
-        entries.groupBy("track_id")
-        .agg(
-            latest.alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("peak_popularity").alias("peak_popularity"),
-            F.bool_or("in_history").alias("in_history"),
-            F.bool_or("in_batches").alias("in_batches"),
-        )
-        .select("*", "latest.*", hash_bucket(BUCKETS, "track_id").alias("bucket"))
-        .drop("latest")
-    )
+    return entries.sparkSession.sql(MERGE_ENTRIES, versions=entries)
 
 
 def history_catalog(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from chartloom.operators.graph import connected_components, page_rank
 from chartloom.runtime import materialize
 
+# Line-ups are cut into blocks of this many artists, whose pairs are spread over the tasks.
+BLOCK_ARTISTS = 200
+
 
 def credited_artist_stats(credits: DataFrame) -> DataFrame:
     """The number of tracks that each artist leads and is a guest on, and of their markets."""
@@ -33,11 +36,26 @@ def _line_ups(credits: DataFrame) -> DataFrame:
     return materialize(credits.select(names.alias("artists")).distinct())
 
 
+def _block_pairs(line_ups: DataFrame) -> DataFrame:
+    """Every two blocks of a line-up as ``sources`` and ``targets``, spread over the partitions."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("artists"), F.lit(1)), F.lit(BLOCK_ARTISTS))
+    blocks = F.transform(starts, lambda start: F.slice("artists", start, BLOCK_ARTISTS))
+    # A fixed number keeps Spark from merging partitions whose rows are small but multiply.
+    n_partitions = int(line_ups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        line_ups.select(blocks.alias("blocks"))
+        .select(F.explode("blocks").alias("sources"), "blocks")
+        .select("sources", F.explode("blocks").alias("targets"))
+        .repartition(n_partitions, "sources", "targets")
+    )
+
+
 def _partners(line_ups: DataFrame) -> DataFrame:
     """Each pair of partners, both ways. Pairs arise only within the credits of a single track."""
     return (
-        line_ups.select(F.explode("artists").alias("src"), "artists")
-        .select("src", F.explode("artists").alias("dst"))
+        _block_pairs(line_ups)
+        .select(F.explode("sources").alias("src"), "targets")
+        .select("src", F.explode("targets").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )

@@ -38,6 +38,15 @@ def chart_order() -> list[Column]:
     return best_first("popularity", "track_name", "artist_name")
 
 
+def display_order(mart: str) -> list[Column]:
+    """How ``top_tracks``, ``top_artists`` or ``artist_momentum`` is shown: newest and best first."""
+    return {
+        "top_tracks": [F.desc("fetch_date"), F.asc("country"), F.asc("rank")],
+        "top_artists": [F.desc("fetch_date"), *best_first("avg_popularity", *MARKET_ARTIST)],
+        "artist_momentum": best_first("momentum_score", *MARKET_ARTIST),
+    }[mart]
+
+
 def daily_top_tracks(stg: DataFrame, n: int = TOP_TRACKS) -> DataFrame:
     """The ``n`` highest-scored rows of every market and day, with their ``rank``."""
     entries = stg.select("fetch_date", "country", "track_name", "artist_name", "popularity")

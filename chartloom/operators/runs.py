@@ -1,25 +1,22 @@
 """Search runs: which are good, which one is the day's snapshot, and the list that each yields.
 
 Pages are distinct here, so a run holds one page per search term and windows over a run are small.
+``terms`` is a table of ``query_idx`` and ``term``, of any size.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.clock import day_of
-from chartloom.functions.literals import literal_map
-from chartloom.functions.numeric import clamp, noise
+from chartloom.functions.numeric import clamp, hash_bucket, noise
 from chartloom.operators.ranking import first_per
 from chartloom.operators.responses import explode_hits
-from chartloom.schemas import MAX_SCORE, MIN_SCORE, RUN, SLICE
+from chartloom.runtime import materialize
+from chartloom.schemas import MAX_SCORE, MIN_SCORE, RESPONSE, RUN, SEARCH_TERMS, SLICE
 
-# Search texts by their place in the search order.
-Terms = Mapping[int, str]
-
-MAX_TERMS = 1_000
+TERMS_PER_BLOCK = 1_000
 LIST_LENGTH = 50
 FIRST_SCORE = 95
 ARRIVAL_ORDER = ("query_idx", "pos")
@@ -37,28 +34,28 @@ DEFAULT_NOISE = Noise()
 NO_NOISE = Noise(spread=0)
 
 
-def collect_terms(search_terms: DataFrame) -> dict[int, str]:
-    """The search terms, which are configuration; a table too large to be that is refused."""
-    rows = search_terms.select("query_idx", "term").take(MAX_TERMS + 1)
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"A run can search at most {MAX_TERMS} terms.")
-    return dict(sorted(rows))
-
-
-def term_lookup(terms: Terms) -> Column:
-    """The terms as a literal map from ``query_idx`` to search text."""
-    return literal_map(terms, "bigint", "string")
+def with_every_term(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each row once per term. Terms travel in blocks, so no row grows with their number."""
+    n_blocks = terms.count() // TERMS_PER_BLOCK + 1
+    blocks = terms.groupBy(hash_bucket(n_blocks, "query_idx").alias("_block")).agg(
+        F.collect_list(F.struct(*SEARCH_TERMS)).alias("_terms")
+    )
+    copies = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return copies.join(blocks, "_block").select(*rows.columns, F.inline("_terms"))
 
 
-def _n_answered(terms: Terms) -> Column:
-    return F.count_if(F.col("query_idx").isin(list(terms)))
+def _with_listed(pages: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``listed``, which is null for a page that answers none of the terms."""
+    listed = terms.select("query_idx", F.lit(True).alias("listed"))
+    return pages.join(listed, "query_idx", "left").select(*pages.columns, "listed")
 
 
-def check_runs(pages: DataFrame, terms: Terms) -> DataFrame:
+def check_runs(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per run with its page counts, and a ``reason`` if it has failed."""
-    counted = pages.groupBy(*RUN).agg(
+    by_run = _with_listed(pages, terms).groupBy(*RUN)
+    counted = by_run.agg(
         F.count("*").alias("n_responses"),
-        (len(terms) - _n_answered(terms)).alias("n_missing"),
+        (terms.count() - F.count("listed")).alias("n_missing"),
         F.count("error").alias("n_broken"),
     )
     reason = F.when(F.col("n_broken") > 0, "broken_response").when(
@@ -83,28 +80,32 @@ def with_status(runs: DataFrame) -> DataFrame:
     return runs.join(current, list(RUN), "left").withColumn("status", status).drop("is_current")
 
 
-def refetch_requests(pages: DataFrame, terms: Terms) -> DataFrame:
+def last_runs(rows: DataFrame) -> DataFrame:
+    """For each slice, the ``run_at`` of the latest run that has ``rows``, good or not."""
+    slices = rows.groupBy("country", day_of("run_at").alias("fetch_date"))
+    return slices.agg(F.max("run_at").alias("run_at"))
+
+
+def refetch_requests(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """The searches that lack a sound answer in the last run of their market and day.
 
     These keep a snapshot stale. ``reason`` is ``missing`` or ``broken``.
     """
-    outcome = F.struct("query_idx", F.when(F.isnull("error"), "sound").otherwise("broken"))
-    listed = F.when(F.col("query_idx").isin(list(terms)), outcome)
-    runs = pages.groupBy(*RUN).agg(F.map_from_entries(F.collect_list(listed)).alias("outcomes"))
-    reason = F.coalesce(F.try_element_at("outcomes", "query_idx"), F.lit("missing"))
+    outcome = F.when(F.isnull("error"), "sound").otherwise("broken").alias("outcome")
+    answers = materialize(pages.select(*RESPONSE, outcome))
     return (
-        first_per(runs, ("country", day_of("run_at")), [F.desc("run_at")])
-        .select("*", F.explode(term_lookup(terms)).alias("query_idx", "term"))
-        .select(*RUN, "query_idx", "term", reason.alias("reason"))
+        with_every_term(last_runs(answers), terms)
+        .join(answers, list(RESPONSE), "left")
+        .select(*RESPONSE, "term", F.coalesce("outcome", F.lit("missing")).alias("reason"))
         .where(F.col("reason") != "sound")
     )
 
 
-def good_pages(pages: DataFrame, terms: Terms) -> DataFrame:
+def good_pages(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """The pages of runs that answer every term and have nothing broken, in a single pass."""
     run = Window.partitionBy(*RUN)
-    good = (_n_answered(terms).over(run) == len(terms)) & (F.count("error").over(run) == 0)
-    return pages.withColumn("good", good).where("good").drop("good")
+    good = (F.count("listed").over(run) == terms.count()) & (F.count("error").over(run) == 0)
+    return _with_listed(pages, terms).withColumn("good", good).where("good").drop("listed", "good")
 
 
 def dedup_first_seen(hits: DataFrame) -> DataFrame:

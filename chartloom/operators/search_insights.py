@@ -11,7 +11,7 @@ from chartloom.runtime import materialize
 from chartloom.schemas import RESPONSE, RUN, SLICE
 
 
-def _good_id_pages(pages: DataFrame, terms: runs.Terms) -> DataFrame:
+def _good_id_pages(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """The pages of good runs with only the ids of their hits, stored so they are parsed once."""
     ids = F.transform(
         "hits", lambda hit: F.when(hit.isNotNull(), F.struct(hit["track_id"].alias("track_id")))
@@ -19,14 +19,12 @@ def _good_id_pages(pages: DataFrame, terms: runs.Terms) -> DataFrame:
     return materialize(runs.good_pages(pages.select(*RESPONSE, "error", ids.alias("hits")), terms))
 
 
-def search_term_yield(pages: DataFrame, terms: runs.Terms) -> DataFrame:
+def search_term_yield(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """Per day and term, the hits of good runs, those no earlier hit had found, and those kept."""
     good = _good_id_pages(pages, terms)
     day_and_term = (day_of("run_at").alias("fetch_date"), "query_idx")
-    searched = (
-        good.where(F.col("query_idx").isin(list(terms)))
-        .groupBy(*day_and_term)
-        .agg(F.count("*").alias("n_runs"), F.sum(F.size(F.array_compact("hits"))).alias("n_hits"))
+    searched = good.groupBy(*day_and_term).agg(
+        F.count("*").alias("n_runs"), F.sum(F.size(F.array_compact("hits"))).alias("n_hits")
     )
     found = (
         runs.arrival_rank(runs.dedup_first_seen(explode_hits(good)))
@@ -36,11 +34,11 @@ def search_term_yield(pages: DataFrame, terms: runs.Terms) -> DataFrame:
             F.count_if(F.col("arrival_rank") < runs.LIST_LENGTH).alias("n_kept"),
         )
     )
-    term = runs.term_lookup(terms)[F.col("query_idx")].alias("term")
     return (
         searched.join(found, ["fetch_date", "query_idx"], "left")
         .fillna(0)
-        .select("fetch_date", "query_idx", term, "n_runs", "n_hits", "n_new", "n_kept")
+        .join(terms, "query_idx")
+        .select("fetch_date", "query_idx", "term", "n_runs", "n_hits", "n_new", "n_kept")
     )
 
 
@@ -57,7 +55,7 @@ def _id_lists(good: DataFrame) -> DataFrame:
     )
 
 
-def intraday_churn(pages: DataFrame, terms: runs.Terms) -> DataFrame:
+def intraday_churn(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """How each good run's list differs from that of the one before it in its market and day."""
     lists = materialize(_id_lists(_good_id_pages(pages, terms)))
     paired = with_previous(lists, "previous", F.struct("run_at", "ids"), SLICE, ["run_at"])

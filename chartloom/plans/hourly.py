@@ -1,4 +1,4 @@
-"""The job that a scheduler starts every hour: ingest, build the marts, publish."""
+"""The job that a scheduler starts every hour: fetch, ingest, build the marts, publish."""
 
 import logging
 import time
@@ -9,13 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.runs import DEFAULT_NOISE, Noise, Terms
+from chartloom.functions.numeric import sum_of_rounded
+from chartloom.operators.combine import stack
+from chartloom.operators.messages import peek_messages
+from chartloom.operators.runs import DEFAULT_NOISE, Noise
 from chartloom.operators.selection import distinct_days
 from chartloom.plans.feed import publish_day
 from chartloom.plans.history import init_tables
 from chartloom.plans.ingest import ingest_responses
 from chartloom.plans.marts import rebuild_marts, refresh_marts
+from chartloom.schemas import SLICE
 from chartloom.sources import tables
+from chartloom.sources.search import Fetch
 from chartloom.sources.topic import Topic
 from chartloom.sources.warehouse import Warehouse
 
@@ -26,15 +31,16 @@ log = logging.getLogger(__name__)
 class HourlyRun:
     """One scheduled run, known to the run log by ``today`` and ``run_id``.
 
-    A failed task gets ``retries`` more tries. If they fail too, or the process dies, starting the
-    same run again resumes at that task. Once the marts are built, an ``incremental`` run saves
-    their full rebuild by refreshing only the days that it has responses for.
+    ``responses`` have either landed already, or are a :class:`Fetch` that becomes the first task.
+    A failed task gets ``retries`` more tries; the fetch has its own, for each request. If they fail
+    too, or the process dies, starting the same run again resumes at that task. An ``incremental``
+    run saves the marts' full rebuild by refreshing only the days that it has responses for.
     """
 
     warehouse: Warehouse
     topic: Topic
-    responses: DataFrame
-    terms: Terms
+    responses: DataFrame | Fetch
+    terms: DataFrame
     today: date
     run_id: str
     score_noise: Noise = DEFAULT_NOISE
@@ -46,20 +52,26 @@ class HourlyRun:
         """Do the tasks that have not yet succeeded, each only after the one before it has."""
         init_tables(self.warehouse)
         attempts, done = self._progress()
-        for task in (self.ingest, self.build_marts, self.publish):
+        tasks = {self.fetch: 0} if isinstance(self.responses, Fetch) else {}
+        tasks |= dict.fromkeys((self.ingest, self.build_marts, self.publish), self.retries)
+        for task, retries in tasks.items():
             if task.__name__ in done:
                 log.info("Run %s, %s: already done", self.run_id, task.__name__)
             else:
-                self._run_task(task, first_attempt=attempts.get(task.__name__, 0) + 1)
+                self._run_task(task, attempts.get(task.__name__, 0) + 1, retries)
+
+    def fetch(self) -> None:
+        """Land an answer to every request that has none yet."""
+        self.responses.land()
 
     def ingest(self) -> None:
         """Replace the snapshots that the responses concern."""
-        ingest_responses(self.warehouse, self.responses, self.terms, self.score_noise)
+        ingest_responses(self.warehouse, self._landed(), self.terms, self.score_noise)
 
     def build_marts(self) -> None:
         """Bring the cleaned view and the marts up to date, with momentum for today."""
         if self.incremental:
-            refresh_marts(self.warehouse, distinct_days(self.responses, "run_at"), self.today)
+            refresh_marts(self.warehouse, distinct_days(self._landed(), "run_at"), self.today)
         else:
             rebuild_marts(self.warehouse, self.today)
 
@@ -67,8 +79,11 @@ class HourlyRun:
         """Send today's stored rows to the topic."""
         publish_day(self.warehouse.table(tables.RAW_TRACKS).read(), self.today, self.topic)
 
-    def _run_task(self, task: Callable[[], None], first_attempt: int) -> None:
-        last_attempt = first_attempt + self.retries
+    def _landed(self) -> DataFrame:
+        return self.responses.landed() if isinstance(self.responses, Fetch) else self.responses
+
+    def _run_task(self, task: Callable[[], None], first_attempt: int, retries: int) -> None:
+        last_attempt = first_attempt + retries
         for attempt in range(first_attempt, last_attempt + 1):
             try:
                 task()
@@ -104,3 +119,32 @@ class HourlyRun:
             F.lit(self.today).alias("run_date"),
         )
         self.warehouse.table(tables.RUN_LOG).append(entry)
+
+
+def control_totals(run: HourlyRun) -> DataFrame:
+    """Per stored slice, totals of the history, of each mart and of the topic."""
+    top_tracks, artists, momentum = (run.warehouse.table(t).read() for t in tables.MARTS.values())
+    raw = run.warehouse.table(tables.RAW_TRACKS).read()
+    published = peek_messages(run.topic.read(run.warehouse.spark))
+    today = F.lit(run.today).alias("fetch_date")
+    one = F.lit(1)
+    return (
+        stack(
+            raw.select(*SLICE, one.alias("row"), "popularity"),
+            top_tracks.select(*SLICE, F.col("popularity").alias("top_score")),
+            artists.select(*SLICE, one.alias("artist")),
+            momentum.select("country", today, "momentum_score"),
+            published.select("country", today, one.alias("message")),
+        )
+        .groupBy(*SLICE)
+        .agg(
+            F.count("row").alias("n_rows"),
+            F.sum("popularity").alias("score_sum"),
+            F.sum("top_score").alias("top_score_sum"),
+            F.count("artist").alias("n_artists"),
+            sum_of_rounded("momentum_score").alias("momentum_sum"),
+            F.count("message").alias("n_published"),
+        )
+        .where(F.col("n_rows") > 0)
+        .fillna(0)
+    )

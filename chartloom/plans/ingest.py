@@ -10,7 +10,6 @@ from chartloom.operators.responses import parse_pages
 from chartloom.operators.runs import (
     DEFAULT_NOISE,
     Noise,
-    Terms,
     check_runs,
     current_runs,
     scored_lists,
@@ -22,6 +21,8 @@ from chartloom.schemas import RESPONSE, RUN
 from chartloom.sources import tables
 from chartloom.sources.warehouse import Warehouse
 
+LIST_KEY = (*RUN, "arrival_rank")
+
 
 def quarantine_broken(warehouse: Warehouse, pages: DataFrame) -> None:
     """Keep every broken response, once, with its body and the reason."""
@@ -36,29 +37,25 @@ def record_failed_runs(warehouse: Warehouse, runs: DataFrame) -> None:
     )
 
 
-def validate_runs(warehouse: Warehouse, responses: DataFrame, terms: Terms) -> DataFrame:
+def validate_runs(warehouse: Warehouse, responses: DataFrame, terms: DataFrame) -> DataFrame:
     """Give every run a status without changing a snapshot; broken responses are quarantined."""
     pages = materialize(parse_pages(responses).drop("hits", "credits"))
     quarantine_broken(warehouse, pages)
     return with_status(check_runs(pages, terms))
 
 
-def store_lists(
-    warehouse: Warehouse, pages: DataFrame, current: DataFrame, score_noise: Noise
-) -> list[date]:
-    """Replace each slice of ``current`` with the list of its run; return the days that changed.
+def list_rows(pages: DataFrame, current: DataFrame, score_noise: Noise) -> DataFrame:
+    """The lists of the ``current`` runs as history rows, which ``LIST_KEY`` identifies.
 
-    Rows carry their run's start as their load time, so a rerun stores the very same rows.
+    Rows carry their run's start as their load time, so a rerun gives the very same rows.
     """
     chosen = pages.join(current, list(RUN), "left_semi")
-    rows = scored_lists(chosen, score_noise).withColumns(
-        {"fetch_date": day_of("run_at"), "fetched_at": F.col("run_at")}
-    )
-    return replace_slices(warehouse, current, materialize(rows), (*RUN, "arrival_rank"))
+    dated = {"fetch_date": day_of("run_at"), "fetched_at": F.col("run_at")}
+    return materialize(scored_lists(chosen, score_noise).withColumns(dated))
 
 
 def ingest_responses(
-    warehouse: Warehouse, responses: DataFrame, terms: Terms, score_noise: Noise = DEFAULT_NOISE
+    warehouse: Warehouse, responses: DataFrame, terms: DataFrame, score_noise: Noise = DEFAULT_NOISE
 ) -> list[date]:
     """Store the list of the latest good run of each market and day; return the changed days.
 
@@ -66,9 +63,12 @@ def ingest_responses(
     """
     pages = materialize(parse_pages(responses).drop("credits"))
     runs = materialize(check_runs(pages, terms))
+    current = current_runs(runs)
     days, _, _ = run_together(
         warehouse.spark,
-        lambda: store_lists(warehouse, pages, current_runs(runs), score_noise),
+        lambda: replace_slices(
+            warehouse, current, list_rows(pages, current, score_noise), LIST_KEY
+        ),
         lambda: quarantine_broken(warehouse, pages),
         lambda: record_failed_runs(warehouse, runs),
     )

@@ -19,11 +19,14 @@ from chartloom.operators.selection import distinct_days
 from chartloom.plans.history import replace_slices
 from chartloom.runtime import materialize, run_together
 from chartloom.sources import tables
+from chartloom.sources.merged import MergedView
 from chartloom.sources.warehouse import Warehouse
 
 ROW_KEY = ("row_id",)
 OFFER_ORDER = ("fetched_at", "batch_id", "row_id")
 
+TRACK_CATALOG = MergedView("track_catalog", catalog.ENTRY, ("track_id",), catalog.MERGE_ENTRIES)
+
 
 def _reject_rows(warehouse: Warehouse, conformed: DataFrame) -> None:
     warehouse.table(tables.REJECTED_ROWS).upsert(conformed.where(F.isnotnull("error")), ROW_KEY)
@@ -82,12 +85,9 @@ def merge_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) ->
 
 def build_catalog(warehouse: Warehouse, raw: DataFrame) -> None:
     """Rebuild the track catalog from the history."""
-    warehouse.table(tables.TRACK_CATALOG).overwrite(catalog.history_catalog(raw))
+    TRACK_CATALOG.overwrite(warehouse, catalog.history_catalog(raw))
 
 
 def update_catalog(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> None:
     """Merge batches into the stored catalog. Merging the same ones again changes nothing."""
-    table = warehouse.table(tables.TRACK_CATALOG)
-    incoming = materialize(catalog.batch_catalog(batches, rows))
-    known = table.read().join(incoming, ["bucket", "track_id"], "left_semi")
-    table.upsert(materialize(catalog.merge_entries(known.unionByName(incoming))), ["track_id"])
+    TRACK_CATALOG.add(warehouse, catalog.batch_catalog(batches, rows))

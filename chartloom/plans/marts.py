@@ -37,14 +37,17 @@ def rebuild_marts(warehouse: Warehouse, today: date) -> None:
 
 
 def refresh_marts(warehouse: Warehouse, days: Sequence[date], today: date) -> None:
-    """Bring built marts up to date after the history changed on ``days``.
+    """Bring the marts up to date after the history changed on ``days``.
 
     No row of a dated mart depends on another day, so the result equals a full rebuild at the cost
-    of the changed days alone.
+    of the changed days alone. Days of the history that a mart has never held count as changed.
     """
     stg = publish_stg_view(warehouse)
-    changed = stg.where(F.col("fetch_date").isin(list(days)))
     top_tracks, artists = map(warehouse.table, (tables.MART_TOP_TRACKS, tables.MART_TOP_ARTISTS))
+    built = top_tracks.partitions() & artists.partitions()
+    unbuilt = warehouse.table(tables.RAW_TRACKS).partitions() - built
+    days = sorted({*days, *map(date.fromisoformat, unbuilt)})
+    changed = stg.where(F.col("fetch_date").isin(days))
     run_together(
         warehouse.spark,
         lambda: top_tracks.replace_partitions(days, marts.daily_top_tracks(changed)),

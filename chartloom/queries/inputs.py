@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators import marts
 from chartloom.operators.responses import parse_pages
-from chartloom.operators.runs import Terms, collect_terms
 from chartloom.operators.selection import latest_day, snapshot_slice
 from chartloom.plans.history import load_history
 from chartloom.sources.files import read_table
@@ -48,9 +47,9 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_pages(responses(spark, data_dir))
 
 
-def terms(spark: SparkSession, data_dir: str) -> Terms:
+def terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that every run searches."""
-    return collect_terms(read_table(spark, data_dir, "search_terms"))
+    return read_table(spark, data_dir, "search_terms")
 
 
 def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -71,4 +71,4 @@ def track_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     loads.build_catalog(warehouse, inputs.history(spark, data_dir))
     loads.update_catalog(warehouse, *inputs.batches(spark, data_dir))
-    return catalog.with_action(warehouse.table(tables.TRACK_CATALOG).read())
+    return catalog.with_action(loads.TRACK_CATALOG.read(warehouse))

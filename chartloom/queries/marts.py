@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.numeric import sum_of_rounded
 from chartloom.operators import marts
 from chartloom.operators.combine import stack
-from chartloom.operators.messages import peek_messages
 from chartloom.operators.runs import NO_NOISE
 from chartloom.operators.selection import latest_day
-from chartloom.plans.hourly import HourlyRun
+from chartloom.plans import export
+from chartloom.plans.hourly import HourlyRun, control_totals
 from chartloom.plans.loads import apply_batches
 from chartloom.plans.marts import backfill_momentum, rebuild_marts, refresh_marts
 from chartloom.queries import inputs
 from chartloom.runtime import scratch_path
-from chartloom.schemas import SLICE
 from chartloom.sources import tables
 from chartloom.sources.topic import FolderTopic
 from chartloom.sources.warehouse import Warehouse
@@ -47,22 +45,17 @@ def momentum_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(tables.MOMENTUM_HISTORY).read()
 
 
-def _stored_marts(warehouse: Warehouse) -> list[DataFrame]:
-    specs = (tables.MART_TOP_TRACKS, tables.MART_TOP_ARTISTS, tables.MART_ARTIST_MOMENTUM)
-    return [warehouse.table(spec).read() for spec in specs]
-
-
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned view, rebuild the three marts and return their rows in one shape."""
+def _warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.warehouse_with_history(spark, data_dir)
     rebuild_marts(warehouse, latest_day(inputs.history(spark, data_dir)))
-    top_tracks, artists, momentum = _stored_marts(warehouse)
-    return stack(
-        top_tracks.withColumn("mart", F.lit("top_tracks")),
-        artists.withColumn("mart", F.lit("top_artists")),
-        momentum.withColumn("mart", F.lit("artist_momentum")),
-    ).select(
+    return warehouse
+
+
+def _in_one_shape(rows_by_mart: dict[str, DataFrame], *leading: str) -> DataFrame:
+    named = (rows.withColumn("mart", F.lit(mart)) for mart, rows in rows_by_mart.items())
+    return stack(*named).select(
         "mart",
+        *leading,
         "fetch_date",
         "country",
         "artist_name",
@@ -73,6 +66,21 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned view, rebuild the three marts and return their rows in one shape."""
+    warehouse = _warehouse_with_marts(spark, data_dir)
+    stored = {mart: warehouse.table(spec).read() for mart, spec in tables.MARTS.items()}
+    return _in_one_shape(stored)
+
+
+def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the marts to files in display order; return their rows with their places there."""
+    warehouse = _warehouse_with_marts(spark, data_dir)
+    export.export_marts(warehouse)
+    exported = {mart: export.read_export(warehouse, mart) for mart in tables.MARTS}
+    return _in_one_shape(exported, "position")
+
+
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, load the batches and rewrite the changed days; return the artist mart."""
     warehouse = inputs.warehouse_with_history(spark, data_dir)
@@ -83,35 +91,6 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(tables.MART_TOP_ARTISTS).read()
 
 
-def _control_totals(run: HourlyRun) -> DataFrame:
-    """Per stored slice, totals of the history, of each mart and of the topic."""
-    top_tracks, artists, momentum = _stored_marts(run.warehouse)
-    raw = run.warehouse.table(tables.RAW_TRACKS).read()
-    published = peek_messages(run.topic.read(run.warehouse.spark))
-    today = F.lit(run.today).alias("fetch_date")
-    one = F.lit(1)
-    return (
-        stack(
-            raw.select(*SLICE, one.alias("row"), "popularity"),
-            top_tracks.select(*SLICE, F.col("popularity").alias("top_score")),
-            artists.select(*SLICE, one.alias("artist")),
-            momentum.select("country", today, "momentum_score"),
-            published.select("country", today, one.alias("message")),
-        )
-        .groupBy(*SLICE)
-        .agg(
-            F.count("row").alias("n_rows"),
-            F.sum("popularity").alias("score_sum"),
-            F.sum("top_score").alias("top_score_sum"),
-            F.count("artist").alias("n_artists"),
-            sum_of_rounded("momentum_score").alias("momentum_sum"),
-            F.count("message").alias("n_published"),
-        )
-        .where(F.col("n_rows") > 0)
-        .fillna(0)
-    )
-
-
 def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, rebuild the marts and publish, without noise; return control totals per slice."""
     responses = inputs.responses(spark, data_dir)
@@ -126,4 +105,4 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         retry_seconds=0,
     )
     run.start()
-    return _control_totals(run)
+    return control_totals(run)

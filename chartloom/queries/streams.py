@@ -40,8 +40,9 @@ def stream_hourly_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each track's newest score per market from the topic."""
-    messages = stream_table(spark, data_dir, "feed_messages")
-    return _drain(monitors.track_latest_scores, messages, monitors.LATEST_SCORES).select(
+    warehouse, messages = Warehouse.scratch(spark), stream_table(spark, data_dir, "feed_messages")
+    monitors.track_latest_scores(warehouse, messages).awaitTermination()
+    return monitors.LATEST_SCORES.read(warehouse).select(
         "country", "track_id", "track_name", "artist_name", "popularity", "sent_at", "n_messages"
     )
 

@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators.runs import Terms, term_lookup
-from chartloom.runtime import ship_with_tasks
+from chartloom.operators.responses import parse_pages
+from chartloom.operators.runs import with_every_term
+from chartloom.runtime import materialize_as_table, ship_with_tasks
 from chartloom.schemas import RESPONSE, ddl
 from chartloom.sources.files import read_parquet
 
@@ -28,6 +30,11 @@ REQUESTS = {
     "term": "string",
 }
 LANDED_RESPONSES = {**REQUESTS, "body": "string"}
+CALL_LOG = {**REQUESTS, "n_calls": "bigint", "failure": "string"}
+
+
+class FetchError(RuntimeError):
+    """Some requests failed on every try. The answers to all others have landed."""
 
 
 @dataclass(frozen=True)
@@ -59,13 +66,20 @@ class _Connection:
         # Waiting before the first call too keeps the rate when tasks start one after another.
         self._next_call = time.monotonic() + interval
 
-    def search(self, term: str, country: str) -> str:
-        for attempt in range(self._policy.retries):
+    def search(self, term: str, country: str) -> tuple[int, str | None, str | None]:
+        """The number of calls made, and either the last one's failure or the answer.
+
+        A failure is returned, not raised: Spark would answer an error by running the whole task
+        again, with all the calls that had succeeded.
+        """
+        for attempt in range(self._policy.retries + 1):
+            if attempt:
+                time.sleep(self._policy.retry_seconds * 2 ** (attempt - 1))
             try:
-                return self._call(term, country)
-            except Exception:
-                time.sleep(self._policy.retry_seconds * 2**attempt)
-        return self._call(term, country)
+                return attempt + 1, None, self._call(term, country)
+            except Exception as error:
+                failure = f"{type(error).__name__}: {error}"
+        return attempt + 1, failure, None
 
     def _call(self, term: str, country: str) -> str:
         wait = self._next_call - time.monotonic()
@@ -84,17 +98,19 @@ def _answer(
 ) -> Iterator[pa.RecordBatch]:
     connection = _Connection(client_factory(), policy, interval)
     for batch in batches:
-        bodies = map(connection.search, batch["term"].to_pylist(), batch["country"].to_pylist())
-        yield batch.append_column("body", pa.array(list(bodies), pa.string()))
+        requests = zip(batch["term"].to_pylist(), batch["country"].to_pylist(), strict=True)
+        n_calls, failures, bodies = zip(*starmap(connection.search, requests), strict=True)
+        yield (
+            batch.append_column("n_calls", pa.array(n_calls, pa.int64()))
+            .append_column("failure", pa.array(failures, pa.string()))
+            .append_column("body", pa.array(bodies, pa.string()))
+        )
 
 
-def request_grid(markets: DataFrame, terms: Terms, run_at: datetime) -> DataFrame:
+def request_grid(markets: DataFrame, terms: DataFrame, run_at: datetime) -> DataFrame:
     """One request per market and search term, for the run that starts at ``run_at``."""
-    return markets.select(
-        "country",
-        F.lit(run_at.isoformat()).cast("timestamp_ntz").alias("run_at"),
-        F.explode(term_lookup(terms)).alias("query_idx", "term"),
-    )
+    start = F.lit(run_at.isoformat()).cast("timestamp_ntz").alias("run_at")
+    return with_every_term(markets.select("country", start), terms)
 
 
 def land_responses(
@@ -103,15 +119,16 @@ def land_responses(
     path: str,
     policy: FetchPolicy = DEFAULT_POLICY,
 ) -> None:
-    """Answer every request and add the raw answers to the folder ``path``.
+    """Ask for every request that has no sound answer in the folder ``path``, and add the answers.
 
-    Each task makes one client with ``client_factory``. The files appear only when all requests
-    are answered. Later steps read the files, and a repeated call skips what they hold, so neither
-    asks the service again.
+    Each task makes one client with ``client_factory``. Requests that fail on every try raise
+    :class:`FetchError`, but only once the other answers have landed, so a repeated call asks just
+    for what is left. Later steps read the files and never the service.
     """
     spark = requests.sparkSession
-    landed = read_responses(spark, path, missing_ok=True)
-    requests = requests.join(landed, list(RESPONSE), "left_anti")
+    landed = read_responses(spark, path, missing_ok=True).join(requests, list(RESPONSE), "left_semi")
+    sound = parse_pages(landed).where(F.isnull("error"))
+    requests = requests.join(sound, list(RESPONSE), "left_anti")
     connections = policy.connections or spark.sparkContext.defaultParallelism
     interval = 0.0
     if policy.max_requests:
@@ -119,9 +136,45 @@ def land_responses(
         interval = policy.per_seconds / (policy.max_requests // connections)
     spread = requests.select(*REQUESTS).repartition(connections, "country", "query_idx")
     answer = partial(_answer, client_factory, policy, interval)
-    spread.mapInArrow(answer, ddl(LANDED_RESPONSES)).write.mode("append").parquet(path)
+    outcomes = materialize_as_table(spread.mapInArrow(answer, ddl({**CALL_LOG, "body": "string"})))
+
+    outcomes.select(*CALL_LOG).write.mode("append").parquet(f"{path}/_state/calls")
+    answered = outcomes.where(F.isnull("failure"))
+    answered.select(*LANDED_RESPONSES).write.mode("append").parquet(path)
+    n_failed, example = outcomes.agg(F.count("failure"), F.min("failure")).first()
+    if n_failed:
+        raise FetchError(f"{n_failed} requests failed on every try, for example with {example}")
 
 
 def read_responses(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """The answers landed in ``path``, with their requests."""
     return read_parquet(spark, path, LANDED_RESPONSES, missing_ok)
+
+
+def read_call_log(spark: SparkSession, path: str) -> DataFrame:
+    """One row per request of every fetch into ``path``, with its calls and any final failure."""
+    return read_parquet(spark, f"{path}/_state/calls", CALL_LOG, missing_ok=True)
+
+
+def unanswered_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The requests that fetches into ``path`` have tried without ever landing an answer."""
+    tried = read_call_log(spark, path).select(*REQUESTS).distinct()
+    return tried.join(read_responses(spark, path, missing_ok=True), list(RESPONSE), "left_anti")
+
+
+@dataclass(frozen=True)
+class Fetch:
+    """Responses that are still to be fetched: the arguments of :func:`land_responses`."""
+
+    requests: DataFrame
+    client_factory: Callable[[], SearchClient]
+    path: str
+    policy: FetchPolicy = DEFAULT_POLICY
+
+    def land(self) -> None:
+        """Ask for whatever has not been answered soundly yet."""
+        land_responses(self.requests, self.client_factory, self.path, self.policy)
+
+    def landed(self) -> DataFrame:
+        """What the folder holds now."""
+        return read_responses(self.requests.sparkSession, self.path)

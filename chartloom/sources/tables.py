@@ -9,6 +9,7 @@ from chartloom.sources.warehouse import TableSpec
 
 STAGING = "staging"
 ANALYTICS = "analytics"
+EXPORTS = "exports"
 
 
 def _by_slice(namespace: str, name: str, schema: schemas.Schema) -> TableSpec:
@@ -128,6 +129,12 @@ _MOMENTUM = {
 
 MART_ARTIST_MOMENTUM = TableSpec(ANALYTICS, "mart_artist_momentum", _MOMENTUM, sort_by=("country",))
 
+MARTS = {
+    "top_tracks": MART_TOP_TRACKS,
+    "top_artists": MART_TOP_ARTISTS,
+    "artist_momentum": MART_ARTIST_MOMENTUM,
+}
+
 MOMENTUM_HISTORY = _by_slice(ANALYTICS, "momentum_history", {"fetch_date": "date", **_MOMENTUM})
 
 REACH_SUMMARIES = _by_slice(
@@ -136,27 +143,6 @@ REACH_SUMMARIES = _by_slice(
     {"country": "string", "fetch_date": "date", "tracks": "binary", "artists": "binary"},
 )
 
-TRACK_CATALOG = TableSpec(
-    ANALYTICS,
-    "track_catalog",
-    {
-        "track_id": "string",
-        "track_name": "string",
-        "artist_name": "string",
-        "album_name": "string",
-        "first_seen": "date",
-        "last_seen": "date",
-        "peak_popularity": "int",
-        "named_by_batch": "boolean",
-        "named_by_row": "bigint",
-        "in_history": "boolean",
-        "in_batches": "boolean",
-        "bucket": "int",
-    },
-    partition_by="bucket",
-    sort_by=("track_id",),
-)
-
 MODEL_QUALITY = TableSpec(
     ANALYTICS,
     "model_quality",

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.functions.clock import day_of
-from chartloom.operators.responses import parse_pages
-from chartloom.operators.runs import DEFAULT_NOISE, Noise, Terms, check_runs, current_runs
+from chartloom.operators.responses import best_pages, parse_pages
+from chartloom.operators.runs import DEFAULT_NOISE, Noise, check_runs, current_runs
 from chartloom.operators.selection import distinct_days
-from chartloom.plans.ingest import quarantine_broken, store_lists
+from chartloom.plans.history import replace_slices
+from chartloom.plans.ingest import LIST_KEY, list_rows, quarantine_broken
 from chartloom.runtime import materialize, run_together
-from chartloom.schemas import RESPONSE, RUN, SEARCH_HIT, SLICE, ddl
+from chartloom.schemas import RESPONSE, RUN, SEARCH_HIT, SLICE, SNAPSHOT_COLUMNS, ddl
 from chartloom.sources import tables
 from chartloom.sources.warehouse import TableSpec, Warehouse
 from chartloom.streaming.runner import start_stream
@@ -31,29 +32,44 @@ SEARCH_PAGES = TableSpec(
 )
 
 
-def _slices_to_replace(runs: DataFrame, history: DataFrame) -> DataFrame:
-    """Each slice with its latest good run, or with none if its stored run has since failed.
+def _deciding_runs(runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The slices that these runs decide, each with its latest good run, if it has one.
 
-    A complete run can still fail, through a broken answer to a term that is not listed.
+    A slice that was stored later than that run, perhaps by another job, is left alone. But a
+    complete run can still fail, through a broken answer to a term that is not listed, and its
+    stored list is then withdrawn.
     """
-    stored_runs = history.select("country", F.col("fetched_at").alias("run_at")).distinct()
-    spoiled = runs.where((F.col("n_missing") == 0) & (F.col("n_broken") > 0))
-    withdrawn = spoiled.join(stored_runs, list(RUN), "left_semi")
-    candidates = current_runs(runs).unionByName(withdrawn.select(*SLICE), allowMissingColumns=True)
-    return candidates.groupBy(*SLICE).agg(F.max("run_at").alias("run_at"))
+    loaded = stored.groupBy(*SLICE).agg(F.max("fetched_at").alias("stored_at"))
+    run_at, stored_at, good = F.col("run_at"), F.col("stored_at"), F.isnull("reason")
+    newer = good & (stored_at.isNull() | (run_at >= stored_at))
+    withdrawn = (run_at == stored_at) & (F.col("n_missing") == 0) & (F.col("n_broken") > 0)
+    return (
+        runs.join(loaded, list(SLICE), "left")
+        .groupBy(*SLICE)
+        .agg(F.max(F.when(good, run_at)).alias("run_at"), F.bool_or(newer | withdrawn).alias("due"))
+        .where("due")
+    )
+
+
+def _differing_slices(new: DataFrame, old: DataFrame) -> DataFrame:
+    columns = (*SNAPSHOT_COLUMNS, "fetched_at")
+    signed = new.select(*columns, F.lit(1).alias("sign")).union(old.select(*columns, F.lit(-1)))
+    surplus = signed.groupBy(*columns).agg(F.sum("sign").alias("n")).where(F.col("n") != 0)
+    return materialize(surplus.select(*SLICE).distinct())
 
 
 def ingest_stream(
     warehouse: Warehouse,
     responses: DataFrame,
-    terms: Terms,
+    terms: DataFrame,
     score_noise: Noise = DEFAULT_NOISE,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each slice at the list of its latest good run, in whatever order responses arrive.
 
     Parsed pages wait in a table until their run is complete. A micro-batch judges only the slices
-    that it has responses for, over all their runs, so a late older run displaces nothing.
+    that it has responses for, over all their runs, so a late older run displaces nothing. Only
+    days on which a list really changes are rewritten.
     """
     store = warehouse.table(SEARCH_PAGES)
     history = warehouse.table(tables.RAW_TRACKS)
@@ -65,13 +81,16 @@ def ingest_stream(
         touched, _, _ = run_together(
             warehouse.spark,
             lambda: materialize(new.select(*SLICE).distinct()),
-            lambda: store.append_missing(new, RESPONSE),
+            lambda: store.append_missing(new, (*RESPONSE, "error")),
             lambda: quarantine_broken(warehouse, new),
         )
         days = distinct_days(touched)
-        pages = store.read(days).join(touched, list(SLICE), "left_semi")
-        current = materialize(_slices_to_replace(check_runs(pages, terms), history.read(days)))
-        store_lists(warehouse, pages, current, score_noise)
+        pages = best_pages(store.read(days).join(touched, list(SLICE), "left_semi"))
+        stored = materialize(history.read(days).join(touched, list(SLICE), "left_semi"))
+        current = materialize(_deciding_runs(check_runs(pages, terms), stored))
+        rows = list_rows(pages, current, score_noise)
+        changed = _differing_slices(rows, stored.join(current, list(SLICE), "left_semi"))
+        replace_slices(warehouse, changed, rows.join(changed, list(SLICE), "left_semi"), LIST_KEY)
 
     job = history.spec.name
     return start_stream(warehouse, job, responses, write, interval=interval, prepare=parse)

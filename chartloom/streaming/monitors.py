@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.functions.clock import as_instant, as_wall_clock, day_of
-from chartloom.functions.numeric import hash_bucket, momentum, rounded_mean, rounded_ratio
+from chartloom.functions.numeric import momentum, rounded_mean, rounded_ratio
 from chartloom.operators.marts import MARKET_ARTIST, stg_tracks
 from chartloom.operators.messages import valid_messages
 from chartloom.operators.ranking import top_n
 from chartloom.operators.selection import distinct_days
 from chartloom.operators.trends import MARKET_TRACK
 from chartloom.schemas import MESSAGE, Schema
+from chartloom.sources.merged import MergedView
 from chartloom.sources.tables import ANALYTICS, RAW_TRACKS, STAGING
 from chartloom.sources.warehouse import TableSpec, Warehouse
-from chartloom.streaming.runner import Appender, start_stream
+from chartloom.streaming.runner import Appender, Merger, start_stream
 
 ONE_DAY = timedelta(days=1)
-SCORE_BUCKETS = 16
 WINDOW_HOURS = 6
 WINDOW_ARTISTS = 5
 
@@ -48,12 +48,20 @@ HOURLY_MARKET_STATS = _by_day(
     },
 )
 
-LATEST_SCORES = TableSpec(
-    ANALYTICS,
+# A track's count of messages only grows, so its version with the highest is the current one.
+LATEST_SCORES = MergedView(
     "latest_scores",
-    {**MESSAGE, "sent_at": "timestamp_ntz", "n_messages": "bigint", "bucket": "int"},
-    partition_by="bucket",
-    sort_by=MARKET_TRACK,
+    {**MESSAGE, "sent_at": "timestamp_ntz", "n_messages": "bigint"},
+    MARKET_TRACK,
+    """
+    SELECT country, track_id, latest.*
+    FROM (
+        SELECT country, track_id,
+               max(struct(n_messages, sent_at, track_name, artist_name, popularity)) AS latest
+        FROM {versions}
+        GROUP BY country, track_id
+    )
+    """,
 )
 
 DAILY_SIGHTINGS = _by_day(ANALYTICS, "daily_sightings", {"country": "string", "track_id": "string"})
@@ -132,23 +140,17 @@ def track_latest_scores(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each track's newest message per market. An older one that comes later only counts."""
-    table = warehouse.table(LATEST_SCORES)
     recency = ("sent_at", "msg_offset", F.bitwise_not("partition_no").alias("lowest_partition"))
     newest = F.max(F.struct(*recency, "track_name", "artist_name", "popularity"))
-    # A market is published as one burst, so bucketing by market keeps a micro-batch's writes few.
-    bucket = hash_bucket(SCORE_BUCKETS, "country").alias("bucket")
     scores = (
         valid_messages(messages)
         .dropna(subset=list(MARKET_TRACK))
         .groupBy(*MARKET_TRACK)
         .agg(newest.alias("newest"), F.count("*").alias("n_messages"))
-        .select(*MARKET_TRACK, "newest.*", "n_messages", bucket)
+        .select(*MARKET_TRACK, "newest.*", "n_messages")
     )
-
-    def write(changed: DataFrame) -> None:
-        table.upsert(changed, MARKET_TRACK)
-
-    return start_stream(warehouse, table.spec.name, scores, write, "update", interval)
+    merger = Merger(warehouse, LATEST_SCORES)
+    return start_stream(warehouse, LATEST_SCORES.name, scores, merger.add, "update", interval)
 
 
 def track_daily_sightings(
@@ -222,7 +224,7 @@ def track_live_momentum(
     """Keep each artist's mean in the day's feed beside their mean in the previous day's snapshot.
 
     Snapshots come from ``history``, or else from the warehouse as it is at each micro-batch. Only
-    the days before those of the micro-batch are scanned.
+    the days before those of the micro-batch are scanned, and only its artists are averaged.
     """
     table = warehouse.table(LIVE_MOMENTUM)
     key = ["day", *MARKET_ARTIST]
@@ -236,9 +238,13 @@ def track_live_momentum(
     def write(changed: DataFrame) -> None:
         days_before = [day - ONE_DAY for day in distinct_days(changed, "day")]
         raw = warehouse.table(RAW_TRACKS).read() if history is None else history
+        # The history is sorted by market, so this range lets the scan skip the other markets.
+        markets = F.col("country").between(*changed.agg(F.min("country"), F.max("country")).first())
         yesterday = (
-            stg_tracks(raw.where(F.col("fetch_date").isin(days_before)))
-            .groupBy(F.date_add("fetch_date", 1).alias("day"), *MARKET_ARTIST)
+            stg_tracks(raw.where(F.col("fetch_date").isin(days_before) & markets))
+            .withColumn("day", F.date_add("fetch_date", 1))
+            .join(changed.select(*key), key, "left_semi")
+            .groupBy(*key)
             .agg(rounded_mean("popularity").alias("pop_yesterday"))
         )
         score = momentum("pop_live", "pop_yesterday")

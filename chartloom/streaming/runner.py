@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.runtime import materialize
 from chartloom.sources.files import empty_frame
+from chartloom.sources.merged import MergedView
 from chartloom.sources.warehouse import Table, Warehouse
 
+BATCHES_PER_SIZE_CHECK = 32
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -66,3 +69,20 @@ class Appender:
         else:
             self._table.append(rows)
         self._may_repeat = False
+
+
+class Merger:
+    """Adds a stream's rows to a merged view, and compacts it whenever it has doubled."""
+
+    def __init__(self, warehouse: Warehouse, view: MergedView) -> None:
+        self._warehouse = warehouse
+        self._view = view
+        self._n_batches = 0
+        view.read(warehouse)
+
+    def add(self, rows: DataFrame) -> None:
+        """Store one micro-batch."""
+        self._view.add(self._warehouse, rows)
+        self._n_batches += 1
+        if self._n_batches % BATCHES_PER_SIZE_CHECK == 0:
+            self._view.compact(self._warehouse, min_growth=1.0)

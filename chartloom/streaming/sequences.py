@@ -5,21 +5,21 @@ bounded state can do that for rows of any age, so these jobs keep the few column
 day-partitioned tables and work out again only what follows a micro-batch's earliest row.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.functions.clock import day_of
 from chartloom.operators.arrivals import BURST_GAP_SECONDS, publish_bursts, score_jumps
 from chartloom.operators.ranking import first_per
-from chartloom.operators.selection import distinct_days
 from chartloom.operators.trends import MARKET_TRACK
-from chartloom.runtime import materialize, run_together
+from chartloom.runtime import materialize
+from chartloom.sources.merged import MergedView
 from chartloom.sources.tables import ANALYTICS, STAGING
-from chartloom.sources.warehouse import TableSpec, Warehouse
-from chartloom.streaming.runner import Appender, start_stream
+from chartloom.sources.warehouse import Table, TableSpec, Warehouse
+from chartloom.streaming.runner import Appender, Merger, start_stream
 
 _ARRIVAL = {
     "day": "date",
@@ -32,8 +32,22 @@ _READING = {**_ARRIVAL, "popularity": "int"}
 
 ARRIVALS = TableSpec(STAGING, "feed_arrivals", _ARRIVAL, partition_by="day")
 READINGS = TableSpec(STAGING, "score_readings", _READING, partition_by="day")
-CLOSING_READINGS = TableSpec(STAGING, "closing_readings", _READING, partition_by="day")
 
+LAST_READINGS = MergedView(
+    "last_readings",
+    _READING,
+    MARKET_TRACK,
+    """
+    SELECT country, track_id, latest.*
+    FROM (
+        SELECT country, track_id, max(struct(received_at, id, day, popularity)) AS latest
+        FROM {versions}
+        GROUP BY country, track_id
+    )
+    """,
+)
+
+# A burst belongs to the day on which it ends, so one that can still grow is never in an old day.
 PUBLISH_BURSTS = TableSpec(
     ANALYTICS,
     "publish_bursts",
@@ -56,6 +70,16 @@ SCORE_JUMPS = TableSpec(
 )
 
 
+def _earliest(rows: DataFrame, column: str) -> datetime | None:
+    return rows.agg(F.min(column)).first()[0]
+
+
+def _from(table: Table, column: str, moment: datetime) -> DataFrame:
+    """The rows from ``moment`` on. Earlier days are not listed, and earlier files are skipped."""
+    start = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return table.read().where((F.col("day") >= moment.date()) & (F.col(column) >= start))
+
+
 def _with_since(rows: DataFrame, horizons: DataFrame) -> DataFrame:
     """The rows of the markets in ``horizons``, the null market included, with their ``since``."""
     markets = horizons.select(F.col("country").alias("market"), "since")
@@ -80,16 +104,15 @@ def track_publish_bursts(
 
     def write(new: DataFrame) -> None:
         appender.append(new)
-        stored = bursts.read()
-        horizons = materialize(_burst_horizons(new, stored))
-        days = distinct_days(horizons, "since")
-        if not days:
+        first_new = _earliest(new, "received_at")
+        if first_new is None:
             return
-        recent, since = F.col("day") >= days[0], F.col("since")
-        rows = _with_since(arrivals.read().where(recent), horizons)
+        stored = _from(bursts, "burst_end", first_new - timedelta(seconds=BURST_GAP_SECONDS))
+        horizons, since = materialize(_burst_horizons(new, stored)), F.col("since")
+        rows = _with_since(_from(arrivals, "received_at", _earliest(horizons, "since")), horizons)
         fresh = publish_bursts(rows.where(F.col("received_at") >= since))
-        fresh = materialize(fresh.withColumn("day", day_of("burst_start")))
-        stale = _with_since(stored.where(recent), horizons).where(F.col("burst_start") >= since)
+        fresh = materialize(fresh.withColumn("day", day_of("burst_end")))
+        stale = _with_since(stored, horizons).where(F.col("burst_start") >= since)
         key = ("day", "country", "burst_start")
         bursts.replace_groups(stale.select(*key).union(fresh.select(*key)), fresh)
 
@@ -97,8 +120,28 @@ def track_publish_bursts(
     return start_stream(warehouse, bursts.spec.name, stream, write, interval=interval)
 
 
-def _last_reading(readings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return first_per(readings, keys, (F.desc("received_at"), F.desc("id")))
+def _moment() -> Column:
+    return F.struct("received_at", "id")
+
+
+def _last_readings(readings: DataFrame) -> DataFrame:
+    return first_per(readings, MARKET_TRACK, (F.desc("received_at"), F.desc("id")))
+
+
+def _recheck(readings: Table, jumps: Table, late: DataFrame, start: datetime) -> None:
+    """Work out again the jumps of the ``late`` tracks, each from its moment ``since`` on.
+
+    Days before ``start`` are read only if a track has no earlier reading on that day.
+    """
+    keys, earlier = list(MARKET_TRACK), _moment() < F.col("since")
+    recent = materialize(readings.read().where(F.col("day") >= start.date()).join(late, keys))
+    before, after = recent.where(earlier), recent.where(~earlier)
+    unopened = materialize(late.join(before, keys, "left_anti"))
+    if not unopened.isEmpty():
+        older = readings.read().where(F.col("day") < start.date())
+        before = before.unionByName(older.join(unopened, keys))
+    flagged = score_jumps(after.unionByName(materialize(_last_readings(before))))
+    jumps.replace_groups(after.select("day", "id"), materialize(flagged))
 
 
 def track_score_jumps(
@@ -106,31 +149,25 @@ def track_score_jumps(
 ) -> StreamingQuery:
     """Keep the feed rows whose score jumped by more than the noise can explain.
 
-    A track is checked again from the day of its earliest new row. Its score before that day comes
-    from a table of each day's closing readings, so older readings are not read.
+    New rows that follow their track's last reading are compared with that alone, and only append.
+    Stored readings are read just for the tracks that get a late row.
     """
-    readings, closings, jumps = map(warehouse.table, (READINGS, CLOSING_READINGS, SCORE_JUMPS))
-    appender = Appender(readings, ["id"])
-    track_day = ("day", *MARKET_TRACK)
+    readings, jumps = warehouse.table(READINGS), warehouse.table(SCORE_JUMPS)
+    new_readings, new_jumps = Appender(readings, ["id"]), Appender(jumps, ["id"])
+    last_readings, keys = Merger(warehouse, LAST_READINGS), list(MARKET_TRACK)
 
     def write(new: DataFrame) -> None:
-        appender.append(new)
-        days = distinct_days(new, "day")
-        if not days:
-            return
-        day, since = F.col("day"), F.col("since")
-        horizons = materialize(new.groupBy(*MARKET_TRACK).agg(F.min(day).alias("since")))
-        recent = readings.read().where(day >= days[0]).join(horizons, list(MARKET_TRACK))
-        recent = materialize(recent.where(day >= since))
-        earlier = closings.read().join(horizons, list(MARKET_TRACK)).where(day < since)
-        opening = materialize(_last_reading(earlier, MARKET_TRACK))
-        flagged = score_jumps(recent.unionByName(opening))
-        closed = materialize(_last_reading(recent, track_day))
-        run_together(
-            warehouse.spark,
-            lambda: jumps.replace_groups(closed.select(*track_day), materialize(flagged)),
-            lambda: closings.upsert(closed, track_day),
-        )
+        new_readings.append(new)
+        horizons = new.groupBy(*keys).agg(F.min(_moment()).alias("since"))
+        last = materialize(LAST_READINGS.read(warehouse).join(horizons, keys, "left_semi"))
+        late = last.join(horizons, keys).where(F.col("since") <= _moment())
+        late = materialize(late.select(*keys, "since"))
+        in_order = materialize(new.unionByName(last).join(late, keys, "left_anti"))
+        new_jumps.append(materialize(score_jumps(in_order)))
+        if (start := _earliest(late, "since.received_at")) is not None:
+            _recheck(readings, jumps, late, start)
+        # This comes last: a micro-batch that runs again after it treats all its rows as late.
+        last_readings.add(_last_readings(new))
 
     scored = feed.dropna(subset=[*MARKET_TRACK, "popularity"])
     stream = scored.withColumn("day", day_of("received_at")).select(*_READING)

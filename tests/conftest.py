@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "chartloom-tests",
-        master="local[*]",
+        # As on a cluster, a task that fails is run again.
+        master="local[*,2]",
         overrides={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -1,12 +1,25 @@
 """The command line, from the first fetch to the dashboard. The search client is made up."""
 
+import re
 import shlex
 
 import pytest
 
 from chartloom import cli
+from chartloom.schemas import SEARCH_RESPONSES
 from chartloom.sources.topic import FolderTopic, KafkaTopic
-from tests.support import DAY, NOON, history, page, rows_of, run_responses, write_tables
+from tests.support import (
+    DAY,
+    NOON,
+    arrow_table,
+    chart_rows,
+    history,
+    land,
+    page,
+    rows_of,
+    run_responses,
+    write_tables,
+)
 
 
 def make_client():
@@ -86,6 +99,34 @@ def test_a_named_query_is_written_where_asked(spark, data_dirs, tmp_path):
     assert spark.read.parquet(output).count() == 15
 
 
+def test_one_command_fetches_and_runs_and_others_repair_and_export(spark, warehouse, tmp_path):
+    place = f"--warehouse {warehouse.location} --prefix {warehouse.prefix}"
+    service = f"--responses {tmp_path}/r --client {__name__}:make_client --max-requests 0"
+    run = f"hourly {place} {service} --run-at 2024-01-30T12:00 --topic {tmp_path}/topic"
+    cli.main(run.split(), spark)
+    land(tmp_path / "r", arrow_table(SEARCH_RESPONSES, run_responses(None, country="DE")))
+    for command in (f"repair {place} {service}", f"export {place}", f"compact latest-scores {place}"):
+        cli.main(command.split(), spark)
+    assert ("fetch",) in rows_of(spark.table(f"{warehouse.prefix}staging.run_log"), "task")
+    assert spark.read.parquet(f"{warehouse.location}/exports/top_tracks").count() == 60
+
+
+def test_a_query_takes_a_market_and_an_artist_and_prints_a_mart_in_order(spark, tmp_path, capsys):
+    rows = [("FR", "Ann", 60), ("FR", "Ann", 60), ("US", "Ann", 70), ("US", "Bo", 90)]
+    write_tables(tmp_path, raw_tracks=chart_rows("country artist_name popularity", rows))
+
+    def printed_means(command):
+        cli.main(["query", *command.split(), "--data-dir", str(tmp_path)], spark)
+        return re.findall(r"\d+(?=\.0)", capsys.readouterr().out)
+
+    assert printed_means("artist_timeline_country") == ["60"]
+    assert printed_means("artist_timeline_country --market US --artist Bo") == ["90"]
+    assert printed_means("artist_daily_stats") == ["90", "70", "60"]
+    assert printed_means("artist_daily_stats --artist Ann") == ["70", "60"]
+    with pytest.raises(SystemExit, match="one country"):
+        printed_means("daily_kpis --market US")
+
+
 def test_a_topic_address_chooses_the_transport():
     assert cli.open_topic("kafka://a:9092,b:9092/tracks") == KafkaTopic("a:9092,b:9092", "tracks")
     assert cli.open_topic("hdfs:///charts/topic") == FolderTopic("hdfs:///charts/topic")

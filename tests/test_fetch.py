@@ -4,20 +4,26 @@ import json
 import time
 import uuid
 from bisect import bisect_left
+from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import PySparkException
 
 from chartloom import schemas
+from chartloom.operators import runs
+from chartloom.operators.responses import parse_pages
+from chartloom.plans import repair
+from chartloom.sources import search, tables
 from chartloom.sources.search import FetchPolicy, land_responses, read_responses, request_grid
-from tests.support import NOON, frame, rows_of
+from tests.support import DAY, NOON, arrow_table, frame, land, page, rows_of, run_responses, terms
 
 TERMS = {0: "same", 1: "same", 5: "it's new"}
 UNHURRIED = FetchPolicy(max_requests=None, retry_seconds=0)
 
 
-def requests_for(spark, countries, terms=TERMS):
-    return request_grid(frame(spark, schemas.MARKETS, [(c, None) for c in countries]), terms, NOON)
+def requests_for(spark, countries, texts=TERMS):
+    markets = frame(spark, schemas.MARKETS, [(country, None) for country in countries])
+    return request_grid(markets, frame(spark, schemas.SEARCH_TERMS, texts.items()), NOON)
 
 
 def recording_client(calls, failures=0):
@@ -28,7 +34,8 @@ def recording_client(calls, failures=0):
         (calls / uuid.uuid4().hex).touch()
         if len(list(calls.iterdir())) <= failures:
             raise ConnectionError("service unavailable")
-        return {"request": [term, country, limit], "at": time.time()}
+        tracks = {"items": [{"id": term}]}
+        return {"request": [term, country, limit], "at": time.time(), "tracks": tracks}
 
     return lambda: client
 
@@ -56,13 +63,56 @@ def test_two_failures_are_survived(spark, tmp_path):
     assert read_responses(spark, landing).count() == 1
 
 
-def test_a_third_failure_fails_the_job_and_lands_nothing(spark, tmp_path):
+def test_a_third_failure_fails_the_job_but_keeps_the_other_answers(spark, tmp_path):
     calls, landing = tmp_path / "calls", str(tmp_path / "landing")
-    request = requests_for(spark, ["FR"], {0: "only"})
-    with pytest.raises(PySparkException, match="service unavailable"):
-        land_responses(request, recording_client(calls, failures=9), landing, UNHURRIED)
+    client, one_task = recording_client(calls, failures=3), replace(UNHURRIED, connections=1)
+    with pytest.raises(search.FetchError, match="service unavailable"):
+        land_responses(requests_for(spark, ["FR"]), client, landing, one_task)
+    assert n_calls(calls) == 3 + 2
+    assert read_responses(spark, landing).count() == 2
+    assert search.unanswered_requests(spark, landing).count() == 1
+
+    land_responses(requests_for(spark, ["FR"]), client, landing, one_task)
+    assert n_calls(calls) == 6
+    assert rows_of(search.read_call_log(spark, landing), "n_calls") == [(1,), (1,), (1,), (3,)]
+    assert search.unanswered_requests(spark, landing).isEmpty()
+
+
+def test_any_number_of_terms_is_fetched_checked_and_scored(spark, tmp_path):
+    landing, many = str(tmp_path / "landing"), dict(enumerate(map(str, range(1_500))))
+
+    def client(term, country, limit):
+        return "<html>" if (country, term) == ("US", "1499") else {"tracks": {"items": [{"id": term}]}}
+
+    land_responses(requests_for(spark, ["FR", "US"], many), lambda: client, landing, UNHURRIED)
+    pages, listed = parse_pages(read_responses(spark, landing)), terms(spark, *many.values())
+    checked = rows_of(runs.check_runs(pages, listed), "country", "n_responses", "reason")
+    assert checked == [("FR", 1_500, None), ("US", 1_500, "broken_response")]
+    assert rows_of(runs.refetch_requests(pages, listed)) == [("US", NOON, 1_499, "1499", "broken")]
+    scored = runs.scored_lists(runs.good_pages(pages, listed))
+    assert rows_of(scored, "arrival_rank", "track_id") == [(n, str(n)) for n in range(50)]
+
+
+def test_a_repair_repeats_only_failed_searches_and_survives_a_crash(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    responses = [
+        *run_responses(page("kept"), "<html>"),
+        *run_responses(page(), page(), page(), country="US"),
+        *run_responses(page(), page(), None, None, country="JP"),
+    ]
+    calls, landing = tmp_path / "calls", str(tmp_path / "landing")
+    land(landing, arrow_table(schemas.SEARCH_RESPONSES, responses))
+    job = (warehouse, landing, terms(spark, "a", "b", "c"), recording_client(calls), UNHURRIED)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(repair, "ingest_responses", Mock(side_effect=InterruptedError))
+        repair.repair_runs(*job)
+    for _ in range(2):
+        assert rows_of(repair.repair_runs(*job, runs.NO_NOISE)) == [("FR", DAY)]
+        stored = rows_of(warehouse.table(tables.RAW_TRACKS).read(), "popularity", "track_id")
+        assert stored == [(93, "c"), (94, "b"), (95, "kept")]
     assert n_calls(calls) == 3
-    assert read_responses(spark, landing, missing_ok=True).isEmpty()
+    assert rows_of(warehouse.table(tables.FAILED_RUNS).read(), "country") == [("JP",)]
 
 
 def test_all_connections_together_keep_to_the_rate(spark, tmp_path):

@@ -8,9 +8,9 @@ import pytest
 from chartloom import schemas
 from chartloom.operators.runs import NO_NOISE
 from chartloom.plans import hourly
-from chartloom.sources import tables
+from chartloom.sources import search, tables
 from chartloom.sources.topic import FolderTopic
-from tests.support import DAY, NOON, frame, page, rows_of, run_responses
+from tests.support import DAY, NOON, frame, page, rows_of, run_responses, terms
 
 
 @pytest.fixture
@@ -19,7 +19,7 @@ def run(spark, warehouse, tmp_path):
         warehouse=warehouse,
         topic=FolderTopic(str(tmp_path / "topic")),
         responses=frame(spark, schemas.SEARCH_RESPONSES, run_responses(page("a", "b"))),
-        terms={0: "only"},
+        terms=terms(spark, "only"),
         today=DAY,
         run_id="noon",
         score_noise=NO_NOISE,
@@ -86,3 +86,20 @@ def test_an_incremental_run_adds_its_day_to_the_marts(spark, run):
     assert rows_of(artists, "fetch_date", "avg_popularity") == [(DAY, 94.5), (later.date(), 95.0)]
     momentum = run.warehouse.table(tables.MART_ARTIST_MOMENTUM).read()
     assert rows_of(momentum) == [("FR", "Unknown", 95.0, 94.5, 0.5)]
+
+
+def test_a_failed_fetch_is_logged_and_holds_back_the_other_tasks(spark, run, tmp_path):
+    def unreachable(term, country, limit):
+        raise ConnectionError
+
+    requests = search.request_grid(frame(spark, schemas.MARKETS, [("FR", None)]), run.terms, NOON)
+    policy = search.FetchPolicy(max_requests=None, retry_seconds=0)
+    fetch = search.Fetch(requests, lambda: unreachable, str(tmp_path / "landing"), policy)
+    with pytest.raises(search.FetchError):
+        replace(run, responses=fetch).start()
+    assert outcomes(run) == [("fetch", 1, False)]
+
+    answer = page("a")
+    replace(run, responses=replace(fetch, client_factory=lambda: lambda *_: answer)).start()
+    assert ("fetch", 2, True) in outcomes(run)
+    assert n_published(run) == 1

@@ -4,16 +4,21 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chartloom.operators import audits, graph, ranking
+from chartloom.operators import audits, credits, graph, ranking
 from chartloom.operators.combine import salted_join, with_group_totals
 from chartloom.operators.similarity import similar_markets
+from chartloom.plans import export
+from chartloom.plans.marts import rebuild_marts
+from chartloom.queries import inputs
 from chartloom.queries.sql import statement
 from chartloom.sources.files import read_table
-from tests.support import assert_matches_sql, frame, in_order, rows_of
+from tests.support import DAY, assert_matches_sql, frame, in_order, rows_of
 
 EDGES = {"src": "string", "dst": "string"}
 
@@ -139,3 +144,25 @@ def test_no_similar_pair_is_missed(spark, threshold):
     )
     found = similar_markets(entries, threshold, shard_markets=20).drop("similarity")
     assert rows_of(found) == [pair for pair in overlaps if Fraction(*pair[2:]) >= threshold]
+
+
+def test_a_huge_line_up_is_paired_in_many_tasks(spark):
+    names = [f"n{n}" for n in range(2_000)]
+    line_ups = spark.createDataFrame([(names,), (["n0", "guest"],)], "artists array<string>")
+    assert len(set(rows_of(credits._block_pairs(line_ups), F.spark_partition_id()))) == 8
+    partners = dict(rows_of(credits.artist_collab_groups(line_ups), "artist_name", "n_partners"))
+    assert partners == {**dict.fromkeys(names, 1_999), "n0": 2_000, "guest": 1}
+
+
+def test_an_export_reads_in_order_across_its_files_and_replaces_the_last(spark, data_dirs):
+    warehouse = inputs.warehouse_with_history(spark, data_dirs["sf0.001"])
+    rebuild_marts(warehouse, DAY)
+    for _ in range(2):
+        export.export_marts(warehouse)
+    files = sorted(Path(warehouse.location).glob("exports/top_tracks/*.parquet"))
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    places = [(-row["fetch_date"].toordinal(), row["country"], row["rank"]) for row in rows]
+    assert len(files) > 1
+    assert places == sorted(set(places))
+    numbered = [(n, *row.values()) for n, row in enumerate(rows, start=1)]
+    assert rows_of(export.read_export(warehouse, "top_tracks")) == numbered

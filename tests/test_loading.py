@@ -17,15 +17,17 @@ from tests.support import (
     DAY,
     NOON,
     assert_matches_sql,
+    files_of,
     frame,
     history,
     page,
     rows_of,
     run_responses,
+    spoil,
+    terms,
 )
 
 YESTERDAY = DAY - timedelta(days=1)
-TERMS = {0: "first", 1: "second"}
 ENTRY = ("fetch_date", "country", "track_id")
 
 CONFORMED_ROWS = """
@@ -47,10 +49,6 @@ def stored(spark, warehouse):
     return warehouse.table(tables.RAW_TRACKS)
 
 
-def files_of(table, day):
-    return set(rows_of(table.read([day]), F.input_file_name()))
-
-
 def batches_of(spark, *batches):
     """Batches of ``(country, day, track ids)``, loaded in the order given."""
     heads = [(n, country, day, NOON) for n, (country, day, _) in enumerate(batches)]
@@ -64,7 +62,7 @@ def batches_of(spark, *batches):
 
 def ingest(warehouse, *bodies):
     responses = frame(warehouse.spark, schemas.SEARCH_RESPONSES, run_responses(*bodies))
-    return ingest_responses(warehouse, responses, TERMS)
+    return ingest_responses(warehouse, responses, terms(warehouse.spark, "first", "second"))
 
 
 def test_setting_up_again_keeps_the_rows(warehouse, stored):
@@ -173,8 +171,25 @@ def test_the_catalog_ends_the_same_however_its_batches_come(spark, warehouse, da
         loads.build_catalog(warehouse, raw)
         for instalment in instalments:
             loads.update_catalog(warehouse, instalment, rows)
-        results.append(rows_of(warehouse.table(tables.TRACK_CATALOG).read()))
-    assert results[0] == results[1]
+        results.append(rows_of(loads.TRACK_CATALOG.read(warehouse)))
+    loads.TRACK_CATALOG.compact(warehouse)
+    assert results[0] == results[1] == rows_of(loads.TRACK_CATALOG.read(warehouse))
+    assert loads.TRACK_CATALOG.versions(warehouse).read().count() == len(results[0])
+
+
+def test_a_catalog_update_neither_reads_nor_rewrites_a_stored_file(spark, warehouse, stored):
+    loads.build_catalog(warehouse, stored.read())
+    versions = loads.TRACK_CATALOG.versions(warehouse)
+    before = files_of(versions)
+    spoil(before)
+    loads.update_catalog(warehouse, *batches_of(spark, ("FR", DAY, ["a", *map(str, range(49))])))
+    assert len(set(versions.read().inputFiles()) ^ before) == 1
+
+
+def test_a_refresh_also_builds_the_days_that_the_marts_lack(warehouse, stored):
+    refresh_marts(warehouse, [DAY], DAY)
+    for spec in (tables.MART_TOP_TRACKS, tables.MART_TOP_ARTISTS):
+        assert warehouse.table(spec).partitions() == {str(YESTERDAY), str(DAY)}
 
 
 def test_a_refresh_equals_a_rebuild_and_rewrites_only_changed_days(spark, warehouse, stored):

@@ -12,7 +12,7 @@ from chartloom.operators import runs
 from chartloom.operators.responses import parse_pages
 from chartloom.queries import inputs, search
 from chartloom.queries.sql import complete
-from tests.support import NOON, assert_matches_sql, frame, page, rows_of, run_responses
+from tests.support import NOON, assert_matches_sql, frame, page, rows_of, run_responses, terms
 
 
 def listed(spark, *bodies):
@@ -89,7 +89,7 @@ def test_the_latest_good_run_of_a_day_is_current(spark):
         *run_responses(page(), page(), run_at=NOON + 24 * hour),
     ]
     pages = parse_pages(frame(spark, schemas.SEARCH_RESPONSES, responses))
-    checked = runs.with_status(runs.check_runs(pages, {0: "first", 1: "second"}))
+    checked = runs.with_status(runs.check_runs(pages, terms(spark, "first", "second")))
     assert [row[1:] for row in rows_of(checked, "run_at", "n_responses", "status", "reason")] == [
         (2, "superseded", None),
         (2, "current", None),
@@ -128,7 +128,7 @@ def test_noise_is_uniform_and_depends_on_the_seed_alone(spark, data_dirs):
     assert all(0.12 < n / drawn.total() < 0.17 for n in drawn.values())
 
 
-def test_a_table_of_too_many_terms_is_refused(spark):
-    terms = spark.range(runs.MAX_TERMS + 1).selectExpr("id AS query_idx", "'term' AS term")
-    with pytest.raises(ValueError, match="at most"):
-        runs.collect_terms(terms)
+def test_a_sound_answer_beats_broken_ones_to_the_same_search(spark):
+    responses = [("FR", NOON, 0, body) for body in (None, "<html>", page("a"), "~")]
+    pages = parse_pages(frame(spark, schemas.SEARCH_RESPONSES, responses))
+    assert rows_of(pages, "error", "hits.track_id") == [(None, ["a"])]

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartloom import schemas
 from chartloom.operators.runs import NO_NOISE
 from chartloom.plans.history import load_history, load_live_feed
+from chartloom.plans.ingest import ingest_responses
 from chartloom.queries import inputs
 from chartloom.queries.sql import statement
 from chartloom.sources import tables
 from chartloom.sources.files import read_table, stream_parquet
-from chartloom.streaming import monitors, sequences
+from chartloom.sources.merged import MergedView
+from chartloom.streaming import monitors, runner, sequences
 from chartloom.streaming.consumer import consume_feed
 from chartloom.streaming.ingest import ingest_stream
 from tests import awkward
@@ -24,20 +27,28 @@ from tests.support import (
     NOON,
     arrow_table,
     assert_matches_sql,
+    files_of,
+    frame,
     land,
+    message,
     page,
     rows_of,
+    run_responses,
     run_sql,
+    spoil,
+    terms,
 )
 
+
+def ingest_awkward(warehouse, responses):
+    listed = frame(warehouse.spark, schemas.SEARCH_TERMS, awkward.TERMS)
+    return ingest_stream(warehouse, responses, listed, NO_NOISE)
+
+
 # For each query: its input table, its job and the table that the job keeps.
 JOBS = {
     "consume_live_feed": ("feed_messages", consume_feed, tables.LIVE_FEED),
-    "stream_ingest_snapshots": (
-        "search_responses",
-        partial(ingest_stream, terms=dict(awkward.TERMS), score_noise=NO_NOISE),
-        tables.RAW_TRACKS,
-    ),
+    "stream_ingest_snapshots": ("search_responses", ingest_awkward, tables.RAW_TRACKS),
     "stream_hourly_market_stats": (
         "feed_messages",
         monitors.track_hourly_market_stats,
@@ -112,7 +123,8 @@ def test_disorder_and_a_crash_do_not_change_the_result(
     deliver(job, source, rows[-12:])
 
     columns = run_sql(data_dir, statement(name)).column_names
-    assert_matches_sql(warehouse.table(result).read().select(*columns), data_dir, statement(name))
+    kept = result.read(warehouse) if isinstance(result, MergedView) else warehouse.table(result).read()
+    assert_matches_sql(kept.select(*columns), data_dir, statement(name))
 
 
 def test_a_late_row_joins_two_bursts_across_midnight(warehouse, deliver):
@@ -136,7 +148,7 @@ def test_a_late_score_takes_back_a_jump_days_later(warehouse, deliver):
 
 
 def test_a_run_counts_only_while_it_is_complete_sound_and_the_latest(warehouse, deliver):
-    job = partial(ingest_stream, terms={0: "first", 1: "second"})
+    job = partial(ingest_stream, terms=terms(warehouse.spark, "first", "second"))
     earlier = NOON - timedelta(hours=1)
 
     def snapshot_after(*responses):
@@ -159,3 +171,48 @@ def test_a_lateness_limit_lets_old_days_go(warehouse, deliver):
     deliver(job, "live_feed", [feed_row(2, 9 * day), feed_row(3, 0)])
     days = rows_of(warehouse.table(monitors.DAILY_SIGHTINGS).read(), "day")
     assert days == [(NOON.date() + timedelta(days=n),) for n in (9, 10)]
+
+
+def test_a_stream_leaves_newer_and_unchanged_slices_alone_and_takes_repairs(
+    spark, warehouse, deliver
+):
+    listed, history = terms(spark, "only"), warehouse.table(tables.RAW_TRACKS)
+    job, hours = partial(ingest_stream, terms=listed), timedelta(hours=3)
+    noon = run_responses(page("noon"))
+    ingest_responses(warehouse, frame(spark, schemas.SEARCH_RESPONSES, noon), listed)
+    files = files_of(history)
+    deliver(job, "search_responses", run_responses(page("morning"), run_at=NOON - hours))
+    deliver(job, "search_responses", noon + run_responses("<html>", run_at=NOON + hours))
+    assert files_of(history) == files
+    deliver(job, "search_responses", run_responses(page("mended"), run_at=NOON + hours))
+    assert rows_of(history.read(), "track_id") == [("mended",)]
+
+
+def test_a_new_score_is_appended_until_the_table_has_doubled(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SIZE_CHECK", 1)
+    versions, offsets = monitors.LATEST_SCORES.versions(warehouse), count()
+
+    def files_after(tracks):
+        log = [(0, next(offsets), NOON, message(track_id=track)) for track in tracks]
+        deliver(monitors.track_latest_scores, "feed_messages", log)
+        return files_of(versions)
+
+    assert files_after("abc") < files_after("a")
+    assert len(files_after("abc")) == 1
+    scores = monitors.LATEST_SCORES.read(warehouse)
+    assert rows_of(scores, "track_id", "n_messages") == [("a", 3), ("b", 2), ("c", 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "specs"),
+    [
+        (sequences.track_publish_bursts, (sequences.ARRIVALS, sequences.PUBLISH_BURSTS)),
+        (sequences.track_score_jumps, (sequences.READINGS, sequences.SCORE_JUMPS)),
+    ],
+)
+def test_rows_in_order_cause_no_read_of_an_old_day(warehouse, deliver, job, specs):
+    deliver(job, "live_feed", [feed_row(1, 0, 50), feed_row(2, 1, 70)])
+    for spec in specs:
+        spoil(files_of(warehouse.table(spec)))
+    deliver(job, "live_feed", [feed_row(3, 24 * 3_600, 90)])
+    assert warehouse.table(specs[1]).read([NOON.date() + timedelta(days=1)]).count() == 1
