@@ -28,7 +28,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def uniform(*keys: Column | str) -> Column:
-    """A number in [0, 1) that depends only on ``keys``, so a task that runs again draws the same."""
+    """A number in [0, 1) that depends only on ``keys``, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 

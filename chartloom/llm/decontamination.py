@@ -157,7 +157,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each place where a document holds an item of ``item_id`` and ``text``.
 
-    Gives ``doc_id``, ``item_id``, the document's ``first_token`` that matches, ``n_matched`` tokens,
+    Gives ``doc_id``, ``item_id``, the document's matching ``first_token``, ``n_matched`` tokens,
     ``n_changed`` slots and their ``consistency``. Items with equal tokens are reported by their
     lowest id. An item shorter than a window, or with hardly a word between its slots, cannot be
     told from chance and is never reported. Rows without a ``doc_id`` are not searched.
@@ -168,7 +168,8 @@ def find_leaks(
     texts, forms = identified_texts(docs), store(_item_forms(benchmark))
     alignments = store(_alignments(texts, forms, matching, broadcast_rows))
     suspects = broadcast_if_small(alignments.select("doc_id"), broadcast_rows)
-    split = texts.join(suspects, "doc_id", "left_semi").select("doc_id", tokens("text").alias("all"))
+    suspect_texts = texts.join(suspects, "doc_id", "left_semi")
+    split = suspect_texts.select("doc_id", tokens("text").alias("all"))
 
     covered = _covered("starts", matching.window)
     # Only the stretch that lines up with the item travels on, not the whole document.

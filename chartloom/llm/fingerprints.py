@@ -54,7 +54,7 @@ def merge_parts(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) ->
     text. Null keys form a group, and repeated parts change nothing. A group may have any size: no
     task passes on more than its ``k`` smallest hashes.
     """
-    hashes = parts.select(F.struct(*keys).alias("key"), F.explode_outer("fingerprint").alias("hash"))
+    hashes = parts.select(F.struct(*keys), F.explode_outer("fingerprint")).toDF("key", "hash")
     smallest = top_n(hashes.distinct(), k, [F.asc_nulls_last("hash")], ["key"])
     merged = smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("fingerprint"))
     return merged.select("key.*", "fingerprint")

@@ -1,12 +1,14 @@
 """Counts by 64-bit hash, kept as sorted arrays that workers map into memory.
 
-Each shard is an Arrow file with one range of the hashes. Few distinct rows of counts occur, so a
-hash is stored with the number of its row (Pauls and Klein, "Faster and smaller n-gram language
-models", 2011). The workers of a machine share the mapped pages, and none of them is on a heap.
+Each shard is a file with one range of the hashes. Few distinct rows of counts occur, so they are
+stored once (Pauls and Klein, "Faster and smaller n-gram language models", 2011), and an entry is
+eight bytes: where the hash lies within the range, and in its lowest bits the number of its row.
+The workers of a machine share the mapped pages, and none of them is on a heap.
 """
 
 import posixpath
 import uuid
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from chartloom.llm.parcels import bucket_runs
+from chartloom.llm.parcels import bucket_of, equal_runs
 from chartloom.llm.words import hash_order, hash_rows, mix, run_heads
 
 
@@ -25,35 +27,51 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
+class Shard(NamedTuple):
+    """The ascending entries of one file, and the rows of counts that they point to."""
+
+    entries: np.ndarray
+    rows: np.ndarray
+
+    @property
+    def row_bits(self) -> np.uint64:
+        """The mask of the bits of an entry that number its row."""
+        return np.uint64(2 ** len(self.rows).bit_length() - 1)
+
+    def row_numbers(self, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The rows that the entries at ``places`` point to."""
+        return (self.entries[places] & self.row_bits).view(np.int64)
+
+
 class HashArrays:
     """A table of ``n_columns`` counts per hash, in ``n_shards`` files of the shared ``folder``."""
 
     def __init__(self, folder: str, n_shards: int, n_columns: int):
         self.folder, self.n_shards, self.n_columns = folder, n_shards, n_columns
         self._copied = False
-        self._mapped: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        self._mapped: dict[int, Shard] = {}
+
+    def _within_range(self, hashes: np.ndarray, shard: Shard) -> np.ndarray:
+        """Multiplying wraps away the leading bits, which the hashes of a shard have in common."""
+        return (hashes * np.uint64(self.n_shards)) & ~shard.row_bits
 
     def write_shard(self, shard: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
-        """Store ascending ``hashes`` with their counts. A second attempt stores the same."""
+        """Store distinct ``hashes`` with their counts. A second attempt stores the same."""
         signatures = hash_rows([mix(column.view(np.uint64)) for column in columns])
         encoded = pa.array(signatures).dictionary_encode()
         numbers = encoded.indices.to_numpy()
         example = np.zeros(len(encoded.dictionary), np.int64)
         example[numbers] = np.arange(len(numbers))
-        rows = np.column_stack([column[example] for column in columns])
-        counts = pa.DictionaryArray.from_arrays(
-            numbers.astype(np.min_scalar_type(len(rows))),
-            pa.FixedSizeListArray.from_arrays(rows.ravel(), self.n_columns),
-        )
-        batch = pa.record_batch({"hash": hashes, "counts": counts})
+        table = Shard(hashes, np.column_stack([column[example] for column in columns]))
+        entries = np.sort(self._within_range(hashes, table) | numbers.astype(np.uint64))
 
         system, folder = open_folder(self.folder)
         system.create_dir(folder)
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished) as file:
-            with pa.ipc.new_file(file, batch.schema) as writer:
-                writer.write_batch(batch)
-        system.move(unfinished, f"{folder}/{shard}.arrow")
+            for part in (np.array([len(entries)], np.uint64), entries, table.rows):
+                file.write(part.tobytes())
+        system.move(unfinished, f"{folder}/{shard}.bin")
 
     def distribute(self, spark: SparkSession) -> None:
         """Have Spark copy the finished files to each executor, unless they are mounted there."""
@@ -61,15 +79,15 @@ class HashArrays:
             spark.sparkContext.addFile(self.folder, recursive=True)
             self._copied = True
 
-    def shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A shard's mapped hashes, the number of each one's row of counts, and those rows."""
+    def shard(self, shard: int) -> Shard:
+        """A shard, mapped into memory on first use."""
         if shard not in self._mapped:
             name = posixpath.basename(self.folder)
             folder = SparkFiles.get(name) if self._copied else open_folder(self.folder)[1]
-            with pa.memory_map(f"{folder}/{shard}.arrow") as file:
-                hashes, counts = pa.ipc.open_file(file).get_batch(0).columns
-            rows = counts.dictionary.flatten().to_numpy().reshape(-1, self.n_columns)
-            self._mapped[shard] = hashes.to_numpy(), counts.indices.to_numpy(), rows
+            with pa.memory_map(f"{folder}/{shard}.bin") as file:
+                mapped = np.frombuffer(file.read_buffer(), np.uint64)
+            entries, rows = np.split(mapped[1:], [int(mapped[0])])
+            self._mapped[shard] = Shard(entries, rows.view(np.int64).reshape(-1, self.n_columns))
         return self._mapped[shard]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,12 +100,13 @@ class HashArrays:
         heads = run_heads(ascending)
         wanted = ascending[heads]
         found = np.zeros((len(wanted), self.n_columns), np.int64)
-        for shard, run in bucket_runs(wanted, self.n_shards) if self.n_shards else ():
-            stored, numbers, rows = self.shard(shard)
-            if len(stored):
-                places = np.minimum(stored.searchsorted(wanted[run]), len(stored) - 1)
-                hits = np.flatnonzero(stored[places] == wanted[run])
-                found[run.start + hits] = rows[numbers[places[hits]]]
+        for number, run in equal_runs(bucket_of(wanted, self.n_shards)) if self.n_shards else ():
+            shard = self.shard(number)
+            if len(shard.entries):
+                sought = self._within_range(wanted[run], shard)
+                places = np.minimum(shard.entries.searchsorted(sought), len(shard.entries) - 1)
+                hits = np.flatnonzero((shard.entries[places] ^ sought) <= shard.row_bits)
+                found[run.start + hits] = shard.rows[shard.row_numbers(places[hits])]
         row_of = np.empty(len(hashes), np.int64)
         row_of[order] = np.cumsum(heads) - 1
         return found, row_of

@@ -3,7 +3,7 @@
 Texts with equal shingles are first reduced to one. Those that share a band of MinHash values are
 candidates. Their values are compared a few at a time, and a pair is dropped once the posterior
 probability that it reaches the threshold is below a tolerance; the rest are verified exactly
-(Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast similarity search", 2012).
+(BayesLSH-Lite of Satuluri and Parthasarathy, 2012).
 
 Pairs never become rows. Candidates are dealt into blocks of bounded size, one task compares two
 blocks that share a band, and it reports one row per text. A huge group of near copies is thus

@@ -1,8 +1,8 @@
 """Perplexity under an interpolated, modified Kneser-Ney model (Chen and Goodman, 1998).
 
 Spark counts every n-gram of the training texts; nothing is pruned. Each order is derived from the
-one above it and dealt by the hash of the whole n-gram, so a common context burdens no single task.
-The counts are stored as sorted hash arrays, and scoring maps them into memory and needs no shuffle.
+one above it. The counts are stored as sorted hash arrays, and scoring maps them into memory and
+needs no shuffle.
 
 A text's tokens are its words, with A-Z lower-cased, and then one end token.
 """
@@ -29,6 +29,8 @@ from chartloom.runtime import scratch_path
 
 SHARD_TEXT_BYTES = 5 * 2**20
 _CHUNK_BYTES = 4 * 2**20
+# A shard takes one use of a word per this many bytes of its text, about an eighth of its load.
+_TEXT_BYTES_PER_USE = 48
 
 # The end token is a word with this hash. Known words get the ids after the two reserved ones.
 _END_HASH = 1
@@ -52,6 +54,8 @@ class NgramModel:
     n_shards: int
     n_tokens: int = 0
     n_words: int = 0
+    # The id of each word too common for one shard, with the number of shards it is spread over.
+    spreads: tuple = ()
     # For each order from 1, the empty context's total and how many n-grams have a count of 1 to 4
     # and of more.
     spectra: tuple = ()
@@ -69,8 +73,8 @@ class NgramModel:
         system, path = open_folder(folder)
         with system.open_input_stream(f"{path}/model.json") as file:
             summary = json.loads(file.read())
-        spectra = tuple(map(tuple, summary["spectra"]))
-        return cls(**{**summary, "folder": folder, "spectra": spectra})
+        nested = {name: tuple(map(tuple, summary[name])) for name in ("spreads", "spectra")}
+        return cls(**{**summary, **nested, "folder": folder})
 
     def vocabulary(self) -> HashArrays:
         """The count and the id of each word."""
@@ -81,6 +85,24 @@ class NgramModel:
         n_columns = 1 if n == self.order else _CONTEXT_COLUMNS
         return HashArrays(f"{self.folder}/{n}-grams-{self.tag}", self.n_shards, n_columns)
 
+    def ngram_keys(self, n: int, records: Records) -> np.ndarray:
+        """The hashes of the n-grams whose word ids are the first ``n`` columns.
+
+        The word before the last chooses the shard. N-grams with one context or suffix thus meet,
+        and are added up before they are shuffled to the order below. A common word is salted over
+        as many shards as it needs.
+        """
+        hashes = hash_rows([mix(ids.view(np.uint64)) for ids in records[:n]])
+        if n == 1 or not self.n_shards:
+            return hashes
+        common_ids, spreads = np.array(self.spreads).T
+        spread_of = np.ones(common_ids.max() + 2, np.uint64)
+        spread_of[common_ids] = spreads
+        pivots = records[n - 2]
+        salts = (hashes & 0xFFFFFFFF) * spread_of.take(pivots, mode="clip") >> 32
+        shards = (pivots.view(np.uint64) + salts) % self.n_shards
+        return shards * np.uint64((2**64 - 1) // self.n_shards) + hashes // self.n_shards
+
     def discounts(self, n: int) -> list[float]:
         """What is taken from an ``n``-gram with a count of 1, of 2, and of more."""
         _, n1, n2, n3, n4, _ = self.spectra[n - 1]
@@ -105,10 +127,6 @@ def _with_starts(tokens: Words, start: int, order: int) -> tuple[np.ndarray, np.
     return padded, np.flatnonzero(padded != start)
 
 
-def _ngram_key(n: int, records: Records) -> np.ndarray:
-    return hash_rows([mix(ids.view(np.uint64)) for ids in records[:n]])
-
-
 def _word_key(records: Records) -> np.ndarray:
     return records[0].view(np.uint64)
 
@@ -132,31 +150,46 @@ def _count_words(batches: Batches) -> Iterator[Records]:
         yield [distinct.view(np.int64), np.bincount(tokens.values)]
 
 
-def _write_vocabulary(model: NgramModel, batches: Batches) -> Iterator[list]:
+def _write_vocabulary(model: NgramModel, uses_per_shard: int, batches: Batches) -> Iterator[list]:
     """Give frequent words the small ids, which keeps the shuffled n-grams small."""
     shard, records = TaskContext.get().partitionId(), _shard_records(batches, 2)
     hashes, (_, counts) = _add_up(_word_key(records), records, 1)
     ids = np.empty_like(counts)
     ids[np.argsort(-counts, kind="stable")] = np.arange(len(ids)) * model.n_shards
-    model.vocabulary().write_shard(shard, hashes, [counts, ids + shard + _FIRST_WORD_ID])
-    yield [[counts.sum()], [len(counts)]]
-
-
-def _count_ngrams(vocabulary: Broadcast, order: int, batches: Batches) -> Iterator[Records]:
+    ids += shard + _FIRST_WORD_ID
+    model.vocabulary().write_shard(shard, hashes, [counts, ids])
+    spreads = np.column_stack([ids, np.minimum(-(-counts // uses_per_shard), model.n_shards)])
+    yield [[counts.sum()], [len(counts)], [spreads[counts > uses_per_shard].tolist()]]
+
+
+def _with_vocabulary(model: NgramModel, texts: DataFrame, size: int) -> NgramModel:
+    """Store the vocabulary. Only its common words are collected, a few dozen per shard at most."""
+    uses_per_shard = size // (model.n_shards * _TEXT_BYTES_PER_USE) + 1
+    words = shuffle_records(texts, _count_words, _word_key, model.n_shards)
+    write = partial(_write_vocabulary, model, uses_per_shard)
+    shards = store(map_batches(words, write, "tokens long, words long, spreads array<array<long>>"))
+    n_tokens, n_words = shards.agg(F.sum("tokens"), F.sum("words")).first()
+    spreads = sorted(tuple(pair) for (pair,) in shards.select(F.explode("spreads")).collect())
+    spreads = ((_START_ID, model.n_shards), *spreads)
+    return replace(model, n_tokens=n_tokens, n_words=n_words, spreads=spreads)
+
+
+def _count_ngrams(vocabulary: Broadcast, model: NgramModel, batches: Batches) -> Iterator[Records]:
+    order = model.order
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         distinct, tokens = _tokens(chunk["text"])
         entries, entry_of = vocabulary.value.look_up(distinct)
         ids = Words(entries[entry_of, 1][tokens.values], tokens.bounds)
         padded, places = _with_starts(ids, _START_ID, order)
-        records = [*(padded[places - back] for back in reversed(range(order))), np.ones_like(places)]
-        yield _add_up(_ngram_key(order, records), records, order)[1]
+        grams = [padded[places - back] for back in reversed(range(order))]
+        yield _add_up(model.ngram_keys(order, grams), [*grams, np.ones_like(places)], order)[1]
 
 
 def _write_ngrams(model: NgramModel, n: int, batches: Batches) -> Records:
     """Store this task's shard of the ``n``-grams, and return the ids and count of those seen."""
     table = model.ngrams(n)
     records = _shard_records(batches, n + table.n_columns)
-    keys, records = _add_up(_ngram_key(n, records), records, n)
+    keys, records = _add_up(model.ngram_keys(n, records), records, n)
     table.write_shard(TaskContext.get().partitionId(), keys, records[n:])
     seen = records[n] > 0
     return [column[seen] for column in records[: n + 1]]
@@ -165,7 +198,7 @@ def _write_ngrams(model: NgramModel, n: int, batches: Batches) -> Records:
 def _descend(model: NgramModel, n: int, batches: Batches) -> Iterator[Records]:
     """Store a shard of the ``n``-grams and pass on what they tell about the order below."""
     *ids, counts = _write_ngrams(model, n, batches)
-    shorter = partial(_ngram_key, n - 1)
+    shorter = partial(model.ngram_keys, n - 1)
     _, suffixes = _add_up(shorter(ids[1:]), [*ids[1:], np.ones_like(counts)], n - 1)
     yield [*suffixes, *[np.zeros_like(suffixes[0])] * (_CONTEXT_COLUMNS - 1)]
     extensions = [counts, counts == 1, counts == 2, counts > 2]
@@ -179,10 +212,10 @@ def _write_unigrams(model: NgramModel, batches: Batches) -> Iterator[list]:
 
 def _spectra(spark: SparkSession, tables: list[HashArrays]) -> tuple:
     def per_shard(batches: Batches) -> Iterator[list]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for n, table in enumerate(tables):
-                _, numbers, rows = table.shard(shard)
-                uses, counts = np.bincount(numbers, minlength=len(rows)), rows[:, _COUNT]
+                shard = table.shard(number)
+                uses, counts = np.bincount(shard.row_numbers()), shard.rows[:, _COUNT]
                 having = [uses[np.minimum(counts, 5) == count].sum() for count in range(1, 6)]
                 yield [[n] * 6, np.arange(6), [uses @ counts, *having]]
 
@@ -218,15 +251,12 @@ def train_ngram_model(
     n_shards = bucket_count(spark, size, shard_text_bytes) if size else 0
     model = NgramModel(folder or scratch_path(spark, "ngrams"), uuid.uuid4().hex, order, n_shards)
     if n_shards:
-        words = shuffle_records(texts, _count_words, _word_key, n_shards)
-        sizes = map_batches(words, partial(_write_vocabulary, model), "tokens long, words long")
-        n_tokens, n_words = store(sizes).agg(F.sum("tokens"), F.sum("words")).first()
-        model = replace(model, n_tokens=n_tokens, n_words=n_words)
-
+        model = _with_vocabulary(model, texts, size)
         vocabulary = share(spark, _readable(spark, model.vocabulary()))
-        rows, emit = texts, partial(_count_ngrams, vocabulary, order)
+        rows, emit = texts, partial(_count_ngrams, vocabulary, model)
         for n in range(order, 0, -1):
-            rows = shuffle_records(rows, emit, partial(_ngram_key, n), n_shards)
+            key_of = partial(model.ngram_keys, n)
+            rows = shuffle_records(rows, emit, key_of, n_shards, stored=n < order)
             emit = partial(_descend, model, n)
         store(map_batches(rows, partial(_write_unigrams, model), "unigrams long"))
 
@@ -247,20 +277,20 @@ class _Scorer:
     def _probabilities(self, ids: np.ndarray, tokens: Words) -> np.ndarray:
         """Each token's probability after those before it, built up from the lowest order."""
         model = self._model
-        scrambled = mix(np.append(ids, _START_ID).view(np.uint64))
         padded, places = _with_starts(tokens, len(ids), model.order)
+        ids = np.append(ids, _START_ID)
         # Unknown words share one slot of the uniform distribution at the bottom.
         probabilities = np.full(len(places), 1 / (model.n_words + 1))
         total, once, twice, *more = model.spectra[0]
         contexts, context_of = np.array([[0, total, once, twice, sum(more)]]), 0
-        stream = scrambled[padded]
+        stream = ids[padded]
         for n, table in enumerate(self._tables, start=1):
             if n == 1:
-                entries, entry_of = table.look_up(hash_rows([scrambled]))
+                entries, entry_of = table.look_up(model.ngram_keys(1, [ids]))
                 entry_of = entry_of[padded]
             else:
                 ending_here = [np.roll(stream, back) for back in reversed(range(n))]
-                entries, entry_of = table.look_up(hash_rows(ending_here))
+                entries, entry_of = table.look_up(model.ngram_keys(n, ending_here))
             discounts = np.array([0.0, *model.discounts(n)])
             counts, totals = entries[:, _COUNT], contexts[:, _TOTAL]
             kept = (counts - discounts[np.minimum(counts, 3)])[entry_of[places]]

@@ -82,14 +82,15 @@ def _sample_examples(docs: DataFrame, max_examples: int) -> pa.Table:
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text())
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = store(labelled.groupBy("lang").count())
+    # Scaled by its language's size, a draw is about the document's turn within that language. The
+    # earliest turns are then equally many per language, and late ones need not be looked at.
+    turn = (uniform(F.lit("example"), "doc_id") * F.col("count")).alias("turn")
+    drawn = labelled.join(sizes, "lang").where(turn < 2 * max_examples)
     slack = F.greatest(F.length("text") - _EXAMPLE_CHARACTERS, F.lit(0))
     start = (uniform(F.lit("excerpt"), "doc_id") * slack).cast("int") + 1
-    excerpts = labelled.withColumn("text", F.substring("text", start, _EXAMPLE_CHARACTERS))
-    # Scaling each draw by its language's size makes the smallest draws equally many per language.
-    turn = uniform(F.lit("example"), "doc_id", "text") * F.col("count")
-    lettered = excerpts.join(sizes, "lang").where(F.col("text").rlike(r"\p{L}"))
-    chosen = lettered.select(turn.alias("turn"), "lang", "text").orderBy("turn", "lang", "text")
-    examples = chosen.limit(max_examples).toArrow()
+    excerpt = F.substring("text", start, _EXAMPLE_CHARACTERS).alias("text")
+    lettered = drawn.select(turn, "lang", excerpt).where(F.col("text").rlike(r"\p{L}"))
+    examples = lettered.orderBy("turn", "lang", "text").limit(max_examples).toArrow()
     return examples.sort_by([("lang", "ascending"), ("text", "ascending")])
 
 

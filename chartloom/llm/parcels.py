@@ -1,7 +1,8 @@
 """Shuffling one small record per word without paying for one Spark row per word.
 
 A task packs its records by destination into compressed parcels, and Spark shuffles the parcels.
-Records are parallel arrays of 64-bit integers, and a bucket is a range of their hash keys.
+Records are parallel arrays of 64-bit integers, and a bucket is a range of their hash keys. A parcel
+is sorted by its first column, of which it holds only the differences.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,6 +14,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.llm.corpus import store
 from chartloom.llm.tasks import Batches, map_batches
 from chartloom.llm.words import bounds_of, hash_order, run_heads
 
@@ -29,11 +31,15 @@ def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> in
     return max(-(-total_bytes // bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def bucket_runs(keys: np.ndarray, n_buckets: int, span: int = 1) -> Iterator[tuple[int, slice]]:
-    """For ascending keys, the first bucket and the rows of each group of ``span`` buckets."""
-    first_buckets = ((keys >> 32) * np.uint64(n_buckets) >> 32) // span * span
-    for start, end in pairwise([*np.flatnonzero(run_heads(first_buckets)).tolist(), len(keys)]):
-        yield int(first_buckets[start]), slice(start, end)
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each hash; higher hashes are in higher buckets."""
+    return (keys >> 32) * np.uint64(n_buckets) >> 32
+
+
+def equal_runs(numbers: np.ndarray) -> list[tuple[int, slice]]:
+    """Each run of equal numbers, as the number and its rows."""
+    edges = pairwise([*np.flatnonzero(run_heads(numbers)).tolist(), len(numbers)])
+    return [(int(numbers[start]), slice(start, end)) for start, end in edges]
 
 
 def _byte_planes(column: np.ndarray) -> np.ndarray:
@@ -62,7 +68,7 @@ def _unpack(decompressor: zstandard.ZstdDecompressor, parcel: bytes) -> Records:
         for place, plane in enumerate(planes[start:end]):
             column[:, place] = plane
         columns.append(column.view(np.int64).ravel())
-    return columns
+    return [columns[0].cumsum(), *columns[1:]]
 
 
 def received(batches: Batches) -> Iterator[Records]:
@@ -74,17 +80,26 @@ def received(batches: Batches) -> Iterator[Records]:
         yield [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
 
 
+def _parcel_order(groups: np.ndarray, first_column: np.ndarray) -> np.ndarray:
+    """The order by group and then by the first column, which is sorted as if it were a hash."""
+    unsigned = first_column.view(np.uint64)
+    order = hash_order(unsigned << min(64 - int(unsigned.max()).bit_length(), 63))
+    narrow = (groups - groups.min()).astype(np.uint16)
+    return order[np.argsort(narrow[order], kind="stable")]
+
+
 def _send(emit: Emit, key_of: KeyOf, n_buckets: int, span: int, batches: Batches) -> Iterator[list]:
+    """Send each record to one of the ``span`` adjoining partitions that its bucket is among."""
     compressor, sender = zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId()
     for records in emit(batches):
-        keys = key_of(records)
-        if not len(keys):
+        if not len(records[0]):
             continue
-        if (keys[1:] < keys[:-1]).any():
-            order = hash_order(keys)
-            keys, records = keys[order], [column[order] for column in records]
-        planes = [_byte_planes(column) for column in records]
-        runs = list(bucket_runs(keys, n_buckets, span))
+        groups = bucket_of(key_of(records), n_buckets) // span
+        order = _parcel_order(groups, records[0])
+        groups, ascending = groups[order], records[0][order]
+        steps = np.where(run_heads(groups), ascending, np.diff(ascending, prepend=0))
+        planes = [_byte_planes(steps), *(_byte_planes(column[order]) for column in records[1:])]
+        runs = [(group * span, rows) for group, rows in equal_runs(groups)]
         yield [
             [first + sender % min(span, n_buckets - first) for first, _ in runs],
             [_pack(compressor, planes, rows) for _, rows in runs],
@@ -92,17 +107,24 @@ def _send(emit: Emit, key_of: KeyOf, n_buckets: int, span: int, batches: Batches
 
 
 def shuffle_records(
-    rows: DataFrame, emit: Emit, key_of: KeyOf, n_buckets: int, fan_out_bits: int = FAN_OUT_BITS
+    rows: DataFrame,
+    emit: Emit,
+    key_of: KeyOf,
+    n_buckets: int,
+    stored: bool = False,
+    fan_out_bits: int = FAN_OUT_BITS,
 ) -> DataFrame:
     """Parcels of the records that ``emit`` makes of ``rows``; partition ``i`` holds bucket ``i``.
 
     Read a partition with :func:`received`. If there are more buckets than a task may send to, the
     records first go to some partition in the neighbourhood of their bucket, and on from there.
+    With ``stored``, the parcels are written out first, which frees the shuffles behind ``rows``.
     """
     bits_left = max((n_buckets - 1).bit_length(), 1)
     while bits_left:
         bits_left = max(bits_left - fan_out_bits, 0)
         send = partial(_send, emit, key_of, n_buckets, 2**bits_left)
         parcels = map_batches(rows, send, "destination int, parcel binary")
-        rows, emit = parcels.repartitionById(n_buckets, "destination"), received
+        rows = (store(parcels) if stored else parcels).repartitionById(n_buckets, "destination")
+        emit, stored = received, False
     return rows

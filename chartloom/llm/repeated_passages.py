@@ -10,10 +10,10 @@ A *window* is a fixed number of consecutive words. The job narrows down in four
 4. Each shard compiles its passages into an Aho-Corasick automaton and streams its documents through
    it. Only what the automaton finds, letter for letter, is removed.
 
-So each document meets one automaton of bounded size, however many passages the corpus repeats.
+So automata have a bounded size, and a document meets only those that concern it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import ahocorasick
@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.corpus import identified_texts, store, text_bytes
-from chartloom.llm.parcels import Records, bucket_count, received, shuffle_records
+from chartloom.llm.parcels import Emit, Records, bucket_count, received, shuffle_records
 from chartloom.llm.tasks import Batches, map_batches, runs_of_size, text_chunks
 from chartloom.llm.words import (
     Words,
-    bounds_of,
     hash_order,
     mix,
     ranges,
@@ -38,9 +37,10 @@ from chartloom.llm.words import (
 )
 
 WINDOW_WORDS = 20
-# Texts and passages of about this size share one automaton.
-SHARD_BYTES = 2**17
+# The size of a shard of documents, and of the passages in one automaton.
+SHARD_BYTES = 2**18
 
+_PASSAGE_WINDOWS = 2_048
 _ANCHOR_WORDS = 8
 _CHUNK_BYTES = 4 * 2**20
 _BUCKET_TEXT_BYTES = 12 * 2**20
@@ -66,7 +66,8 @@ def _elect_anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np
     starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
     anchors = least[starts]
     just_entered = anchors == phrases[starts + (n_phrases - 1)]
-    return starts, anchors, just_entered | run_heads(anchors, starts - np.arange(len(starts)))
+    begins = just_entered | run_heads(anchors, starts - np.arange(len(starts)))
+    return starts, anchors, begins
 
 
 def _sites(chunk: pa.RecordBatch, words: Words, places: np.ndarray, keys: np.ndarray) -> Records:
@@ -100,30 +101,31 @@ def _recurring(sites: Records) -> Records:
     return [column[order] for column in sites]
 
 
-def _per_document(doc_ids: np.ndarray, *columns: np.ndarray) -> list:
-    """One row per document, whose list holds that document's rows of ``columns`` end to end."""
-    order = np.argsort(doc_ids)
-    heads = np.flatnonzero(run_heads(doc_ids[order]))
-    bounds = np.append(heads, len(order)) * len(columns)
-    numbers = np.column_stack(columns)[order].ravel()
-    return [doc_ids[order[heads]], pa.ListArray.from_arrays(bounds, numbers)]
+def _document_key(records: Records) -> np.ndarray:
+    return mix(records[0].view(np.uint64))
 
 
-def _gathered(pieces: DataFrame) -> DataFrame:
-    """Join each document's lists, which together are at most a few numbers per word."""
-    return pieces.groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+def _per_document(batches: Batches) -> Iterator[list]:
+    """One row per document, with the rest of its records end to end: a few numbers per word."""
+    for records in received(batches):
+        order = hash_order(_document_key(records))
+        doc_ids, *columns = (column[order] for column in records)
+        heads = np.flatnonzero(run_heads(doc_ids))
+        bounds = np.append(heads, len(order)) * len(columns)
+        yield [doc_ids[heads], pa.ListArray.from_arrays(bounds, np.column_stack(columns).ravel())]
 
 
 def _anchor_sites(width: int, batches: Batches) -> Iterator[Records]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         words = word_hashes(chunk["text"])
         starts, anchors, begins = _elect_anchors(words, width)
-        yield _sites(chunk, words, starts[begins], anchors[begins])
+        # Least hashes crowd the low buckets unless they are scrambled once more.
+        yield _sites(chunk, words, starts[begins], mix(anchors[begins]))
 
 
-def _suspect_stretches(batches: Batches) -> Iterator[list]:
+def _suspect_stretches(batches: Batches) -> Iterator[Records]:
     for sites in received(batches):
-        yield _per_document(*_recurring(sites)[1:])
+        yield _recurring(sites)[1:]
 
 
 def _window_sites(width: int, batches: Batches) -> Iterator[Records]:
@@ -136,8 +138,8 @@ def _window_sites(width: int, batches: Batches) -> Iterator[Records]:
         yield _sites(chunk, words, starts, window_hashes(words.values, width)[starts])
 
 
-def _recurrences(batches: Batches) -> Iterator[list]:
-    """For each document, where its windows occur next: position, later document and position.
+def _recurrences(batches: Batches) -> Iterator[Records]:
+    """The document and position of each recurring window, and those at which it occurs next.
 
     Pointing to the next site only, and not from the first to all others, keeps the work of a
     document in proportion to its length.
@@ -146,7 +148,7 @@ def _recurrences(batches: Batches) -> Iterator[list]:
         keys, doc_ids, positions = _recurring(sites)
         later = np.flatnonzero(~run_heads(keys) & run_heads(doc_ids, positions))
         earlier = later - 1
-        yield _per_document(doc_ids[earlier], positions[earlier], doc_ids[later], positions[later])
+        yield [doc_ids[earlier], positions[earlier], doc_ids[later], positions[later]]
 
 
 def _spaced(text: bytes) -> bytes:
@@ -155,14 +157,15 @@ def _spaced(text: bytes) -> bytes:
 
 
 def _passages_of(width: int, doc_id: int, text: bytes, recurrences: np.ndarray) -> Iterator[tuple]:
-    """One passage for each run of this text's windows that recurs in one piece."""
+    """One passage for each run of this text's windows that recurs as a run; long ones are cut."""
     line = _spaced(text)
     spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
     position, target, target_position = recurrences[recurrences[:, 0] + width < len(spaces)].T
     shift = target_position - position
     order = np.lexsort([position, shift, target])
     position, target, shift = position[order], target[order], shift[order]
-    heads = run_heads(target, shift) | (np.diff(position, prepend=0) > 1)
+    piece = position // _PASSAGE_WINDOWS
+    heads = run_heads(target, shift, piece) | (np.diff(position, prepend=0) > 1)
     firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
     cuts = [target[firsts], spaces[position[firsts]], spaces[position[lasts] + width]]
     for later_id, start, end in np.column_stack(cuts).tolist():
@@ -192,13 +195,16 @@ def _compile(passages: pa.StructArray) -> ahocorasick.Automaton:
     return automaton
 
 
-def _strip(automaton: ahocorasick.Automaton, doc_id: int, text: bytes) -> tuple:
+def _later_occurrences(automaton: ahocorasick.Automaton, doc_id: int, line: bytes) -> list[tuple]:
+    """Where in a spaced text the passages start and end, except at or before their own site."""
+    matches = automaton.iter(line.decode("latin-1"))
+    return [(end - size, end) for end, (site, size) in matches if site < (doc_id, end - size)]
+
+
+def _strip(doc_id: int, line: bytes, cuts: list[tuple]) -> tuple:
     """The result row of one document."""
-    line = _spaced(text)
-    matches = automaton.iter(line.decode("latin-1")) if len(automaton) else ()
-    cuts = sorted((end - size, end) for end, (site, size) in matches if site < (doc_id, end - size))
     kept, removed, done, n_words = [], [], 0, 0
-    for start, end in cuts:
+    for start, end in sorted(cuts):
         if start > done or not removed:
             kept.append(line[done:start])
             done, n_words = start, n_words + kept[-1].count(b" ")
@@ -211,13 +217,23 @@ def _strip(automaton: ahocorasick.Automaton, doc_id: int, text: bytes) -> tuple:
     return doc_id, n_words + kept[-1].count(b" "), n_removed, b"".join(kept)[1:], removed
 
 
+def _strip_shard(shard: pa.RecordBatch, shard_bytes: int) -> Iterator[tuple]:
+    doc_ids, passages = shard["doc_id"].to_pylist(), shard["passages"].flatten()
+    lines = list(map(_spaced, shard["text"].cast(pa.binary()).to_pylist()))
+    cuts = [[] for _ in lines]
+    sizes = pc.binary_length(passages.field("passage")).to_numpy()
+    # Only a very long document brings more passages than fit into one automaton.
+    for start, end in runs_of_size(sizes, shard_bytes):
+        automaton = _compile(passages[start:end])
+        for doc_id, line, found in zip(doc_ids, lines, cuts, strict=True):
+            found += _later_occurrences(automaton, doc_id, line)
+    return map(_strip, doc_ids, lines, cuts)
+
+
 def _strip_shards(shard_bytes: int, batches: Batches) -> Iterator[list]:
     for batch in batches:
         for start, end in runs_of_size(batch["size"].to_numpy(), shard_bytes):
-            shard = batch.slice(start, end - start)
-            strip = partial(_strip, _compile(shard["passages"].flatten()))
-            texts = shard["text"].cast(pa.binary()).to_pylist()
-            rows = map(strip, shard["doc_id"].to_pylist(), texts)
+            rows = _strip_shard(batch.slice(start, end - start), shard_bytes)
             yield list(map(list, zip(*rows, strict=True)))
 
 
@@ -225,18 +241,17 @@ def _recurring_passages(texts: DataFrame, width: int) -> DataFrame:
     """Each ``passage`` with the site it was cut from and a ``doc_id`` in which it recurs."""
     n_buckets = bucket_count(texts.sparkSession, text_bytes(texts), _BUCKET_TEXT_BYTES)
 
-    def with_text(listed: DataFrame) -> DataFrame:
-        return _gathered(listed).join(texts, "doc_id")
-
-    def meet(rows: DataFrame, sites_of, report) -> DataFrame:
+    def meet(rows: DataFrame, sites_of: Callable, findings: Emit) -> DataFrame:
+        """The texts that have findings once the sites of equal keys have met, with those."""
         # In this order a chunk's first site of a key is its earliest, also when a task runs again.
         rows = rows.sortWithinPartitions("doc_id", "text")
-        parcels = shuffle_records(rows, partial(sites_of, width), _site_key, n_buckets)
-        return store(map_batches(parcels, report, _PER_DOCUMENT))
+        by_key = shuffle_records(rows, partial(sites_of, width), _site_key, n_buckets)
+        by_document = shuffle_records(by_key, findings, _document_key, n_buckets)
+        return store(map_batches(by_document, _per_document, _PER_DOCUMENT)).join(texts, "doc_id")
 
     suspects = meet(texts, _anchor_sites, _suspect_stretches)
-    recurrences = meet(with_text(suspects), _window_sites, _recurrences)
-    return store(map_batches(with_text(recurrences), partial(_cut_passages, width), _PASSAGES))
+    sources = meet(suspects, _window_sites, _recurrences)
+    return store(map_batches(sources, partial(_cut_passages, width), _PASSAGES))
 
 
 def remove_repeated_passages(

@@ -6,7 +6,6 @@ shard starts. Row groups and pages are small and indexed, so a read by id, by st
 the metadata alone skips the rest.
 """
 
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,36 +13,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from chartloom.llm.corpus import broadcast_if_small, whole_text
-from chartloom.llm.tasks import Batches, map_batches, runs_of_size, share, text_chunks
-from chartloom.llm.words import bounds_of, distinct_words
+from chartloom.llm.tasks import Batches, map_batches, share, text_chunks
+from chartloom.llm.token_encoder import TokenEncoder
+from chartloom.llm.words import bounds_of
 
 _TOKEN_COLUMNS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARD_COLUMNS = "shard int, shard_start bigint, shard_tokens bigint, shard_documents bigint"
 
 _CHUNK_BYTES = 4 * 2**20
-# The tokenizer needs about a hundred times the size of its input, so it gets little at a time.
-_CALL_CHARACTERS = 2**16
-_CACHED_WORDS = 600_000
-
-# Normalizers that treat a word alike wherever it stands.
-_WORDWISE_NORMALIZERS = ("NFC", "NFD", "Lowercase", "StripAccents")
-_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-# Pre-tokenizers that cut at all white space and drop it.
-_SPACE_SPLITTERS = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
-_KEEP_ONLY_WORDS = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
 
 
 @dataclass(frozen=True)
@@ -76,67 +59,6 @@ class Layout:
         }
 
 
-def encodes_word_by_word(definition: str) -> bool:
-    """Whether a tokenizer is known to give a text the ids of its words, one after the other."""
-    parts = json.loads(definition)
-
-    def steps(name: str, members: str) -> list[dict]:
-        return parts[name].get(members, [parts[name]]) if parts.get(name) else []
-
-    normalizers = steps("normalizer", "normalizers")
-    first_split = steps("pre_tokenizer", "pretokenizers")[:1]
-    return (
-        all(s["type"] in _WORDWISE_NORMALIZERS or s == _SQUEEZE_SPACES for s in normalizers)
-        and any(s["type"] in _SPACE_SPLITTERS or s == _KEEP_ONLY_WORDS for s in first_split)
-        and all(s["type"] != "Metaspace" for s in steps("pre_tokenizer", "pretokenizers"))
-        and all([token["content"]] == token["content"].split() for token in parts["added_tokens"])
-        and not parts["model"].get("dropout")
-    )
-
-
-def _as_lists(packed: list[bytes]) -> pa.ListArray:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return pa.ListArray.from_arrays(bounds_of(sizes), np.frombuffer(b"".join(packed), np.int32))
-
-
-class _Encoder:
-    """A tokenizer that, where it gives the same ids, sees each distinct word only once."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._word_by_word = encodes_word_by_word(definition)
-        self._tokenizer = None
-        self._known: dict[str, bytes] = {}
-
-    def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 8
-        for start, end in runs_of_size(sizes, _CALL_CHARACTERS):
-            batch = self._tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)
-            yield from (np.array(encoding.ids, np.int32).tobytes() for encoding in batch)
-
-    def _tokenize_words(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._tokenize([words[place] for place in new]), strict=True):
-            packed[place] = ids
-            if len(self._known) < _CACHED_WORDS and len(words[place]) <= 64:
-                self._known[words[place]] = ids
-        return packed
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text among them."""
-        if not self._word_by_word:
-            by_text = _as_lists(list(self._tokenize(texts.to_pylist())))
-            return by_text.values.to_numpy(), by_text.offsets.to_numpy()
-        distinct, words = distinct_words(texts)
-        by_word = pc.take(_as_lists(self._tokenize_words(distinct.to_pylist())), words.values)
-        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds]
-
-
 def _encode_shard(encoder: Broadcast, end_id: int, batches: Batches) -> Iterator[list]:
     shard, written = TaskContext.get().partitionId(), 0
     for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -168,7 +90,7 @@ def write_token_files(
     one id are ordered by text. ``shards`` is written last, so a failed write cannot be read.
     """
     spark, options = docs.sparkSession, layout.writer_options()
-    encoder = share(spark, _Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = share(spark, TokenEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     described = [F.struct(*metadata).alias("metadata")] if metadata else []
     rows = docs.select(F.col("doc_id").cast("bigint"), *described, whole_text())
     schema = StructType([*StructType.fromDDL(_TOKEN_COLUMNS), *rows.schema[1:-1]])

@@ -154,7 +154,9 @@ def train_toxicity_model(
     return ToxicityModel(spelling, lexicon["word"].combine_chunks(), weights, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` on.
 
     The score depends on the text alone, so rows with a null or repeated id are scored like any

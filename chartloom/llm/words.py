@@ -67,7 +67,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash spans of bytes in pieces of eight; most words are a single piece."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
     def pieces(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         content = eight_from[at] & _LOW_BYTES[np.minimum(remaining, 8)]
@@ -83,6 +83,12 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return hashes
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """One hash per string."""
+    data, bounds = utf8_bytes(strings)
+    return _hash_spans(data, bounds[:-1], np.diff(bounds))
+
+
 def word_hashes(texts: pa.Array) -> Words:
     """The hash of every word of every text."""
     nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)

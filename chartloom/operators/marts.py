@@ -39,7 +39,7 @@ def chart_order() -> list[Column]:
 
 
 def display_order(mart: str) -> list[Column]:
-    """How ``top_tracks``, ``top_artists`` or ``artist_momentum`` is shown: newest and best first."""
+    """How ``top_tracks``, ``top_artists`` or ``artist_momentum`` is ordered for a reader."""
     return {
         "top_tracks": [F.desc("fetch_date"), F.asc("country"), F.asc("rank")],
         "top_artists": [F.desc("fetch_date"), *best_first("avg_popularity", *MARKET_ARTIST)],

@@ -27,8 +27,8 @@ class MergedView:
 
     def versions(self, warehouse: Warehouse) -> Table:
         """The table behind the view."""
-        schema = {**self.schema, "layer": "int"}
-        return warehouse.table(TableSpec(STAGING, f"{self.name}_versions", schema, "layer", self.keys))
+        name, schema = f"{self.name}_versions", {**self.schema, "layer": "int"}
+        return warehouse.table(TableSpec(STAGING, name, schema, "layer", self.keys))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Publish the view and return its rows. A filter on the keys reaches the files."""

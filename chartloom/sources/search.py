@@ -126,8 +126,8 @@ def land_responses(
     for what is left. Later steps read the files and never the service.
     """
     spark = requests.sparkSession
-    landed = read_responses(spark, path, missing_ok=True).join(requests, list(RESPONSE), "left_semi")
-    sound = parse_pages(landed).where(F.isnull("error"))
+    landed = read_responses(spark, path, missing_ok=True)
+    sound = parse_pages(landed.join(requests, list(RESPONSE), "left_semi")).where(F.isnull("error"))
     requests = requests.join(sound, list(RESPONSE), "left_anti")
     connections = policy.connections or spark.sparkContext.defaultParallelism
     interval = 0.0

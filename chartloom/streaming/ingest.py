@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.functions.clock import day_of
 from chartloom.operators.responses import best_pages, parse_pages
-from chartloom.operators.runs import DEFAULT_NOISE, Noise, check_runs, current_runs
+from chartloom.operators.runs import DEFAULT_NOISE, Noise, check_runs
 from chartloom.operators.selection import distinct_days
 from chartloom.plans.history import replace_slices
 from chartloom.plans.ingest import LIST_KEY, list_rows, quarantine_broken

@@ -9,6 +9,7 @@ older periods and ignore rows that still arrive for them.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from chartloom.schemas import MESSAGE, Schema
 from chartloom.sources.merged import MergedView
 from chartloom.sources.tables import ANALYTICS, RAW_TRACKS, STAGING
 from chartloom.sources.warehouse import TableSpec, Warehouse
-from chartloom.streaming.runner import Appender, Merger, start_stream
+from chartloom.streaming.runner import Appender, start_stream
 
 ONE_DAY = timedelta(days=1)
 WINDOW_HOURS = 6
@@ -149,8 +150,10 @@ def track_latest_scores(
         .agg(newest.alias("newest"), F.count("*").alias("n_messages"))
         .select(*MARKET_TRACK, "newest.*", "n_messages")
     )
-    merger = Merger(warehouse, LATEST_SCORES)
-    return start_stream(warehouse, LATEST_SCORES.name, scores, merger.add, "update", interval)
+    LATEST_SCORES.read(warehouse)
+    job, write = LATEST_SCORES.name, partial(LATEST_SCORES.add, warehouse)
+    compact = partial(LATEST_SCORES.compact, warehouse, min_growth=1.0)
+    return start_stream(warehouse, job, scores, write, "update", interval, upkeep=compact)
 
 
 def track_daily_sightings(

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.runtime import materialize
 from chartloom.sources.files import empty_frame
-from chartloom.sources.merged import MergedView
 from chartloom.sources.warehouse import Table, Warehouse
 
-BATCHES_PER_SIZE_CHECK = 32
+BATCHES_PER_UPKEEP = 32
 
 
 def start_stream(
@@ -25,19 +24,23 @@ def start_stream(
     output_mode: str = "append",
     interval: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    upkeep: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch of ``stream`` to ``write``, from where ``job`` last stopped.
 
     A micro-batch goes through ``prepare`` and is computed once, however often ``write`` reads it.
     With an ``interval`` such as ``"10 seconds"`` the stream runs until it is stopped. Without one
-    it works off what has arrived and ends.
+    it works off what has arrived and ends. ``upkeep`` follows every so many micro-batches, counted
+    across restarts.
     """
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(prepare(batch))
         # A stateful stream's session has adaptive execution off. The union hands the rows to the
         # warehouse's session, so that merges into its tables still have their skew split.
         write(empty_frame(warehouse.spark, dict(rows.dtypes)).union(rows))
+        if upkeep and (batch_id + 1) % BATCHES_PER_UPKEEP == 0:
+            upkeep()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -69,20 +72,3 @@ class Appender:
         else:
             self._table.append(rows)
         self._may_repeat = False
-
-
-class Merger:
-    """Adds a stream's rows to a merged view, and compacts it whenever it has doubled."""
-
-    def __init__(self, warehouse: Warehouse, view: MergedView) -> None:
-        self._warehouse = warehouse
-        self._view = view
-        self._n_batches = 0
-        view.read(warehouse)
-
-    def add(self, rows: DataFrame) -> None:
-        """Store one micro-batch."""
-        self._view.add(self._warehouse, rows)
-        self._n_batches += 1
-        if self._n_batches % BATCHES_PER_SIZE_CHECK == 0:
-            self._view.compact(self._warehouse, min_growth=1.0)

@@ -6,6 +6,7 @@ day-partitioned tables and work out again only what follows a micro-batch's earl
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from chartloom.runtime import materialize
 from chartloom.sources.merged import MergedView
 from chartloom.sources.tables import ANALYTICS, STAGING
 from chartloom.sources.warehouse import Table, TableSpec, Warehouse
-from chartloom.streaming.runner import Appender, Merger, start_stream
+from chartloom.streaming.runner import Appender, start_stream
 
 _ARRIVAL = {
     "day": "date",
@@ -154,7 +155,7 @@ def track_score_jumps(
     """
     readings, jumps = warehouse.table(READINGS), warehouse.table(SCORE_JUMPS)
     new_readings, new_jumps = Appender(readings, ["id"]), Appender(jumps, ["id"])
-    last_readings, keys = Merger(warehouse, LAST_READINGS), list(MARKET_TRACK)
+    keys = list(MARKET_TRACK)
 
     def write(new: DataFrame) -> None:
         new_readings.append(new)
@@ -167,8 +168,10 @@ def track_score_jumps(
         if (start := _earliest(late, "since.received_at")) is not None:
             _recheck(readings, jumps, late, start)
         # This comes last: a micro-batch that runs again after it treats all its rows as late.
-        last_readings.add(_last_readings(new))
+        LAST_READINGS.add(warehouse, _last_readings(new))
 
     scored = feed.dropna(subset=[*MARKET_TRACK, "popularity"])
     stream = scored.withColumn("day", day_of("received_at")).select(*_READING)
-    return start_stream(warehouse, jumps.spec.name, stream, write, interval=interval)
+    compact = partial(LAST_READINGS.compact, warehouse, min_growth=1.0)
+    job = jumps.spec.name
+    return start_stream(warehouse, job, stream, write, interval=interval, upkeep=compact)

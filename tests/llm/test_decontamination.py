@@ -50,7 +50,8 @@ def test_copies_and_consistent_rewrites_are_leaks(spark, broadcast_rows):
     docs = documents(spark, enumerate(map(embedded, cases)))
     items = frame(spark, BENCHMARK, ITEMS)
     leaks = decontamination.find_leaks(docs, items, broadcast_rows=broadcast_rows)
-    longest = {n: tuple(leak) for n, *leak in rows_of(leaks, "doc_id", "item_id", "n_matched", "n_changed")}
+    found = rows_of(leaks, "doc_id", "item_id", "n_matched", "n_changed")
+    longest = {doc_id: tuple(leak) for doc_id, *leak in found}
     assert [longest.get(n) for n in range(len(cases))] == list(cases.values())
 
 
@@ -82,7 +83,7 @@ def test_an_empty_table_drops_nothing(spark, rows, items):
 
 def test_the_query_finds_the_documents_that_a_plain_search_finds(spark, data_dirs):
     folder = data_dirs["sf0.01"]
-    items = [text.upper() for (text,) in rows_of(read_corpus_table(spark, folder, "benchmark"), "text")]
+    items = rows_of(read_corpus_table(spark, folder, "benchmark"), F.upper("text"))
     docs = rows_of(read_corpus_table(spark, folder), "doc_id", F.upper("text"))
-    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
+    expected = [(doc_id, any(item in text for (item,) in items)) for doc_id, text in docs]
     assert rows_of(benchmark_contamination(spark, folder), "doc_id", "contaminated") == expected

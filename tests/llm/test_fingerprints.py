@@ -11,7 +11,8 @@ from tests.support import frame, rows_of
 
 
 def estimates(spark, pairs):
-    rows = frame(spark, {"n": "int", "a": "string", "b": "string"}, [(n, *p) for n, p in enumerate(pairs)])
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = frame(spark, {"n": "int", "a": "string", "b": "string"}, numbered)
     sketched = rows.withColumns({name: fp.fingerprint(name) for name in "ab"})
     measures = (fp.resemblance("a", "b"), fp.containment("a", "b"), fp.distinct_shingles("a"))
     return [row[1:] for row in rows_of(sketched.select("n", *measures))]

@@ -12,11 +12,11 @@ from tests.support import rows_of
 
 
 def brute_force(texts, threshold=0.8):
-    sets = list(map(shingles_of, texts))
-    links = [
-        [m for m, b in enumerate(sets) if m != n and (a == b or len(a & b) / len(a | b) >= threshold)]
-        for n, a in enumerate(sets)
-    ]
+    def similar(a, b):
+        return a == b or len(a & b) / len(a | b) >= threshold
+
+    sets = list(enumerate(map(shingles_of, texts)))
+    links = [[m for m, b in sets if m != n and similar(a, b)] for n, a in sets]
     classes = {}
     for first in range(len(sets)):
         reached = [first]

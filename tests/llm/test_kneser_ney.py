@@ -57,7 +57,8 @@ class Textbook:
         mass = self.words.total() + 0.1 * (len(self.words) + 1)
         base = sum(math.log10((count + 0.1) / mass) for count in counts)
         score = sum(math.log10(self.probability(g[:-1], g[-1])) for g in self.grams(text))
-        return doc_id, len(counts), sum(map(bool, counts)), base, score, 10 ** (-score / len(counts))
+        perplexity = 10 ** (-score / len(counts))
+        return doc_id, len(counts), sum(map(bool, counts)), base, score, perplexity
 
 
 def phrases(pick, n_texts):
@@ -103,9 +104,9 @@ def test_a_model_of_nothing_still_scores(spark, training):
 
 def test_hashes_are_mapped_not_copied_and_a_lost_shard_is_an_error(tmp_path):
     table = HashArrays(str(tmp_path), n_shards=2, n_columns=1)
-    table.write_shard(0, np.array([3, 8], np.uint64), [np.array([30, 2**40])])
-    rows, row_of = table.look_up(np.array([8, 9, 3, 8], np.uint64))
+    table.write_shard(0, np.array([3, 8], np.uint64) << 8, [np.array([30, 2**40])])
+    rows, row_of = table.look_up(np.array([8, 9, 3, 8], np.uint64) << 8)
     assert rows[row_of, 0].tolist() == [2**40, 0, 30, 2**40]
-    assert not table.shard(0)[0].flags.owndata
+    assert not table.shard(0).entries.flags.owndata
     with pytest.raises(FileNotFoundError):
         table.look_up(np.array([2**63], np.uint64))

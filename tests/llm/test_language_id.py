@@ -17,7 +17,7 @@ def model(spark):
     pick = random.Random(1)
     langs = ["ka"] * 300 + ["zü"] * 30 + ["ял"] * 5
     rows = [(n, prose(pick, 60, lang), lang) for n, lang in enumerate(langs)]
-    rows += [(None, prose(pick, 9), "ka"), (0, "unlabelled", None), (1, None, "xx"), (2, "12", "yy")]
+    rows += [(None, prose(pick, 9), "ka"), (0, "kato", None), (1, None, "xx"), (2, "12", "yy")]
     return language_id.train_language_model(documents(spark, rows), max_examples=60, steps=150)
 
 
@@ -78,7 +78,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_mixed_and_letterless_texts_are_rejected(spark, model):
     pick = random.Random(4)
-    mixed = " ".join(prose(pick, 500, lang).encode()[:900].decode(errors="ignore") for lang in SYLLABLES)
+    thirds = (prose(pick, 500, lang).encode()[:900] for lang in SYLLABLES)
+    mixed = b" ".join(thirds).decode(errors="ignore")
     docs = documents(spark, enumerate([prose(pick, 9), mixed, None, "42"]))
     kept = language_id.keep_identified(docs, model)
     assert rows_of(kept) == rows_of(docs.where("doc_id = 0"))

@@ -59,7 +59,8 @@ def test_few_and_many_cells_are_fitted_as_by_hand(corpus, task_cells):
             sampled[cell[dimension]] += wanted[cell]
         per_weight = budget / sum(tokens**0.5 for tokens in available.values())
         for cell in cells:
-            wanted[cell] *= per_weight * available[cell[dimension]] ** 0.5 / sampled[cell[dimension]]
+            value = cell[dimension]
+            wanted[cell] *= per_weight * available[value] ** 0.5 / sampled[value]
     for cell in cells:
         assert cell.probability == pytest.approx(wanted[cell] / cell.tokens, abs=1e-4)
 
@@ -80,10 +81,10 @@ def test_an_unsettled_fit_is_reported(corpus):
 def test_odd_rows_have_a_defined_profile_and_draw(spark):
     rows = [*enumerate(ODD_TEXTS), (20, "song court"), (20, "song court"), (None, "no id")]
     drawn = rows_of(mixing.draw_mixture(documents(spark, rows), Mixture(keep_share=1, smoothing=1)))
-    sizes = [len(words_of(text)) for text in ODD_TEXTS]
+    sizes, unknown = [len(words_of(text)) for text in ODD_TEXTS], ("unknown", "unknown")
     assert drawn == [
-        *((n, "unknown", "unknown", "general", size, size > 0, size > 0) for n, size in enumerate(sizes)),
-        *[(20, "unknown", "unknown", "legal", 2, 1, True)] * 2,
+        *((n, *unknown, "general", size, size > 0, size > 0) for n, size in enumerate(sizes)),
+        *[(20, *unknown, "legal", 2, 1, True)] * 2,
     ]
 
 

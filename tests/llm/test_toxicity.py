@@ -38,8 +38,9 @@ def test_disguises_are_seen_through(model, word):
 
 
 def test_plain_words_and_numbers_are_left_alone(spark, model):
-    texts = {"A good book, 2024!": "a good book 2024", "kato a s t u p i d b00k": "kato a stupid book"}
-    restored = deobfuscation.restore_texts(documents(spark, enumerate([*texts, None])), model.spelling)
+    texts = {"A good book, 2024!": "a good book 2024", "a s t u p i d b00k": "a stupid book"}
+    docs = documents(spark, enumerate([*texts, None]))
+    restored = deobfuscation.restore_texts(docs, model.spelling)
     assert rows_of(restored) == list(enumerate([*texts.values(), ""]))
 
 

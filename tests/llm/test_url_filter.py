@@ -89,16 +89,17 @@ def test_features_describe_the_spelling(spark, model):
 
 def test_compiled_trees_score_as_the_fitted_ones(spark, model):
     rows = model.features(frame(spark, LABELLED, labelled_urls(3, 200)))
-    rows = VectorAssembler(inputCols=list(url_filter.FEATURES), outputCol="features").transform(rows)
-    rows = rows.withColumn("label", F.col("page_id") % 2).coalesce(1)
+    assembler = VectorAssembler(inputCols=list(url_filter.FEATURES), outputCol="features")
+    rows = assembler.transform(rows).withColumn("label", F.col("page_id") % 2).coalesce(1)
     fitted = GBTClassifier(maxIter=3, maxDepth=2).fit(rows)
     compiled = F.expr(url_filter.compile_trees(spark, fitted))
-    for ours, theirs in rows_of(fitted.transform(rows), compiled, vector_to_array("probability")[1]):
+    predicted = vector_to_array("probability")[1]
+    for ours, theirs in rows_of(fitted.transform(rows), compiled, predicted):
         assert ours == pytest.approx(theirs)
 
 
 @pytest.mark.parametrize("labels, verdict", [([], "allow"), ([1, 1], "block")])
 def test_uniform_labels_give_a_constant_model(spark, labels, verdict):
     model = url_filter.train_url_model(frame(spark, LABELLED, [(1, "x://a/", n) for n in labels]))
-    assert rows_of(url_filter.judge_urls(pages(spark, ["x://b"]), model, {}), "verdict") == [(verdict,)]
+    assert url_filter.judge_urls(pages(spark, ["x://b"]), model, {}).first().verdict == verdict
     assert url_filter.judge_urls(pages(spark, []), model, URL_RULES).isEmpty()

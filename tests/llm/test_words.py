@@ -39,14 +39,15 @@ def test_distinct_words_give_back_every_text(texts):
 
 
 def test_the_order_of_a_long_words_pieces_matters():
-    hashes, _ = words.word_hashes(pa.array(["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]))
+    a, b, c = (letter * 8 for letter in "abc")
+    hashes, _ = words.word_hashes(pa.array([a + b + c, a + c + b]))
     assert hashes[0] != hashes[1]
 
 
 @settings(max_examples=200)
-@given(st.lists(st.integers(0, 20) | st.integers(2**64 - 20, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+@given(st.lists(st.integers(-20, 20) | st.integers(-(2**63), 2**63 - 1)))
 def test_hash_order_is_a_stable_sort(values):
-    hashes = np.array(values, np.uint64)
+    hashes = np.array(values, np.int64).view(np.uint64)
     assert list(words.hash_order(hashes)) == list(np.argsort(hashes, kind="stable"))
 
 
@@ -64,7 +65,8 @@ def test_every_record_reaches_its_bucket_in_any_number_of_hops(spark, n_buckets,
     def key_of(records):
         return words.mix(records[0].view(np.uint64))
 
-    sent = parcels.shuffle_records(spark.range(-500, 500), emit, key_of, n_buckets, fan_out_bits)
+    rows = spark.range(-500, 500)
+    sent = parcels.shuffle_records(rows, emit, key_of, n_buckets, fan_out_bits=fan_out_bits)
     arrived = map_batches(sent, parcels.received, "id long, power long")
     keys = key_of([np.arange(-500, 500)]).tolist()
     assert rows_of(arrived.withColumn("bucket", F.spark_partition_id())) == [

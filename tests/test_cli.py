@@ -105,8 +105,8 @@ def test_one_command_fetches_and_runs_and_others_repair_and_export(spark, wareho
     run = f"hourly {place} {service} --run-at 2024-01-30T12:00 --topic {tmp_path}/topic"
     cli.main(run.split(), spark)
     land(tmp_path / "r", arrow_table(SEARCH_RESPONSES, run_responses(None, country="DE")))
-    for command in (f"repair {place} {service}", f"export {place}", f"compact latest-scores {place}"):
-        cli.main(command.split(), spark)
+    for command in (f"repair {service}", "export", "compact latest-scores"):
+        cli.main(f"{command} {place}".split(), spark)
     assert ("fetch",) in rows_of(spark.table(f"{warehouse.prefix}staging.run_log"), "task")
     assert spark.read.parquet(f"{warehouse.location}/exports/top_tracks").count() == 60
 

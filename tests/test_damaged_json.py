@@ -123,7 +123,8 @@ def test_a_text_cannot_close_the_array_that_it_is_parsed_in(spark):
 
 def test_repeated_and_unknown_keys_do_no_harm_in_a_fresh_session(spark):
     twice = {"name": "Ann", "x": 1, "y": {"x": 1, "y": 2}, "_seal": [1]}
-    body = json.dumps({"_seal": {}, "tracks": {"items": [{"id": "a", "album": twice, "artists": [twice] * 2}]}})
+    item = {"id": "a", "album": twice, "artists": [twice, twice]}
+    body = json.dumps({"_seal": {}, "tracks": {"items": [item]}})
     responses = run_responses(body.replace('"y"', '"x"'))
     pages = parse_pages(frame(spark.newSession(), schemas.SEARCH_RESPONSES, responses))
     assert rows_of(pages, "error", "hits.album_name") == [(None, ["Ann"])]

@@ -82,7 +82,8 @@ def test_any_number_of_terms_is_fetched_checked_and_scored(spark, tmp_path):
     landing, many = str(tmp_path / "landing"), dict(enumerate(map(str, range(1_500))))
 
     def client(term, country, limit):
-        return "<html>" if (country, term) == ("US", "1499") else {"tracks": {"items": [{"id": term}]}}
+        broken = (country, term) == ("US", "1499")
+        return "<html>" if broken else {"tracks": {"items": [{"id": term}]}}
 
     land_responses(requests_for(spark, ["FR", "US"], many), lambda: client, landing, UNHURRIED)
     pages, listed = parse_pages(read_responses(spark, landing)), terms(spark, *many.values())

@@ -123,7 +123,8 @@ def test_disorder_and_a_crash_do_not_change_the_result(
     deliver(job, source, rows[-12:])
 
     columns = run_sql(data_dir, statement(name)).column_names
-    kept = result.read(warehouse) if isinstance(result, MergedView) else warehouse.table(result).read()
+    merged = isinstance(result, MergedView)
+    kept = result.read(warehouse) if merged else warehouse.table(result).read()
     assert_matches_sql(kept.select(*columns), data_dir, statement(name))
 
 
@@ -189,7 +190,7 @@ def test_a_stream_leaves_newer_and_unchanged_slices_alone_and_takes_repairs(
 
 
 def test_a_new_score_is_appended_until_the_table_has_doubled(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_SIZE_CHECK", 1)
+    monkeypatch.setattr(runner, "BATCHES_PER_UPKEEP", 1)
     versions, offsets = monitors.LATEST_SCORES.versions(warehouse), count()
 
     def files_after(tracks):

@@ -79,14 +79,19 @@ def test_weekly_top_tracks(answer):
 
 def test_chart_survival(answer):
     # The start of "old" and the end of "cut" were not seen, as there is no chart on the 5th.
-    stays = {"old": [1, 2, 3, 4, 6], "one": [2], "too": [3], "two": [2, 3], "cut": [3, 4], None: [2]}
+    stays = {"old": [1, 2, 3, 4, 6], "one": [2], "too": [3], "two": [2, 3], "cut": [3, 4]}
+    stays[None] = [2]
     history = [(day, "FR", track, 70) for track, days in stays.items() for day in days]
-    assert answer("chart_survival", history=history) == [("FR", 1, 4, 2, 0.5), ("FR", 2, 2, 1, 0.25)]
+    assert answer("chart_survival", history=history) == [
+        ("FR", 1, 4, 2, 0.5),
+        ("FR", 2, 2, 1, 0.25),
+    ]
 
 
 def test_chart_concentration(answer):
-    history = [*((1, name) for name in ("Bo", "Bo", "Ann", " Ann", "Cy", None, "Unknown")), (3, "Cy")]
-    assert answer("chart_concentration", "fetch_date artist_name", [*history, (4, None)]) == [
+    history = [(1, name) for name in ("Bo", "Bo", "Ann", " Ann", "Cy", None, "Unknown")]
+    history += [(3, "Cy"), (4, None)]
+    assert answer("chart_concentration", "fetch_date artist_name", history) == [
         ("FR", jan(1), 3, "Ann", 2 / 5, 9 / 25),
         ("FR", jan(3), 1, "Cy", 1, 1),
     ]
@@ -158,7 +163,8 @@ def test_track_name_history(answer):
 def test_top_songs_global(answer):
     history = [
         (1, "FR", "a2", 99, "Alpha"),
-        *[(3, "FR", "a1", 60, "Alpha"), (3, "FR", "a2", 70, "Alpha Live"), (3, "US", "a1", 50, "Alpha")],
+        (3, "FR", "a2", 70, "Alpha Live"),
+        *[(3, "FR", "a1", 60, "Alpha"), (3, "US", "a1", 50, "Alpha")],
         *[(3, "FR", "b", 60, None), (3, "US", "b", 60, None), (3, "JP", "c", None, "Gamma")],
     ]
     assert answer("top_songs_global", f"{ENTRY} track_name", history) == [
@@ -232,8 +238,9 @@ def test_credited_artist_stats(answer):
     def item(track, *names):
         return {"id": track, "artists": [{"name": name} for name in names]}
 
+    french = page(item("a", "Ann", " Bo", 5, ""), item("b", None, "Bo"), item(None, "Cy"))
     responses = [
-        *run_responses(page(item("a", "Ann", " Bo", 5, ""), item("b", None, "Bo"), item(None, "Cy"))),
+        *run_responses(french),
         *run_responses(page(item("a", "Bo", "Ann"), item("a", "Bo")), country="US"),
     ]
     assert answer("credited_artist_stats", search_responses=responses) == [
