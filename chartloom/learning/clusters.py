@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.numeric import hash_bucket
 from chartloom.functions.text import is_named
 from chartloom.operators.combine import with_group_totals
-from chartloom.runtime import materialize, materialize_as_table
+from chartloom.runtime import discard, materialize, materialize_as_table
 
 CLUSTERS = 5
 HASHED_LENGTH = 512
@@ -62,22 +62,31 @@ def _starting_split(profiles: DataFrame, n_markets: int, k: int, seed: int) -> D
     return materialize(model.transform(vectors).drop("features"))
 
 
-def _distances(profiles: DataFrame, split: DataFrame, k: int) -> tuple[DataFrame, set[int]]:
-    """Each market's squared distance to its ``own`` and ``nearest`` mean; and the clusters in use.
-
-    For a profile ``x`` of length 1 and the sum ``s`` of a cluster's ``n`` profiles, the squared
-    distance to the mean is ``1 - 2 x.s / n + s.s / n^2``, and ``s.s`` adds the members' ``x.s``.
-    """
+def _products(profiles: DataFrame, split: DataFrame, k: int) -> DataFrame:
+    """A table of each market's dot ``products`` with the summed profiles of every cluster."""
     cluster, weight = F.col("cluster_id"), F.col("weight")
+    members = profiles.join(split, "country")
     sums = F.array(*(F.sum(F.when(cluster == c, weight).otherwise(0)) for c in range(k)))
+    by_artist = materialize_as_table(members.groupBy("artist_name").agg(sums.alias("sums")))
     products = materialize_as_table(
-        with_group_totals(profiles.join(split, "country"), ["artist_name"], sums.alias("sums"))
+        members.join(by_artist, "artist_name")
         .groupBy("country", cluster)
         .agg(
             F.count("*").alias("n_artists"),
             F.array(*(F.sum(weight * F.get("sums", c)) for c in range(k))).alias("products"),
         )
     )
+    discard(by_artist)
+    return products
+
+
+def _distances(products: DataFrame, k: int) -> tuple[DataFrame, set[int]]:
+    """Each market's squared distance to its ``own`` and ``nearest`` mean; and the clusters in use.
+
+    For a profile ``x`` of length 1 and the sum ``s`` of a cluster's ``n`` profiles, the squared
+    distance to the mean is ``1 - 2 x.s / n + s.s / n^2``, and ``s.s`` adds the members' ``x.s``.
+    """
+    cluster = F.col("cluster_id")
     own_product = F.get("products", cluster)
     clusters = products.groupBy(cluster).agg(F.count("*"), F.sum(own_product)).collect()
     squared = {
@@ -99,10 +108,10 @@ def cluster_markets(stg: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFra
     """
     profiles = materialize_as_table(market_profiles(stg))
     n_markets = profiles.select("country").distinct().count()
-    split = _starting_split(profiles, n_markets, k, seed)
+    products = _products(profiles, _starting_split(profiles, n_markets, k, seed), k)
     cluster, misplaced = F.col("cluster_id"), F.col("nearest") < F.col("own")
     while True:
-        measured, used = _distances(profiles, split, k)
+        measured, used = _distances(products, k)
         n_misplaced, outlier = measured.agg(
             F.count_if(misplaced), F.max(F.when(F.col("own") > 0, F.struct("own", "country")))
         ).first()
@@ -114,4 +123,7 @@ def cluster_markets(stg: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFra
         else:
             break
         split = measured.select("country", move.otherwise(cluster).alias("cluster_id"))
+        spent, products = products, _products(profiles, split, k)
+        discard(spent)
+    discard(profiles)
     return measured.select("country", "n_artists", cluster, F.sqrt("own").alias("distance"))

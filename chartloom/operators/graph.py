@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.numeric import hash_bucket
 from chartloom.operators.combine import with_group_totals
-from chartloom.runtime import materialize, materialize_as_table, ship_with_tasks
+from chartloom.runtime import discard, materialize, materialize_as_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -102,14 +102,17 @@ def connected_components(
         if edges.isEmpty():
             break
         levels.append(materialize_as_table(_elect_leaders(edges, seed, chunk_edges)))
-        edges = materialize_as_table(_contract(edges, levels[-1]))
+        spent, edges = edges, materialize_as_table(_contract(edges, levels[-1]))
+        discard(spent)
 
     # Resolving from the smallest level down keeps each join as small as its level.
     resolved = None
     for level in reversed([nodes.select("node", F.col("node").alias("leader")), *levels]):
         resolved = level if resolved is None else _follow(level, resolved)
+    resolved = materialize(resolved)
+    discard(edges, *levels)
     totals = (F.min("node").alias("component"), F.count("*").alias("size"))
-    return with_group_totals(materialize(resolved), ["leader"], *totals).drop("leader")
+    return with_group_totals(resolved, ["leader"], *totals).drop("leader")
 
 
 def page_rank(

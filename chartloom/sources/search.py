@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.responses import parse_pages
 from chartloom.operators.runs import with_every_term
-from chartloom.runtime import materialize_as_table, ship_with_tasks
+from chartloom.runtime import discard, materialize_as_table, ship_with_tasks
 from chartloom.schemas import RESPONSE, ddl
 from chartloom.sources.files import read_parquet
 
@@ -142,6 +142,7 @@ def land_responses(
     answered = outcomes.where(F.isnull("failure"))
     answered.select(*LANDED_RESPONSES).write.mode("append").parquet(path)
     n_failed, example = outcomes.agg(F.count("failure"), F.min("failure")).first()
+    discard(outcomes)
     if n_failed:
         raise FetchError(f"{n_failed} requests failed on every try, for example with {example}")
 

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.runtime import materialize_as_table, scratch_path
+from chartloom.runtime import discard, materialize_as_table, scratch_path
 from chartloom.schemas import Schema, ddl
 
 
@@ -95,7 +95,12 @@ class Table:
         The rows are computed once, also where they must be looked through for such partitions.
         """
         filled = self.partitions() & set(map(str, partitions))
-        self._replace(filled, materialize_as_table(rows) if filled else rows)
+        if not filled:
+            self.swap_in(rows)
+            return
+        computed = materialize_as_table(rows)
+        self._replace(filled, computed)
+        discard(computed)
 
     def overwrite_in_order(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
         """Make ``rows`` the whole of an unpartitioned table, whose files by name are in order."""

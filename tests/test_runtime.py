@@ -6,7 +6,19 @@ from unittest.mock import Mock
 
 import pytest
 
-from chartloom.runtime import CHECKPOINT_SETTING, run_together, scratch_path, shared_folder
+from chartloom.operators.graph import connected_components
+from chartloom.runtime import (
+    CHECKPOINT_SETTING,
+    discard,
+    materialize_as_table,
+    run_together,
+    scratch_path,
+    shared_folder,
+)
+
+
+def scratch_tables(spark):
+    return set(Path(shared_folder(spark)).glob("table-*"))
 
 
 def session_without_setting(master):
@@ -35,6 +47,24 @@ def test_a_single_machine_gets_a_temporary_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_only_the_librarys_own_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given, before = spark.read.parquet(f"{tmp_path}/input"), scratch_tables(spark)
+    copy = materialize_as_table(given)
+    discard(given, copy.select("id"))
+    assert given.count() == copy.count() == 3
+    discard(copy, copy)
+    assert scratch_tables(spark) == before
+
+
+def test_an_iterative_job_keeps_no_table_of_a_finished_pass(spark):
+    before, nodes = scratch_tables(spark), spark.range(60).toDF("node")
+    chain = nodes.where("node > 0").selectExpr("node AS src", "node - 1 AS dst")
+    found = connected_components(nodes, chain)
+    assert len(scratch_tables(spark) - before) == 1
+    assert found.select("component", "size").distinct().collect() == [(0, 60)]
+
+
 def test_a_failure_is_raised_only_after_the_other_steps_have_finished(spark):
     finished = []
 
