@@ -18,17 +18,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.corpus import broadcast_if_small, identified_texts, store, without_ids
 from chartloom.llm.tasks import describe_texts
 from chartloom.llm.words import hash_order, hash_rows, mix, run_heads, shingle_sets
+from chartloom.operators.combine import stack, with_group_totals
 from chartloom.operators.graph import connected_components, lowest_connected
 from chartloom.operators.ranking import first_per
 
 # A block holds about this many shingles, each text counting for at least the second number.
 BLOCK_SHINGLES, _LEAST_SHINGLES = 400_000, 800
+# Up to this many blocks of a group, meeting all the others costs no more than two passes do.
+_FEW_BLOCKS = 4
+# Stands in for the hash of a text's class while that is not known.
+_UNKNOWN = 0
 _VALUES_PER_LOOK = 32
 _SHINGLES_AT_ONCE = 2_048
 _LINKS = pa.schema([(name, pa.int64()) for name in ("doc_id", "leader", "n_links")])
@@ -165,49 +170,111 @@ def _compare_blocks(similarity: Similarity, looks: list, rows: pa.Table) -> pa.T
     return pa.table([column[n_links > 0] for column in (doc_ids, leaders, n_links)], schema=_LINKS)
 
 
-def _deal_into_blocks(distinct: DataFrame, block_shingles: int) -> DataFrame:
-    """Give each text that shares a band a ``block``, and keep only its shared ``bands``.
+def _distinct_texts(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``digest``; and per digest its lowest id, ``copies``, size and ``bands``."""
+    columns = "digest binary, n_shingles bigint, bands array<bigint>"
+    summary = F.min(F.struct("digest", "n_shingles", "bands")).alias("summary")
+    summaries = describe_texts(texts, partial(_summarize, similarity), columns)
+    summaries = store(summaries.groupBy("doc_id").agg(summary).select("doc_id", "summary.*"))
+    distinct = summaries.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "bands")),
+    )
+    return summaries.select("doc_id", "digest"), store(distinct)
 
-    Texts go with the lowest id that they share a band with, so similar texts fill the same blocks.
-    """
+
+def _candidates(distinct: DataFrame) -> DataFrame:
+    """The texts that share ``bands``, with only those, and the lowest id in any as ``home``."""
     in_bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("doc_id").alias("home"), F.count("*").alias("n"))
+    sizes = in_bands.groupBy("band").agg(F.min("doc_id").alias("home"), F.count("*").alias("n"))
+    # Spark splits a hot band's join only if the other side is stored, not straight from a grouping.
+    shared = store(sizes.where(F.col("n") > 1).drop("n"))
     homes = (
-        in_bands.join(shared.where(F.col("n") > 1), "band")
+        in_bands.join(broadcast_if_small(shared), "band")
         .groupBy("doc_id")
         .agg(F.min("home").alias("home"), F.collect_list("band").alias("bands"))
     )
-    candidates = store(homes.join(distinct.drop("bands"), "doc_id"))
-    load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES)))
-    n_blocks = candidates.groupBy("home").agg(F.ceil(load / block_shingles).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_blocks")).alias("block")
-    return candidates.join(n_blocks, "home").select("doc_id", "digest", "copies", "bands", block)
+    unknown = F.lit(_UNKNOWN).cast("bigint")
+    return store(homes.join(distinct.drop("bands"), "doc_id").withColumn("known", unknown))
+
+
+def _load() -> Column:
+    return F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))
 
 
-def _block_partners(placed: DataFrame) -> DataFrame:
-    """Each ``block`` with every ``partner`` block, itself included, that holds a candidate."""
-    present = placed.select("block", F.explode("bands").alias("band")).groupBy("band", "block")
-    present = present.agg(F.count("*").alias("n"))
-    partners = present.select("band", F.col("block").alias("partner"))
-    has_pair = (F.col("block") != F.col("partner")) | (F.col("n") > 1)
-    return present.join(partners, "band").where(has_pair).select("block", "partner").distinct()
+def _deal_into_blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Spread each ``group`` of similar texts evenly over as many blocks as it needs."""
+    grouped = candidates.withColumn("group", F.xxhash64("home", "known"))
+    n_blocks = F.ceil(F.sum(_load()) / block_shingles).alias("n_blocks")
+    return (
+        with_group_totals(grouped, ["group"], n_blocks)
+        .withColumn("slot", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+        .withColumn("block", F.xxhash64("group", "slot"))
+    )
+
 
+def _with_partners(placed: DataFrame) -> DataFrame:
+    """Each text once per ``partner`` block, its own included, in which it has a candidate.
 
-def _links(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+    Blocks of one ``known`` class need no comparing. A block is matched with the classes in a band
+    first and only then with their blocks, so those pairs are never listed.
+    """
+    in_bands = placed.select(F.explode("bands").alias("band"), "known", "block")
+    present = store(in_bands.groupBy("band", "known", "block").agg(F.count("*").alias("n")))
+    partners = present.drop("n").toDF("band", "other", "partner")
+    pairs = (
+        present.join(partners.drop("partner").distinct(), "band")
+        .where((F.col("known") == _UNKNOWN) | (F.col("known") != F.col("other")))
+        .join(partners, ["band", "other"])
+        .where((F.col("block") != F.col("partner")) | (F.col("n") > 1))
+        .groupBy("block", "partner")
+        .agg(F.collect_list("band").alias("common"))
+    )
+    return placed.join(pairs, "block").where(F.arrays_overlap("bands", "common"))
+
+
+def _with_neighbours(placed: DataFrame) -> DataFrame:
+    """Each text with the block before and the block after its own as ``partner``."""
+    slot, beside = F.col("slot"), F.col("beside")
+    return (
+        placed.withColumn("beside", F.explode(F.array(slot - 1, slot + 1)))
+        .where((beside >= 0) & (beside < F.col("n_blocks")))
+        .withColumn("partner", F.xxhash64("group", beside))
+    )
+
+
+def _links(texts: DataFrame, partnered: DataFrame, similarity: Similarity) -> DataFrame:
+    """A table of what :func:`_compare_blocks` finds in each pair of ``block`` and ``partner``."""
     looks = similarity.looks()
 
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_blocks(similarity, looks, rows)
 
-    members = texts.join(broadcast_if_small(placed.drop("bands")), "doc_id")
-    paired = members.join(store(_block_partners(placed)), "block").select(
-        F.least("block", "partner").alias("first"),
-        F.greatest("block", "partner").alias("second"),
+    routes = partnered.select(
+        F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("pair"),
         (F.col("block") > F.col("partner")).alias("side"),
-        *("doc_id", "digest", "copies", "text"),
+        *("doc_id", "digest", "copies"),
     )
-    columns = "doc_id bigint, leader bigint, n_links bigint"
-    return paired.groupBy("first", "second").applyInArrow(compare, columns)
+    paired = texts.join(broadcast_if_small(store(routes)), "doc_id").groupBy("pair")
+    return store(paired.applyInArrow(compare, "doc_id bigint, leader bigint, n_links bigint"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with the lowest id and the ``size`` of its ``component``."""
+    nodes = links.select(F.col("doc_id").alias("node")).distinct()
+    found = connected_components(nodes, links.select("doc_id", "leader").toDF("src", "dst"))
+    return found.withColumnRenamed("node", "doc_id")
+
+
+def _per_document(digests: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
+    counted = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_others"))
+    classes = distinct.join(counted.join(_components(links), "doc_id"), "doc_id", "left").select(
+        "digest",
+        F.coalesce("component", "doc_id").alias("class_id"),
+        (F.coalesce("n_others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    return digests.join(classes, "digest").select("doc_id", "class_id", "n_links")
 
 
 def jaccard_classes(
@@ -224,37 +291,42 @@ def jaccard_classes(
     their texts differ, the same one of them is always used.
     """
     texts = identified_texts(docs)
-    columns = "digest binary, n_shingles bigint, bands array<bigint>"
-    summary = F.min(F.struct("digest", "n_shingles", "bands")).alias("summary")
-    summaries = describe_texts(texts, partial(_summarize, similarity), columns)
-    summaries = store(summaries.groupBy("doc_id").agg(summary).select("doc_id", "summary.*"))
-    distinct = store(
-        summaries.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "bands")),
-        )
-    )
+    digests, distinct = _distinct_texts(texts, similarity)
+    placed = _deal_into_blocks(_candidates(distinct), block_shingles)
+    return _per_document(digests, distinct, _links(texts, _with_partners(placed), similarity))
 
-    links = store(_links(texts, store(_deal_into_blocks(distinct, block_shingles)), similarity))
-    linked = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_others"))
-    edges = links.select(F.col("doc_id").alias("src"), F.col("leader").alias("dst"))
-    linked = linked.join(connected_components(linked, edges), "node")
-    classes = distinct.join(linked, F.col("doc_id") == F.col("node"), "left").select(
-        "digest",
-        F.coalesce("component", "doc_id").alias("class_id"),
-        (F.coalesce("n_others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    return summaries.join(classes, "digest").select("doc_id", "class_id", "n_links")
+
+def duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The same ``doc_id`` and ``class_id`` as :func:`jaccard_classes`, without counting links.
+
+    A large group's blocks first meet their two neighbours only, which connects most of its near
+    copies. Those are not compared with each other again, so their cost grows with their number and
+    not with its square. Every other candidate pair is still examined.
+    """
+    texts = identified_texts(docs)
+    digests, distinct = _distinct_texts(texts, similarity)
+    candidates = _candidates(distinct)
+    placed, found = _deal_into_blocks(candidates, block_shingles), []
+    crowded = placed.where(F.col("n_blocks") > _FEW_BLOCKS)
+    if not crowded.isEmpty():
+        found.append(_links(texts, _with_neighbours(crowded), similarity))
+        fills_a_block = F.col("size") * _load() >= block_shingles
+        known = F.when(fills_a_block, F.xxhash64("component")).otherwise(_UNKNOWN)
+        connected = candidates.join(_components(found[0]), "doc_id", "left")
+        placed = _deal_into_blocks(store(connected.withColumn("known", known)), block_shingles)
+    found.append(_links(texts, _with_partners(placed), similarity))
+    return _per_document(digests, distinct, stack(*found)).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of :func:`jaccard_classes`, that of its lowest id, with all columns.
+    """One row of each class of :func:`duplicate_classes`, that of its lowest id, with all columns.
 
     Rows without an id cannot be compared and are left out.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    copies = jaccard_classes(docs, similarity).where(F.col("doc_id") != F.col("class_id"))
+    copies = duplicate_classes(docs, similarity).where(F.col("doc_id") != F.col("class_id"))
     kept = without_ids(docs, copies)
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return kept

@@ -50,6 +50,28 @@ def test_every_link_is_found_however_the_groups_are_split(spark, texts, block_sh
     assert rows_of(found) == brute_force(texts)
 
 
+@pytest.mark.parametrize("block_shingles", [4_000, 12_000])
+def test_classes_are_the_same_without_counting_links(spark, texts, block_shingles):
+    docs = documents(spark, enumerate(texts))
+    found = jaccard_join.duplicate_classes(docs, block_shingles=block_shingles)
+    assert rows_of(found) == [row[:2] for row in brute_force(texts)]
+
+
+def test_a_huge_group_of_near_copies_sends_each_text_only_twice(spark, monkeypatch):
+    pick, sent, find_links = random.Random(3), [], jaccard_join._links
+    original = prose(pick, 200)
+    texts = [f"{original} {n}" for n in range(600)]
+
+    def counting(texts, partnered, similarity):
+        sent.append(partnered.count())
+        return find_links(texts, partnered, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    found = jaccard_join.duplicate_classes(documents(spark, enumerate(texts)), Similarity(), 16_000)
+    assert rows_of(found) == [(n, 0) for n in range(600)]
+    assert sum(sent) <= 2 * len(texts)
+
+
 def test_another_threshold_is_met_too(spark, texts):
     found = jaccard_classes(documents(spark, enumerate(texts)), Similarity(0.5, 5, 64, 2))
     assert rows_of(found) == brute_force(texts, 0.5)
