@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.literals import literal_map
 from chartloom.llm.corpus import store, uniform, whole_text, with_ids
+from chartloom.runtime import discard
 
 DIMENSIONS = ("source", "lang", "topic")
 UNKNOWN = "unknown"
@@ -139,10 +140,11 @@ def rake(profiles: DataFrame, mixture: Mixture, task_cells: int = TASK_CELLS) ->
     sweeps_per_job = _SWEEPS_PER_TASK if in_one_task else 1
     moved = F.sum(F.col("tokens") * F.abs(F.col("probability") - F.col("before")))
     for _ in range(0, mixture.max_sweeps, sweeps_per_job):
-        fitted = fitted.coalesce(1) if in_one_task else fitted
+        swept = fitted.coalesce(1) if in_one_task else fitted
         for _ in range(sweeps_per_job):
-            fitted = _sweep(fitted, in_one_task)
-        fitted = store(fitted)
+            swept = _sweep(swept, in_one_task)
+        spent, fitted = fitted, store(swept)
+        discard(spent)
         if (fitted.agg(moved).first()[0] or 0) <= mixture.tolerance * budget:
             break
     else:
