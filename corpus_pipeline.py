@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.llm import decontamination, jaccard_join, language_id, mixing
 from chartloom.llm.corpus import store
 from chartloom.llm.queries import export_tokens, read_corpus_table
+from chartloom.runtime import discard
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's copy of the corpus is removed as soon as the next stage has stored its own.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        spent, docs = docs, store(stage(spark, docs, sf_dir))
+        discard(spent)
     return docs
