@@ -1,7 +1,7 @@
 """Toxicity scores for texts whose insults may be disguised.
 
-Texts are first restored (see :mod:`chartloom.llm.deobfuscation`). Words that lean towards the
-toxic examples then become the lexicon of a logistic regression. Each weight has a prior that
+Texts are first restored (see :mod:`chartloom.llm.deobfuscation`). Words and stems that lean towards
+the toxic examples then become the lexicon of a logistic regression. Each weight has a prior that
 reflects how sure that leaning is, so a few dozen toxic examples already give usable scores.
 """
 
@@ -32,6 +32,9 @@ _INSULT_EFFECT = 4.0
 _CLEAN_LOG_ODDS = -4.0
 # From about this many words on, a single insult says less and less about the whole text.
 _DILUTION_WORDS = 400
+# Longer words share a stem of this many letters with their other inflected forms.
+_STEM_LETTERS = 5
+_TERMS_PER_WORD = 2
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -39,11 +42,19 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _restored_terms(spelling: Deobfuscator, texts: pa.Array) -> tuple[pa.Array, Words]:
-    """The distinct runs of letters in the restored texts, and each run as its place among them."""
+    """The distinct terms of the restored texts, and each use of one as its place among them.
+
+    A run of letters gives two terms: itself and its stem, which is empty for a short run.
+    """
     spellings, words = spelling.restore_words(texts)
     split = pc.split_pattern_regex(spellings, r"[^\pL\pM]+")
-    terms = split.flatten().dictionary_encode()
-    by_word = pa.ListArray.from_arrays(split.offsets, terms.indices).take(words.values)
+    runs = split.flatten()
+    cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(runs, 0, _STEM_LETTERS), "", "-")
+    stems = pc.if_else(pc.greater(pc.utf8_length(runs), _STEM_LETTERS), cut, "")
+    terms = pa.concat_arrays([runs, stems]).dictionary_encode()
+    by_run = terms.indices.to_numpy().reshape(_TERMS_PER_WORD, -1).T.ravel()
+    offsets = _TERMS_PER_WORD * split.offsets.to_numpy()
+    by_word = pa.ListArray.from_arrays(offsets, by_run).take(words.values)
     bounds = by_word.offsets.to_numpy()[words.bounds]
     return terms.dictionary, Words(by_word.values.to_numpy(), bounds)
 
@@ -54,7 +65,7 @@ def _strengths(terms: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs = np.sort((terms.owners()[wanted] << 32) | terms.values[wanted])
     heads = np.flatnonzero(run_heads(pairs))
     text, term, uses = pairs[heads] >> 32, pairs[heads] % 2**32, np.diff(heads, append=len(pairs))
-    dilution = np.sqrt(1 + np.diff(terms.bounds) / _DILUTION_WORDS)
+    dilution = np.sqrt(1 + np.diff(terms.bounds) / (_TERMS_PER_WORD * _DILUTION_WORDS))
     return text, term, np.log2(1 + uses) / dilution[text]
 
 
@@ -95,16 +106,16 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
 
 
 def _choose_lexicon(uses: DataFrame, size: int) -> DataFrame:
-    """The words likeliest to be insults, with the ``log_odds`` that they are."""
-    counts = uses.where(F.col("word") != "").groupBy("word")
-    counts = store(counts.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
-    n_bad, n_good = counts.agg(F.sum("bad"), F.sum("good")).first()
-    # An insult multiplies the odds that a text which uses it is toxic.
-    odds, lift = ((n_bad or 0) + 1) / ((n_good or 0) + 1), math.exp(_INSULT_EFFECT)
-    per_use = math.log((1 + odds) / (1 + odds * lift))
-    evidence = F.col("bad") * (_INSULT_EFFECT + per_use) + F.col("good") * per_use
-    leaning = counts.where((F.col("bad") > 1) & (evidence > 0))
-    ranked = leaning.select("word", (evidence + _INSULT_LOG_ODDS).alias("log_odds"))
+    """The words and stems likeliest to be insults, with the ``log_odds`` that they are."""
+    uses, toxic = uses.where(F.col("word") != ""), F.col("toxic")
+    n_bad, n_good = uses.agg(F.count_if(toxic == 1), F.count_if(toxic == 0)).first()
+    odds, effect = (n_bad + 1) / (n_good + 1), F.col("strength") * _INSULT_EFFECT
+    # How much likelier a text's label is if its uses of the word raise the log odds than if not.
+    per_text = toxic * effect + math.log1p(odds) - F.log1p(odds * F.exp(effect))
+    evidence = F.round(F.sum(per_text), 6).alias("evidence")
+    weighed = uses.groupBy("word").agg(F.sum(toxic).alias("n_toxic"), evidence)
+    leaning = weighed.where((F.col("n_toxic") > 1) & (F.col("evidence") > 0))
+    ranked = leaning.select("word", (F.col("evidence") + _INSULT_LOG_ODDS).alias("log_odds"))
     return ranked.orderBy(F.desc("log_odds"), "word").limit(size)
 
 

@@ -53,6 +53,11 @@ def test_disguised_insults_are_caught_although_none_was_in_the_training(spark, m
     assert rows_of(scored, "doc_id", "predicted") == [(n, n < 50) for n in range(100)]
 
 
+def test_unseen_forms_of_an_insult_count_through_their_stem(spark, model):
+    text = with_words(random.Random(3), ["stupidest", "worthlessness", "stupidity"])
+    assert toxicity.score_toxicity(documents(spark, [(1, text)]), model).first().predicted == 1
+
+
 def test_odd_rows_score_as_clean_whatever_their_id(spark, model):
     rows = [*enumerate([*ODD_TEXTS, "a " * 20_000, "***", "1" * 9_000]), (0, None), (None, "kato")]
     scored = rows_of(toxicity.score_toxicity(documents(spark, rows), model))
