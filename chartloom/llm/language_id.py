@@ -29,6 +29,11 @@ _TRAINING_LANE_BYTES, _TRAINING_LANES = 48, 128
 _EXAMPLE_CHARACTERS = 400
 
 
+def _folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes and bounds, with A-Z lower-cased so that shouting is no other language."""
+    return utf8_bytes(pc.ascii_lower(texts))
+
+
 def _lanes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """The bytes from each start up to its end, by ``(position, lane)`` and padded to ``length``."""
     places = starts + np.arange(length)[:, None]
@@ -44,7 +49,7 @@ class LanguageModel:
 
     def _label_bytes(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For some lanes at a time: their texts, which positions are real, and probabilities."""
-        data, bounds = utf8_bytes(texts)
+        data, bounds = _folded_bytes(texts)
         n_lanes = -(-np.diff(bounds) // _LANE_BYTES)
         owners = np.repeat(np.arange(len(texts)), n_lanes)
         starts = bounds[owners] + _LANE_BYTES * ranges(np.zeros_like(n_lanes), n_lanes)
@@ -107,7 +112,7 @@ def train_language_model(
         return LanguageModel((UNDETERMINED,), ByteGru.untrained(hidden, 1, random))
     encoded = examples["lang"].combine_chunks().dictionary_encode()
     class_bounds = bounds_of(np.bincount(encoded.indices.to_numpy()))
-    data, bounds = utf8_bytes(examples["text"].combine_chunks())
+    data, bounds = _folded_bytes(examples["text"].combine_chunks())
     network = ByteGru.untrained(hidden, len(encoded.dictionary), random)
 
     def gradients() -> list[np.ndarray]:

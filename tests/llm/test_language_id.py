@@ -56,6 +56,13 @@ def test_even_a_rare_language_is_learned(spark, model):
     assert all(0.8 < score <= 1 for *_, score in found)
 
 
+def test_capitals_change_no_prediction(spark, model):
+    text = prose(random.Random(5), 30)
+    docs = documents(spark, [(1, text), (1, text.upper())])
+    plain, shouted = rows_of(language_id.identify_languages(docs, model))
+    assert shouted == plain
+
+
 def test_the_whole_text_counts_and_every_position_is_labelled(spark, model):
     pick = random.Random(3)
     opening, rest = prose(pick, 8_000, "ka") + " ", prose(pick, 16_000, "zü")
