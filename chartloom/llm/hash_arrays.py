@@ -19,6 +19,9 @@ from pyspark.sql import SparkSession
 from chartloom.llm.parcels import bucket_of, equal_runs
 from chartloom.llm.words import hash_order, hash_rows, mix, run_heads
 
+# Linux lets a process hold 65,530 mappings. A table's further shards are mapped for each use.
+KEPT_MAPPINGS = 8_192
+
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder that is named as Spark would name it."""
@@ -81,14 +84,17 @@ class HashArrays:
 
     def shard(self, shard: int) -> Shard:
         """A shard, mapped into memory on first use."""
-        if shard not in self._mapped:
-            name = posixpath.basename(self.folder)
-            folder = SparkFiles.get(name) if self._copied else open_folder(self.folder)[1]
-            with pa.memory_map(f"{folder}/{shard}.bin") as file:
-                mapped = np.frombuffer(file.read_buffer(), np.uint64)
-            entries, rows = np.split(mapped[1:], [int(mapped[0])])
-            self._mapped[shard] = Shard(entries, rows.view(np.int64).reshape(-1, self.n_columns))
-        return self._mapped[shard]
+        if shard in self._mapped:
+            return self._mapped[shard]
+        name = posixpath.basename(self.folder)
+        folder = SparkFiles.get(name) if self._copied else open_folder(self.folder)[1]
+        with pa.memory_map(f"{folder}/{shard}.bin") as file:
+            numbers = np.frombuffer(file.read_buffer(), np.uint64)
+        entries, rows = np.split(numbers[1:], [int(numbers[0])])
+        mapped = Shard(entries, rows.view(np.int64).reshape(-1, self.n_columns))
+        if len(self._mapped) < KEPT_MAPPINGS:
+            self._mapped[shard] = mapped
+        return mapped
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of counts, all 0 for an unknown hash, and which row belongs to each hash.

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from chartloom.llm import hash_arrays
 from chartloom.llm.hash_arrays import HashArrays
 from chartloom.llm.kneser_ney import NgramModel, score_texts, train_ngram_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
@@ -102,6 +103,16 @@ def test_a_model_of_nothing_still_scores(spark, training):
     assert score_texts(documents(spark, []), model).isEmpty()
 
 
+def test_a_table_may_have_more_shards_than_it_keeps_mapped(tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "KEPT_MAPPINGS", 1)
+    table, hashes = HashArrays(str(tmp_path), 2, 1), np.array([1, 3], np.uint64) << 62
+    for shard in range(2):
+        table.write_shard(shard, hashes[[shard]], [np.array([shard + 7])])
+    rows, row_of = table.look_up(hashes)
+    assert rows[row_of, 0].tolist() == [7, 8]
+    assert table.shard(0) is table.shard(0) and table.shard(1) is not table.shard(1)
+
+
 def test_hashes_are_mapped_not_copied_and_a_lost_shard_is_an_error(tmp_path):
     table = HashArrays(str(tmp_path), n_shards=2, n_columns=1)
     table.write_shard(0, np.array([3, 8], np.uint64) << 8, [np.array([30, 2**40])])
