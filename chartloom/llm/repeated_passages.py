@@ -8,7 +8,7 @@ A *window* is a fixed number of consecutive words. The job narrows down in four
 3. Runs of such windows are cut from their earlier place as passages, and sent to the shards of
    documents in which they recur.
 4. Each shard compiles its passages into an Aho-Corasick automaton and streams its documents through
-   it. Only what the automaton finds, letter for letter, is removed.
+   it. Only what the automaton finds is removed.
 
 So automata have a bounded size, and a document meets only those that concern it.
 """
@@ -20,6 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,10 @@ WINDOW_WORDS = 20
 # The size of a shard of documents, and of the passages in one automaton.
 SHARD_BYTES = 2**18
 
-_PASSAGE_WINDOWS = 2_048
+# These two bound the depth of an automaton, which its library frees by recursion.
+_PASSAGE_WINDOWS, _LONG_WORD_BYTES = 2_048, 32
+# No UTF-8 text holds this byte.
+_DIGEST_MARK = b"\xff"
 _ANCHOR_WORDS = 8
 _CHUNK_BYTES = 4 * 2**20
 _BUCKET_TEXT_BYTES = 12 * 2**20
@@ -151,25 +155,52 @@ def _recurrences(batches: Batches) -> Iterator[Records]:
         yield [doc_ids[earlier], positions[earlier], doc_ids[later], positions[later]]
 
 
+def _shortened(word: bytes) -> bytes:
+    if len(word) <= _LONG_WORD_BYTES:
+        return word
+    return _DIGEST_MARK + xxhash.xxh3_128_hexdigest(word).encode()
+
+
 def _spaced(text: bytes) -> bytes:
-    """The words with one space before each and after the last, so matches end at word ends."""
-    return b" ".join([b"", *text.split(), b""])
+    """The words with one space before each and after the last, so matches end at word ends.
+
+    A very long word, such as an encoded image, is stood in for by its digest.
+    """
+    words = text.split()
+    if max(map(len, words), default=0) > _LONG_WORD_BYTES:
+        words = map(_shortened, words)
+    return b" ".join([b"", *words, b""])
+
+
+def _spelled_out(kept: bytes, text: bytes) -> bytes:
+    if _DIGEST_MARK not in kept:
+        return kept
+    originals = {_shortened(word): word for word in text.split()}
+    return b" ".join(originals[word] for word in kept.split())
 
 
 def _passages_of(width: int, doc_id: int, text: bytes, recurrences: np.ndarray) -> Iterator[tuple]:
-    """One passage for each run of this text's windows that recurs as a run; long ones are cut."""
+    """One passage for each run of this text's windows that recurs as a run; long ones are cut.
+
+    A run that overlaps its own recurrence is cut into its periods, since an automaton is slow on a
+    passage that repeats itself. Of equal passages for one document, the first will do.
+    """
     line = _spaced(text)
     spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
     position, target, target_position = recurrences[recurrences[:, 0] + width < len(spaces)].T
     shift = target_position - position
     order = np.lexsort([position, shift, target])
     position, target, shift = position[order], target[order], shift[order]
-    piece = position // _PASSAGE_WINDOWS
+    period = np.where(target == doc_id, shift, _PASSAGE_WINDOWS)
+    piece = position // np.minimum(period, _PASSAGE_WINDOWS)
     heads = run_heads(target, shift, piece) | (np.diff(position, prepend=0) > 1)
     firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
     cuts = [target[firsts], spaces[position[firsts]], spaces[position[lasts] + width]]
-    for later_id, start, end in np.column_stack(cuts).tolist():
-        yield later_id, doc_id, start, line[start : end + 1]
+    earliest = {}
+    for later_id, start, end in zip(*cuts, strict=True):
+        key = later_id, line[start : end + 1]
+        earliest[key] = min(start, earliest.get(key, start))
+    return ((later_id, doc_id, start, passage) for (later_id, passage), start in earliest.items())
 
 
 def _cut_passages(width: int, batches: Batches) -> Iterator[list]:
@@ -196,12 +227,18 @@ def _compile(passages: pa.StructArray) -> ahocorasick.Automaton:
 
 
 def _later_occurrences(automaton: ahocorasick.Automaton, doc_id: int, line: bytes) -> list[tuple]:
-    """Where in a spaced text the passages start and end, except at or before their own site."""
-    matches = automaton.iter(line.decode("latin-1"))
-    return [(end - size, end) for end, (site, size) in matches if site < (doc_id, end - size)]
-
-
-def _strip(doc_id: int, line: bytes, cuts: list[tuple]) -> tuple:
+    """The spans of a spaced text that passages cover, except at or before their own site."""
+    spans = []
+    for end, (site, size) in automaton.iter(line.decode("latin-1")):
+        start = end - size
+        if site < (doc_id, start):
+            while spans and spans[-1][1] >= start:
+                start = min(start, spans.pop()[0])
+            spans.append((start, end))
+    return spans
+
+
+def _strip(doc_id: int, text: bytes, line: bytes, cuts: list[tuple]) -> tuple:
     """The result row of one document."""
     kept, removed, done, n_words = [], [], 0, 0
     for start, end in sorted(cuts):
@@ -214,20 +251,21 @@ def _strip(doc_id: int, line: bytes, cuts: list[tuple]) -> tuple:
             removed[-1]["end"] = n_words
     kept.append(line[done:-1])
     n_removed = sum(span["end"] - span["start"] for span in removed)
-    return doc_id, n_words + kept[-1].count(b" "), n_removed, b"".join(kept)[1:], removed
+    left = _spelled_out(b"".join(kept)[1:], text)
+    return doc_id, n_words + kept[-1].count(b" "), n_removed, left, removed
 
 
 def _strip_shard(shard: pa.RecordBatch, shard_bytes: int) -> Iterator[tuple]:
     doc_ids, passages = shard["doc_id"].to_pylist(), shard["passages"].flatten()
-    lines = list(map(_spaced, shard["text"].cast(pa.binary()).to_pylist()))
-    cuts = [[] for _ in lines]
+    texts = shard["text"].cast(pa.binary()).to_pylist()
+    lines, cuts = list(map(_spaced, texts)), [[] for _ in texts]
     sizes = pc.binary_length(passages.field("passage")).to_numpy()
     # Only a very long document brings more passages than fit into one automaton.
     for start, end in runs_of_size(sizes, shard_bytes):
         automaton = _compile(passages[start:end])
         for doc_id, line, found in zip(doc_ids, lines, cuts, strict=True):
             found += _later_occurrences(automaton, doc_id, line)
-    return map(_strip, doc_ids, lines, cuts)
+    return map(_strip, doc_ids, texts, lines, cuts)
 
 
 def _strip_shards(shard_bytes: int, batches: Batches) -> Iterator[list]:

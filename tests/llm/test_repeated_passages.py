@@ -56,6 +56,17 @@ def test_a_text_that_repeats_only_itself(spark):
     assert stripped(spark, texts) == brute_force(texts, 20)
 
 
+def test_a_repeated_passage_may_hold_a_huge_word(spark):
+    around, huge = prose(random.Random(3), 25), "é" * 600_000
+    texts = [f"{around} {word} {around[::-1]}" for word in (huge, huge, f"{huge}!")]
+    assert stripped(spark, texts) == brute_force(texts, 20)
+
+
+def test_a_million_equal_words_leave_one(spark):
+    found = remove_repeated_passages(documents(spark, [(1, "again " * 10**6)]))
+    assert rows_of(found, "n_removed", "text") == [(10**6 - 1, "again")]
+
+
 def test_repeated_rows_share_their_result_and_rows_without_an_id_go(spark):
     rows = [(None, "a b c"), (-1, "a b c"), (-1, "a b c"), (2**62, "a b c d"), (2**62, "x")]
     found = remove_repeated_passages(documents(spark, rows), 3)
