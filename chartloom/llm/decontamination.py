@@ -8,7 +8,7 @@ replaces a name, number or unit the same way wherever it occurs. All of it is SQ
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.llm.corpus import (
@@ -47,6 +47,10 @@ _TOKEN = (
     r"|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥%°]"
 )
 
+# The Bloom filter has two to this power cells of 64 bits, about 50 MB as a broadcast table. It lets
+# about one window in a hundred pass by mistake if the benchmark has ten million.
+_FILTER_CELL_BITS = 21
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -95,7 +99,8 @@ def _item_forms(benchmark: DataFrame) -> DataFrame:
     """Each distinct item as written and in lower case, which also finds copies in capitals."""
     written = F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")
     forms = benchmark.select("item_id", written).groupBy(tokens("text").alias("item_tokens"))
-    return forms.agg(F.min("item_id").alias("item_id")).withColumns(
+    item = F.min(F.xxhash64(F.lower("text"))).alias("item")
+    return forms.agg(F.min("item_id").alias("item_id"), item).withColumns(
         {"form": F.xxhash64("item_tokens"), "template": template("item_tokens")}
     )
 
@@ -106,6 +111,17 @@ def _covered(starts: Column | str, width: int) -> Column:
     return F.array_distinct(F.flatten(spans))
 
 
+def _join_windows(windows: DataFrame, index: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Join on ``key``. If the index is too large to broadcast, few windows are shuffled to it."""
+    if index.count() <= broadcast_rows:
+        return windows.join(F.broadcast(index), "key")
+    cell = F.shiftrightunsigned("key", 64 - _FILTER_CELL_BITS).alias("cell")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in (0, 6, 12)))
+    bloom_filter = index.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
+    probed = windows.select("*", cell).join(F.broadcast(bloom_filter), "cell")
+    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).join(index, "key")
+
+
 def _alignments(
     texts: DataFrame, forms: DataFrame, matching: Matching, broadcast_rows: int
 ) -> DataFrame:
@@ -121,7 +137,7 @@ def _alignments(
     windows = _windows(templates, matching.window).drop("template")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     return (
-        windows.join(broadcast_if_small(index, broadcast_rows), "key")
+        _join_windows(windows, index, broadcast_rows)
         .groupBy("doc_id", "form", "needed", shift)
         .agg(F.collect_set("item_start").alias("starts"))
         .where(F.size(_covered("starts", matching.window)) >= F.col("needed"))
@@ -149,6 +165,28 @@ def _consistency(slots: str) -> Column:
     return 1 - F.coalesce(F.try_divide(F.size(broken), F.size(slots)), F.lit(0.0))
 
 
+def _compare_slots(aligned: DataFrame, width: int) -> DataFrame:
+    """For each alignment, how much of it is unchanged and how its slots were replaced."""
+
+    def is_unchanged(position: Column) -> Column:
+        return _token_pair(position)["old"] == _token_pair(position)["new"]
+
+    def is_verbatim(start: Column) -> Column:
+        return F.forall(F.sequence(start, start + (width - 1)), is_unchanged)
+
+    pairs = F.transform("covered", _token_pair)
+    slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
+    n_changed = F.size(F.filter("slots", lambda slot: slot["old"] != slot["new"]))
+    return aligned.withColumn("slots", slots).select(
+        *("doc_id", "item_id", "item", "form", "needed"),
+        (F.col("shift") + F.array_min("starts")).cast("bigint").alias("first_token"),
+        F.size("covered").cast("bigint").alias("n_matched"),
+        F.size(_covered(F.filter("starts", is_verbatim), width)).alias("n_verbatim"),
+        n_changed.cast("bigint").alias("n_changed"),
+        _consistency("slots").alias("consistency"),
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -162,8 +200,8 @@ def find_leaks(
     lowest id. An item shorter than a window, or with hardly a word between its slots, cannot be
     told from chance and is never reported. Rows without a ``doc_id`` are not searched.
 
-    The benchmark's windows are broadcast if they are at most ``broadcast_rows``, and shuffled
-    otherwise.
+    The benchmark's windows are broadcast if they are at most ``broadcast_rows``. Otherwise a Bloom
+    filter of fixed size is, and only the documents' windows that pass it are shuffled.
     """
     texts, forms = identified_texts(docs), store(_item_forms(benchmark))
     alignments = store(_alignments(texts, forms, matching, broadcast_rows))
@@ -176,31 +214,15 @@ def find_leaks(
     stretch = F.sequence(F.col("shift"), F.col("shift") + F.array_max("covered"))
     aligned = alignments.withColumn("covered", covered).join(split, "doc_id")
     aligned = aligned.withColumn("tokens", F.transform(stretch, lambda at: F.get("all", at)))
+    compared = _compare_slots(aligned.drop("all").join(forms, "form"), matching.window)
 
-    def is_unchanged(position: Column) -> Column:
-        return _token_pair(position)["old"] == _token_pair(position)["new"]
-
-    def is_verbatim(start: Column) -> Column:
-        return F.forall(F.sequence(start, start + (matching.window - 1)), is_unchanged)
-
-    pairs = F.transform("covered", _token_pair)
-    slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
-    n_verbatim = F.size(_covered(F.filter("starts", is_verbatim), matching.window))
-    consistent = F.col("consistency") >= matching.min_consistency
-    checked = aligned.drop("all").join(forms, "form").withColumn("slots", slots)
+    # The lower-case form sees no names, so a rewrite is judged by the form that matches best.
+    best = F.max(F.struct("n_matched", "form")).over(Window.partitionBy("doc_id", "item"))
+    rewritten = (F.col("form") == best["form"]) & (F.col("consistency") >= matching.min_consistency)
     return (
-        checked.withColumn("consistency", _consistency("slots"))
-        .where((n_verbatim >= F.col("needed")) | consistent)
-        .select(
-            "doc_id",
-            "item_id",
-            (F.col("shift") + F.array_min("starts")).cast("bigint").alias("first_token"),
-            F.size("covered").cast("bigint").alias("n_matched"),
-            F.size(F.filter("slots", lambda slot: slot["old"] != slot["new"]))
-            .cast("bigint")
-            .alias("n_changed"),
-            "consistency",
-        )
+        compared.withColumn("leak", (F.col("n_verbatim") >= F.col("needed")) | rewritten)
+        .where("leak")
+        .select("doc_id", "item_id", "first_token", "n_matched", "n_changed", "consistency")
         .distinct()
     )
 
