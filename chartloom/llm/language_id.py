@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chartloom.llm import adam
 from chartloom.llm.byte_gru import PADDING, ByteGru
 from chartloom.llm.corpus import store, uniform, whole_text
-from chartloom.llm.tasks import Batches, describe_texts, share, text_chunks
+from chartloom.llm.tasks import Batches, describe_texts, map_batches, share, text_chunks
 from chartloom.llm.words import bounds_of, ranges, run_heads, utf8_bytes
 
 UNDETERMINED = "und"
@@ -152,11 +152,11 @@ def keep_identified(
     """The rows, with all their columns, whose language is determined with ``min_score`` or more."""
     shared = share(docs.sparkSession, model)
 
-    def keep(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.record_batch([batch["text"].cast(pa.string()).fill_null("")], ["text"])
-            scores = [shared.value.predict(chunk["text"])[1] for chunk in text_chunks([texts])]
-            scores = np.concatenate(scores)
-            yield batch.filter((scores > 0) & (scores >= min_score))
+    def keep(batches: Batches) -> Iterator[list]:
+        for chunk in text_chunks(batches):
+            _, scores = shared.value.predict(chunk["text"])
+            yield [chunk["row"].filter((scores > 0) & (scores >= min_score))]
 
-    return docs.mapInArrow(keep, docs.schema)
+    # Inside a struct, the columns may have any names.
+    packed = docs.select(F.struct("*").alias("row"), whole_text())
+    return map_batches(packed, keep, packed.schema[:1]).select("row.*")

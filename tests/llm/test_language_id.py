@@ -92,6 +92,12 @@ def test_mixed_and_letterless_texts_are_rejected(spark, model):
     assert rows_of(kept) == rows_of(docs.where("doc_id = 0"))
 
 
+def test_columns_of_any_type_pass_through_the_filter(spark, model):
+    extras = ["timestamp'2024-01-30' AS t", "map('a', array(1.5BD)) AS m", "struct(1) AS `a.b`"]
+    docs = documents(spark, [(1, prose(random.Random(6), 30))]).selectExpr("*", *extras)
+    assert language_id.keep_identified(docs, model).collect() == docs.collect()
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     model = language_id.train_language_model(documents(spark, []))
     assert language_id.identify_languages(documents(spark, []), model).isEmpty()
