@@ -23,8 +23,9 @@ def _fold_batch(names: pd.Series) -> pd.Series:
     return names.map(_fold, na_action="ignore")
 
 
-def folded(name: str) -> Column:
+def folded(name: Column | str) -> Column:
     """A name composed (NFC), in lower case, with single inner spaces and no outer ones."""
+    name = F.col(name) if isinstance(name, str) else name
     is_ascii = F.length(name) == F.octet_length(name)
-    in_python = F.pandas_udf(_fold_batch, StringType())(F.when(~is_ascii, F.col(name)))
+    in_python = F.pandas_udf(_fold_batch, StringType())(F.when(~is_ascii, name))
     return F.coalesce(in_python, F.trim(F.regexp_replace(F.lower(name), _BLANKS.pattern, " ")))
