@@ -1,6 +1,8 @@
 """Running NumPy code over texts inside Spark tasks, a bounded amount at a time."""
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -19,6 +21,8 @@ Batches = Iterable[pa.RecordBatch]
 CHUNK_BYTES = 2**20
 # Every row counts for this much besides its text, which bounds a chunk of empty texts too.
 _ROW_BYTES = 64
+# By default Spark hands over 64 MB at once, of which the JVM and the worker each hold copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -35,16 +39,29 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa
             yield batch.slice(start, end - start)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any has needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
+    """``mapInArrow`` for a function that yields plain columns in the order of ``schema``.
+
+    Unless the session has its own limit on the size of Arrow batches, it gets ``BATCH_BYTES``.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_freed_memory()
 
     return rows.mapInArrow(as_batches, schema)
 

@@ -1,11 +1,11 @@
 """Encoding many texts with a tokenizer of the ``tokenizers`` library, exactly but faster.
 
-Many tokenizers give a text just the ids of its words, one after the other. For those, each distinct
-word goes through the library once per worker. Any other tokenizer gets whole texts.
+Many tokenizers give a text just the ids of its words, one after the other. For those, a word goes
+through the library only if its worker has not met it lately. Any other tokenizer gets whole texts.
 """
 
 import json
-from functools import partial
+from functools import cached_property, partial
 from string import ascii_letters, ascii_lowercase
 
 import numpy as np
@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from chartloom.llm.tasks import runs_of_size
-from chartloom.llm.words import distinct_words, hash_order, string_hashes, utf8_bytes
+from chartloom.llm.words import bounds_of, distinct_words, string_hashes, utf8_bytes
 
-# A worker remembers the ids of words until it holds this many, which takes about 50 MB.
-_CACHED_IDS = 6_000_000
+# A worker remembers this many words of up to this many ids, which takes about 25 MB.
+_CACHED_WORDS, _IDS_PER_CACHED_WORD = 2**20, 8
 # The library needs about a hundred times the size of its input, so it gets little at a time.
 _CALL_BYTES = 2**14
 _ID_LISTS = pa.list_(pa.int32())
@@ -77,6 +77,41 @@ def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
     return pieces[0][0] == ascii_lowercase and not any(token.content.isalpha() for token in added)
 
 
+def _interleave(chosen: np.ndarray, if_chosen: pa.Array, otherwise: pa.Array) -> pa.Array:
+    """Undo the split of an array into the rows that ``chosen`` marks and the others."""
+    places = np.where(chosen, chosen.cumsum(), len(if_chosen) + (~chosen).cumsum()) - 1
+    return pa.concat_arrays([if_chosen, otherwise]).take(places)
+
+
+class _WordCache:
+    """Words' ids in a table of fixed size. A word takes over the slot that its hash picks."""
+
+    def __init__(self, id_type: np.dtype):
+        entry = [("hash", np.uint64), ("size", np.uint8), ("ids", id_type, _IDS_PER_CACHED_WORD)]
+        self._slots = np.zeros(_CACHED_WORDS, entry)
+
+    @staticmethod
+    def _in_use(entries: np.ndarray) -> np.ndarray:
+        return np.arange(_IDS_PER_CACHED_WORD) < entries["size"][:, None]
+
+    def recall(self, hashes: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are held, and the ids of those."""
+        entries = self._slots.take((hashes % _CACHED_WORDS).view(np.int64))
+        known = entries["hash"] == hashes
+        entries = entries.compress(known)
+        ids = entries["ids"][self._in_use(entries)].astype(np.int32)
+        return known, pa.ListArray.from_arrays(bounds_of(entries["size"]), ids)
+
+    def remember(self, hashes: np.ndarray, ids: pa.ListArray) -> None:
+        """Hold those of the words that fit into a slot."""
+        sizes = pc.list_value_length(ids).to_numpy()
+        fits = sizes <= _IDS_PER_CACHED_WORD
+        entries = np.zeros(fits.sum(), self._slots.dtype)
+        entries["hash"], entries["size"] = hashes[fits], sizes[fits]
+        entries["ids"][self._in_use(entries)] = ids.filter(fits).flatten().to_numpy()
+        self._slots.put((hashes[fits] % _CACHED_WORDS).view(np.int64), entries)
+
+
 class TokenEncoder:
     """The tokenizer with the JSON ``definition``, adding no special tokens and cutting nothing."""
 
@@ -86,9 +121,12 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._word_by_word = encodes_word_by_word(definition)
         self._keeps_plain_words = self._word_by_word and _keeps_plain_words(self._tokenizer)
-        # The ids of known words, and the place of each among them by the word's hash, ascending.
-        self._known_ids = pa.array([[]], _ID_LISTS)
-        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+
+    @cached_property
+    def _cache(self) -> _WordCache:
+        """Made on first use, in the worker, so that it is not sent there."""
+        return _WordCache(self._id_type)
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
@@ -101,25 +139,14 @@ class TokenEncoder:
         plain = plain.to_numpy(zero_copy_only=False) & self._keeps_plain_words
         tokens = map(self._tokenizer.model.tokenize, words.filter(plain).to_pylist())
         direct = pa.array(([token.id for token in word] for word in tokens), _ID_LISTS)
-        both = pa.concat_arrays([self._tokenize(words.filter(~plain)), direct])
-        return both.take(np.argsort(np.argsort(plain, kind="stable")))
+        return _interleave(plain, direct, self._tokenize(words.filter(~plain)))
 
     def _recall_words(self, words: pa.Array) -> pa.ListArray:
         hashes = string_hashes(words)
-        order = hash_order(hashes)
-        hashes = hashes[order]
-        slots = self._hashes.searchsorted(hashes)
-        new = np.flatnonzero(self._hashes[slots] != hashes)
-        places = self._places[slots]
-        places[new] = len(self._known_ids) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._tokenize_words(words.take(order[new]))])
-        if len(ids.values) <= _CACHED_IDS:
-            self._known_ids = ids
-            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
-            self._places = np.insert(self._places, slots[new], places[new])
-        place_of_word = np.empty_like(places)
-        place_of_word[order] = places
-        return ids.take(place_of_word)
+        known, recalled = self._cache.recall(hashes)
+        fresh = self._tokenize_words(words.filter(~known))
+        self._cache.remember(hashes[~known], fresh)
+        return _interleave(known, recalled, fresh)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""

@@ -6,11 +6,12 @@ import struct
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from chartloom.llm import token_files
+from chartloom.llm import token_encoder, token_files
 from chartloom.llm.queries import export_tokens
 from chartloom.llm.token_encoder import encodes_word_by_word
 from chartloom.llm.token_files import Layout, read_token_files, write_token_files
@@ -52,6 +53,16 @@ def test_the_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, texts, name
     assert places == [(7 * n - 50, sum(sizes[:n]), size) for n, size in enumerate(sizes)]
 
 
+@pytest.mark.parametrize("cached_words", [7, 2**16])
+def test_remembered_and_displaced_words_keep_their_ids(monkeypatch, texts, cached_words):
+    monkeypatch.setattr(token_encoder, "_CACHED_WORDS", cached_words)
+    encoder = token_encoder.TokenEncoder(Path(tokenizer_file(BY_WORD)).read_text())
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts).fill_null(""))
+        found = pa.ListArray.from_arrays(bounds, ids).to_pylist()
+        assert found == [ids[:-1] for ids in encoded(BY_WORD, texts)]
+
+
 @pytest.mark.parametrize(
     "encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )

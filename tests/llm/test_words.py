@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartloom.llm import parcels, words
-from chartloom.llm.tasks import map_batches, runs_of_size
+from chartloom.llm.tasks import BATCH_BYTES, map_batches, runs_of_size
 from tests.llm.corpora import ODD_TEXTS, words_of
 from tests.support import rows_of
 
@@ -56,6 +56,14 @@ def test_runs_cover_everything_and_a_giant_ends_its_run():
     assert list(runs_of_size(np.array([], int), 10)) == []
 
 
+def test_python_gets_a_few_megabytes_at_a_time(spark):
+    def measure(batches):
+        return ([[batch.nbytes]] for batch in batches)
+
+    texts = spark.range(2_000, numPartitions=1).selectExpr("repeat(string(id % 10), 10000)")
+    assert max(rows_of(map_batches(texts, measure, "size long"))) < (1.1 * BATCH_BYTES,)
+
+
 @pytest.mark.parametrize("n_buckets, fan_out_bits", [(1, 9), (7, 9), (11, 1)])
 def test_every_record_reaches_its_bucket_in_any_number_of_hops(spark, n_buckets, fan_out_bits):
     def emit(batches):
