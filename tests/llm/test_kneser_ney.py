@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from chartloom.llm import hash_arrays
 from chartloom.llm.hash_arrays import HashArrays
@@ -95,6 +96,19 @@ def test_a_stored_model_prefers_unseen_text_to_its_words_shuffled(spark, tmp_pat
     assert shuffled[2] < fluent[1] < fluent[2]
 
 
+def test_a_model_in_an_unmounted_store_is_scored_from_the_executors_copies(spark, monkeypatch):
+    texts = phrases(random.Random(0), 50)
+    docs = documents(spark, enumerate(texts))
+
+    # Like those of a remote store, these paths mean nothing without their file system.
+    def open_store(folder):
+        return fs.SubTreeFileSystem("/", fs.LocalFileSystem()), folder.lstrip("/")
+
+    monkeypatch.setattr(hash_arrays, "open_folder", open_store)
+    found, textbook = rows_of(score_texts(docs, train_ngram_model(docs))), Textbook(texts, 3)
+    assert found == [pytest.approx(textbook.row(*row), rel=1e-9) for row in enumerate(texts)]
+
+
 @pytest.mark.parametrize("training", [[], [None]])
 def test_a_model_of_nothing_still_scores(spark, training):
     model = train_ngram_model(documents(spark, enumerate(training)))
