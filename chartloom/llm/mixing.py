@@ -91,17 +91,36 @@ def profile_documents(docs: DataFrame, topic: Column | None = None) -> DataFrame
     return split.select("doc_id", *values, n_tokens).toDF("doc_id", *DIMENSIONS, "n_tokens")
 
 
+def _tokens_per_weight(values: DataFrame, budget: float) -> float:
+    """The rate at which the values fill the budget, although none gives more than its tokens.
+
+    Each pass hands what the exhausted values lack to the others, until no further one runs out.
+    """
+    rate, n_before = 0.0, -1
+    while True:
+        exhausted = F.col("held") <= F.col("weight") * rate
+        n_exhausted, given, open_weight = values.agg(
+            F.count_if(exhausted),
+            F.sum(F.when(exhausted, F.col("held")).otherwise(0)),
+            F.sum(F.when(~exhausted, F.col("weight"))),
+        ).first()
+        if n_exhausted <= n_before or not open_weight:
+            return rate
+        rate, n_before = (budget - given) / open_weight, n_exhausted
+
+
 def _targets(cells: DataFrame, dimension: str, mixture: Mixture, budget: float) -> DataFrame:
-    """The tokens that the sample should hold for each value of ``dimension``."""
+    """The tokens that are asked of each value of ``dimension``."""
     if dimension in mixture.weights:
         listed = {value: float(weight) for value, weight in mixture.weights[dimension].items()}
         weight = F.try_element_at(literal_map(listed, "string", "double"), dimension)
     else:
         weight = F.pow(F.sum("tokens"), mixture.smoothing)
-    weights = cells.groupBy(dimension).agg(F.coalesce(weight, F.lit(0.0)).alias("weight"))
-    total = weights.agg(F.sum("weight")).first()[0] or 1.0
-    target = F.col("weight") * (budget / total)
-    return weights.select(dimension, target.alias(f"{dimension}_target"))
+    values = cells.groupBy(dimension).agg(
+        F.coalesce(weight, F.lit(0.0)).alias("weight"), F.sum("tokens").alias("held")
+    )
+    target = F.col("weight") * _tokens_per_weight(values, budget)
+    return values.select(dimension, target.alias(f"{dimension}_target"))
 
 
 def _sweep(cells: DataFrame, in_one_task: bool) -> DataFrame:

@@ -73,6 +73,24 @@ def test_a_short_source_gives_all_it_has_and_an_unlisted_one_nothing(corpus):
     assert "news" not in after
 
 
+def test_what_a_short_source_lacks_is_shared_by_the_others(corpus):
+    mixture = Mixture({"source": {"web": 2, "books": 9, "news": 1}}, 0.5)
+    cells = mixing.rake(mixing.profile_documents(corpus), mixture).collect()
+    held, drawn = Counter(), Counter()
+    for cell in cells:
+        held[cell.source] += cell.tokens
+        drawn[cell.source] += cell.tokens * cell.probability
+    assert drawn["books"] == pytest.approx(held["books"], rel=1e-2)
+    assert drawn["web"] == pytest.approx(2 * drawn["news"], rel=1e-2)
+    assert drawn.total() == pytest.approx(0.5 * held.total(), rel=1e-2)
+
+
+def test_a_budget_beyond_the_listed_sources_takes_them_whole(corpus):
+    mixture = Mixture({"source": {"books": 9, "news": 1}}, 0.9)
+    cells = mixing.rake(mixing.profile_documents(corpus), mixture)
+    assert set(rows_of(cells, "source", "probability")) == {("books", 1), ("news", 1), ("web", 0)}
+
+
 def test_an_unsettled_fit_is_reported(corpus):
     with pytest.warns(UserWarning, match="not settled"):
         mixing.rake(mixing.profile_documents(corpus), Mixture(WEIGHTS, tolerance=0, max_sweeps=1))
