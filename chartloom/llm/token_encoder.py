@@ -6,7 +6,7 @@ through the library only if its worker has not met it lately. Any other tokenize
 
 import json
 from functools import cached_property, partial
-from string import ascii_letters, ascii_lowercase
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ _WORD_SPLITTERS = [
         "invert": True,
     },
 ]
+# Latin, Greek and Cyrillic end here. No normalizer above lets their letters affect each other.
+_SIMPLE_SCRIPTS_END = 0x530
 _MARKS = '!"#$%&()*+,-./:;=?@'
 _IS_MARK, _IS_LETTER = (np.isin(np.arange(256), list(s.encode())) for s in (_MARKS, ascii_letters))
 
@@ -70,11 +72,21 @@ def encodes_word_by_word(definition: str) -> bool:
     )
 
 
-def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
-    """Whether a word of a-z reaches the tokenizer's model unchanged, and can go straight there."""
-    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(ascii_lowercase)
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the tokenizer's model, for the letters at which no word is cut.
+
+    A word of such letters can be respelled and go straight to the model.
+    """
     added = tokenizer.get_added_tokens_decoder().values()
-    return pieces[0][0] == ascii_lowercase and not any(token.content.isalpha() for token in added)
+    if any(set(token.content).isdisjoint(punctuation) for token in added):
+        return {}
+    normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_SIMPLE_SCRIPTS_END))):
+        (piece, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"a{letter}a"))
+        if not others and piece[0] == piece[-1] == "a":
+            spellings[ord(letter)] = piece[1:-1]
+    return spellings
 
 
 def _interleave(chosen: np.ndarray, if_chosen: pa.Array, otherwise: pa.Array) -> pa.Array:
@@ -120,7 +132,7 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = encodes_word_by_word(definition)
-        self._keeps_plain_words = self._word_by_word and _keeps_plain_words(self._tokenizer)
+        self._spellings = _letter_spellings(self._tokenizer) if self._word_by_word else {}
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
 
     @cached_property
@@ -135,9 +147,11 @@ class TokenEncoder:
         return pa.array((encoding.ids for encoding in encodings), _ID_LISTS)
 
     def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
-        plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
-        plain = plain.to_numpy(zero_copy_only=False) & self._keeps_plain_words
-        tokens = map(self._tokenizer.model.tokenize, words.filter(plain).to_pylist())
+        unspelled = pc.utf8_ltrim(words, "".join(map(chr, self._spellings)))
+        plain = pc.and_not(pc.equal(unspelled, ""), pc.equal(words, ""))
+        plain = plain.to_numpy(zero_copy_only=False)
+        respelled = (word.translate(self._spellings) for word in words.filter(plain).to_pylist())
+        tokens = map(self._tokenizer.model.tokenize, respelled)
         direct = pa.array(([token.id for token in word] for word in tokens), _ID_LISTS)
         return _interleave(plain, direct, self._tokenize(words.filter(~plain)))
 

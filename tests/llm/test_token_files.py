@@ -1,9 +1,11 @@
 """Token files against the tokenizer itself, and their layout on disk."""
 
+import json
 import os
 import random
 import struct
 import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -102,3 +104,20 @@ def test_null_ids_come_first_and_repeated_ids_go_by_text(spark):
 
 def test_no_documents_give_an_empty_data_set(spark):
     assert export_tokens(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("splitter", [None, "Whitespace", "BertPreTokenizer"])
+@pytest.mark.parametrize("steps", ["", "NFC Lowercase", "Lowercase NFC", "NFD", "NFD StripAccents"])
+def test_respelled_words_get_the_tokenizers_ids(splitter, steps):
+    parts = json.loads(Path(tokenizer_file(BY_WORD)).read_text())
+    normalizers = [{"type": step} for step in steps.split()]
+    parts["normalizer"] = {"type": "Sequence", "normalizers": normalizers} if steps else None
+    parts["pre_tokenizer"] = {"type": splitter} if splitter else parts["pre_tokenizer"]
+    pick, characters = random.Random(1), [*map(chr, range(0x600)), *"\u1100\u1161漢😀"]
+    words = [*characters, *("".join(pick.choices(characters, k=3)) for _ in range(20_000)), "ΟΔΟΣ"]
+
+    definition = json.dumps(parts)
+    ids, bounds = token_encoder.TokenEncoder(definition).encode(pa.array(words))
+    expected = Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)
+    assert encodes_word_by_word(definition)
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [word.ids for word in expected]
