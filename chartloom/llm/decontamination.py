@@ -3,7 +3,10 @@
 Texts become templates: lower-case words, with a typed placeholder for each *slot*. Windows of the
 templates are hash-joined, and the matches of one document and item are lined up by their shift. An
 alignment that is long enough is then checked slot by slot, because a real rewrite of a question
-replaces a name, number or unit the same way wherever it occurs. All of it is SQL.
+replaces a name, number or unit the same way wherever it occurs.
+
+A template that is short, or mostly slots, also fits unrelated texts. Unchanged copies are therefore
+found by their literal words as well, whatever the item's template. All of it is SQL.
 """
 
 from dataclasses import dataclass
@@ -42,10 +45,8 @@ PRONOUNS = "he she him her his hers himself herself".split()
 
 # A name is up to three capitalised words. A sentence's first word looks the same and counts too.
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_TOKEN = (
-    rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|[\p{{L}}\p{{M}}]++"
-    r"|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥%°]"
-)
+_WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥%°]"
+_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|{_WORD}"
 
 # The Bloom filter has two to this power cells of 64 bits, about 50 MB as a broadcast table. It lets
 # about one window in a hundred pass by mistake if the benchmark has ten million.
@@ -56,9 +57,13 @@ _FILTER_CELL_BITS = 21
 class Matching:
     """When a document holds an item.
 
-    Windows have ``window`` tokens, at least ``min_words`` of them no slots. Matching windows with
-    one shift must cover ``min_tokens`` of the item, or all of a shorter one. Unless that many are
-    also unchanged, ``min_consistency`` of the covered slots must be replaced consistently.
+    Windows have ``window`` tokens. Matching windows with one shift must cover ``min_tokens`` of the
+    item, or all of a shorter one. The telling ones, with ``min_words`` tokens that are no slots,
+    must do so alone as far as the item has them. Unless that many tokens are also unchanged,
+    ``min_consistency`` of the covered slots must be replaced consistently.
+
+    ``min_tokens`` unchanged words in a row, or all of a shorter item, need no window. An item of a
+    single word must be the document's only word, since using a word is not copying it.
     """
 
     window: int = 8
@@ -72,6 +77,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
+def _words(text: Column | str) -> Column:
+    """The tokens in lower case and word by word, so that none depends on its neighbours."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
 def template(text_tokens: Column | str) -> Column:
     """Each token in lower case or, if it is a slot, as the placeholder of its type."""
 
@@ -105,7 +115,7 @@ def _item_forms(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _covered(starts: Column | str, width: int) -> Column:
+def _covered(starts: Column | str, width: Column | int) -> Column:
     """The positions in any of the windows that begin at ``starts``."""
     spans = F.transform(starts, lambda start: F.sequence(start, start + (width - 1)))
     return F.array_distinct(F.flatten(spans))
@@ -125,12 +135,16 @@ def _join_windows(windows: DataFrame, index: DataFrame, broadcast_rows: int) ->
 def _alignments(
     texts: DataFrame, forms: DataFrame, matching: Matching, broadcast_rows: int
 ) -> DataFrame:
-    """Each document, item form and shift whose matching windows cover enough of the item."""
+    """Each document, item form and shift at which enough of the item's telling windows match."""
     own_tokens = F.slice("template", F.col("start") + 1, matching.window)
     n_words = F.size(F.filter(own_tokens, lambda token: ~token.isin(*SLOTS)))
-    needed = F.least(F.size("template"), F.lit(matching.min_tokens)).alias("needed")
     telling = _windows(forms, matching.window).where(n_words >= matching.min_words)
-    index = store(telling.select("key", "form", F.col("start").alias("item_start"), needed))
+    entries = F.collect_list(F.struct("key", F.col("start").alias("item_start"))).alias("entries")
+    by_form = telling.groupBy("form", F.size("template").alias("length")).agg(entries)
+    coverable = F.size(_covered("entries.item_start", matching.window))
+    needed = F.least(coverable, F.lit(matching.min_tokens))
+    by_form = by_form.withColumn("needed", needed)
+    index = store(by_form.select("form", "length", "needed", F.inline("entries")))
 
     split = texts.select("doc_id", tokens("text").alias("tokens"))
     templates = split.select("doc_id", template("tokens").alias("template"))
@@ -138,9 +152,10 @@ def _alignments(
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     return (
         _join_windows(windows, index, broadcast_rows)
-        .groupBy("doc_id", "form", "needed", shift)
+        .groupBy("doc_id", "form", "length", "needed", shift)
         .agg(F.collect_set("item_start").alias("starts"))
         .where(F.size(_covered("starts", matching.window)) >= F.col("needed"))
+        .select("doc_id", "form", "length", "shift")
     )
 
 
@@ -166,7 +181,10 @@ def _consistency(slots: str) -> Column:
 
 
 def _compare_slots(aligned: DataFrame, width: int) -> DataFrame:
-    """For each alignment, how much of it is unchanged and how its slots were replaced."""
+    """For each alignment, how much of it matches or is unchanged, and how slots were replaced."""
+
+    def fits(start: Column) -> Column:
+        return F.slice("template", start + 1, width) == F.slice("found", start + 1, width)
 
     def is_unchanged(position: Column) -> Column:
         return _token_pair(position)["old"] == _token_pair(position)["new"]
@@ -177,9 +195,12 @@ def _compare_slots(aligned: DataFrame, width: int) -> DataFrame:
     pairs = F.transform("covered", _token_pair)
     slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
     n_changed = F.size(F.filter("slots", lambda slot: slot["old"] != slot["new"]))
-    return aligned.withColumn("slots", slots).select(
-        *("doc_id", "item_id", "item", "form", "needed"),
-        (F.col("shift") + F.array_min("starts")).cast("bigint").alias("first_token"),
+    starts = F.filter(F.sequence(F.lit(0), F.col("length") - width), fits)
+    matched = aligned.withColumn("starts", starts).withColumn("covered", _covered("starts", width))
+    return matched.withColumn("slots", slots).select(
+        *("doc_id", "item_id", "item", "form", "length"),
+        (F.col("shift") + F.array_min("covered")).cast("bigint").alias("first_token"),
+        (F.col("shift") + F.array_max("covered")).alias("last_token"),
         F.size("covered").cast("bigint").alias("n_matched"),
         F.size(_covered(F.filter("starts", is_verbatim), width)).alias("n_verbatim"),
         n_changed.cast("bigint").alias("n_changed"),
@@ -187,6 +208,91 @@ def _compare_slots(aligned: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _tokens_of_suspects(texts: DataFrame, matches: DataFrame, broadcast_rows: int) -> DataFrame:
+    """``all`` the tokens of each document that the stored table ``matches`` names."""
+    suspects = broadcast_if_small(matches.select("doc_id"), broadcast_rows)
+    suspect_texts = texts.join(suspects, "doc_id", "left_semi")
+    return suspect_texts.withColumn("all", tokens("text")).drop("text")
+
+
+def _template_leaks(
+    texts: DataFrame, benchmark: DataFrame, matching: Matching, broadcast_rows: int
+) -> DataFrame:
+    """The places that fit an item's template, with its own values or consistent new ones."""
+    forms = store(_item_forms(benchmark))
+    alignments = store(_alignments(texts, forms, matching, broadcast_rows))
+    aligned = alignments.join(_tokens_of_suspects(texts, alignments, broadcast_rows), "doc_id")
+    # Only the stretch that lines up with the item travels on, not the whole document.
+    stretch = F.sequence(F.col("shift"), F.col("shift") + F.col("length") - 1)
+    aligned = aligned.withColumn("tokens", F.transform(stretch, lambda at: F.get("all", at)))
+    aligned = aligned.drop("all").withColumn("found", template("tokens"))
+    compared = _compare_slots(aligned.join(forms, "form"), matching.window)
+
+    # The lower-case form sees no names, so a rewrite is judged by the form that matches best.
+    best = F.max(F.struct("n_matched", "form")).over(Window.partitionBy("doc_id", "item"))
+    rewritten = (F.col("form") == best["form"]) & (F.col("consistency") >= matching.min_consistency)
+    counted = F.when(rewritten, F.col("n_matched")).otherwise(F.col("n_verbatim"))
+    needed = F.least("length", F.lit(matching.min_tokens))
+    return compared.withColumn("leak", counted >= needed).where("leak")
+
+
+def _literal_alignments(
+    texts: DataFrame, benchmark: DataFrame, min_tokens: int, broadcast_rows: int
+) -> DataFrame:
+    """The words ``covered`` by each copy of ``min_tokens`` words of an item, or a shorter item."""
+    hashes = F.transform(_words(whole_text()), lambda word: F.xxhash64(word)).alias("words")
+    start, n_words = F.col("start"), F.size("words")
+
+    def key(width: int) -> Column:
+        run = F.xxhash64(*(F.get("words", start + shift) for shift in range(width)))
+        inside = start + width <= n_words
+        return F.when(inside & (n_words == 1) if width == 1 < min_tokens else inside, run)
+
+    def at_each_word(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("start", F.explode(F.sequence(F.lit(0), n_words)))
+
+    items = benchmark.groupBy(hashes).agg(F.min("item_id").alias("item_id")).where(n_words > 0)
+    items = items.withColumn("form", F.xxhash64("words"))
+    items = store(items.withColumn("width", F.least(n_words, F.lit(min_tokens))))
+    widths = [width for (width,) in items.select("width").distinct().collect()] or [min_tokens]
+    own_key = F.coalesce(*(F.when(F.col("width") == width, key(width)) for width in widths))
+    index = at_each_word(items).select(
+        own_key.alias("key"), "form", "item_id", "width", start.alias("item_start")
+    )
+    index = store(index.where(F.col("key").isNotNull()))
+
+    keys = F.explode(F.array(*map(key, widths))).alias("key")
+    runs = at_each_word(texts.select("doc_id", "digest", hashes))
+    return (
+        _join_windows(runs.select("doc_id", "digest", "start", keys), index, broadcast_rows)
+        .groupBy("doc_id", "digest", "form", "item_id", "width", start - F.col("item_start"))
+        .agg(F.collect_set("start").alias("starts"))
+        .select("doc_id", "digest", "item_id", _covered("starts", F.col("width")).alias("covered"))
+    )
+
+
+def _literal_leaks(
+    texts: DataFrame, benchmark: DataFrame, matching: Matching, broadcast_rows: int
+) -> DataFrame:
+    """The places that hold an item's very words, measured in the document's tokens."""
+    # The digest keeps different texts under one id apart.
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    copies = store(_literal_alignments(texts, benchmark, matching.min_tokens, broadcast_rows))
+    per_word = F.transform("all", lambda token, at: F.array_repeat(at, F.size(_words(token))))
+    split = _tokens_of_suspects(texts, copies, broadcast_rows)
+    owners = split.select("doc_id", "digest", F.flatten(per_word).alias("token_of_word"))
+    covered = F.transform("covered", lambda word: F.get("token_of_word", word))
+    placed = copies.join(owners, ["doc_id", "digest"])
+    return placed.withColumn("covered", F.array_distinct(covered)).select(
+        *("doc_id", "item_id"),
+        F.array_min("covered").cast("bigint").alias("first_token"),
+        F.array_max("covered").alias("last_token"),
+        F.size("covered").cast("bigint").alias("n_matched"),
+        F.lit(0).cast("bigint").alias("n_changed"),
+        F.lit(1.0).alias("consistency"),
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -197,33 +303,27 @@ def find_leaks(
 
     Gives ``doc_id``, ``item_id``, the document's matching ``first_token``, ``n_matched`` tokens,
     ``n_changed`` slots and their ``consistency``. Items with equal tokens are reported by their
-    lowest id. An item shorter than a window, or with hardly a word between its slots, cannot be
-    told from chance and is never reported. Rows without a ``doc_id`` are not searched.
+    lowest id. An item shorter than a window, or with hardly a word between its slots, is found with
+    its own values only: with others it cannot be told from chance. Rows without a ``doc_id`` are
+    not searched.
 
     The benchmark's windows are broadcast if they are at most ``broadcast_rows``. Otherwise a Bloom
     filter of fixed size is, and only the documents' windows that pass it are shuffled.
     """
-    texts, forms = identified_texts(docs), store(_item_forms(benchmark))
-    alignments = store(_alignments(texts, forms, matching, broadcast_rows))
-    suspects = broadcast_if_small(alignments.select("doc_id"), broadcast_rows)
-    suspect_texts = texts.join(suspects, "doc_id", "left_semi")
-    split = suspect_texts.select("doc_id", tokens("text").alias("all"))
-
-    covered = _covered("starts", matching.window)
-    # Only the stretch that lines up with the item travels on, not the whole document.
-    stretch = F.sequence(F.col("shift"), F.col("shift") + F.array_max("covered"))
-    aligned = alignments.withColumn("covered", covered).join(split, "doc_id")
-    aligned = aligned.withColumn("tokens", F.transform(stretch, lambda at: F.get("all", at)))
-    compared = _compare_slots(aligned.drop("all").join(forms, "form"), matching.window)
+    texts = identified_texts(docs)
+    copies = _literal_leaks(texts, benchmark, matching, broadcast_rows)
+    fitting = _template_leaks(texts, benchmark, matching, broadcast_rows).select(copies.columns)
 
-    # The lower-case form sees no names, so a rewrite is judged by the form that matches best.
-    best = F.max(F.struct("n_matched", "form")).over(Window.partitionBy("doc_id", "item"))
-    rewritten = (F.col("form") == best["form"]) & (F.col("consistency") >= matching.min_consistency)
+    # A match that lies within another of the same item is the same place.
+    outermost_first = Window.partitionBy("doc_id", "item_id").orderBy(
+        "first_token", F.desc("last_token"), F.desc("n_matched"), "n_changed", F.desc("consistency")
+    )
+    reached = F.max("last_token").over(outermost_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        compared.withColumn("leak", (F.col("n_verbatim") >= F.col("needed")) | rewritten)
-        .where("leak")
-        .select("doc_id", "item_id", "first_token", "n_matched", "n_changed", "consistency")
-        .distinct()
+        copies.union(fitting)
+        .withColumn("reached", F.coalesce(reached, F.lit(-1)))
+        .where(F.col("last_token") > F.col("reached"))
+        .drop("last_token", "reached")
     )
 
 

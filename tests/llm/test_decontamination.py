@@ -20,6 +20,9 @@ REWRITTEN = QUESTION.format("Mary Jane", "Li", "Mary Jane", "1,200.5", "seven",
 INCONSISTENT = QUESTION.format("Bo", "Bo", "Cy", 3, 4, "km", "hours", "her")
 SHORT_ITEM = "what is left of a candle after it burns?"
 ITEMS = [(5, ORIGINAL), (3, ORIGINAL), (7, SHORT_ITEM), (8, None), (9, "kato"), (10, "1 2 " * 20)]
+MEAN = "What is the mean of 12, 15, 18, 21, 24, 27, 30 and 33?"
+MEDIAN = "Find the median of the numbers 4, 8, 15, 16, 23, 42, 7, 19, 31, 2."
+NOVEL = "Who wrote the novel The Great Gatsby in 1925?"
 
 
 def embedded(text):
@@ -55,6 +58,38 @@ def test_copies_and_consistent_rewrites_are_leaks(spark, broadcast_rows):
     assert [longest.get(n) for n in range(len(cases))] == list(cases.values())
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_short_items_and_items_full_of_slots_are_leaks(spark, broadcast_rows):
+    squares = [str(n * n) for n in range(20)]
+    items = [MEAN, MEDIAN, NOVEL, "Define entropy.", " ".join(squares), "Photosynthesis", "?"]
+    cases = {
+        MEAN: (0, 14, 0),
+        MEAN.upper(): (0, 14, 0),
+        "What is the mean of 1, 2, 3, 4, 5, 6, 7 and 8?": (0, 14, 8),
+        MEDIAN: (1, 16, 0),
+        MEDIAN.replace("42", "43"): (1, 16, 1),
+        NOVEL: (2, 7, 0),
+        NOVEL.upper(): (2, 9, 0),
+        f"Pub Quiz {NOVEL}": (2, 7, 0),
+        "Define entropy.": (3, 2, 0),
+        ", ".join(squares): (4, 20, 0),
+        " ".join(squares[3:16]): (4, 13, 0),
+        " ".join(squares[3:15]): None,
+        "Here is the mean of 1, 2, 3, 4, 5.": None,
+        "Who wrote the novel Moby Dick in 1851?": None,
+        "Photosynthesis needs light.": None,
+    }
+    texts = [f"Mary Jane asks: {embedded(case)}" for case in cases]
+    docs = documents(spark, [*enumerate(texts), (98, NOVEL), (99, "photosynthesis!")])
+    benchmark = frame(spark, BENCHMARK, list(enumerate(items)))
+    leaks = decontamination.find_leaks(docs, benchmark, broadcast_rows=broadcast_rows)
+    assert rows_of(leaks, "doc_id", "first_token", "item_id", "n_matched", "n_changed") == [
+        *((n, 42, *leak) for n, leak in enumerate(cases.values()) if leak),
+        (98, 0, 2, 7, 0),
+        (99, 0, 5, 1, 0),
+    ]
+
+
 def test_odd_rows_are_reported_and_only_leaks_are_dropped(spark):
     long = f"{prose(random.Random(1), 30_000)} {REWRITTEN} {SHORT_ITEM} {SHORT_ITEM}"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (20, long), (20, long), (None, ORIGINAL)])
