@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
 Texts become templates: lower-case words, with a typed placeholder for each *slot*. Windows of the
-templates are hash-joined, and the matches of one document and item are lined up by their shift. An
+templates are hash-joined, and the matches of one document and item are lined up by their shift.
+Neighbouring shifts count together, since a longer or shorter value moves all that follows it. An
 alignment that is long enough is then checked slot by slot, because a real rewrite of a question
 replaces a name, number or unit the same way wherever it occurs.
 
@@ -9,6 +10,7 @@ A template that is short, or mostly slots, also fits unrelated texts. Unchanged
 found by their literal words as well, whatever the item's template. All of it is SQL.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +27,12 @@ from chartloom.llm.corpus import (
 
 NUMBER, NAME, UNIT, PRONOUN = SLOTS = ("<number>", "<name>", "<unit>", "<pronoun>")
 
+_ONES = "one two three four five six seven eight nine".split()
+_SCALES = "hundred thousand million billion dozen".split()
 NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
+    zero ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+    twenty thirty forty fifty sixty seventy eighty ninety
+""".split() + [*_ONES, *_SCALES]
 # Units of length, mass, volume, time, money and others, with their abbreviations and signs.
 UNIT_WORDS = """
     mm cm m km meter meters metre metres centimeter centimeters kilometer kilometers kilometre
@@ -45,8 +48,24 @@ PRONOUNS = "he she him her his hers himself herself".split()
 
 # A name is up to three capitalised words. A sentence's first word looks the same and counts too.
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}|[$€£¥%°]"
-_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|{_WORD}"
+_DIGITS = r"[0-9]++(?:[.,][0-9]++){0,8}"
+_WORD = rf"[\p{{L}}\p{{M}}]++|{_DIGITS}|[$€£¥%°]"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for these whole words, which rules out most others by their first letters."""
+    initials = "".join(f"[{''.join(sorted({word[at] for word in words}))}]" for at in range(3))
+    return rf"(?={initials})(?:{'|'.join(words)})(?![\p{{L}}\p{{M}}])"
+
+
+# Words that spell one number, such as "two hundred and twenty-five"; "one two" are two numbers.
+_GAP = r"[\s\u00a0\u2010\u2011-]++"
+_LONG_NUMBER = (
+    rf"(?i:(?:{_DIGITS}|{_any_of(NUMBER_WORDS)})(?:{_GAP}{_any_of(_SCALES)}"
+    rf"|(?<=ty){_GAP}{_any_of(_ONES)}"
+    rf"|(?<={'|'.join(_SCALES)}){_GAP}(?:and{_GAP})?{_any_of(NUMBER_WORDS)})++)"
+)
+_TOKEN = rf"{_LONG_NUMBER}|{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|{_WORD}"
 
 # The Bloom filter has two to this power cells of 64 bits, about 50 MB as a broadcast table. It lets
 # about one window in a hundred pass by mistake if the benchmark has ten million.
@@ -57,10 +76,11 @@ _FILTER_CELL_BITS = 21
 class Matching:
     """When a document holds an item.
 
-    Windows have ``window`` tokens. Matching windows with one shift must cover ``min_tokens`` of the
-    item, or all of a shorter one. The telling ones, with ``min_words`` tokens that are no slots,
-    must do so alone as far as the item has them. Unless that many tokens are also unchanged,
-    ``min_consistency`` of the covered slots must be replaced consistently.
+    Windows have ``window`` tokens. Matching windows with one shift, alone or with those up to a
+    window's length off it, must cover ``min_tokens`` of the item, or all of a shorter one. The
+    telling ones, with ``min_words`` tokens that are no slots, must do so by themselves as far as
+    the item has them. Unless that many tokens are also unchanged, ``min_consistency`` of the
+    covered slots must be replaced consistently.
 
     ``min_tokens`` unchanged words in a row, or all of a shorter item, need no window. An item of a
     single word must be the document's only word, since using a word is not copying it.
@@ -85,11 +105,16 @@ def _words(text: Column | str) -> Column:
 def template(text_tokens: Column | str) -> Column:
     """Each token in lower case or, if it is a slot, as the placeholder of its type."""
 
+    def is_long_number(lower: Column) -> Column:
+        # The first letters spare nearly all words the regular expression.
+        may_be = F.substring(lower, 1, 3).isin([word[:3] for word in NUMBER_WORDS])
+        return may_be & lower.rlike(f"^{_LONG_NUMBER}$")
+
     def canonical(token: Column, lower: Column) -> Column:
         listed = F.when(lower.isin(NUMBER_WORDS), NUMBER).when(lower.isin(UNIT_WORDS), UNIT)
         return (
             F.when(lower.isin(NUMBER_WORDS + UNIT_WORDS + PRONOUNS), listed.otherwise(PRONOUN))
-            .when(token < ":", NUMBER)
+            .when((token < ":") | is_long_number(lower), NUMBER)
             .when((token != lower) & token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
             .otherwise(lower)
         )
@@ -135,7 +160,10 @@ def _join_windows(windows: DataFrame, index: DataFrame, broadcast_rows: int) ->
 def _alignments(
     texts: DataFrame, forms: DataFrame, matching: Matching, broadcast_rows: int
 ) -> DataFrame:
-    """Each document, item form and shift at which enough of the item's telling windows match."""
+    """Each document, item form and ``shifts`` at which enough of the telling windows match.
+
+    A shift is tried alone as well, so that a stray neighbour cannot spoil its consistency.
+    """
     own_tokens = F.slice("template", F.col("start") + 1, matching.window)
     n_words = F.size(F.filter(own_tokens, lambda token: ~token.isin(*SLOTS)))
     telling = _windows(forms, matching.window).where(n_words >= matching.min_words)
@@ -150,21 +178,47 @@ def _alignments(
     templates = split.select("doc_id", template("tokens").alias("template"))
     windows = _windows(templates, matching.window).drop("template")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    return (
+    by_shift = (
         _join_windows(windows, index, broadcast_rows)
         .groupBy("doc_id", "form", "length", "needed", shift)
-        .agg(F.collect_set("item_start").alias("starts"))
-        .where(F.size(_covered("starts", matching.window)) >= F.col("needed"))
-        .select("doc_id", "form", "length", "shift")
+        .agg(_covered(F.collect_set("item_start"), matching.window).alias("covered"))
     )
+    own = F.struct(F.size("covered").alias("size"), "shift", "covered")
+    in_order = Window.partitionBy("doc_id", "form").orderBy("shift")
+    nearby = F.collect_list(own).over(in_order.rangeBetween(-matching.window, matching.window))
+    choices = F.array_distinct(F.array(F.array(own), F.sort_array("nearby", asc=False)))
+    return (
+        by_shift.withColumn("nearby", nearby)
+        .withColumn("parts", F.explode(choices))
+        .where(F.size(F.array_distinct(F.flatten("parts.covered"))) >= F.col("needed"))
+        .select("doc_id", "form", "length", F.col("parts.shift").alias("shifts"))
+        .distinct()
+    )
+
+
+def _line_up(fits: Callable[[Column, Column], Column], width: int) -> Column:
+    """Each ``position`` of the item in a window that ``fits``, and where the stretch has it.
+
+    Of the ``offsets`` at which a position fits, the first counts.
+    """
+    starts = F.sequence(F.lit(0), F.col("length") - width)
+
+    def extend(pairs: Column, offset: Column) -> Column:
+        def paired(position: Column) -> Column:
+            return F.struct(position.alias("position"), (position + offset).alias("at"))
+
+        covered = _covered(F.filter(starts, lambda start: fits(start, start + offset)), width)
+        return F.concat(pairs, F.transform(F.array_except(covered, pairs["position"]), paired))
 
+    return F.aggregate("offsets", F.array().cast("array<struct<position: int, at: int>>"), extend)
 
-def _token_pair(position: Column) -> Column:
-    """What the item and the aligned document have at one position of the item."""
+
+def _token_pair(pair: Column) -> Column:
+    """What the item and the document have at two places that line up."""
     return F.struct(
-        F.get("template", position).alias("kind"),
-        F.lower(F.get("item_tokens", position)).alias("old"),
-        F.lower(F.get("tokens", position)).alias("new"),
+        F.get("template", pair["position"]).alias("kind"),
+        F.lower(F.get("item_tokens", pair["position"])).alias("old"),
+        F.lower(F.get("tokens", pair["at"])).alias("new"),
     )
 
 
@@ -183,26 +237,27 @@ def _consistency(slots: str) -> Column:
 def _compare_slots(aligned: DataFrame, width: int) -> DataFrame:
     """For each alignment, how much of it matches or is unchanged, and how slots were replaced."""
 
-    def fits(start: Column) -> Column:
-        return F.slice("template", start + 1, width) == F.slice("found", start + 1, width)
+    def fits(start: Column, at: Column) -> Column:
+        return F.slice("template", start + 1, width) == F.slice("found", at + 1, width)
 
-    def is_unchanged(position: Column) -> Column:
-        return _token_pair(position)["old"] == _token_pair(position)["new"]
+    def is_verbatim(start: Column, at: Column) -> Column:
+        old, new = F.slice("item_tokens", start + 1, width), F.slice("tokens", at + 1, width)
+        return fits(start, at) & (F.transform(old, F.lower) == F.transform(new, F.lower))
 
-    def is_verbatim(start: Column) -> Column:
-        return F.forall(F.sequence(start, start + (width - 1)), is_unchanged)
+    def n_tokens(pairs: Column) -> Column:
+        # An item that repeats itself may fit one token of the document at several shifts.
+        return F.size(F.array_distinct(pairs["at"])).cast("bigint")
 
     pairs = F.transform("covered", _token_pair)
     slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
     n_changed = F.size(F.filter("slots", lambda slot: slot["old"] != slot["new"]))
-    starts = F.filter(F.sequence(F.lit(0), F.col("length") - width), fits)
-    matched = aligned.withColumn("starts", starts).withColumn("covered", _covered("starts", width))
+    matched = aligned.withColumn("covered", _line_up(fits, width))
     return matched.withColumn("slots", slots).select(
         *("doc_id", "item_id", "item", "form", "length"),
-        (F.col("shift") + F.array_min("covered")).cast("bigint").alias("first_token"),
-        (F.col("shift") + F.array_max("covered")).alias("last_token"),
-        F.size("covered").cast("bigint").alias("n_matched"),
-        F.size(_covered(F.filter("starts", is_verbatim), width)).alias("n_verbatim"),
+        (F.array_min("shifts") + F.array_min("covered.at")).cast("bigint").alias("first_token"),
+        (F.array_min("shifts") + F.array_max("covered.at")).alias("last_token"),
+        n_tokens(F.col("covered")).alias("n_matched"),
+        n_tokens(_line_up(is_verbatim, width)).alias("n_verbatim"),
         n_changed.cast("bigint").alias("n_changed"),
         _consistency("slots").alias("consistency"),
     )
@@ -223,7 +278,9 @@ def _template_leaks(
     alignments = store(_alignments(texts, forms, matching, broadcast_rows))
     aligned = alignments.join(_tokens_of_suspects(texts, alignments, broadcast_rows), "doc_id")
     # Only the stretch that lines up with the item travels on, not the whole document.
-    stretch = F.sequence(F.col("shift"), F.col("shift") + F.col("length") - 1)
+    first = F.array_min("shifts")
+    stretch = F.sequence(first, F.array_max("shifts") + F.col("length") - 1)
+    aligned = aligned.withColumn("offsets", F.transform("shifts", lambda shift: shift - first))
     aligned = aligned.withColumn("tokens", F.transform(stretch, lambda at: F.get("all", at)))
     aligned = aligned.drop("all").withColumn("found", template("tokens"))
     compared = _compare_slots(aligned.join(forms, "form"), matching.window)

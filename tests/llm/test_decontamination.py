@@ -23,6 +23,7 @@ ITEMS = [(5, ORIGINAL), (3, ORIGINAL), (7, SHORT_ITEM), (8, None), (9, "kato"),
 MEAN = "What is the mean of 12, 15, 18, 21, 24, 27, 30 and 33?"
 MEDIAN = "Find the median of the numbers 4, 8, 15, 16, 23, 42, 7, 19, 31, 2."
 NOVEL = "Who wrote the novel The Great Gatsby in 1925?"
+APPLES = "Tom has a basket of red apples and gives {} of them to his sister. How many are left?"
 
 
 def embedded(text):
@@ -90,6 +91,32 @@ def test_short_items_and_items_full_of_slots_are_leaks(spark, broadcast_rows):
     ]
 
 
+def test_the_words_of_one_number_are_one_token(spark):
+    numbers = ["Twenty-five", "two hundred and sixty\nfour", "1.5 million", "one", "two"]
+    split = decontamination.tokens(F.lit("{}, {}, {}, {} {} hundredths".format(*numbers)))
+    found, kinds = spark.range(1).select(split, decontamination.template(split)).first()
+    assert found == [*numbers, "hundredths"]
+    assert kinds == ["<number>"] * 5 + ["hundredths"]
+
+
+def test_a_new_value_may_have_another_number_of_tokens(spark):
+    cases = {
+        APPLES.format("twenty-five"): (1, 19, 1),
+        APPLES.format("one hundred and twenty-five"): (1, 19, 1),
+        APPLES.format("3/4"): (1, 19, 1),
+        APPLES.format("2 3/4"): (1, 19, 1),
+        APPLES.format(f"3 {'far ' * 20} 4"): None,
+        "tick tock " * 4: None,
+        "one hundred " * 20_000: None,
+    }
+    docs = documents(spark, enumerate(map(embedded, cases)))
+    items = frame(spark, BENCHMARK, [(1, APPLES.format(12)), (2, "tick tock " * 8)])
+    leaks = decontamination.find_leaks(docs, items)
+    assert rows_of(leaks, "doc_id", "first_token", "item_id", "n_matched", "n_changed") == [
+        (n, 40, *leak) for n, leak in enumerate(cases.values()) if leak
+    ]
+
+
 def test_odd_rows_are_reported_and_only_leaks_are_dropped(spark):
     long = f"{prose(random.Random(1), 30_000)} {REWRITTEN} {SHORT_ITEM} {SHORT_ITEM}"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (20, long), (20, long), (None, ORIGINAL)])
