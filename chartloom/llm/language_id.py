@@ -26,7 +26,6 @@ MIN_SCORE = 0.5
 
 _LANE_BYTES, _LANES_AT_ONCE = 192, 512
 _TRAINING_LANE_BYTES, _TRAINING_LANES = 48, 128
-_EXAMPLE_CHARACTERS = 400
 
 
 def _folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +81,7 @@ class LanguageModel:
         return found
 
 
-def _sample_examples(docs: DataFrame, max_examples: int) -> pa.Table:
+def _sample_examples(docs: DataFrame, max_examples: int, excerpt_characters: int) -> pa.Table:
     """An excerpt from anywhere in each of ``max_examples`` documents, evenly by language."""
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text())
     labelled = labelled.where(F.col("lang").isNotNull())
@@ -91,23 +90,35 @@ def _sample_examples(docs: DataFrame, max_examples: int) -> pa.Table:
     # earliest turns are then equally many per language, and late ones need not be looked at.
     turn = (uniform(F.lit("example"), "doc_id") * F.col("count")).alias("turn")
     drawn = labelled.join(sizes, "lang").where(turn < 2 * max_examples)
-    slack = F.greatest(F.length("text") - _EXAMPLE_CHARACTERS, F.lit(0))
+    slack = F.greatest(F.length("text") - excerpt_characters, F.lit(0))
     start = (uniform(F.lit("excerpt"), "doc_id") * slack).cast("int") + 1
-    excerpt = F.substring("text", start, _EXAMPLE_CHARACTERS).alias("text")
+    excerpt = F.substring("text", start, excerpt_characters).alias("text")
     lettered = drawn.select(turn, "lang", excerpt).where(F.col("text").rlike(r"\p{L}"))
     examples = lettered.orderBy("turn", "lang", "text").limit(max_examples).toArrow()
     return examples.sort_by([("lang", "ascending"), ("text", "ascending")])
 
 
 def train_language_model(
-    docs: DataFrame, max_examples: int = 4_096, hidden: int = 8, steps: int = 300, seed: int = 0
+    docs: DataFrame,
+    max_examples: int = 4_096,
+    hidden: int = 8,
+    steps: int = 300,
+    seed: int = 0,
+    excerpt_characters: int = 400,
 ) -> LanguageModel:
     """Train on the ``text`` and non-null ``lang`` of at most ``max_examples`` documents.
 
+    Each gives one excerpt of ``excerpt_characters``, at a place drawn from its id, or its whole
+    text if that is no longer. The two bounds limit the sample that is held in memory for training;
+    prediction reads every byte of a text.
+
     ``hidden`` is the state size of each direction. The default suits a handful of languages; raise
     it and ``steps`` for more. Without any labelled text the model always answers ``und``.
     """
-    examples, random = _sample_examples(docs, max_examples), np.random.default_rng(seed)
+    if excerpt_characters < 1:
+        raise ValueError("An excerpt needs at least one character.")
+    examples = _sample_examples(docs, max_examples, excerpt_characters)
+    random = np.random.default_rng(seed)
     if not examples.num_rows:
         return LanguageModel((UNDETERMINED,), ByteGru.untrained(hidden, 1, random))
     encoded = examples["lang"].combine_chunks().dictionary_encode()

@@ -56,6 +56,15 @@ def test_even_a_rare_language_is_learned(spark, model):
     assert all(0.8 < score <= 1 for *_, score in found)
 
 
+def test_a_longer_excerpt_reaches_the_end_of_a_training_text(spark):
+    docs = documents(spark, [(1, "0" * 5_000 + "k", "ka")])
+    assert language_id.train_language_model(docs, steps=1).languages == ("und",)
+    whole = language_id.train_language_model(docs, steps=1, excerpt_characters=5_001)
+    assert whole.languages == ("ka",)
+    with pytest.raises(ValueError, match="excerpt"):
+        language_id.train_language_model(docs, excerpt_characters=0)
+
+
 def test_capitals_change_no_prediction(spark, model):
     text = prose(random.Random(5), 30)
     docs = documents(spark, [(1, text), (1, text.upper())])
