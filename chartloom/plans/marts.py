@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators import marts, sketches
-from chartloom.runtime import run_together
+from chartloom.runtime import run_together, small_splits
 from chartloom.sources import tables
 from chartloom.sources.warehouse import Warehouse
 
@@ -21,6 +21,14 @@ def publish_stg_view(warehouse: Warehouse) -> DataFrame:
     return warehouse.create_view(tables.ANALYTICS, "stg_tracks", select)
 
 
+def _artists_by_range(stg: DataFrame) -> DataFrame:
+    """The artist mart from one shuffle, which serves its distinct count, its mean and its files.
+
+    A range holds whole groups and few days, and a large day or market is cut into many ranges.
+    """
+    return marts.artist_daily_stats(stg.repartitionByRange("fetch_date", *marts.MARKET_ARTIST))
+
+
 def _store_momentum(warehouse: Warehouse, stg: DataFrame, today: date) -> None:
     warehouse.table(tables.MART_ARTIST_MOMENTUM).overwrite(marts.artist_momentum(stg, today))
 
@@ -28,12 +36,14 @@ def _store_momentum(warehouse: Warehouse, stg: DataFrame, today: date) -> None:
 def rebuild_marts(warehouse: Warehouse, today: date) -> None:
     """Replace all three marts with ones built from the whole history."""
     stg = publish_stg_view(warehouse)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(tables.MART_TOP_TRACKS).overwrite(marts.daily_top_tracks(stg)),
-        lambda: warehouse.table(tables.MART_TOP_ARTISTS).overwrite(marts.artist_daily_stats(stg)),
-        lambda: _store_momentum(warehouse, stg, today),
-    )
+    top_tracks, artists = map(warehouse.table, (tables.MART_TOP_TRACKS, tables.MART_TOP_ARTISTS))
+    with small_splits(warehouse.spark):
+        run_together(
+            warehouse.spark,
+            lambda: top_tracks.overwrite(marts.daily_top_tracks(stg)),
+            lambda: artists.overwrite(_artists_by_range(stg), arranged=True),
+            lambda: _store_momentum(warehouse, stg, today),
+        )
 
 
 def refresh_marts(warehouse: Warehouse, days: Sequence[date], today: date) -> None:
@@ -48,12 +58,13 @@ def refresh_marts(warehouse: Warehouse, days: Sequence[date], today: date) -> No
     unbuilt = warehouse.table(tables.RAW_TRACKS).partitions() - built
     days = sorted({*days, *map(date.fromisoformat, unbuilt)})
     changed = stg.where(F.col("fetch_date").isin(days))
-    run_together(
-        warehouse.spark,
-        lambda: top_tracks.replace_partitions(days, marts.daily_top_tracks(changed)),
-        lambda: artists.replace_partitions(days, marts.artist_daily_stats(changed)),
-        lambda: _store_momentum(warehouse, stg, today),
-    )
+    with small_splits(warehouse.spark):
+        run_together(
+            warehouse.spark,
+            lambda: top_tracks.replace_partitions(days, marts.daily_top_tracks(changed)),
+            lambda: artists.replace_partitions(days, _artists_by_range(changed), arranged=True),
+            lambda: _store_momentum(warehouse, stg, today),
+        )
 
 
 def backfill_momentum(
